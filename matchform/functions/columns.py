@@ -1,0 +1,29 @@
+"""Helpers for naming and checking columns."""
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """Each expression under its key as column name."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def column_called(name: str) -> Column:
+    """The column with exactly this name, which may hold dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
+def rows_of(variants: Iterable[Mapping[str, Column]]) -> Column:
+    """A generator that turns each input row into one output row per variant, without a second scan."""
+    return F.inline(F.array(*[F.struct(*named(variant)) for variant in variants]))
+
+
+def require_columns(table: DataFrame, names: Iterable[str], what: str) -> None:
+    """Raise a ValueError that lists the columns which `table` lacks. Case is ignored, as in Spark."""
+    present = {name.lower() for name in table.columns}
+    absent = [name for name in names if name.lower() not in present]
+    if absent:
+        raise ValueError(f"The {what} lacks the column(s): {', '.join(absent)}")

@@ -1,0 +1,153 @@
+"""The top levels of a forest's trees, split by aggregating over the whole table.
+
+A node that has too many rows for one task is split from a histogram: each task counts its own rows, Spark adds
+the counts up and picks the best cut. One pass deepens all trees by a level, and only the chosen cuts are
+collected. This is the scheme of Panda et al., "PLANET" (2009).
+"""
+
+import math
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass, field
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import functions as F
+
+from matchform.functions.numbers import add_up
+from matchform.models import trees
+from matchform.models.examples import CLASSES, bin_numbers, bootstrap_weights, grouped_records, split_candidates
+from matchform.vocabulary import OUTCOMES
+
+_BINS = 64
+_NODE_KEYS = ("group", "tree", "node")
+_CELL_SCHEMA = "group string, tree long, node long, feature long, threshold float, rows long, " + ", ".join(
+    f"{label} double" for label in OUTCOMES
+)
+
+
+def bare_root() -> np.ndarray:
+    """The crown of a tree that is small enough to be grown as a single branch."""
+    return np.array([(trees.BRANCH, 0, 0, 0)], trees.NODE)
+
+
+@dataclass
+class Crown:
+    """One tree's top levels while they grow. `attempts` holds the open nodes, and their failed attempts."""
+
+    limits: trees.TreeLimits
+    branch_rows: int
+    gains: np.ndarray
+    nodes: np.ndarray = field(default_factory=bare_root)
+    attempts: dict[int, int] = field(default_factory=lambda: {0: 0})
+    depths: list[int] = field(default_factory=lambda: [0])
+
+    def candidates(self, seed: int, tree: int) -> np.ndarray:
+        """The features that each open node tries next: a fresh stretch of its own random order."""
+        width = len(self.gains)
+        stretch = np.arange(trees.features_per_split(width))
+        return np.array(
+            [
+                np.random.default_rng([seed, tree, node]).permutation(width)[(stretch + attempt * len(stretch)) % width]
+                for node, attempt in self.attempts.items()
+            ]
+        )
+
+    def settle(self, node: int, cut: Row) -> None:
+        """Split an open node at its best cut, let it try other features, or make it a leaf."""
+        attempt, depth, width = self.attempts.pop(node), self.depths[node], len(self.gains)
+        rows, weights = np.array(cut["rows"]), np.array(cut["weights"])
+        total = weights.sum(axis=0)
+        self.nodes[node] = trees.leaves(total[None])[0]
+        if not self.limits.may_split(rows.sum(), total, depth):
+            return
+        if cut["purity"] is None:
+            if attempt + 1 < math.ceil(width / trees.features_per_split(width)):
+                self.attempts[node] = attempt + 1
+            return
+        first, children = len(self.nodes), trees.leaves(weights)
+        unfinished = self.limits.may_split(rows, weights, depth + 1)
+        children["feature"][unfinished] = trees.BRANCH
+        self.attempts.update({first + int(side): 0 for side in np.flatnonzero(unfinished & (rows > self.branch_rows))})
+        self.nodes[node] = (cut["feature"], cut["threshold"], first, self.nodes[node]["shares"])
+        self.nodes = np.concatenate([self.nodes, children])
+        self.depths += [depth + 1] * 2
+        self.gains[cut["feature"]] += max(0.0, cut["purity"] - (total**2).sum() / total.sum())
+
+
+def grow_crowns(examples: DataFrame, crowns: Mapping[tuple[str, int], Crown], width: int, seed: int) -> None:
+    """Deepen the crowns, which are keyed by group and tree, until all their ends are leaves or fit a task."""
+    if not crowns:
+        return
+    examples = examples.where(F.col("group").isin(sorted({group for group, _ in crowns})))
+    edges = split_candidates(examples, width, _BINS, seed)
+    while any(crown.attempts for crown in crowns.values()):
+        questions = {group: (edges[group], []) for group in edges}
+        for (group, tree), crown in crowns.items():
+            if crown.attempts:
+                questions[group][1].append((tree, crown.nodes, np.array([*crown.attempts]), crown.candidates(seed, tree)))
+        shared = examples.sparkSession.sparkContext.broadcast(questions)
+        cells = examples.mapInArrow(lambda batches: _count_cells(batches, shared.value, seed), _CELL_SCHEMA)
+        min_leaf_rows = {group: crown.limits.min_leaf_rows for (group, _), crown in crowns.items()}
+        for group, tree, node, cut in sorted(_best_cuts(cells, min_leaf_rows).collect()):
+            crowns[group, tree].settle(node, cut)
+        shared.unpersist()
+
+
+def _count_cells(batches: Iterable[pa.RecordBatch], questions: Mapping, seed: int) -> Iterator[pa.RecordBatch]:
+    """Count rows and class weights per open node, candidate feature and bin."""
+    for group, records in grouped_records(batches):
+        edges, open_trees = questions[group]
+        bins = bin_numbers(records["values"], edges)
+        for tree, nodes, open_nodes, candidates in open_trees:
+            slots = np.full(len(nodes), -1)
+            slots[open_nodes] = np.arange(len(open_nodes))
+            slot, weights = slots[trees.descend(nodes, records["values"])], bootstrap_weights(records["id"], seed, tree)
+            rows = np.flatnonzero((slot >= 0) & (weights > 0))
+            tried = candidates.shape[1]
+            cell = (slot[rows] * tried + np.arange(tried)[:, None]) * _BINS + bins[rows, candidates.T[:, slot[rows]]]
+            sizes = np.bincount(cell.ravel(), minlength=1)
+            by_class = np.bincount(
+                (cell * CLASSES + records["label"][rows]).ravel(), np.tile(weights[rows], tried), len(sizes) * CLASSES
+            )
+            filled = np.flatnonzero(sizes)
+            feature = candidates.ravel()[filled // _BINS]
+            yield pa.record_batch(
+                {
+                    "group": pa.repeat(group, len(filled)),
+                    "tree": np.full(len(filled), tree),
+                    "node": open_nodes[filled // (_BINS * tried)],
+                    "feature": feature,
+                    "threshold": edges[feature, filled % _BINS],
+                    "rows": sizes[filled],
+                    **dict(zip(OUTCOMES, by_class.astype(float).reshape(-1, CLASSES)[filled].T)),
+                }
+            )
+
+
+def _best_cuts(cells: DataFrame, min_leaf_rows: Mapping[str, int]) -> DataFrame:
+    """Per open node, the cut that leaves the purest children; its purity is null if no cut is allowed."""
+    amounts = ("rows", *OUTCOMES)
+    feature = Window.partitionBy(*_NODE_KEYS, "feature")
+    left = {name: F.sum(name).over(feature.orderBy("threshold")) for name in amounts}
+    right = {name: F.sum(name).over(feature) - left[name] for name in amounts}
+    purity = add_up(
+        F.try_divide(add_up(side[c] * side[c] for c in OUTCOMES), add_up(side[c] for c in OUTCOMES))
+        for side in (left, right)
+    )
+    smallest_leaf = F.map_from_arrays(F.lit([*min_leaf_rows]), F.lit([*min_leaf_rows.values()]))[F.col("group")]
+    cut = F.struct(
+        F.when(F.least(left["rows"], right["rows"]) >= smallest_leaf, purity).alias("purity"),
+        "feature",
+        "threshold",
+        F.array(left["rows"], right["rows"]).alias("rows"),
+        F.array(*[F.array(*[side[label] for label in OUTCOMES]) for side in (left, right)]).alias("weights"),
+    )
+    return (
+        cells.groupBy(*_NODE_KEYS, "feature", "threshold")
+        .agg(*[F.sum(name).alias(name) for name in amounts])
+        .repartition(*_NODE_KEYS)
+        .withColumn("cut", cut)
+        .groupBy(*_NODE_KEYS)
+        .agg(F.max("cut"))
+    )
