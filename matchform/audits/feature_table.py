@@ -2,71 +2,61 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from matchform.features import matches
 from matchform.features.form import HISTORY_ORDER, team_history, with_history_order
-from matchform.features.matches import (
-    is_placeable,
-    match_table,
-    merge_roll_ups,
-    placeable_matches,
-    roll_up,
-    settle,
-    team_timeline,
-)
-from matchform.features.table import features_of_matches
-from matchform.functions.numbers import add_up, nan_to_null
-from matchform.functions.times import moment
+from matchform.features.matches import BOTH_TEAMS, HAS_SIDE, IS_PLACEABLE, team_timeline
+from matchform.features.table import IDENTITY_COLUMNS, features_of_matches
+from matchform.functions.numbers import add_up, missing_to_zero
+from matchform.functions.sql import call, literal, named
 from matchform.operators.running import running_totals
 from matchform.vocabulary import FEATURES, FORM_WINDOW, HOME_SIDE, SIDES
-from matchform.workspace import materialize
+from matchform.workspace import store
 
 
 def dropped_matches(shots: DataFrame) -> DataFrame:
     """Every match of the shot log that has no feature row, with the reason and its number of rows."""
-    matches = materialize(settle(roll_up(shots)))
+    headers = store(matches.settle(matches.roll_up(shots)).select(*IDENTITY_COLUMNS, "shot_rows"), "headers")
     debuts = (
-        with_history_order(team_timeline(matches.where(is_placeable())))
+        with_history_order(headers.where(IS_PLACEABLE).selectExpr("match_id", "date", BOTH_TEAMS))
         .groupBy("team")
-        .agg(F.min(F.struct(*HISTORY_ORDER)).alias("debut"))
-        .groupBy(F.col("debut.match_id").alias("match_id"))
-        .agg(F.bool_or(~F.col("debut.is_away")).alias("home"), F.bool_or("debut.is_away").alias("away"))
+        .agg(*named({"debut": f"min({call('struct', HISTORY_ORDER)})"}))
+        .groupBy("debut.match_id")
+        .agg(*named({"home": "bool_or(NOT debut.is_away)", "away": "bool_or(debut.is_away)"}))
     )
-    reason = (
-        F.when(F.isnull("date"), "no_date")
-        .when(~is_placeable(), "no_team")
-        .when(F.col("home") & F.col("away"), "both_debut")
-        .when(F.col("home"), "home_debut")
-        .when(F.col("away"), "away_debut")
-    )
-    explained = matches.join(debuts, "match_id", "left").select("match_id", reason.alias("reason"), "shot_rows")
-    return explained.where(F.col("reason").isNotNull())
+    reason = f"""
+        CASE WHEN date IS NULL THEN 'no_date'
+             WHEN NOT {IS_PLACEABLE} THEN 'no_team'
+             WHEN home AND away THEN 'both_debut'
+             WHEN home THEN 'home_debut'
+             WHEN away THEN 'away_debut' END"""
+    explained = headers.join(debuts, "match_id", "left").selectExpr("match_id", f"{reason} AS reason", "shot_rows")
+    return explained.where("reason IS NOT NULL")
 
 
 def restatements(shots: DataFrame, cutoff: datetime, tolerance: float = 1e-9) -> DataFrame:
     """The feature rows dated before `cutoff` that shots received since then added, removed or changed."""
-    flagged = shots.withColumn("in_time", F.col("received_at") < moment(cutoff))
-    roll_ups = materialize(roll_up(flagged, by=["in_time"]))
+    flagged = shots.selectExpr("*", f"received_at < {literal(cutoff)} AS in_time")
+    roll_ups = store(matches.roll_up(flagged, by=["in_time"]), "roll-ups")
 
     def build(name: str, parts: DataFrame) -> DataFrame:
         # Later matches never change a row, so they can go before the windows are computed.
-        features = features_of_matches(placeable_matches(parts).where(F.col("date") < moment(cutoff)))
-        return features.select("match_id", F.struct("*").alias(name))
-
-    old_build = build("old", roll_ups.where("in_time").drop("in_time"))
-    new_build = build("new", materialize(merge_roll_ups(roll_ups.drop("in_time"))))
-    old, new = F.col("old"), F.col("new")
-    differences = [old[name] != new[name] for name in ("date", "home_team", "away_team", "outcome")]
-    differences += [(old[name] != new[name]) & (F.abs(old[name] - new[name]) > tolerance) for name in FEATURES]
-    compared = old_build.join(new_build, "match_id", "full").select(
+        features = features_of_matches(matches.placeable_matches(parts).where(f"date < {literal(cutoff)}"))
+        return features.selectExpr("match_id", f"struct(*) AS {name}")
+
+    old = build("old", roll_ups.where("in_time").drop("in_time"))
+    new = build("new", store(matches.merge_roll_ups(roll_ups.drop("in_time")), "roll-ups"))
+    differences = [f"int(old.{c} <> new.{c})" for c in ("date", "home_team", "away_team", "outcome")]
+    differences += [f"int(old.{c} <> new.{c} AND abs(old.{c} - new.{c}) > {literal(tolerance)})" for c in FEATURES]
+    compared = old.join(new, "match_id", "full").selectExpr(
         "match_id",
-        F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed").alias("change_type"),
-        add_up(differs.cast("int") for differs in differences).alias("changed_columns"),
-        old["outcome"].alias("old_outcome"),
-        new["outcome"].alias("new_outcome"),
+        "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change_type",
+        f"{add_up(differences)} AS changed_columns",
+        "old.outcome AS old_outcome",
+        "new.outcome AS new_outcome",
     )
-    return compared.where(~F.col("changed_columns").eqNullSafe(0))
+    return compared.where("changed_columns IS DISTINCT FROM 0")
 
 
 def form_known_at_kickoff(shots: DataFrame, window: int = FORM_WINDOW) -> DataFrame:
@@ -75,55 +65,47 @@ def form_known_at_kickoff(shots: DataFrame, window: int = FORM_WINDOW) -> DataFr
     Nearly all earlier matches are complete by then and count as they are. Only those still awaiting shots are
     looked up in a running total of xG by time of arrival.
     """
-    deliveries = shots.where(F.col("match_id").isNotNull()).withColumn("xg", nan_to_null("xg"))
-    arrivals = deliveries.groupBy("match_id").agg(
-        F.min("received_at").alias("first_received"),
-        *[F.max(F.when(F.col("h_a") == side, F.col("received_at"))).alias(f"last_{side}") for side in SIDES],
-    )
-    matches = materialize(match_table(shots).join(arrivals, "match_id"))
-    last_of_side = F.when(F.col("is_home"), F.col("last_h")).otherwise(F.col("last_a"))
-    timeline = team_timeline(matches, keep=arrivals.columns[1:])
-    history = team_history(timeline.withColumn("complete_at", F.coalesce(last_of_side, "first_received")), window)
-
-    entry = F.struct("match_id", "is_home", "xg", "first_received", "complete_at")
-    kickoff = F.col("date")
-    windows = materialize(
-        history.with_columns(
-            {"earlier": F.collect_list(entry).over(history.preceding(window))},
-            {"known": F.filter("earlier", lambda match: match["first_received"] < kickoff)},
-        ).select(
-            "match_id",
-            "is_home",
-            "team",
-            "date",
-            F.size("earlier").cast("long").alias("window_matches"),
-            F.size("known").cast("long").alias("known_matches"),
-            F.try_divide(_total_xg(F.col("earlier")), F.size("earlier")).alias("roll_xg"),
-            _total_xg(F.filter("known", lambda match: match["complete_at"] < kickoff)).alias("complete_xg"),
-            F.filter("known", lambda match: match["complete_at"] >= kickoff).alias("incomplete"),
-        )
+    arrival = {"first_received": "min(received_at)"}
+    arrival |= {f"last_{side}": f"max(received_at) FILTER (WHERE h_a = '{side}')" for side in SIDES}
+    arrived = matches.match_table(shots).join(shots.groupBy("match_id").agg(*named(arrival)), "match_id")
+    complete_at = "coalesce(if(is_home, last_h, last_a), first_received) AS complete_at"
+    history = team_history(team_timeline(store(arrived, "matches"), [*arrival]).selectExpr("*", complete_at), window)
+
+    def total_xg(listed: str) -> str:
+        return f"aggregate({listed}, 0D, (total, played) -> total + played.xg)"
+
+    entry = "struct(match_id, is_home, xg, first_received, complete_at)"
+    windows = history.with_columns(
+        {"earlier": f"collect_list({entry}) {history.preceding(window)}"},
+        {"known": "filter(earlier, played -> played.first_received < date)"},
+    ).selectExpr(
+        "match_id",
+        "is_home",
+        "team",
+        "date",
+        "bigint(size(earlier)) AS window_matches",
+        "bigint(size(known)) AS known_matches",
+        f"try_divide({total_xg('earlier')}, size(earlier)) AS roll_xg",
+        f"{total_xg('filter(known, played -> played.complete_at < date)')} AS complete_xg",
+        "filter(known, played -> played.complete_at >= date) AS incomplete",
     )
-    known_xg = F.col("complete_xg") + F.coalesce("incomplete_xg", F.lit(0.0))
+    windows = store(windows, "windows")
     return (
-        windows.join(_xg_of_incomplete_matches(windows, deliveries), ["match_id", "is_home"], "left")
-        .withColumn("known_roll_xg", F.try_divide(known_xg, "known_matches"))
+        windows.join(_xg_of_incomplete_matches(windows, shots), ["match_id", "is_home"], "left")
+        .selectExpr("*", "try_divide(complete_xg + coalesce(incomplete_xg, 0), known_matches) AS known_roll_xg")
         .drop("date", "complete_xg", "incomplete", "incomplete_xg")
     )
 
 
-def _total_xg(matches: Column) -> Column:
-    return F.aggregate(matches, F.lit(0.0), lambda total, match: total + match["xg"])
-
-
-def _xg_of_incomplete_matches(windows: DataFrame, deliveries: DataFrame) -> DataFrame:
+def _xg_of_incomplete_matches(windows: DataFrame, shots: DataFrame) -> DataFrame:
     """For each timeline row, the xG that its incomplete earlier matches had delivered before its kick-off."""
-    questions = windows.select(
-        F.struct("match_id", "is_home").alias("asker"), F.col("date").alias("time"), F.inline("incomplete")
-    ).select("asker", "match_id", "is_home", "time", F.lit(0.0).alias("xg"))
-    received = deliveries.where(F.col("h_a").isin(*SIDES) & F.col("xg").isNotNull()).select(
-        "match_id", (F.col("h_a") == HOME_SIDE).alias("is_home"), F.col("received_at").alias("time"), "xg"
+    asked = windows.selectExpr("struct(match_id, is_home) AS asker", "date", "inline(incomplete)")
+    questions = asked.selectExpr("match_id", "is_home", "date AS time", "0D AS xg", "asker")
+    deliveries = shots.where(f"match_id IS NOT NULL AND {HAS_SIDE}").selectExpr(
+        "match_id", f"h_a = '{HOME_SIDE}'", "received_at", missing_to_zero("xg"), "NULL"
     )
-    events = questions.unionByName(received, allowMissingColumns=True)
-    totals = running_totals(events, ["match_id", "is_home"], ["time", F.isnull("asker")], {"xg": F.col("xg")})
-    answers = totals.where(F.col("asker").isNotNull()).select("asker.*", "xg")
-    return answers.groupBy("match_id", "is_home").agg(F.sum("xg").alias("incomplete_xg"))
+    # At equal times a question sorts first, so it sees only what came strictly before.
+    order = ["time", "asker IS NULL"]
+    totals = running_totals(questions.union(deliveries), ["match_id", "is_home"], order, {"xg": "xg"})
+    answers = totals.where("asker IS NOT NULL").select("asker.*", "xg")
+    return answers.groupBy("match_id", "is_home").agg(*named({"incomplete_xg": "sum(xg)"}))

@@ -1,23 +1,29 @@
 """Faults within the shot log itself."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from matchform.features.matches import header_candidate, match_table, team_timeline
-from matchform.functions.columns import named, rows_of
+from matchform.features.matches import HAS_SIDE, header_bid, match_table, team_timeline
 from matchform.functions.names import spelling_key
-from matchform.functions.numbers import nan_to_null
+from matchform.functions.numbers import nan_to_null, sum_if
+from matchform.functions.sql import aliased, is_one_of, literal, named, rows_of, struct
 from matchform.operators.skew import lookup
-from matchform.vocabulary import (
-    GOAL,
-    HEADER_COLUMNS,
-    HOME_SIDE,
-    OFF_TARGET_RESULTS,
-    ON_TARGET_RESULTS,
-    SIDES,
-    UNKNOWN,
-)
-from matchform.workspace import materialize
+from matchform.vocabulary import GOAL, HEADER_COLUMNS, HOME_SIDE, OFF_TARGET_RESULTS, ON_TARGET_RESULTS, UNKNOWN
+from matchform.workspace import store
+
+# What the feature job assumes of a row, as the condition under which the row breaks it.
+ROW_RULES = {
+    "null_match_id": "match_id IS NULL",
+    "null_date": "date IS NULL",
+    "null_team": "home_team IS NULL OR away_team IS NULL",
+    "null_goals": "home_goals IS NULL OR away_goals IS NULL",
+    "null_side": "h_a IS NULL",
+    "unknown_side": f"NOT {HAS_SIDE}",
+    "null_result": "result IS NULL",
+    "unknown_result": f"NOT {is_one_of('result', ON_TARGET_RESULTS + OFF_TARGET_RESULTS)}",
+    "missing_xg": f"{nan_to_null('xg')} IS NULL",
+    "xg_out_of_range": f"{nan_to_null('xg')} NOT BETWEEN 0 AND 1",
+    "same_team": "home_team = away_team",
+}
 
 # Sketches of 2**14 buckets estimate a distinct count to about 0.8%.
 _SKETCH_BITS = 14
@@ -25,113 +31,91 @@ _SKETCH_BITS = 14
 
 def quality_report(shots: DataFrame) -> DataFrame:
     """For each assumption that the feature job makes, how many rows break it."""
-    side, result, xg = F.col("h_a"), F.col("result"), nan_to_null("xg")
-    rules = {
-        "null_match_id": F.isnull("match_id"),
-        "null_date": F.isnull("date"),
-        "null_team": F.isnull("home_team") | F.isnull("away_team"),
-        "null_goals": F.isnull("home_goals") | F.isnull("away_goals"),
-        "null_side": side.isNull(),
-        "unknown_side": ~side.isin(*SIDES),
-        "null_result": result.isNull(),
-        "unknown_result": ~result.isin(*ON_TARGET_RESULTS, *OFF_TARGET_RESULTS),
-        "missing_xg": xg.isNull(),
-        "xg_out_of_range": ~xg.between(0, 1),
-        "same_team": F.col("home_team") == F.col("away_team"),
-    }
-    total = F.count("*").alias("total_rows")
-    per_rule = shots.agg(total, *named({name: F.count_if(rule) for name, rule in rules.items()})).select(
-        rows_of({"rule_name": F.lit(name), "bad_rows": F.col(name)} for name in rules), "total_rows"
+    counts = {name: f"count_if({rule})" for name, rule in ROW_RULES.items()}
+    per_rule = shots.selectExpr("count(*) AS total_rows", *aliased(counts)).selectExpr(
+        rows_of({"rule_name": literal(name), "bad_rows": name} for name in counts), "total_rows"
     )
     # Counted apart, so that the shuffle by shot_id carries nothing but the ids.
-    repeats = shots.agg((F.count("*") - F.count_distinct("shot_id")).alias("bad_rows"), total)
-    return per_rule.unionByName(repeats.withColumn("rule_name", F.lit("repeated_shot_id")))
+    return per_rule.union(shots.selectExpr("'repeated_shot_id'", "count(*) - count(DISTINCT shot_id)", "count(*)"))
 
 
 def header_conflicts(shots: DataFrame) -> DataFrame:
     """The header columns on which a match's rows disagree, and how many rows back the chosen value."""
-    versions = shots.where(F.col("match_id").isNotNull()).groupBy("match_id", *HEADER_COLUMNS).count()
 
-    def cell(name: str) -> dict[str, Column]:
+    def cell(name: str) -> dict[str, str]:
         # One struct type holds any of the columns, and still sorts like the one it holds.
-        only_this = F.struct(*[F.when(F.lit(c == name), F.col(c)).alias(c) for c in HEADER_COLUMNS])
-        return {"column_name": F.lit(name), "value": F.when(F.col(name).isNotNull(), only_this)}
-
-    values = (
-        versions.select("match_id", "date", "count", rows_of(map(cell, HEADER_COLUMNS)))
-        .groupBy("match_id", "column_name", "value")
-        .agg(F.min("date").alias("date"), F.sum("count").alias("rows"))
-    )
-    agreeing = F.min_by("rows", header_candidate(F.col("value")))
-    blank = F.sum(F.when(F.col("value").isNull(), F.col("rows")).otherwise(0))
+        only_this = struct({other: f"if({other == name}, {other}, NULL)" for other in HEADER_COLUMNS})
+        return {"column_name": literal(name), "value": f"if({name} IS NULL, NULL, {only_this})"}
+
+    agreeing, blank = f"min_by(count, {header_bid('value')})", sum_if("value IS NULL", "count")
+    backing = {
+        "distinct_values": "count(value)",
+        "agreeing_rows": agreeing,
+        "differing_rows": f"sum(count) - {agreeing} - {blank}",
+        "null_rows": blank,
+    }
     return (
-        values.groupBy("match_id", "column_name")
-        .agg(
-            F.count("value").alias("distinct_values"),
-            agreeing.alias("agreeing_rows"),
-            (F.sum("rows") - agreeing - blank).alias("differing_rows"),
-            blank.alias("null_rows"),
-        )
-        .where(F.col("distinct_values") > 1)
+        shots.where("match_id IS NOT NULL")
+        .groupBy("match_id", *HEADER_COLUMNS)
+        .count()
+        .selectExpr("match_id", "date", "count", rows_of(map(cell, HEADER_COLUMNS)))
+        .groupBy("match_id", "column_name", "value")
+        .agg(*named({"date": "min(date)", "count": "sum(count)"}))
+        .groupBy("match_id", "column_name")
+        .agg(*named(backing))
+        .where("distinct_values > 1")
     )
 
 
 def score_reconciliation(shots: DataFrame) -> DataFrame:
     """The sides whose recorded score is not the number of goals in their shot rows, with the likely cause."""
     goals = (
-        shots.where((F.col("result") == GOAL) & F.col("h_a").isin(*SIDES))
-        .groupBy("match_id", (F.col("h_a") == HOME_SIDE).alias("is_home"))
-        .agg(F.count("*").alias("goal_rows"), F.count_distinct("shot_id").alias("goal_shots"))
-    )
-    cause = (
-        F.when(F.col("goal_shots") == F.col("goals_for"), "repeated_shots")
-        .when(F.col("goal_shots") < F.col("goals_for"), "goals_without_shot")
-        .otherwise("shots_without_goal")
+        shots.where(f"result = '{GOAL}' AND {HAS_SIDE}")
+        .groupBy("match_id", *named({"is_home": f"h_a = '{HOME_SIDE}'"}))
+        .agg(*named({"goal_rows": "count(*)", "goal_shots": "count(DISTINCT shot_id)"}))
     )
+    cause = """
+        CASE WHEN goal_shots = goals_for THEN 'repeated_shots'
+             WHEN goal_shots < goals_for THEN 'goals_without_shot'
+             ELSE 'shots_without_goal' END"""
     return (
         team_timeline(match_table(shots))
         .select("match_id", "is_home", "team", "goals_for")
         .join(goals, ["match_id", "is_home"], "left")
         .na.fill(0, ["goal_rows", "goal_shots"])
-        .where(F.col("goals_for") != F.col("goal_rows"))
-        .withColumn("cause", cause)
+        .where("goals_for <> goal_rows")
+        .selectExpr("*", f"{cause} AS cause")
     )
 
 
 def team_name_variants(shots: DataFrame) -> DataFrame:
     """Names that are spellings of one another and so split a team's history, with the most used spelling."""
-    names = materialize(
-        shots.select(F.explode(F.array("home_team", "away_team")).alias("team"))
-        .dropna()
-        .groupBy("team")
-        .agg(F.count("*").alias("uses"))
-        .withColumn("spelling_key", spelling_key(F.col("team")))
-    )
-    groups = names.groupBy("spelling_key").agg(
-        F.min_by("team", F.struct(-F.col("uses"), "team")).alias("main_name"), F.count("*").alias("spellings")
-    )
-    return lookup(names, groups.where(F.col("spellings") > 1), ["spelling_key"]).drop("spelling_key")
+    uses = shots.selectExpr("explode(array(home_team, away_team)) AS team").dropna().groupBy("team").count()
+    names = store(uses.toDF("team", "uses").withColumn("spelling_key", spelling_key("team")), "team-names")
+    main = {"main_name": "min_by(team, struct(-uses, team))", "spellings": "count(*)"}
+    variants = names.groupBy("spelling_key").agg(*named(main)).where("spellings > 1")
+    return lookup(names, variants, ["spelling_key"]).drop("spelling_key")
 
 
 def season_coverage(shots: DataFrame) -> DataFrame:
     """Estimated distinct shots, matches, teams and players per season; the total merges their sketches."""
 
-    def sketch(name: str) -> Column:
+    def sketch(name: str) -> str:
         # Hashed first, because a sketch ignores empty text.
-        return F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), _SKETCH_BITS)
+        return f"hll_sketch_agg(if({name} IS NULL, NULL, xxhash64({name})), {_SKETCH_BITS})"
 
     sketches = {
         "shots": sketch("shot_id"),
         "matches": sketch("match_id"),
-        "teams": F.hll_union(sketch("home_team"), sketch("away_team")),
+        "teams": f"hll_union({sketch('home_team')}, {sketch('away_team')})",
         "players": sketch("player_id"),
     }
-    seasons = shots.na.fill(UNKNOWN, ["season"]).groupBy("season")
-    estimates = {name: F.hll_sketch_estimate(F.hll_union_agg(name)) for name in sketches}
+    estimates = {name: f"hll_sketch_estimate(hll_union_agg({name}))" for name in sketches}
     return (
-        seasons.agg(F.count("*").alias("shot_rows"), *named(sketches))
+        shots.na.fill(UNKNOWN, ["season"])
+        .groupBy("season")
+        .agg(*named({"shot_rows": "count(*)", **sketches}))
         .rollup("season")
-        .agg(F.sum("shot_rows").alias("shot_rows"), *named(estimates))
-        .select(F.isnull("season").alias("is_total"), "*")
-        .na.fill("all", ["season"])
+        .agg(*named({"shot_rows": "sum(shot_rows)", **estimates}))
+        .selectExpr("season IS NULL AS is_total", "coalesce(season, 'all') AS season", "shot_rows", *estimates)
     )

@@ -4,13 +4,12 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
-from matchform.functions.columns import rows_of
 from matchform.functions.numbers import add_up, share
-from matchform.functions.probabilities import probabilities, true_probability
+from matchform.functions.probabilities import true_probability
+from matchform.functions.sql import aliased, choose, literal, named, rows_of
 from matchform.vocabulary import OUTCOMES
-from matchform.workspace import materialize
+from matchform.workspace import store
 
 # Probabilities are lifted to this before they are raised to a power.
 SMALLEST_PROBABILITY = 1e-6
@@ -20,38 +19,26 @@ _EXPONENT_TOLERANCE = 1e-7
 
 def one_versus_rest(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """One row per scored row and `label`: its `probability`, and whether it `happened`."""
-    views = (
-        {"label": F.lit(label), "probability": p, "happened": F.col("outcome") == label}
-        for label, p in probabilities().items()
-    )
-    return scored.select(*by, rows_of(views))
+    views = ({"label": f"'{c}'", "probability": f"prob_{c}", "happened": f"outcome = '{c}'"} for c in OUTCOMES)
+    return scored.selectExpr(*by, rows_of(views))
 
 
 def calibration_table(scored: DataFrame, by: Sequence[str] = (), bins: int = 10) -> DataFrame:
     """Per outcome and band of probability: the mean forecast, and how often the outcome really came."""
-    bin_no = F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1)).cast("int")
-    return (
-        one_versus_rest(scored, by)
-        .groupBy(*by, "label", bin_no.alias("bin_no"))
-        .agg(
-            F.count("*").alias("forecasts"),
-            F.avg("probability").alias("mean_probability"),
-            share(F.col("happened")).alias("observed_share"),
-        )
-    )
+    band = {"bin_no": f"int(least(floor(probability * {bins}), {bins - 1}))"}
+    measures = {"forecasts": "count(*)", "mean_probability": "avg(probability)", "observed_share": share("happened")}
+    return one_versus_rest(scored, by).groupBy(*by, "label", *named(band)).agg(*named(measures))
 
 
 def temperature_calibration(scored: DataFrame) -> DataFrame:
     """Per `model_name`, the power of its probabilities that has the lowest log loss once they are rescaled.
 
-    An exponent below 1 softens an overconfident model. The loss is convex in it, so a few Newton steps find
-    it. Each step is one aggregate for all models together and brings back one row per model.
+    An exponent below 1 softens an overconfident model. The loss is convex in it, so a few Newton steps find it.
+    Each step is one aggregate for all models together and brings back one row per model.
     """
-    floor = F.lit(SMALLEST_PROBABILITY)
-    truth = F.greatest(true_probability(), floor)
-    log_ratios = [F.log(F.greatest(p, floor) / truth).alias(label) for label, p in probabilities().items()]
-    odds = materialize(scored.select("model_name", *log_ratios))
-
+    floor = literal(SMALLEST_PROBABILITY)
+    log_ratios = {c: f"ln(greatest(prob_{c}, {floor}) / greatest({true_probability()}, {floor}))" for c in OUTCOMES}
+    odds = store(scored.selectExpr("model_name", *aliased(log_ratios)), "log-odds")
     searches: dict[str, _Search] = {}
     while True:
         for slope in _losses(odds, searches).select("model_name", "slope", "curvature").collect():
@@ -85,24 +72,18 @@ class _Search:
 
 def _losses(odds: DataFrame, searches: Mapping[str, _Search]) -> DataFrame:
     """Each model's loss at its current exponent, with the first two derivatives."""
-    exponents = F.map_from_arrays(
-        F.lit(list(searches)).cast("array<string>"),
-        F.lit([search.exponent for search in searches.values()]).cast("array<double>"),
-    )
-    exponent = F.coalesce(F.try_element_at(exponents, F.col("model_name")), F.lit(1.0))
-    weights = {label: F.exp(F.col("exponent") * F.col(label)) for label in OUTCOMES}
-    total = add_up(weights.values())
-    mean = add_up(weight * F.col(label) for label, weight in weights.items()) / total
-    mean_square = add_up(weight * F.col(label) * F.col(label) for label, weight in weights.items()) / total
-    return (
-        odds.withColumn("exponent", exponent)
-        .groupBy("model_name")
-        .agg(
-            F.count("*").alias("forecasts"),
-            F.max("exponent").alias("exponent"),
-            F.avg(F.log(add_up(map(F.exp, OUTCOMES)))).alias("log_loss_before"),
-            F.avg(F.log(total)).alias("log_loss_after"),
-            F.avg(mean).alias("slope"),
-            F.avg(mean_square - mean * mean).alias("curvature"),
-        )
-    )
+    exponent = choose("model_name", {model: literal(search.exponent) for model, search in searches.items()})
+    weights = {f"{label}_weight": f"exp(exponent * {label})" for label in OUTCOMES}
+    total = add_up(weights)
+    mean = f"({add_up(f'{label}_weight * {label}' for label in OUTCOMES)} / {total})"
+    mean_square = f"({add_up(f'{label}_weight * {label} * {label}' for label in OUTCOMES)} / {total})"
+    measures = {
+        "forecasts": "count(*)",
+        "exponent": "max(exponent)",
+        "log_loss_before": f"avg(ln({add_up(f'exp({label})' for label in OUTCOMES)}))",
+        "log_loss_after": f"avg(ln({total}))",
+        "slope": f"avg({mean})",
+        "curvature": f"avg({mean_square} - {mean} * {mean})",
+    }
+    weighted = odds.selectExpr("*", f"coalesce({exponent}, 1D) AS exponent").selectExpr("*", *aliased(weights))
+    return weighted.groupBy("model_name").agg(*named(measures))

@@ -1,54 +1,50 @@
 """Telling real differences between models from noise and from differences in coverage."""
 
-import math
 from collections.abc import Sequence
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from matchform.evaluation.forecasts import last_word
-from matchform.evaluation.metrics import is_right
-from matchform.functions.probabilities import log_loss
-from matchform.operators.sampling import lottery_number
+from matchform.functions.numbers import sum_if
+from matchform.functions.probabilities import IS_RIGHT, log_loss
+from matchform.functions.sql import aliased, named, struct
+from matchform.operators.sampling import lottery_number, poisson_count
 from matchform.session import shuffle_partitions
 
 
 def model_pair_comparison(scored: DataFrame) -> DataFrame:
     """Every two models on just the matches that both forecast, by each one's last word on the match.
 
-    A match holds one verdict per model. Matches with the same pattern of who was right are added up first,
-    so pairs of models are formed on that small table and never per match.
+    A match holds one verdict per model. Matches with the same pattern of who was right are added up first, so
+    pairs of models are formed on that small table and never per match.
     """
-    verdict = F.struct(F.col("model_name").alias("model"), is_right().alias("right"), log_loss().alias("loss"))
+    verdict = struct({"model": "model_name", "hit": IS_RIGHT, "loss": log_loss()})
     patterns = (
         last_word(scored)
         .groupBy("match_id")
-        .agg(F.sort_array(F.collect_list(verdict)).alias("verdicts"))
-        .select(F.arrays_zip("verdicts.model", "verdicts.right").alias("pattern"), F.inline("verdicts"))
-        .groupBy("pattern", "model", "right")
-        .agg(F.count("*").alias("matches"), F.sum("loss").alias("loss"))
+        .agg(*named({"verdicts": f"sort_array(collect_list({verdict}))"}))
+        .selectExpr("arrays_zip(verdicts.model, verdicts.hit) AS pattern", "inline(verdicts)")
+        .groupBy("pattern", "model", "hit")
+        .agg(*named({"size": "count(*)", "loss": "sum(loss)"}))
     )
-    own, other = F.col("model"), F.col("other.model")
-    own_right, other_right = F.col("right"), F.col("other.right")
 
-    def matches(condition: Column) -> Column:
-        return F.sum(F.when((own < other) & condition, F.col("matches")).otherwise(0))
+    def matches(condition: str) -> str:
+        return sum_if(f"model < other.model AND {condition}", "size")
 
-    shared = matches(F.lit(True))
+    measures = {
+        "matches": matches("true"),
+        "both_right": matches("hit AND other.hit"),
+        "only_a_right": matches("hit AND NOT other.hit"),
+        "only_b_right": matches("NOT hit AND other.hit"),
+        "both_wrong": matches("NOT hit AND NOT other.hit"),
+        "log_loss_a": f"{sum_if('model < other.model', 'loss')} / {matches('true')}",
+        "log_loss_b": f"{sum_if('model > other.model', 'loss')} / {matches('true')}",
+    }
     return (
-        patterns.withColumn("other", F.explode("pattern"))
-        .where(own != other)
-        .groupBy(F.least(own, other).alias("model_a"), F.greatest(own, other).alias("model_b"))
-        .agg(
-            shared.alias("matches"),
-            matches(own_right & other_right).alias("both_right"),
-            matches(own_right & ~other_right).alias("only_a_right"),
-            matches(~own_right & other_right).alias("only_b_right"),
-            matches(~own_right & ~other_right).alias("both_wrong"),
-            (F.sum(F.when(own < other, F.col("loss"))) / shared).alias("log_loss_a"),
-            (F.sum(F.when(own > other, F.col("loss"))) / shared).alias("log_loss_b"),
-        )
+        patterns.selectExpr("*", "explode(pattern) AS other")
+        .where("model <> other.model")
+        .groupBy(*named({"model_a": "least(model, other.model)", "model_b": "greatest(model, other.model)"}))
+        .agg(*named(measures))
     )
 
 
@@ -60,36 +56,21 @@ def bootstrap_intervals(
     Each row enters each resample a Poisson(1) number of times, drawn from its unique `key`. All resamples are
     summed map-side in one pass; resample 0 is the data as it is.
     """
-    metrics = {"accuracy": is_right().cast("double"), "log_loss": log_loss()}
-    rows = scored.withColumns({**metrics, "ticket": lottery_number(key, seed, "bootstrap")})
-    is_original = F.col("resample") == 0
-    copies = F.when(is_original, 1).otherwise(_poisson(F.xxhash64("ticket", "resample")))
-    means = (
-        rows.select(*by, *metrics, "ticket")
+    metrics = {"accuracy": f"double({IS_RIGHT})", "log_loss": log_loss()}
+    intervals = {"forecasts": "max(size) FILTER (WHERE resample = 0)"}
+    for name in metrics:
+        intervals[name] = f"max({name}) FILTER (WHERE resample = 0)"
+        intervals[f"{name}_low"] = f"percentile({name}, 0.025) FILTER (WHERE resample > 0)"
+        intervals[f"{name}_high"] = f"percentile({name}, 0.975) FILTER (WHERE resample > 0)"
+    return (
+        scored.selectExpr(*by, *aliased(metrics), f"{lottery_number(key, seed, 'bootstrap')} AS ticket")
         # A row now costs hundreds of draws, so the work is spread more finely than the scan would spread it.
         .repartition(shuffle_partitions(scored.sparkSession), "ticket")
-        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("copies", copies)
-        .where(F.col("copies") > 0)
+        .selectExpr("*", f"explode(sequence(0, {resamples})) AS resample")
+        .selectExpr("*", "xxhash64(ticket, resample) AS luck")
+        .selectExpr("*", f"if(resample = 0, 1, {poisson_count('luck')}) AS copies")
         .groupBy(*by, "resample")
-        .agg(
-            F.sum("copies").alias("rows"),
-            *[(F.sum(F.col(name) * F.col("copies")) / F.sum("copies")).alias(name) for name in metrics],
-        )
+        .agg(*named({"size": "sum(copies)"} | {m: f"try_divide(sum({m} * copies), sum(copies))" for m in metrics}))
+        .groupBy(*by)
+        .agg(*named(intervals))
     )
-    intervals = []
-    for name in metrics:
-        resampled = F.when(~is_original, F.col(name))
-        intervals += [
-            F.max(F.when(is_original, F.col(name))).alias(name),
-            F.percentile(resampled, 0.025).alias(f"{name}_low"),
-            F.percentile(resampled, 0.975).alias(f"{name}_high"),
-        ]
-    return means.groupBy(*by).agg(F.max(F.when(is_original, F.col("rows"))).alias("forecasts"), *intervals)
-
-
-def _poisson(hashed: Column) -> Column:
-    """A Poisson(1) count from a uniform 64-bit hash, by inverting the distribution function."""
-    cumulative = list(accumulate(math.exp(-1) / math.factorial(count) for count in range(15)))
-    steps = [F.when(hashed < int((share - 0.5) * 2**64), count) for count, share in enumerate(cumulative)]
-    return F.coalesce(*steps, F.lit(len(cumulative)))

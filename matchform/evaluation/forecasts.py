@@ -3,36 +3,35 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from matchform.functions.football import is_decided
-from matchform.functions.probabilities import confidence, is_usable, predicted
+from matchform.functions.football import IS_DECIDED
+from matchform.functions.probabilities import CONFIDENCE, IS_USABLE, PREDICTED
 from matchform.operators.running import latest_per_key
 from matchform.operators.skew import lookup
 
 
 def predicted_labels(forecasts: DataFrame) -> DataFrame:
     """Each forecast's likeliest outcome and its probability; null for a forecast that is not usable."""
-    return forecasts.select(
+    return forecasts.selectExpr(
         "forecast_id",
         "model_name",
         "match_id",
-        F.when(is_usable(), predicted()).alias("predicted"),
-        F.when(is_usable(), confidence()).alias("confidence"),
+        f"if({IS_USABLE}, {PREDICTED}, NULL) AS predicted",
+        f"if({IS_USABLE}, {CONFIDENCE}, NULL) AS confidence",
     )
 
 
 def judged(forecasts: DataFrame, matches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The usable forecasts of decided matches, with the match's `outcome` and its columns `keep`."""
-    truth = matches.where(is_decided()).select("match_id", "outcome", *keep)
-    return lookup(forecasts.where(is_usable()), truth, ["match_id"])
+    truth = matches.where(IS_DECIDED).select("match_id", "outcome", *keep)
+    return lookup(forecasts.where(IS_USABLE), truth, ["match_id"])
 
 
 def last_word(forecasts: DataFrame) -> DataFrame:
     """Each model's latest forecast for each match."""
-    return latest_per_key(forecasts, ["model_name", "match_id"], ["scored_at", "forecast_id"])
+    return latest_per_key(forecasts, ["match_id", "model_name"], ["scored_at", "forecast_id"])
 
 
 def last_before_kickoff(forecasts: DataFrame, matches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each model's last judged forecast made strictly before a match began, with the match's `date`."""
-    return last_word(judged(forecasts, matches, ["date", *keep]).where(F.col("scored_at") < F.col("date")))
+    return last_word(judged(forecasts, matches, ["date", *keep]).where("scored_at < date"))

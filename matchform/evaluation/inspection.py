@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from matchform.evaluation.forecasts import judged, last_word
-from matchform.evaluation.metrics import is_right
-from matchform.functions import probabilities as prob
+from matchform.functions import probabilities
+from matchform.functions.probabilities import CONFIDENCE, IS_RIGHT, IS_USABLE, PREDICTED
+from matchform.functions.sql import literal
 from matchform.operators import distributions
 from matchform.operators.running import first_rows
 from matchform.operators.sampling import sample_rows
@@ -41,35 +41,38 @@ def prediction_examples(
 ) -> DataFrame:
     """A seeded sample of scored rows, with what really happened as `true_outcome`."""
     shown = dict.fromkeys([*by, "example_no", key, "match_id", *PROBABILITY_COLUMNS])
-    return sample_rows(scored, key, count, seed, by).select(*shown, F.col("outcome").alias("true_outcome"))
+    return sample_rows(scored, key, count, seed, by).selectExpr(*shown, "outcome AS true_outcome")
 
 
 def uncertain_matches(forecasts: DataFrame, matches: DataFrame, count: int = 100) -> DataFrame:
     """The known matches on which each model's last usable forecast is least confident."""
-    latest = last_word(forecasts.where(prob.is_usable())).join(matches.select("match_id", *_FIXTURE), "match_id")
-    rated = latest.withColumns(
-        {"confidence": prob.confidence(), "entropy": prob.entropy(prob.probabilities().values())}
-    )
-    return first_rows(rated, ["model_name"], ["confidence", "match_id"], count, "place").select(
-        "model_name", "place", "match_id", "forecast_id", *_FIXTURE, "confidence", "entropy"
+    latest = last_word(forecasts.where(IS_USABLE)).join(matches.select("match_id", *_FIXTURE), "match_id")
+    return first_rows(latest, ["model_name"], [CONFIDENCE, "match_id"], count, "place").selectExpr(
+        "model_name",
+        "place",
+        "match_id",
+        "forecast_id",
+        *_FIXTURE,
+        f"{CONFIDENCE} AS confidence",
+        f"{probabilities.entropy()} AS entropy",
     )
 
 
 def confident_misses(forecasts: DataFrame, matches: DataFrame, above: float = 0.7) -> DataFrame:
     """Every forecast that gave more than `above` to an outcome which did not happen, with what that cost."""
-    misses = judged(forecasts.where(prob.confidence() > above), matches, _FIXTURE).where(~is_right())
-    return misses.select(
+    confident = judged(forecasts.where(f"{CONFIDENCE} > {literal(above)}"), matches, _FIXTURE)
+    return confident.where(f"NOT {IS_RIGHT}").selectExpr(
         "forecast_id",
         "model_name",
         "match_id",
         *_FIXTURE,
-        prob.predicted().alias("predicted"),
+        f"{PREDICTED} AS predicted",
         "outcome",
-        prob.confidence().alias("confidence"),
-        prob.true_probability().alias("true_probability"),
-        prob.log_loss().alias("loss"),
+        f"{CONFIDENCE} AS confidence",
+        f"{probabilities.true_probability()} AS true_probability",
+        f"{probabilities.log_loss()} AS loss",
     )
 
 
 def _probability_values(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    return distributions.melt(scored.where(prob.is_usable()), by, PROBABILITY_COLUMNS, "column_name")
+    return distributions.melt(scored.where(IS_USABLE), by, PROBABILITY_COLUMNS, "column_name")

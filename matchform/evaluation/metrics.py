@@ -4,46 +4,40 @@ Each metric is one aggregate that combines map-side, for the whole table or for
 """
 
 from collections.abc import Sequence
+from itertools import product
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from matchform.functions.columns import named, rows_of
 from matchform.functions.numbers import add_up, missing_to_zero, ratio_or_zero, share
-from matchform.functions.probabilities import entropy, log_loss, predicted, probabilities
-from matchform.vocabulary import OUTCOMES, PROBABILITY_COLUMNS
+from matchform.functions.probabilities import CONFIDENCE, IS_RIGHT, PREDICTED, entropy, log_loss
+from matchform.functions.sql import call, literal, named, rows_of, struct
+from matchform.vocabulary import OUTCOMES
 
 REPORT_RATES = ("precision", "recall", "f1")
 
+HEADLINE_METRICS = {"accuracy": share(IS_RIGHT), "log_loss": f"avg({log_loss()})"}
 
-def is_right() -> Column:
-    """Whether the likeliest outcome is the one that happened."""
-    return predicted() == F.col("outcome")
-
-
-def headline_metrics() -> list[Column]:
-    """Aggregates: `accuracy` and `log_loss`."""
-    return [share(is_right()).alias("accuracy"), F.avg(log_loss()).alias("log_loss")]
+# The outcomes' shares under the names of the probability columns: the best forecast that never varies.
+CONSTANT_FORECAST = {f"prob_{label}": share(f"outcome = '{label}'") for label in OUTCOMES}
 
 
 def accuracy_log_loss(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The number of `forecasts`, the share predicted right and the mean log loss."""
-    return scored.groupBy(*by).agg(F.count("*").alias("forecasts"), *headline_metrics())
+    return scored.groupBy(*by).agg(*named({"forecasts": "count(*)", **HEADLINE_METRICS}))
 
 
 def confusion_matrix(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """All nine combinations of true and predicted outcome, as counts and as shares of the true outcome."""
     cells = rows_of(
         {
-            "outcome": F.lit(truth),
-            "predicted": F.lit(call),
-            "forecasts": _cell(truth, call),
-            "outcome_share": ratio_or_zero(_cell(truth, call), _support(truth)),
+            "outcome": literal(truth),
+            "predicted": literal(guess),
+            "forecasts": _cell(truth, guess),
+            "outcome_share": ratio_or_zero(_cell(truth, guess), _support(truth)),
         }
-        for truth in OUTCOMES
-        for call in OUTCOMES
+        for truth, guess in product(OUTCOMES, OUTCOMES)
     )
-    return _count_cells(scored, by).select(*by, cells)
+    return _count_cells(scored, by).selectExpr(*by, cells)
 
 
 def classification_report(scored: DataFrame, by: Sequence[str] = (), every_label: bool = False) -> DataFrame:
@@ -52,25 +46,27 @@ def classification_report(scored: DataFrame, by: Sequence[str] = (), every_label
     A label that neither happened nor was predicted is left out, unless `every_label` is set.
     """
 
-    def label_line(label: str) -> Column:
-        hits, support = _cell(label, label), _support(label)
-        calls = add_up(_cell(truth, label) for truth in OUTCOMES)
-        rates = [ratio_or_zero(hits, calls), ratio_or_zero(hits, support), ratio_or_zero(2 * hits, calls + support)]
-        return F.when((calls + support > 0) | F.lit(every_label), _report_line(label, rates, support))
+    def label_line(label: str) -> str:
+        hits, support, guesses = _cell(label, label), _support(label), add_up(_cell(truth, label) for truth in OUTCOMES)
+        line = {
+            "label": literal(label),
+            "precision": ratio_or_zero(hits, guesses),
+            "recall": ratio_or_zero(hits, support),
+            "f1": ratio_or_zero(f"2 * {hits}", f"{guesses} + {support}"),
+            "support": support,
+        }
+        return f"if({guesses} + {support} > 0 OR {literal(every_label)}, {struct(line)}, NULL)"
 
-    def average_line(label: str, weight, total: Column) -> Column:
-        sums = [F.aggregate("lines", F.lit(0.0), _adding(rate, weight)) for rate in REPORT_RATES]
-        return _report_line(label, [value / total for value in sums], F.col("total"))
+    def average_line(label: str, weight: str, total: str) -> str:
+        means = {r: f"aggregate(lines, 0D, (sum, line) -> sum + line.{r} * {weight}) / {total}" for r in REPORT_RATES}
+        return struct({"label": literal(label), **means, "support": "total"})
 
-    averages = F.array(
-        average_line("macro avg", lambda line: 1, F.size("lines")),
-        average_line("weighted avg", lambda line: line["support"], F.col("total")),
-    )
-    accuracy = add_up(_cell(label, label) for label in OUTCOMES) / F.col("total")
+    averages = [average_line("macro avg", "1", "size(lines)"), average_line("weighted avg", "line.support", "total")]
+    right = add_up(_cell(label, label) for label in OUTCOMES)
     return (
         _count_cells(scored, by)
-        .withColumn("lines", F.array_compact(F.array(*map(label_line, OUTCOMES))))
-        .select(*by, F.inline(F.concat("lines", averages)), accuracy.alias("accuracy"))
+        .selectExpr("*", f"array_compact({call('array', map(label_line, OUTCOMES))}) AS lines")
+        .selectExpr(*by, f"inline(lines || {call('array', averages)})", f"{right} / total AS accuracy")
     )
 
 
@@ -80,52 +76,29 @@ def baseline_comparison(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     One always names the commonest outcome, one backs the team with more trailing points (the rows need
     `home_roll_points` and `away_roll_points`), and one always forecasts the outcomes' shares.
     """
-    away_in_form = missing_to_zero("away_roll_points") > missing_to_zero("home_roll_points")
-    form_call = F.when(away_in_form, "away").otherwise("home")
-    totals = scored.groupBy(*by).agg(
-        F.count("*").alias("forecasts"),
-        *headline_metrics(),
-        share(form_call == F.col("outcome")).alias("form_accuracy"),
-        *outcome_frequencies(),
-    )
-    return totals.select(
+    form_guess = f"if({missing_to_zero('away_roll_points')} > {missing_to_zero('home_roll_points')}, 'away', 'home')"
+    measures = {"forecasts": "count(*)", **HEADLINE_METRICS, "form_accuracy": share(f"outcome = {form_guess}")}
+    totals = scored.groupBy(*by).agg(*named(measures | CONSTANT_FORECAST))
+    return totals.selectExpr(
         *by,
         "forecasts",
-        "accuracy",
-        "log_loss",
-        predicted().alias("majority_class"),
-        F.greatest(*PROBABILITY_COLUMNS).alias("majority_accuracy"),
+        *HEADLINE_METRICS,
+        f"{PREDICTED} AS majority_class",
+        f"{CONFIDENCE} AS majority_accuracy",
         "form_accuracy",
-        entropy(probabilities().values()).alias("share_log_loss"),
+        f"{entropy()} AS share_log_loss",
     )
 
 
-def outcome_frequencies() -> list[Column]:
-    """Aggregates: the outcomes' shares under the names of the probability columns, as a constant forecast."""
-    return [share(F.col("outcome") == label).alias(name) for label, name in zip(OUTCOMES, PROBABILITY_COLUMNS)]
-
-
 def _count_cells(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    cells = {
-        f"{truth}_as_{call}": F.count_if((F.col("outcome") == truth) & (F.col("call") == call))
-        for truth in OUTCOMES
-        for call in OUTCOMES
-    }
-    counted = scored.withColumn("call", predicted()).groupBy(*by).agg(F.count("*").alias("total"), *named(cells))
-    return counted.where(F.col("total") > 0)
-
-
-def _cell(truth: str, call: str) -> Column:
-    return F.col(f"{truth}_as_{call}")
-
-
-def _support(truth: str) -> Column:
-    return add_up(_cell(truth, call) for call in OUTCOMES)
+    cells = {_cell(t, g): f"count_if(outcome = '{t}' AND guess = '{g}')" for t, g in product(OUTCOMES, OUTCOMES)}
+    guessed = scored.selectExpr(*by, "outcome", f"{PREDICTED} AS guess")
+    return guessed.groupBy(*by).agg(*named({"total": "count(*)", **cells})).where("total > 0")
 
 
-def _report_line(label: str, rates: Sequence[Column], support: Column) -> Column:
-    return F.struct(*named({"label": F.lit(label), **dict(zip(REPORT_RATES, rates)), "support": support}))
+def _cell(truth: str, guess: str) -> str:
+    return f"{truth}_as_{guess}"
 
 
-def _adding(rate: str, weight):
-    return lambda total, line: total + line[rate] * weight(line)
+def _support(truth: str) -> str:
+    return add_up(_cell(truth, guess) for guess in OUTCOMES)

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from matchform.evaluation.calibration import one_versus_rest
 from matchform.functions.numbers import ratio_or_zero
+from matchform.functions.sql import aliased, named
 from matchform.operators.running import running_totals
-from matchform.workspace import materialize
+from matchform.workspace import store
 
 
 def class_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -17,18 +17,12 @@ def class_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Each distinct probability's positives beat the negatives below it, which a running count supplies.
     """
     keys = [*by, "label"]
-    levels = materialize(
-        one_versus_rest(scored, by)
-        .groupBy(*keys, "probability")
-        .agg(F.count_if("happened").alias("positives"), F.count_if(~F.col("happened")).alias("negatives"))
-    )
-    counted = running_totals(levels, keys, ["probability"], {"negatives_so_far": F.col("negatives")})
-    wins = F.sum(F.col("positives") * (F.col("negatives_so_far") - F.col("negatives") / 2))
-    return counted.groupBy(*keys).agg(
-        F.sum("positives").alias("positives"),
-        F.sum("negatives").alias("negatives"),
-        F.try_divide(wins, F.sum("positives").cast("double") * F.sum("negatives")).alias("auc"),
-    )
+    sides = {"positives": "count_if(happened)", "negatives": "count_if(NOT happened)"}
+    levels = store(one_versus_rest(scored, by).groupBy(*keys, "probability").agg(*named(sides)), "probability-levels")
+    counted = running_totals(levels, keys, ["probability"], {"negatives_so_far": "negatives"})
+    wins = "sum(positives * (negatives_so_far - negatives / 2))"
+    auc = f"try_divide({wins}, double(sum(positives)) * sum(negatives))"
+    return counted.groupBy(*keys).agg(*named({name: f"sum({name})" for name in sides} | {"auc": auc}))
 
 
 def draw_threshold_sweep(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -36,36 +30,32 @@ def draw_threshold_sweep(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame
 
     Rows are counted once, under the highest threshold they reach; the sweep runs over those 101 counts.
     """
-    draw = F.col("prob_draw")
     # Multiplying by 100 can land on either side of a whole number, so the nearest one is checked.
-    nearest = F.rint(draw * 100).cast("int")
-    reached = F.when(draw >= nearest / 100, nearest).otherwise(nearest - 1)
-    other_call = F.when(F.col("prob_home") > F.col("prob_away"), "home").otherwise("away")
-    counts = F.struct(
-        F.count("*").alias("rows"),
-        F.count_if(F.col("outcome") == "draw").alias("draws"),
-        F.count_if(F.col("outcome") == other_call).alias("right_otherwise"),
-    )
-    steps = (
-        scored.groupBy(*by, reached.alias("reached"))
-        .agg(counts.alias("counts"))
+    nearest = "int(rint(prob_draw * 100))"
+    reached = f"if(prob_draw >= {nearest} / 100, {nearest}, {nearest} - 1)"
+    counts = {
+        "size": "count(*)",
+        "draws": "count_if(outcome = 'draw')",
+        "right_otherwise": "count_if(outcome = if(prob_home > prob_away, 'home', 'away'))",
+    }
+
+    def total(if_called: str, otherwise: str) -> str:
+        amount = f"if(band.reached >= threshold_percent, {if_called}, {otherwise})"
+        return f"aggregate(bands, 0L, (sum, band) -> sum + {amount})"
+
+    calls, hits, draws = total("band.size", "0"), total("band.draws", "0"), total("band.draws", "band.draws")
+    sweep = {
+        "draws_called": calls,
+        "draw_precision": ratio_or_zero(hits, calls),
+        "draw_recall": ratio_or_zero(hits, draws),
+        "draw_f1": ratio_or_zero(f"2 * {hits}", f"{calls} + {draws}"),
+        "accuracy": f"try_divide({total('band.draws', 'band.right_otherwise')}, {total('band.size', 'band.size')})",
+    }
+    return (
+        scored.groupBy(*by, *named({"reached": reached}))
+        .agg(*named(counts))
         .groupBy(*by)
-        .agg(F.map_from_entries(F.collect_list(F.struct("reached", "counts"))).alias("counts"))
-        .withColumn("threshold_percent", F.explode(F.sequence(F.lit(0), F.lit(100))))
-        .withColumn("counts", F.try_element_at("counts", F.col("threshold_percent")))
-        .select(*by, "threshold_percent", "counts.*")
-        .na.fill(0, ["rows", "draws", "right_otherwise"])
-    )
-    everything = Window.partitionBy(*by)
-    called = everything.orderBy(F.desc("threshold_percent"))
-    calls, hits, draws = F.sum("rows").over(called), F.sum("draws").over(called), F.sum("draws").over(everything)
-    right = hits + F.sum("right_otherwise").over(everything) - F.sum("right_otherwise").over(called)
-    return steps.select(
-        *by,
-        "threshold_percent",
-        calls.alias("draws_called"),
-        ratio_or_zero(hits, calls).alias("draw_precision"),
-        ratio_or_zero(hits, draws).alias("draw_recall"),
-        ratio_or_zero(2 * hits, calls + draws).alias("draw_f1"),
-        F.try_divide(right, F.sum("rows").over(everything)).alias("accuracy"),
+        .agg(*named({"bands": f"collect_list(struct(reached, {', '.join(counts)}))"}))
+        .selectExpr("*", "explode(sequence(0, 100)) AS threshold_percent")
+        .selectExpr(*by, "threshold_percent", *aliased(sweep))
     )

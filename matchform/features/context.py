@@ -1,53 +1,45 @@
 """Features beyond team form: earlier meetings, crowded schedules and the form of players."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from matchform.functions import football
-from matchform.functions.columns import named, rows_of
+from matchform.functions.football import points
 from matchform.functions.numbers import sum_present
+from matchform.functions.sql import aliased, named, rows_of
 from matchform.operators.running import running_totals
 from matchform.operators.skew import lookup
 from matchform.operators.trailing import Trailing
 from matchform.vocabulary import FORM_WINDOW, GOAL
-from matchform.workspace import materialize
+from matchform.workspace import store
 
 
 def head_to_head_form(matches: DataFrame, window: int = FORM_WINDOW) -> DataFrame:
     """How each home team fared in its last `window` meetings with the same opponent, at either venue."""
-    first_is_home = F.col("home_team") < F.col("away_team")
 
-    def oriented(one: Column, other: Column) -> Column:
+    def oriented(one: str, other: str) -> str:
         """Switch between home and away, and the pair's first and second team by name."""
-        return F.when(first_is_home, one).otherwise(other)
+        return f"if(home_team < away_team, {one}, {other})"
 
-    home_goals, away_goals = F.col("home_goals"), F.col("away_goals")
     by_venue = {
-        "team": (F.col("home_team"), F.col("away_team")),
-        "points": (football.points(home_goals, away_goals), football.points(away_goals, home_goals)),
-        "xg": (F.col("shot_xg_sum_h"), F.col("shot_xg_sum_a")),
+        "team": ("home_team", "away_team"),
+        "points": (points("home_goals", "away_goals"), points("away_goals", "home_goals")),
+        "xg": ("shot_xg_sum_h", "shot_xg_sum_a"),
     }
-    meetings = matches.where(F.col("home_team") != F.col("away_team")).withColumns(
-        {f"first_{name}": oriented(home, away) for name, (home, away) in by_venue.items()}
-        | {f"second_{name}": oriented(away, home) for name, (home, away) in by_venue.items()}
-    )
+    by_name = {f"first_{name}": oriented(home, away) for name, (home, away) in by_venue.items()}
+    by_name |= {f"second_{name}": oriented(away, home) for name, (home, away) in by_venue.items()}
+    identity = ["match_id", "home_team", "away_team"]
+    meetings = matches.where("home_team <> away_team").selectExpr(*identity, "date", *aliased(by_name))
     history = Trailing(meetings, ["first_team", "second_team"], ["date", "match_id"], window)
-    earlier = history.preceding(window)
-
-    def mean(name: str) -> Column:
-        return F.avg(name).over(earlier)
-
+    first_xg, second_xg = history.mean("first_xg", window), history.mean("second_xg", window)
     form = {
-        "meetings": F.count("*").over(earlier),
-        "h2h_points": oriented(mean("first_points"), mean("second_points")),
-        "h2h_xg_for": oriented(mean("first_xg"), mean("second_xg")),
-        "h2h_xg_against": oriented(mean("second_xg"), mean("first_xg")),
-        "last_meeting": F.lag("date").over(history.window()),
+        "meetings": history.count(window),
+        "h2h_points": oriented(history.mean("first_points", window), history.mean("second_points", window)),
+        "h2h_xg_for": oriented(first_xg, second_xg),
+        "h2h_xg_against": oriented(second_xg, first_xg),
+        "last_meeting": history.previous("date"),
     }
-    return history.with_columns(form).select("match_id", "home_team", "away_team", *form)
+    return history.with_columns(form).select(*identity, *form)
 
 
 def fixture_congestion(timeline: DataFrame, spans: Sequence[int] = (7, 14, 30)) -> DataFrame:
@@ -56,32 +48,29 @@ def fixture_congestion(timeline: DataFrame, spans: Sequence[int] = (7, 14, 30))
     Each match adds one to a running count just after its kick-off and takes it back just after the span ends.
     That is linear in the number of matches, where a range frame would rescan a crowded month for every row.
     """
-    counters = {f"matches_{days}d": (days, F.col("played")) for days in spans}
-    counters[f"away_matches_{max(spans)}d"] = (max(spans), F.col("played_away"))
-    kickoffs = timeline.groupBy("team", "date").agg(
-        F.count("*").alias("played"), F.count_if(~F.col("is_home")).alias("played_away")
-    )
+    counters = {f"matches_{days}d": (days, "played") for days in spans}
+    counters[f"away_matches_{max(spans)}d"] = (max(spans), "played_away")
 
-    def change_after(days: int) -> dict[str, Column]:
-        steps = {
-            name: amount * (1 if days == 0 else -1 if days == span else 0)
-            for name, (span, amount) in counters.items()
-        }
-        return {"date": F.col("date") + timedelta(days=days), **steps}
+    def change_after(days: int) -> dict[str, str]:
+        steps = {name: {0: n, span: f"-{n}"}.get(days, "0L") for name, (span, n) in counters.items()}
+        return {"date": f"date + INTERVAL {days} DAYS", "is_change": "true", **steps}
 
-    changes = kickoffs.select("team", F.lit(True).alias("is_change"), rows_of(map(change_after, {0, *spans})))
-    readings = timeline.select("match_id", "is_home", "team", "date", F.lit(False).alias("is_change"))
-    events = readings.unionByName(changes, allowMissingColumns=True).na.fill(0, list(counters))
-    counts = running_totals(events, ["team"], ["date", "is_change"], {name: F.col(name) for name in counters})
-    return counts.where(~F.col("is_change")).select("match_id", "is_home", "team", "date", *counters)
+    played = {"played": "count(*)", "played_away": "count_if(NOT is_home)"}
+    kickoffs = timeline.groupBy("team", "date").agg(*named(played))
+    changes = kickoffs.selectExpr("team", rows_of(map(change_after, sorted({0, *spans}))))
+    identity = ["match_id", "is_home", "team", "date"]
+    readings = timeline.selectExpr(*identity, "false AS is_change", *aliased(dict.fromkeys(counters, "0L")))
+    events = readings.unionByName(changes, allowMissingColumns=True)
+    counts = running_totals(events, ["team"], ["date", "is_change"], {name: name for name in counters})
+    return counts.where("NOT is_change").select(*identity, *counters)
 
 
 def player_form(shots: DataFrame, matches: DataFrame, window: int = FORM_WINDOW) -> DataFrame:
     """Each shooter's totals in a match, and their means over the shooter's `window` earlier appearances."""
-    totals = {"shots": F.count("result"), "goals": F.count_if(F.col("result") == GOAL), "xg": sum_present("xg")}
-    attributed = shots.where(F.col("player_id").isNotNull() & F.col("match_id").isNotNull())
-    appearances = attributed.groupBy("player_id", "match_id").agg(*named(totals))
-    dated = materialize(lookup(appearances, matches.select("match_id", "date"), ["match_id"]))
-    history = Trailing(dated, ["player_id"], ["date", "match_id"], window)
-    means = {f"roll_{name}": F.avg(name).over(history.preceding(window)) for name in totals}
-    return history.with_columns(means).select("player_id", "match_id", "date", *totals, *means)
+    totals = {"shots": "count(result)", "goals": f"count_if(result = '{GOAL}')", "xg": sum_present("xg")}
+    attributed = shots.where("player_id IS NOT NULL AND match_id IS NOT NULL")
+    kickoffs = store(matches.select("match_id", "date"), "kickoffs")
+    dated = lookup(attributed.select("player_id", "match_id", "result", "xg"), kickoffs, ["match_id"])
+    appearances = store(dated.groupBy("player_id", "match_id", "date").agg(*named(totals)), "appearances")
+    history = Trailing(appearances, ["player_id"], ["date", "match_id"], window)
+    return history.with_columns({f"roll_{name}": history.mean(name, window) for name in totals})

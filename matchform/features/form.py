@@ -1,14 +1,14 @@
 """Team form: rest and trailing means over a team's earlier matches, overall and by venue.
 
-A team is its exact name, and its history runs across seasons and competitions.
+A team is its exact name, and its history runs across seasons and competitions. The functions read their
+timeline more than once, so it should come from a stored match table.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from matchform.functions.columns import named
+from matchform.functions.sql import call, named, over, struct
 from matchform.functions.times import elapsed_days
 from matchform.operators.running import first_rows
 from matchform.operators.trailing import Trailing
@@ -29,7 +29,7 @@ def feature_name(measure: str) -> str:
 
 def with_history_order(timeline: DataFrame) -> DataFrame:
     """Add the column that `HISTORY_ORDER` needs."""
-    return timeline.withColumn("is_away", ~F.col("is_home"))
+    return timeline.selectExpr("*", "NOT is_home AS is_away")
 
 
 def team_history(timeline: DataFrame, depth: int) -> Trailing:
@@ -43,49 +43,45 @@ def team_form(timeline: DataFrame, window: int = FORM_WINDOW, keep: Sequence[str
     The current match never counts. Means are null where there is no earlier match, overall or at that venue.
     """
     history = team_history(timeline, window)
-    overall, at_venue = history.preceding(window), history.preceding(window, "is_home")
-    rest = elapsed_days(F.lag("date").over(history.window()), F.col("date"))
-    means = {f"roll_{measure}": F.avg(measure).over(overall) for measure in OVERALL_MEASURES}
-    means |= {f"roll_venue_{measure}": F.avg(measure).over(at_venue) for measure in VENUE_MEASURES}
-    form = history.with_columns({"rest_days": F.coalesce(rest, F.lit(DEBUT_REST_DAYS)), **means})
-    return form.select("match_id", "team", "rest_days", "is_home", *means, *keep)
+    rest_days = f"coalesce({elapsed_days(history.previous('date'), 'date')}, {DEBUT_REST_DAYS})"
+    means = {f"roll_{measure}": history.mean(measure, window) for measure in OVERALL_MEASURES}
+    means |= {f"roll_venue_{measure}": history.mean(measure, window, "is_home") for measure in VENUE_MEASURES}
+    form = history.with_columns({"rest_days": rest_days, **means})
+    return form.selectExpr("match_id", "team", "rest_days", "is_home", *means, *keep)
 
 
 def form_by_window_length(timeline: DataFrame, windows: Sequence[int] = (5, 10, 25, 50)) -> DataFrame:
     """Trailing xG and points under several window lengths, from one shuffle."""
     history = team_history(timeline, max(windows))
-
-    def form(size: int) -> Column:
-        overall = history.preceding(size)
-        return F.struct(
-            F.lit(size).alias("window_size"),
-            "team",
-            F.count("*").over(overall).alias("matches_used"),
-            F.avg("xg").over(overall).alias("roll_xg"),
-            F.avg("points").over(overall).alias("roll_points"),
-            F.avg("points").over(history.preceding(size, "is_home")).alias("roll_venue_points"),
-        )
-
-    forms = history.with_columns({"forms": F.array(*map(form, windows))})
-    return forms.select("match_id", "is_home", F.inline("forms"))
+    forms = [
+        {
+            "window_size": str(size),
+            "team": "team",
+            "matches_used": history.count(size),
+            "roll_xg": history.mean("xg", size),
+            "roll_points": history.mean("points", size),
+            "roll_venue_points": history.mean("points", size, "is_home"),
+        }
+        for size in windows
+    ]
+    listed = history.with_columns({"forms": call("array", map(struct, forms))})
+    return listed.selectExpr("match_id", "is_home", "inline(forms)")
 
 
 def current_team_form(timeline: DataFrame, window: int = FORM_WINDOW) -> DataFrame:
     """The form that each team carries into its next match. Venue form falls back to overall form.
 
-    Only a team's latest `window` matches at each venue are shuffled, however long its history is.
+    Each input partition passes on only a team's latest `window` matches at each venue, however long its history.
     """
-    newest_first = [F.desc(name) for name in HISTORY_ORDER]
+    newest_first = [f"{name} DESC" for name in HISTORY_ORDER]
     recent = first_rows(with_history_order(timeline), ["team", "is_home"], newest_first, window, "venue_age")
-    recent = recent.withColumn("age", F.row_number().over(Window.partitionBy("team").orderBy(*newest_first)))
-
-    def mean(measure: str, counts: Column) -> Column:
-        return F.avg(F.when(counts, F.col(measure)))
-
-    overall = {measure: mean(measure, F.col("age") <= window) for measure in FEATURE_MEASURES}
-    means = {f"roll_{feature_name(measure)}": value for measure, value in overall.items()}
-    for role, at_venue in (("home", F.col("is_home")), ("away", F.col("is_away"))):
-        for measure in VENUE_MEASURES:
-            means[f"{role}_venue_{feature_name(measure)}"] = F.coalesce(mean(measure, at_venue), overall[measure])
-    played = timeline.groupBy("team").agg(F.count("*").alias("matches"), F.max("date").alias("last_date"))
+    recent = recent.selectExpr("*", f"row_number() {over(['team'], newest_first)} AS age")
+    overall = {measure: f"avg({measure}) FILTER (WHERE age <= {window})" for measure in FEATURE_MEASURES}
+    means = {f"roll_{feature_name(measure)}": mean for measure, mean in overall.items()}
+    means |= {
+        f"{role}_venue_{feature_name(m)}": f"coalesce(avg({m}) FILTER (WHERE is_{role}), {overall[m]})"
+        for role in ("home", "away")
+        for m in VENUE_MEASURES
+    }
+    played = timeline.groupBy("team").agg(*named({"matches": "count(*)", "last_date": "max(date)"}))
     return played.join(recent.groupBy("team").agg(*named(means)), "team")

@@ -5,15 +5,15 @@ interrupted anywhere can simply be applied again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matchform.features.form import current_team_form, team_form
 from matchform.features.matches import merge_roll_ups, placeable_matches, roll_up, team_timeline
-from matchform.features.table import attach_form, both_have_history, feature_columns
+from matchform.features.table import BOTH_HAVE_HISTORY, FEATURE_TABLE_COLUMNS, side_by_side
+from matchform.functions.sql import named
 from matchform.operators.skew import lookup
 from matchform.sources.commits import KeyedTable
 from matchform.vocabulary import FORM_WINDOW
-from matchform.workspace import materialize, store
+from matchform.workspace import store
 
 
 class MatchLedger(KeyedTable):
@@ -37,7 +37,7 @@ class MatchLedger(KeyedTable):
     def teams_touched_by(self, batch: str) -> DataFrame:
         """Each `team` that a changed match belongs or belonged to, and `since` when its history differs."""
         versions = self.written_by(batch).unionByName(self.replaced_by(batch))
-        return team_timeline(placeable_matches(versions)).groupBy("team").agg(F.min("date").alias("since"))
+        return team_timeline(placeable_matches(versions)).groupBy("team").agg(*named({"since": "min(date)"}))
 
 
 class LiveFeatures:
@@ -52,15 +52,13 @@ class LiveFeatures:
     def refresh(self, batch: str) -> None:
         """Carry the commit `batch` of `matches` through to the features."""
         if not self.form.has(batch):
-            history = materialize(lookup(self.matches.timeline(), self.matches.teams_touched_by(batch), ["team"]))
-            form = team_form(history, self._window, keep=["date", "opponent", "goals_for", "goals_against", "since"])
-            self.form.upsert(batch, form.where(F.col("date") >= F.col("since")).drop("since"))
+            touched = self.matches.teams_touched_by(batch)
+            history = store(lookup(self.matches.timeline(), touched, ["team"]), "touched-histories")
+            form = team_form(history, self._window, keep=["date", "goals_for AS goals", "since"])
+            self.form.upsert(batch, form.where("date >= since").drop("since"))
         both_sides = self.form.read(keys_in=self.form.written_by(batch).select("match_id"))
-        headers = both_sides.where("is_home").withColumnsRenamed(
-            {"team": "home_team", "opponent": "away_team", "goals_for": "home_goals", "goals_against": "away_goals"}
-        )
-        revised = attach_form(headers, both_sides).select(*feature_columns())
-        self.features.upsert(batch, revised, delete_where=~both_have_history())
+        revised = side_by_side(both_sides, keep=["date", "team", "goals"]).withColumnRenamed("home_date", "date")
+        self.features.upsert(batch, revised.selectExpr(*FEATURE_TABLE_COLUMNS), delete_where=f"NOT {BOTH_HAVE_HISTORY}")
 
 
 class LiveTeamForm:
@@ -74,6 +72,6 @@ class LiveTeamForm:
     def refresh(self, batch: str) -> None:
         """Carry the commit `batch` of `matches` through to the teams. A name left without matches goes."""
         touched = store(self.matches.teams_touched_by(batch).select("team"), "touched-teams")
-        history = materialize(lookup(self.matches.timeline(), touched, ["team"], "left_semi"))
+        history = store(lookup(self.matches.timeline(), touched, ["team"], "left_semi"), "touched-histories")
         revised = touched.join(current_team_form(history, self._window), "team", "left")
-        self.teams.upsert(batch, revised, delete_where=F.isnull("matches"))
+        self.teams.upsert(batch, revised, delete_where="matches IS NULL")

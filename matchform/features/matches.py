@@ -2,42 +2,47 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from matchform.functions import football
-from matchform.functions.columns import named, require_columns, rows_of
+from matchform.functions.football import points
 from matchform.functions.numbers import sum_present
+from matchform.functions.sql import is_one_of, literal, named, parsed, require_columns, rows_of
 from matchform.vocabulary import AWAY_SIDE, HEADER_COLUMNS, HOME_SIDE, ON_TARGET_RESULTS, SHOT_COLUMNS, SIDES
 
 SHOT_MEASURES = ("shots", "shot_xg_sum", "shots_on_target")
-TOTAL_COLUMNS = tuple(f"{measure}_{side}" for measure in SHOT_MEASURES for side in SIDES)
+
+# Whether a match has the date and the teams that it takes to put it in a history.
+IS_PLACEABLE = "(date IS NOT NULL AND home_team IS NOT NULL AND away_team IS NOT NULL)"
+
+# Whether a shot row belongs to the home or the away side.
+HAS_SIDE = is_one_of("h_a", SIDES)
+
+# Turns a row that names two teams into two rows of `is_home` and `team`.
+BOTH_TEAMS = rows_of([{"is_home": "true", "team": "home_team"}, {"is_home": "false", "team": "away_team"}])
+
+_TOTALS = (*[f"{measure}_{side}" for measure in SHOT_MEASURES for side in SIDES], "shot_rows")
 
 
 def side_totals(shots: DataFrame, on_target: Sequence[str] = ON_TARGET_RESULTS) -> DataFrame:
     """Shots, expected goals and shots on target for every value of `h_a` in every match."""
-    sided = shots.where(F.col("match_id").isNotNull() & F.col("h_a").isNotNull())
-    return sided.groupBy("match_id", "h_a").agg(*named(_shot_measures(F.lit(True), on_target)))
+    sided = shots.where("match_id IS NOT NULL AND h_a IS NOT NULL")
+    return sided.groupBy("match_id", "h_a").agg(*named(_shot_measures("true", on_target)))
 
 
 def side_pivot(shots: DataFrame) -> DataFrame:
     """The home and away totals side by side, for every match with a shot row of either side."""
-    sided = shots.where(F.col("match_id").isNotNull() & F.col("h_a").isin(*SIDES))
-    return sided.groupBy("match_id").agg(*_totals_by_side())
+    return shots.where(f"match_id IS NOT NULL AND {HAS_SIDE}").groupBy("match_id").agg(*named(_totals_by_side()))
 
 
-def header_candidate(value: Column) -> Column:
+def header_bid(value: str) -> str:
     """A row's bid to supply a header value. The smallest bid wins: earliest date, then smallest value."""
-    undated = F.col("date").isNull().alias("undated")
-    return F.when(value.isNotNull(), F.struct(undated, "date", value.alias("value")))
+    return f"if({value} IS NULL, NULL, struct(date IS NULL AS undated, date, {value} AS value))"
 
 
 def match_headers(shots: DataFrame, columns: Sequence[str] = HEADER_COLUMNS) -> DataFrame:
     """Each match's value of every column, from the earliest-dated of its rows that has one."""
-    chosen = {name: F.min(header_candidate(F.col(name)))["value"] for name in columns}
-    needed = dict.fromkeys(["match_id", "date", *columns])
-    versions = shots.where(F.col("match_id").isNotNull()).select(*needed).distinct()
-    return versions.groupBy("match_id").agg(*named(chosen))
+    versions = shots.where("match_id IS NOT NULL").select(*dict.fromkeys(["match_id", "date", *columns])).distinct()
+    return versions.groupBy("match_id").agg(*named({name: f"min({header_bid(name)}).value" for name in columns}))
 
 
 def roll_up(shots: DataFrame, extra_headers: Sequence[str] = (), by: Sequence[str] = ()) -> DataFrame:
@@ -46,39 +51,34 @@ def roll_up(shots: DataFrame, extra_headers: Sequence[str] = (), by: Sequence[st
     Header columns hold the winning bids, and `shot_rows` counts the rows. Works on a stream as well.
     """
     require_columns(shots, [*SHOT_COLUMNS, *extra_headers], "shot log")
-    identified = shots.where(F.col("match_id").isNotNull())
-    bids = {name: header_candidate(F.col(name)) for name in [*HEADER_COLUMNS, *extra_headers]}
-    totals = [*_totals_by_side(), F.count("*").alias("shot_rows")]
+    identified = shots.where("match_id IS NOT NULL")
+    bids = {name: header_bid(name) for name in [*HEADER_COLUMNS, *extra_headers]}
+    totals = _totals_by_side() | {"shot_rows": "count(*)"}
     if shots.isStreaming:
-        winners = [F.min(bid).alias(name) for name, bid in bids.items()]
-        return identified.groupBy("match_id", *by).agg(*winners, *totals)
+        winners = {name: f"min({bid})" for name, bid in bids.items()}
+        return identified.groupBy("match_id", *by).agg(*named(winners | totals))
     # Comparing bids needs a sort, so a hash aggregate first folds the many shots that repeat one header.
-    return merge_roll_ups(identified.groupBy("match_id", *by, *bids).agg(*totals).withColumns(bids), by)
+    versions = identified.groupBy("match_id", *by, *bids).agg(*named(totals))
+    return merge_roll_ups(versions.withColumns(parsed(bids)), by)
 
 
 def merge_roll_ups(roll_ups: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Combine the roll-up rows of each match (and `by`) into one."""
-    keys, totals = ["match_id", *by], [*TOTAL_COLUMNS, "shot_rows"]
-    merged = {name: (F.sum if name in totals else F.min)(name) for name in roll_ups.columns if name not in keys}
+    keys = ["match_id", *by]
+    merged = {c: f"sum({c})" if c in _TOTALS else f"min({c})" for c in roll_ups.columns if c not in keys}
     return roll_ups.groupBy(*keys).agg(*named(merged))
 
 
 def settle(roll_ups: DataFrame) -> DataFrame:
     """Turn roll-ups into plain rows. A missing score is 0; a missing date or team stays null."""
-    headers = [name for name in roll_ups.columns if name not in ("match_id", "shot_rows", *TOTAL_COLUMNS)]
-    values = {name: F.col(name)["value"] for name in headers}
-    scores = {name: F.coalesce(values[name], F.lit(0)) for name in ("home_goals", "away_goals")}
-    return roll_ups.withColumns(values | scores)
-
-
-def is_placeable() -> Column:
-    """Whether a match has the date and the teams that it takes to put it in a history."""
-    return F.col("date").isNotNull() & F.col("home_team").isNotNull() & F.col("away_team").isNotNull()
+    values = {name: f"{name}.value" for name in roll_ups.columns if name not in ("match_id", *_TOTALS)}
+    scores = {name: f"coalesce({name}.value, 0)" for name in ("home_goals", "away_goals")}
+    return roll_ups.withColumns(parsed(values | scores))
 
 
 def placeable_matches(roll_ups: DataFrame) -> DataFrame:
     """The match table that roll-ups stand for."""
-    return settle(roll_ups).where(is_placeable()).drop("shot_rows")
+    return settle(roll_ups).where(IS_PLACEABLE).drop("shot_rows")
 
 
 def match_table(shots: DataFrame, extra_headers: Sequence[str] = ()) -> DataFrame:
@@ -89,34 +89,33 @@ def match_table(shots: DataFrame, extra_headers: Sequence[str] = ()) -> DataFram
 def team_timeline(matches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Two rows per match, one from each team's point of view, with the match columns `keep` on both."""
     views = [_point_of_view("home", "away", HOME_SIDE), _point_of_view("away", "home", AWAY_SIDE)]
-    return matches.select("match_id", rows_of(views), *keep)
+    return matches.selectExpr("match_id", rows_of(views), *keep)
 
 
-def _point_of_view(own: str, other: str, side: str) -> dict[str, Column]:
-    goals_for, goals_against = F.col(f"{own}_goals"), F.col(f"{other}_goals")
+def _point_of_view(own: str, other: str, side: str) -> dict[str, str]:
     return {
-        "is_home": F.lit(side == HOME_SIDE),
-        "date": F.col("date"),
-        "team": F.col(f"{own}_team"),
-        "opponent": F.col(f"{other}_team"),
-        "shots": F.col(f"shots_{side}"),
-        "xg": F.col(f"shot_xg_sum_{side}"),
-        "sot": F.col(f"shots_on_target_{side}"),
-        "goals_for": goals_for,
-        "goals_against": goals_against,
-        "points": football.points(goals_for, goals_against),
+        "is_home": literal(side == HOME_SIDE),
+        "date": "date",
+        "team": f"{own}_team",
+        "opponent": f"{other}_team",
+        "shots": f"shots_{side}",
+        "xg": f"shot_xg_sum_{side}",
+        "sot": f"shots_on_target_{side}",
+        "goals_for": f"{own}_goals",
+        "goals_against": f"{other}_goals",
+        "points": points(f"{own}_goals", f"{other}_goals"),
     }
 
 
-def _shot_measures(counts: Column, on_target: Sequence[str] = ON_TARGET_RESULTS) -> dict[str, Column]:
+def _shot_measures(counts: str, on_target: Sequence[str] = ON_TARGET_RESULTS) -> dict[str, str]:
     """Aggregates over the rows in which `counts` holds. A row without a result is no shot, but has its xG."""
     return {
-        "shots": F.count(F.when(counts, F.col("result"))),
-        "shot_xg_sum": sum_present(F.when(counts, F.col("xg"))),
-        "shots_on_target": F.count_if(counts & F.col("result").isin(*on_target)),
+        "shots": f"count_if({counts} AND result IS NOT NULL)",
+        "shot_xg_sum": sum_present(f"if({counts}, xg, NULL)"),
+        "shots_on_target": f"count_if({counts} AND {is_one_of('result', on_target)})",
     }
 
 
-def _totals_by_side() -> list[Column]:
-    measures = {side: _shot_measures(F.col("h_a") == side) for side in SIDES}
-    return [measures[side][name].alias(f"{name}_{side}") for name in SHOT_MEASURES for side in SIDES]
+def _totals_by_side() -> dict[str, str]:
+    measures = {side: _shot_measures(f"h_a = '{side}'") for side in SIDES}
+    return {f"{name}_{side}": measures[side][name] for name in SHOT_MEASURES for side in SIDES}

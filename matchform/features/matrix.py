@@ -2,16 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType
 
-from matchform.functions.columns import column_called, require_columns
-from matchform.functions.football import is_decided
+from matchform.functions.football import IS_DECIDED
 from matchform.functions.numbers import missing_to_zero
+from matchform.functions.sql import aliased, parsed, quoted, require_columns
 from matchform.operators.running import ranked
 from matchform.operators.skew import lookup
-from matchform.workspace import materialize, store
+from matchform.workspace import store
 
 
 def feature_names(table: DataFrame) -> list[str]:
@@ -20,16 +19,16 @@ def feature_names(table: DataFrame) -> list[str]:
     return [name for name in numeric if name not in ("match_id", "outcome")]
 
 
-def feature_values(names: Sequence[str]) -> list[Column]:
+def feature_values(names: Sequence[str]) -> dict[str, str]:
     """The features as a model sees them: doubles, with 0 for null and NaN."""
-    return [missing_to_zero(column_called(name).cast("double")).alias(name) for name in names]
+    return {name: missing_to_zero(quoted(name)) for name in names}
 
 
 def feature_matrix(table: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """`match_id`, `outcome` and the features of the decided matches, followed by the columns `keep`."""
     require_columns(table, ["outcome"], "feature table")
-    decided = with_match_ids(table.withColumn("outcome", F.col("outcome").cast("string")).where(is_decided()))
-    return decided.select("match_id", "outcome", *feature_values(feature_names(table)), *keep)
+    decided = with_match_ids(table.withColumns(parsed({"outcome": "string(outcome)"})).where(IS_DECIDED))
+    return decided.selectExpr("match_id", "outcome", *aliased(feature_values(feature_names(table))), *keep)
 
 
 def with_match_ids(table: DataFrame) -> DataFrame:
@@ -37,8 +36,8 @@ def with_match_ids(table: DataFrame) -> DataFrame:
     if "match_id" in table.columns:
         return table
     # The position only tells identical rows apart, which lets a large group of copies span blocks.
-    stored = materialize(table.withColumn("_position", F.monotonically_increasing_id()))
-    return ranked(stored, [], [*map(column_called, table.columns), "_position"], "match_id").drop("_position")
+    stored = store(table.selectExpr("*", "monotonically_increasing_id() AS _position"), "unkeyed-rows")
+    return ranked(stored, [], [*map(quoted, table.columns), "_position"], "match_id").drop("_position")
 
 
 class LabelCodec:
@@ -49,20 +48,18 @@ class LabelCodec:
 
     def __init__(self, table: DataFrame, column: str = "outcome"):
         self._column = column
-        labels = materialize(table.select(F.col(column).alias("label")).dropna().distinct())
-        numbered = ranked(labels, [], ["label"], "place")
-        self.classes = store(numbered.select((F.col("place") - 1).cast("int").alias("label_index"), "label"), "classes")
+        labels = table.selectExpr(f"{quoted(column)} AS label").dropna().distinct()
+        numbered = ranked(labels, [], ["label"], "place").selectExpr("int(place - 1) AS label_index", "label")
+        self.classes = store(numbered, "classes")
 
     def encode(self, table: DataFrame) -> DataFrame:
         """Add `label_index`. A label outside the list fails the job; a null label has a null index."""
-        label, index = F.col(self._column), F.col("label_index")
-        known = self.classes.withColumnRenamed("label", self._column)
-        refusal = F.raise_error(F.concat(F.lit("Unknown label: "), label))
-        checked = F.when(label.isNotNull() & index.isNull(), refusal).otherwise(index)
-        encoded = lookup(table, known, [self._column], "left")
-        return encoded.select(*map(column_called, table.columns), checked.alias("label_index"))
+        label = quoted(self._column)
+        checked = f"if({label} IS NULL, NULL, coalesce(label_index, raise_error('Unknown label: ' || {label})))"
+        encoded = lookup(table, self.classes.withColumnRenamed("label", self._column), [self._column], "left")
+        return encoded.selectExpr(*map(quoted, table.columns), f"{checked} AS label_index")
 
     def decode(self, table: DataFrame, name: str = "decoded") -> DataFrame:
         """Add the label that `label_index` stands for."""
         decoded = lookup(table, self.classes.withColumnRenamed("label", name), ["label_index"], "left")
-        return decoded.select(*map(column_called, table.columns), name)
+        return decoded.selectExpr(*map(quoted, [*table.columns, name]))

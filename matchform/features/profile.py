@@ -1,20 +1,19 @@
 """What the features look like: by outcome, by season and against each other."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from matchform.features.matrix import feature_matrix, feature_names
-from matchform.functions.columns import rows_of
-from matchform.functions.football import is_decided, outcome_shares
-from matchform.functions.numbers import nan_to_null
+from matchform.functions.football import IS_DECIDED, OUTCOME_SHARES
+from matchform.functions.numbers import sum_if
+from matchform.functions.sql import call, literal, named, quoted
 from matchform.operators.correlation import correlations
 from matchform.operators.distributions import approximate_quantiles, melt, summarize
-from matchform.vocabulary import UNKNOWN
+from matchform.vocabulary import SCHEDULE_FEATURES, UNKNOWN
 
 
 def feature_summary_by_outcome(table: DataFrame) -> DataFrame:
     """Each feature's distribution per outcome, and how many of its values training would replace by 0."""
-    values = melt(table.where(is_decided()), ["outcome"], feature_names(table), "feature")
+    values = melt(table.where(IS_DECIDED), ["outcome"], feature_names(table), "feature")
     return summarize(values, ["feature", "outcome"], {"median": 0.5})
 
 
@@ -32,40 +31,36 @@ def feature_correlations(table: DataFrame) -> DataFrame:
 
 def outcome_by_schedule(table: DataFrame, longest_rest: int = 7) -> DataFrame:
     """Outcome shares by weekday, by hour and by rest advantage, which is limited to `longest_rest` days."""
-    rest = nan_to_null("rest_days_diff")
-    factors = {
-        "day_code": nan_to_null("day_code"),
-        "hour": nan_to_null("hour"),
-        "rest_days_diff": F.when(F.abs(rest) > longest_rest, F.signum(rest) * longest_rest).otherwise(rest),
-    }
-    cells = rows_of(
-        {"factor": F.lit(name), "factor_value": F.floor(value).cast("int")} for name, value in factors.items()
-    )
+    limited = f"if(factor = 'rest_days_diff', least(greatest(value, -{longest_rest}), {longest_rest}), value)"
     return (
-        table.where(is_decided())
-        .select("outcome", cells)
-        .where(F.col("factor_value").isNotNull())
-        .groupBy("factor", "factor_value")
-        .agg(F.count("*").alias("matches"), *outcome_shares())
+        melt(table.where(IS_DECIDED), ["outcome"], SCHEDULE_FEATURES, "factor")
+        .where("value IS NOT NULL")
+        .groupBy("factor", *named({"factor_value": f"int(floor({limited}))"}))
+        .agg(*named({"matches": "count(*)", **OUTCOME_SHARES}))
     )
 
 
 def column_profile(table: DataFrame) -> DataFrame:
     """One row per column: whether a model would train on it, and its present, missing and distinct values."""
     names, features = table.columns, feature_names(table)
-    # Adding 0 turns -0.0 into 0.0, which is the same number but another text.
-    texts = [(table[i] + 0 if name in features else table[i]).cast("string") for i, name in enumerate(names)]
-    copies = table.select(F.posexplode(F.array(*texts)).alias("id", "text")).groupBy("id", "text").count()
-    counts = copies.groupBy("id").agg(
-        F.sum(F.when(F.col("text").isNotNull(), F.col("count"))).alias("present_values"),
-        F.sum(F.when(F.col("text").isNull(), F.col("count"))).alias("missing_values"),
-        F.count("text").alias("distinct_values"),
-    )
-    place = F.col("id").cast("int")
-    every_column = table.sparkSession.range(len(names), numPartitions=1).join(counts, "id", "left").na.fill(0)
-    return every_column.select(
-        F.lit(names)[place].alias("column_name"),
-        (place + 1).alias("column_no"),
-        F.lit([name in features for name in names])[place].alias("is_feature"),
-        *counts.columns[1:],
+    # A cell is a number or a text: formatting every double as text would cost more than the rest of the job.
+    cells = [
+        f"struct({index}L AS id, {quoted(name)} AS number, string(NULL) AS text)"
+        if type_name == "double"
+        else f"struct({index}L AS id, double(NULL) AS number, string({quoted(name)}) AS text)"
+        for index, (name, type_name) in enumerate(table.dtypes)
+    ]
+    is_present = "(number IS NOT NULL OR text IS NOT NULL)"
+    counts = {
+        "present_values": sum_if(is_present, "count"),
+        "missing_values": sum_if(f"NOT {is_present}", "count"),
+        "distinct_values": f"count_if({is_present})",
+    }
+    copies = table.selectExpr(f"inline({call('array', cells)})").groupBy("id", "number", "text").count()
+    every_column = table.sparkSession.range(len(names), numPartitions=1)
+    return every_column.join(copies.groupBy("id").agg(*named(counts)), "id", "left").selectExpr(
+        f"{literal(names)}[id] AS column_name",
+        "int(id + 1) AS column_no",
+        f"{literal(name in features for name in names)}[id] AS is_feature",
+        *[f"coalesce({name}, 0) AS {name}" for name in counts],
     )

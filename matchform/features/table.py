@@ -1,31 +1,44 @@
 """The feature table: both teams' form going into a match, its schedule and its outcome."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 
 from matchform.features.form import FEATURE_MEASURES, VENUE_MEASURES, feature_name, team_form
 from matchform.features.matches import match_table, team_timeline
-from matchform.functions import football
-from matchform.functions.columns import named
+from matchform.functions.football import OUTCOME
+from matchform.functions.sql import named
 from matchform.vocabulary import FORM_FEATURES, FORM_WINDOW, HEADER_COLUMNS
-from matchform.workspace import materialize
+from matchform.workspace import store
 
 IDENTITY_COLUMNS = ("match_id", "date", "home_team", "away_team")
 
+# The home team's rest advantage, the weekday (Monday is 0) and the hour of kick-off.
+SCHEDULE_COLUMNS = (
+    "double(home_rest_days - away_rest_days) AS rest_days_diff",
+    "weekday(date) AS day_code",
+    "hour(date) AS hour",
+)
+
+# A feature row holds neither the score nor the match's own shots, which would give the outcome away.
+FEATURE_TABLE_COLUMNS = (*IDENTITY_COLUMNS, *FORM_FEATURES, f"{OUTCOME} AS outcome", *SCHEDULE_COLUMNS)
+
+BOTH_HAVE_HISTORY = "(home_roll_xg IS NOT NULL AND away_roll_xg IS NOT NULL)"
+
 
 def match_features(shots: DataFrame, window: int = FORM_WINDOW, keep_keys: bool = True) -> DataFrame:
     """From a shot log to one model-ready row per match in which both teams have played before.
 
     Without `keep_keys`, `match_id` and `date` are left out.
     """
-    features = features_of_matches(materialize(match_table(shots)), window)
+    features = features_of_matches(store(match_table(shots), "matches"), window)
     return features if keep_keys else features.drop("match_id", "date")
 
 
 def features_of_matches(matches: DataFrame, window: int = FORM_WINDOW) -> DataFrame:
     """The feature table of a stored match table. Debuts have no row, but count as history."""
     with_form = attach_form(matches, team_form(team_timeline(matches), window))
-    return with_form.where(both_have_history()).select(*feature_columns())
+    return with_form.where(BOTH_HAVE_HISTORY).selectExpr(*FEATURE_TABLE_COLUMNS)
 
 
 def attach_form(matches: DataFrame, form: DataFrame) -> DataFrame:
@@ -36,35 +49,15 @@ def attach_form(matches: DataFrame, form: DataFrame) -> DataFrame:
     return matches.select("match_id", *HEADER_COLUMNS).join(side_by_side(form), "match_id")
 
 
-def side_by_side(form: DataFrame) -> DataFrame:
+def side_by_side(form: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Fold the two form rows of each match into one, so that the form is computed and shuffled only once."""
     measures = [m for m in ("shots", "sot", *FEATURE_MEASURES) if f"roll_{m}" in form.columns]
-    side = {"rest_days": F.col("rest_days")}
-    side |= {f"roll_{feature_name(m)}": F.col(f"roll_{m}") for m in measures}
-    side |= {f"venue_{feature_name(m)}": F.coalesce(f"roll_venue_{m}", f"roll_{m}") for m in VENUE_MEASURES}
+    side = {name: name for name in (*keep, "rest_days")}
+    side |= {f"roll_{feature_name(m)}": f"roll_{m}" for m in measures}
+    side |= {f"venue_{feature_name(m)}": f"coalesce(roll_venue_{m}, roll_{m})" for m in VENUE_MEASURES}
     both_sides = {
-        f"{role}_{name}": F.max(F.when(plays_role, value))
-        for role, plays_role in (("home", F.col("is_home")), ("away", ~F.col("is_home")))
+        f"{role}_{name}": f"max({value}) FILTER (WHERE {plays_role})"
+        for role, plays_role in (("home", "is_home"), ("away", "NOT is_home"))
         for name, value in side.items()
     }
     return form.groupBy("match_id").agg(*named(both_sides))
-
-
-def feature_columns() -> list[str | Column]:
-    """The feature table's columns. They hold nothing about the match itself that gives its outcome away."""
-    outcome = football.outcome(F.col("home_goals"), F.col("away_goals"))
-    return [*IDENTITY_COLUMNS, *FORM_FEATURES, outcome.alias("outcome"), *schedule_features()]
-
-
-def both_have_history() -> Column:
-    """Whether neither team is playing its first match."""
-    return F.col("home_roll_xg").isNotNull() & F.col("away_roll_xg").isNotNull()
-
-
-def schedule_features() -> list[Column]:
-    """The home team's rest advantage, the weekday (Monday is 0) and the hour of kick-off."""
-    return [
-        (F.col("home_rest_days") - F.col("away_rest_days")).cast("double").alias("rest_days_diff"),
-        F.weekday("date").alias("day_code"),
-        F.hour("date").alias("hour"),
-    ]

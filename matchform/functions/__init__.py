@@ -1 +1,5 @@
-"""Column expressions shared by the jobs."""
+"""Expressions shared by the jobs, as Spark SQL text.
+
+Text is parsed in one call to the JVM, whereas every step of a `Column` expression takes several. For tables as
+wide as these, that is seconds of difference in building a plan, and in every batch of a stream.
+"""

@@ -4,60 +4,65 @@ Spark's CSV reader binds columns by position and forgives damaged lines. These e
 must follow each file's own header and say why a line was refused.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from matchform.functions.numbers import is_finite
+from matchform.functions.sql import is_one_of, literal
 
 # The texts that stand for a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None")
 
 # Quantifiers are possessive, so that a very long line neither backtracks nor overflows the stack.
+INTEGER = r"[+-]?+\d++"
+NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
+_TIMESTAMP = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
-_NUMBER = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
-_TIMESTAMP = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
-def has_unclosed_quote(line: Column) -> Column:
+def looks_like(text: str, pattern: str) -> str:
+    """Whether the whole text fits a regular expression."""
+    whole = rf"\A(?:{pattern})\z"
+    return f"({text} RLIKE {literal(whole)})"
+
+
+def has_unclosed_quote(line: str) -> str:
     """Whether a field opens a quote that the line never closes."""
-    return line.contains('"') & ~line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    return f"""(contains({line}, '"') AND NOT {looks_like(line, f"{_FIELD}(?:,{_FIELD})*+")})"""
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: str) -> str:
     """The line's fields, still in their quotes. An unclosed quote ends the array."""
-    quote_aware = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
+    next_field = literal(rf"\G({_FIELD}),")
+    return f"""if(contains({line}, '"'), regexp_extract_all({line} || ',', {next_field}), split({line}, ','))"""
 
 
-def unquote(field: Column) -> Column:
+def unquote(field: str) -> str:
     """A field's text: without the enclosing quotes, and with doubled quotes made single."""
-    opened = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"', "$1")
-    return F.when(field.startswith('"'), F.replace(opened, F.lit('""'), F.lit('"'))).otherwise(field)
+    enclosed = literal(rf'\A"({_QUOTED_TEXT})"')
+    return f"""if(startswith({field}, '"'), replace(regexp_replace({field}, {enclosed}, '$1'), '""', '"'), {field})"""
 
 
-def missing_to_null(text: Column) -> Column:
+def missing_to_null(text: str) -> str:
     """Null for the texts that stand for a missing value."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+    return f"if({is_one_of(text, MISSING_TOKENS)}, NULL, {text})"
 
 
-def finite_number(text: Column) -> Column:
+def finite_number(text: str) -> str:
     """The text as a double, or null if it is not a finite decimal number."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & is_finite(number), number)
+    number = f"try_cast({text} AS double)"
+    return f"if({looks_like(text, NUMBER)} AND {is_finite(number)}, {number}, NULL)"
 
 
-def whole_number(text: Column) -> Column:
+def whole_number(text: str) -> str:
     """The text as a bigint, or null. `2.0` is whole; long ids lose no digits."""
-    number = text.try_cast("decimal(38,18)")
-    return F.when(text.rlike(r"\A[+-]?+\d++\z"), text.try_cast("long")).when(
-        text.rlike(_NUMBER) & (number % 1 == 0), number.try_cast("long")
-    )
+    number = f"try_cast({text} AS decimal(38, 18))"
+    return f"""
+        CASE WHEN {looks_like(text, INTEGER)} THEN try_cast({text} AS bigint)
+             WHEN {looks_like(text, NUMBER)} AND {number} = floor({number}) THEN try_cast({number} AS bigint) END"""
 
 
-def timestamp(text: Column, pattern: str | None = None) -> Column:
+def timestamp(text: str, pattern: str | None = None) -> str:
     """The text as a zoneless timestamp, or null. The default pattern is `yyyy-MM-dd HH:mm:ss`."""
     if pattern is None:
-        return F.when(text.rlike(_TIMESTAMP), text.try_cast("timestamp_ntz"))
-    pattern_text = F.lit(pattern)
-    return F.when(F.try_to_timestamp(text, pattern_text).isNotNull(), F.to_timestamp_ntz(text, pattern_text))
+        return f"if({looks_like(text, _TIMESTAMP)}, try_cast({text} AS timestamp_ntz), NULL)"
+    arguments = f"{text}, {literal(pattern)}"
+    return f"if(try_to_timestamp({arguments}) IS NULL, NULL, to_timestamp_ntz({arguments}))"

@@ -1,27 +1,19 @@
 """What a score means."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from matchform.functions.numbers import share
+from matchform.functions.sql import is_one_of
 from matchform.vocabulary import OUTCOMES
 
+# The label of a match, from its score.
+OUTCOME = "CASE WHEN home_goals > away_goals THEN 'home' WHEN home_goals = away_goals THEN 'draw' ELSE 'away' END"
 
-def points(goals_for: Column, goals_against: Column) -> Column:
-    """League points: 3 for a win, 1 for a draw, 0 for a loss."""
-    return F.when(goals_for > goals_against, 3).when(goals_for == goals_against, 1).otherwise(0)
-
-
-def outcome(home_goals: Column, away_goals: Column) -> Column:
-    """The label of a match: home, draw or away."""
-    return F.when(home_goals > away_goals, "home").when(home_goals == away_goals, "draw").otherwise("away")
-
+# Whether a row's `outcome` is one of the three real ones, and not missing or void.
+IS_DECIDED = is_one_of("outcome", OUTCOMES)
 
-def is_decided() -> Column:
-    """Whether the row's `outcome` is one of the three real ones, and not missing or void."""
-    return F.col("outcome").isin(*OUTCOMES)
+# Aggregates: how the column `outcome` is distributed.
+OUTCOME_SHARES = {f"{label}_share": share(f"outcome = '{label}'") for label in ("home", "draw", "away")}
 
 
-def outcome_shares() -> list[Column]:
-    """Aggregates: the shares of home wins, draws and away wins in the column `outcome`."""
-    return [share(F.col("outcome") == label).alias(f"{label}_share") for label in ("home", "draw", "away")]
+def points(goals_for: str, goals_against: str) -> str:
+    """League points: 3 for a win, 1 for a draw, 0 for a loss."""
+    return f"CASE WHEN {goals_for} > {goals_against} THEN 3 WHEN {goals_for} = {goals_against} THEN 1 ELSE 0 END"

@@ -2,17 +2,19 @@
 
 import unicodedata
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def spelling_key(name: Column) -> Column:
-    """Equal for names that differ only in case, spacing or Unicode form. Accents and punctuation matter."""
+def spelling_key(name: str) -> Column:
+    """Equal for non-null names that differ only in case, spacing or Unicode form; accents and punctuation matter.
 
-    # Spark has no Unicode normalisation. Apply this to distinct names, not to every row that uses them.
-    @F.pandas_udf("string")
-    def composed_lower_case(names: pd.Series) -> pd.Series:
-        return names.map(lambda text: unicodedata.normalize("NFC", text).lower(), na_action="ignore")
+    Spark has no Unicode normalisation, so this runs in Python: apply it to distinct names, not to every row.
+    """
 
-    return composed_lower_case(F.trim(F.regexp_replace(name, " +", " ")))
+    @F.arrow_udf("string")
+    def composed_lower_case(names: pa.Array) -> pa.Array:
+        return pa.array([unicodedata.normalize("NFC", text).lower() for text in names.to_pylist()], pa.string())
+
+    return composed_lower_case(F.expr(f"trim(regexp_replace({name}, ' +', ' '))"))

@@ -1,43 +1,43 @@
 """Arithmetic in which NaN means missing and empty totals are zero."""
 
-import operator
 from collections.abc import Iterable
-from functools import reduce
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-
-def nan_to_null(value: Column | str) -> Column:
+def nan_to_null(value: str) -> str:
     """Turn NaN into null, so that aggregates skip it."""
-    return F.nanvl(value, F.lit(None).cast("double"))
+    return f"nanvl(double({value}), double(NULL))"
 
 
-def missing_to_zero(value: Column | str) -> Column:
+def missing_to_zero(value: str) -> str:
     """Turn null and NaN into 0."""
-    return F.coalesce(nan_to_null(value), F.lit(0.0))
+    return f"coalesce(nanvl(double({value}), 0D), 0D)"
 
 
-def is_finite(value: Column) -> Column:
+def is_finite(value: str) -> str:
     """False for NaN and the infinities, null for null. Spark orders NaN above infinity."""
-    return F.abs(value) < float("inf")
+    return f"(abs({value}) < double('inf'))"
 
 
-def sum_present(value: Column | str) -> Column:
+def sum_present(value: str) -> str:
     """Aggregate: the sum without nulls and NaNs, 0 if nothing is left."""
-    return F.coalesce(F.sum(nan_to_null(value)), F.lit(0.0))
+    return f"coalesce(sum({nan_to_null(value)}), 0D)"
+
+
+def sum_if(condition: str, value: str) -> str:
+    """Aggregate: the sum over the rows in which `condition` holds, 0 if it holds in none."""
+    return f"sum(if({condition}, {value}, 0))"
 
 
-def share(condition: Column) -> Column:
+def share(condition: str) -> str:
     """Aggregate: the share of rows in which `condition` holds, among those where it is known."""
-    return F.avg(condition.cast("double"))
+    return f"avg(double({condition}))"
 
 
-def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
+def ratio_or_zero(numerator: str, denominator: str) -> str:
     """The quotient, or 0 where the denominator is 0."""
-    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
+    return f"coalesce(try_divide({numerator}, {denominator}), 0D)"
 
 
-def add_up(terms: Iterable[Column]) -> Column:
-    """The sum of several columns of one row, from left to right."""
-    return reduce(operator.add, terms)
+def add_up(terms: Iterable[str]) -> str:
+    """The sum of several values of one row, from left to right."""
+    return f"({' + '.join(terms)})"

@@ -1,56 +1,39 @@
 """Expressions over a row that holds one probability column per outcome and, for losses, its `outcome`."""
 
-import operator
 from collections.abc import Iterable
-from functools import reduce
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from matchform.functions.numbers import add_up
-from matchform.vocabulary import OUTCOMES
+from matchform.functions.sql import call, choose, literal
+from matchform.vocabulary import OUTCOMES, PROBABILITY_COLUMNS
 
 # Probabilities are kept this far from 0 and 1, so that no loss is infinite.
 EPSILON = 2.0**-52
 
+# Whether all probabilities lie in 0..1, which rules out nulls, NaNs and percentages.
+IS_USABLE = "(" + " AND ".join(f"{p} >= 0 AND {p} <= 1" for p in PROBABILITY_COLUMNS) + ")"
 
-def probabilities(prefix: str = "prob") -> dict[str, Column]:
-    """The column `<prefix>_<outcome>` of each outcome."""
-    return {label: F.col(f"{prefix}_{label}") for label in OUTCOMES}
-
-
-def is_usable() -> Column:
-    """Whether all probabilities lie in 0..1, which rules out nulls, NaNs and percentages."""
-    return reduce(operator.and_, [p.between(0, 1) for p in probabilities().values()])
-
-
-def confidence() -> Column:
-    """The largest probability."""
-    return F.greatest(*probabilities().values())
-
-
-def predicted() -> Column:
-    """The likeliest outcome; ties go to away, then draw."""
-    largest = confidence()
-    return F.coalesce(*[F.when(p == largest, label) for label, p in probabilities().items()])
+# The largest probability, and its outcome. Ties go to away, then draw.
+CONFIDENCE = call("greatest", PROBABILITY_COLUMNS)
+PREDICTED = f"CASE {CONFIDENCE} WHEN prob_away THEN 'away' WHEN prob_draw THEN 'draw' WHEN prob_home THEN 'home' END"
+IS_RIGHT = f"({PREDICTED} = outcome)"
 
 
-def true_probability(prefix: str = "prob") -> Column:
-    """The probability given to what really happened."""
-    return F.coalesce(*[F.when(F.col("outcome") == label, p) for label, p in probabilities(prefix).items()])
+def true_probability(prefix: str = "prob") -> str:
+    """The probability that the columns `<prefix>_<outcome>` gave to what really happened."""
+    return choose("outcome", {label: f"{prefix}_{label}" for label in OUTCOMES})
 
 
-def log_loss(prefix: str = "prob") -> Column:
+def log_loss(prefix: str = "prob") -> str:
     """-ln of the true outcome's probability."""
-    return -F.log(F.least(F.greatest(true_probability(prefix), F.lit(EPSILON)), F.lit(1 - EPSILON)))
+    return f"(-ln(least(greatest({true_probability(prefix)}, {literal(EPSILON)}), {literal(1 - EPSILON)})))"
 
 
-def brier_score(prefix: str = "prob") -> Column:
+def brier_score(prefix: str = "prob") -> str:
     """The squared distance between the probabilities and what happened."""
-    misses = [p - (F.col("outcome") == label).cast("double") for label, p in probabilities(prefix).items()]
-    return add_up(miss * miss for miss in misses)
+    misses = [f"({prefix}_{label} - double(outcome = '{label}'))" for label in OUTCOMES]
+    return add_up(f"{miss} * {miss}" for miss in misses)
 
 
-def entropy(shares: Iterable[Column]) -> Column:
+def entropy(shares: Iterable[str] = PROBABILITY_COLUMNS) -> str:
     """The sum of -p ln(p) over the shares above 0."""
-    return add_up(F.when(p > 0, -p * F.log(p)).otherwise(0.0) for p in shares)
+    return add_up(f"if({p} > 0, -{p} * ln({p}), 0D)" for p in shares)

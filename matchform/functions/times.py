@@ -1,35 +1,29 @@
 """Arithmetic on zoneless timestamps that does not depend on the session's time zone.
 
-`timestamp_diff` and `date_trunc` pass through that zone and shift times that fall in a daylight-saving gap.
+`timestampdiff` and `date_trunc` pass through that zone and shift times that fall in a daylight-saving gap.
 """
 
-from datetime import datetime
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-
-def moment(when: datetime) -> Column:
-    """A zoneless timestamp literal."""
-    return F.lit(when.isoformat(sep=" ")).cast("timestamp_ntz")
-
-
-def elapsed_days(start: Column, end: Column) -> Column:
+def elapsed_days(start: str, end: str) -> str:
     """Whole 24-hour periods from `start` to `end`: Saturday 20:00 to next Saturday 12:30 is 6."""
-    return F.extract(F.lit("DAY"), end - start).cast("long")
+    return f"bigint(extract(DAY FROM {end} - {start}))"
 
 
-def week_start(time: Column) -> Column:
+def week_start(time: str) -> str:
     """The Monday on or before `time`."""
-    day = time.cast("date")
-    return F.date_sub(day, F.weekday(day))
+    return f"trunc(date({time}), 'week')"
 
 
-def month_start(time: Column) -> Column:
+def month_start(time: str) -> str:
     """The first day of the month of `time`."""
-    return F.trunc(time.cast("date"), "month")
+    return f"trunc(date({time}), 'month')"
 
 
-def season_year(time: Column) -> Column:
+def season_year(time: str) -> str:
     """The year of the last 1 July on or before `time`."""
-    return F.year(time) - (F.month(time) < 7).cast("int")
+    return f"(year({time}) - int(month({time}) < 7))"
+
+
+def time_slot(time: str, hours: int) -> str:
+    """The number of the stretch of `hours` hours that `time` falls in."""
+    return f"floor((24L * unix_date(date({time})) + hour({time})) / {hours})"

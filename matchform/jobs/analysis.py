@@ -4,12 +4,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from matchform.evaluation.inspection import QUARTILES, prediction_examples, probability_histogram, probability_summary
 from matchform.evaluation.metrics import REPORT_RATES, accuracy_log_loss
-from matchform.functions.columns import rows_of
+from matchform.functions.sql import literal, rows_of
 from matchform.jobs.training import TrainingResult
 from matchform.sources.tables import write_table
 from matchform.vocabulary import PROBABILITY_COLUMNS
@@ -29,27 +28,28 @@ class Analysis:
         return Analysis(**{name: write_table(table, f"{folder}/{name}") for name, table in vars(self).items()})
 
 
-def analyse(run: TrainingResult, top_features: int = 15, preview_rows: int = 5, examples: int = 10, seed: int = 42) -> Analysis:
+def analyse(
+    run: TrainingResult, top_features: int = 15, preview_rows: int = 5, examples: int = 10, seed: int = 42
+) -> Analysis:
     """Metrics, importances and the distribution of the hold-out probabilities, from one scoring pass."""
     scored, importances = run.evaluation.scored, run.feature_importances
-    summary = probability_summary(scored).withColumnsRenamed({"forecasts": "count", "min_value": "min", "max_value": "max"})
+    short_names = {"forecasts": "count", "min_value": "min", "max_value": "max"}
+    summary = probability_summary(scored).withColumnsRenamed(short_names)
     sections = [
-        _section("metrics", accuracy_log_loss(scored), F.lit("all"), ["accuracy", "log_loss"]),
-        _section("report", run.evaluation.report, F.col("label"), [*REPORT_RATES, "support"]),
-        _section("importance", importances, F.col("feature"), ["importance"]),
-        _section("summary", summary, F.col("column_name"), ["count", "mean", "std", "min", *QUARTILES, "max"]),
-        probability_histogram(scored).select(
-            F.lit("histogram"), "column_name", F.format_string("bin_%d", "bin_no"), F.col("forecasts").cast("double")
-        ),
+        _section("metrics", accuracy_log_loss(scored), "'all'", ["accuracy", "log_loss"]),
+        _section("report", run.evaluation.report, "label", [*REPORT_RATES, "support"]),
+        _section("importance", importances, "feature", ["importance"]),
+        _section("summary", summary, "column_name", ["count", "mean", "std", "min", *QUARTILES, "max"]),
+        probability_histogram(scored).selectExpr("'histogram'", "column_name", "'bin_' || bin_no", "double(forecasts)"),
     ]
     return Analysis(
         report=reduce(DataFrame.union, sections),
-        top_features=importances.where(F.col("place") <= top_features),
+        top_features=importances.where(f"place <= {top_features}"),
         preview=scored.select("match_id", *PROBABILITY_COLUMNS).orderBy("match_id").limit(preview_rows),
         examples=prediction_examples(scored, "match_id", count=examples, seed=seed),
     )
 
 
-def _section(name: str, table: DataFrame, item: Column, statistics: Sequence[str]) -> DataFrame:
-    amounts = rows_of({"statistic": F.lit(s), "amount": F.col(s).cast("double")} for s in statistics)
-    return table.select(F.lit(name).alias("section"), item.alias("item"), amounts)
+def _section(name: str, table: DataFrame, item: str, statistics: Sequence[str]) -> DataFrame:
+    amounts = rows_of({"statistic": literal(statistic), "amount": f"double({statistic})"} for statistic in statistics)
+    return table.selectExpr(f"'{name}' AS section", f"{item} AS item", amounts)

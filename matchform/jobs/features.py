@@ -4,16 +4,16 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
-from matchform.features.matches import is_placeable, roll_up, settle
+from matchform.features.matches import IS_PLACEABLE, roll_up, settle
 from matchform.features.table import features_of_matches
+from matchform.functions.sql import named
 from matchform.sources.feature_csv import read_feature_csv, write_feature_csv
 from matchform.sources.files import require_apart
 from matchform.sources.shot_csv import ShotCsv
 from matchform.sources.tables import write_table
 from matchform.vocabulary import FORM_WINDOW
-from matchform.workspace import materialize
+from matchform.workspace import store
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +38,7 @@ def build_feature_table(
     Matches without a date or a team are left out, and listed in `<rejects_path>/matches` if that is given.
     """
     written = Observation()
-    features = _features(shots, rejects_path, window).observe(written, F.count("*").alias("rows"))
+    features = _features(shots, rejects_path, window).observe(written, *named({"rows": "count(*)"}))
     return _report(FeatureJobResult(write_table(features, output_path), written.get["rows"]), output_path)
 
 
@@ -70,10 +70,10 @@ def build_feature_csv(
 
 
 def _features(shots: DataFrame, rejects_path: str | None, window: int) -> DataFrame:
-    matches = materialize(settle(roll_up(shots)))
+    matches = store(settle(roll_up(shots)), "matches")
     if rejects_path:
-        write_table(matches.where(~is_placeable()), f"{rejects_path}/matches")
-    return features_of_matches(matches.where(is_placeable()), window)
+        write_table(matches.where(f"NOT {IS_PLACEABLE}"), f"{rejects_path}/matches")
+    return features_of_matches(matches.where(IS_PLACEABLE), window)
 
 
 def _report(result: FeatureJobResult, path: str) -> FeatureJobResult:

@@ -7,11 +7,10 @@ from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from matchform.features.incremental import LiveFeatures
 from matchform.functions.numbers import nan_to_null
-from matchform.functions.times import moment
+from matchform.functions.sql import call, literal, named, parsed
 from matchform.sources.commits import KeyedTable
 
 # Of a shot's versions the one that is greatest in this order wins.
@@ -21,20 +20,19 @@ _LATEST_SHOT_COLUMNS = ("shot_id", "match_id", "h_a", "result", "xg", "received_
 
 def yearly_loads(shots: DataFrame) -> Iterator[tuple[str, DataFrame]]:
     """The rows received in each calendar year, oldest first, as range filters that reach the scan."""
-    for (year,) in sorted(shots.select(F.year("received_at")).distinct().collect()):
-        start, end = moment(datetime.min.replace(year=year)), moment(datetime.max.replace(year=year))
-        yield str(year), shots.where(F.col("received_at").between(start, end))
+    for (year,) in sorted(shots.selectExpr("year(received_at)").distinct().collect()):
+        start, end = literal(datetime.min.replace(year=year)), literal(datetime.max.replace(year=year))
+        yield str(year), shots.where(f"received_at >= {start} AND received_at <= {end}")
 
 
 def merge_shot_load(table: KeyedTable, name: str, load: DataFrame) -> None:
     """Merge one load into the table of latest shots. Loads may come in any order, and more than once."""
-    versions = load.withColumns({"xg": nan_to_null("xg"), "first_received_at": F.col("received_at")})
+    versions = load.withColumns(parsed({"xg": nan_to_null("xg"), "first_received_at": "received_at"}))
     versions = versions.select(*_LATEST_SHOT_COLUMNS)
     if table.is_started():
         versions = versions.unionByName(table.read(keys_in=load.select("shot_id").distinct()))
-    merged = versions.groupBy("shot_id").agg(
-        F.max(F.struct(*_VERSION_ORDER)).alias("latest"), F.min("first_received_at").alias("first_received_at")
-    )
+    winners = {"latest": f"max({call('struct', _VERSION_ORDER)})", "first_received_at": "min(first_received_at)"}
+    merged = versions.groupBy("shot_id").agg(*named(winners))
     table.upsert(name, merged.select("*", "latest.*").select(*_LATEST_SHOT_COLUMNS))
 
 
@@ -53,7 +51,7 @@ def load_features(shots: DataFrame, folder: str) -> DataFrame:
         live.matches.add_shots(name, load)
         live.refresh(name)
     dated = live.features.read().join(live.features.first_commits("first_load"), "match_id")
-    return dated.withColumn("first_load", F.col("first_load").cast("int"))
+    return dated.withColumns(parsed({"first_load": "int(first_load)"}))
 
 
 def _unfinished_loads(shots: DataFrame, table: KeyedTable) -> list[tuple[str, DataFrame]]:

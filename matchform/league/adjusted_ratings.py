@@ -6,125 +6,94 @@ row, so the normal equations fall apart into one system for attack + leak and on
     (matches + penalty) * value[team] +/- sum(meetings * value[opponent]) = target[team]
 
 Both are solved together by preconditioned conjugate gradients, in the form that needs one pass per step
-(Chronopoulos and Gear, 1989). The vectors are tables with a row per team; only step sizes leave the cluster.
+(Chronopoulos and Gear, 1989). The vectors are a table with a row per team and system, told apart by `sign`;
+only the step sizes are collected.
 """
 
 import math
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from matchform.features.matches import team_timeline
-from matchform.functions.columns import named
+from matchform.functions.numbers import sum_if
+from matchform.functions.sql import choose, literal, named, parsed
 from matchform.operators.skew import lookup
-from matchform.workspace import store
+from matchform.workspace import store, store_measured
+
+_SIGNS = (1, -1)
+_VECTORS = ("matches", "diagonal", "value", "residual", "direction", "image")
 
 
 def opponent_adjusted_ratings(matches: DataFrame, penalty: float = 10.0, tolerance: float = 1e-4) -> DataFrame:
-    """Each team's xG for and against, per match against an average opponent, within `tolerance`.
+    """Each team's xG for and against, per match against an average opponent, within `tolerance` of the optimum.
 
     `matches` is a stored match table.
     """
     if penalty <= 0:
         raise ValueError("The penalty must be positive, or the ratings are not unique")
-    home_mean, away_mean = (mean or 0.0 for mean in matches.agg(F.avg("shot_xg_sum_h"), F.avg("shot_xg_sum_a")).first())
-    if not math.isfinite(home_mean + away_mean):
-        raise ValueError("Teams cannot be rated from an infinite xG")
+    home_mean, away_mean = matches.selectExpr("ifnull(avg(shot_xg_sum_h), 0)", "ifnull(avg(shot_xg_sum_a), 0)").first()
     pairings = store(_pairings(matches, home_mean, away_mean), "pairings")
-    systems = [_System("sum", 1), _System("gap", -1)]
-    teams = pairings.groupBy("team").agg(
-        F.sum("meetings").alias("matches"),
-        (F.sum("meetings") + penalty).alias("diagonal"),
-        *[column for system in systems for column in named(system.start(F.sum(system.name)))],
-    )
-    while True:
-        teams, measures = _multiply(teams, pairings.select("team", "opponent", "meetings"), systems)
-        # Both matrices are diagonally dominant by `penalty`, which bounds the error by the residual.
-        if measures["largest_residual"] / penalty <= tolerance:
-            break
-        teams = teams.withColumns({name: step for s in systems for name, step in s.advance(measures).items()})
-    mean, total, gap = (home_mean + away_mean) / 2, F.col("sum_value"), F.col("gap_value")
-    return teams.select(
-        "team",
-        "matches",
-        (mean + (total + gap) / 2).alias("adjusted_xg_for"),
-        (mean + (total - gap) / 2).alias("adjusted_xg_against"),
-    )
-
-
-@dataclass
-class _System:
-    """The scalars of one conjugate-gradient run. Its vectors are the columns `<name>_...` of the team table."""
-
-    name: str
-    sign: int
-    previous_norm: float = math.inf
-    previous_step: float = 1.0
-
-    def start(self, target: Column) -> dict[str, Column]:
-        zero = F.lit(0.0)
-        return self._vectors(value=zero, residual=target, direction=zero, image=zero)
-
-    def probe(self) -> Column:
-        """The preconditioned residual, which the next pass multiplies by the matrix."""
-        return self.vector("residual") / F.col("diagonal")
-
-    def product(self) -> Column:
-        """The matrix times the probe, once the opponents' part has been gathered."""
-        return self.vector("residual") + self.sign * self.vector("gathered")
-
-    def measures(self) -> dict[str, Column]:
-        return self._vectors(
-            norm=F.sum(self.vector("residual") * self.probe()), curvature=F.sum(self.product() * self.probe())
-        )
-
-    def advance(self, measures: dict[str, float]) -> dict[str, Column]:
-        norm, curvature = measures[f"{self.name}_norm"], measures[f"{self.name}_curvature"]
-        if norm < 1e-24:
-            return {}
-        momentum = norm / self.previous_norm
-        step = norm / (curvature - momentum * norm / self.previous_step)
-        self.previous_norm, self.previous_step = norm, step
-        direction = self.probe() + momentum * self.vector("direction")
-        image = self.product() + momentum * self.vector("image")
-        return self._vectors(
-            value=self.vector("value") + step * direction,
-            residual=self.vector("residual") - step * image,
-            direction=direction,
-            image=image,
-        )
-
-    def vector(self, role: str) -> Column:
-        return F.col(f"{self.name}_{role}")
-
-    def _vectors(self, **columns: Column) -> dict[str, Column]:
-        return {f"{self.name}_{role}": column for role, column in columns.items()}
+    start = dict.fromkeys(_VECTORS, "0D") | {
+        "matches": "sum(meetings)",
+        "diagonal": f"sum(meetings) + {literal(float(penalty))}",
+        "residual": "sum(own_excess + sign * other_excess)",
+    }
+    teams = pairings.selectExpr("*", f"explode({literal(_SIGNS)}) AS sign").groupBy("team", "sign").agg(*named(start))
+    # Both matrices are diagonally dominant by `penalty`, so a residual this small bounds every value's error.
+    solved = _solve(teams, pairings.select("team", "opponent", "meetings"), largest_residual=tolerance * penalty)
+    mean = literal((home_mean + away_mean) / 2)
+    ratings = {"adjusted_xg_for": f"{mean} + avg(value)", "adjusted_xg_against": f"{mean} + avg(sign * value)"}
+    return solved.groupBy("team", "matches").agg(*named(ratings))
 
 
 def _pairings(matches: DataFrame, home_mean: float, away_mean: float) -> DataFrame:
-    """Per team and opponent: their meetings, and the team's excess xG plus and minus the opponent's."""
-    home, away = F.col("shot_xg_sum_h") - home_mean, F.col("shot_xg_sum_a") - away_mean
-    excess = matches.withColumns({"sum": home + away, "gap": home - away})
-    return (
-        team_timeline(excess, keep=["sum", "gap"])
-        .groupBy("team", "opponent")
-        .agg(
-            F.count("*").alias("meetings"),
-            F.sum("sum").alias("sum"),
-            F.sum(F.when(F.col("is_home"), F.col("gap")).otherwise(-F.col("gap"))).alias("gap"),
-        )
-    )
-
-
-def _multiply(teams: DataFrame, pairings: DataFrame, systems: list[_System]) -> tuple[DataFrame, dict]:
-    """One pass: gather the opponents' probes for each team, store the table and measure it on the way."""
-    probes = teams.select(F.col("team").alias("opponent"), *[s.probe().alias(s.name) for s in systems])
-    sums = {f"{s.name}_gathered": F.sum(F.col("meetings") * F.col(s.name)) for s in systems}
-    gathered = lookup(pairings, probes, ["opponent"]).groupBy("team").agg(*named(sums))
-    measures = {name: measure for system in systems for name, measure in system.measures().items()}
-    largest = F.max(F.greatest(*[F.abs(system.vector("residual")) for system in systems]))
-    measures["largest_residual"] = F.coalesce(largest, F.lit(0.0))
-    observation = Observation()
-    stored = store(teams.drop(*sums).join(gathered, "team").observe(observation, *named(measures)), "ratings")
-    return stored, observation.get
+    """Per team and opponent: their meetings, and each one's xG above the mean of the venue it played at."""
+    home, away = f"shot_xg_sum_h - {literal(home_mean)}", f"shot_xg_sum_a - {literal(away_mean)}"
+    totals = {
+        "meetings": "count(*)",
+        "own_excess": f"sum(if(is_home, {home}, {away}))",
+        "other_excess": f"sum(if(is_home, {away}, {home}))",
+    }
+    timeline = team_timeline(matches, keep=["shot_xg_sum_h", "shot_xg_sum_a"])
+    return timeline.groupBy("team", "opponent").agg(*named(totals))
+
+
+def _solve(teams: DataFrame, pairings: DataFrame, largest_residual: float) -> DataFrame:
+    norms, steps = dict.fromkeys(_SIGNS, math.inf), dict.fromkeys(_SIGNS, 1.0)
+    while True:
+        teams, measured = _multiply(teams, pairings)
+        if not math.isfinite(measured["largest_residual"]):
+            raise ValueError("Teams cannot be rated from an infinite xG")
+        if measured["largest_residual"] <= largest_residual:
+            return teams
+        momentum, stride = dict.fromkeys(_SIGNS, "0D"), dict.fromkeys(_SIGNS, "0D")
+        for sign in _SIGNS:
+            norm, curvature = measured[f"norm {sign}"], measured[f"curvature {sign}"]
+            # A system that is solved exactly stays as it is while the other one catches up.
+            if norm > 1e-24:
+                ratio = norm / norms[sign]
+                norms[sign], steps[sign] = norm, norm / (curvature - ratio * norm / steps[sign])
+                momentum[sign], stride[sign] = literal(ratio), literal(steps[sign])
+        turn = {
+            "direction": f"residual / diagonal + {choose('sign', momentum)} * direction",
+            "image": f"product + {choose('sign', momentum)} * image",
+        }
+        move = {
+            "value": f"value + {choose('sign', stride)} * direction",
+            "residual": f"residual - {choose('sign', stride)} * image",
+        }
+        teams = teams.withColumns(parsed(turn)).withColumns(parsed(move))
+
+
+def _multiply(teams: DataFrame, pairings: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+    """One pass: add `product`, the matrix times the preconditioned residual, and store and measure the table."""
+    probes = teams.selectExpr("team AS opponent", "sign", "residual / diagonal AS probe")
+    sent = lookup(pairings, probes, ["opponent"]).selectExpr("team", "sign", "sign * meetings * probe AS product")
+    own = teams.selectExpr("team", "sign", "residual AS product", *_VECTORS)
+    sums = {name: f"sum({name})" for name in ("product", *_VECTORS)}
+    measures = {"largest_residual": "ifnull(max(abs(residual)), 0)"}
+    for sign in _SIGNS:
+        measures[f"norm {sign}"] = sum_if(f"sign = {sign}", "residual * residual / diagonal")
+        measures[f"curvature {sign}"] = sum_if(f"sign = {sign}", "product * residual / diagonal")
+    multiplied = own.unionByName(sent, allowMissingColumns=True).groupBy("team", "sign").agg(*named(sums))
+    return store_measured(multiplied, "ratings", measures)

@@ -1,100 +1,98 @@
 """The result that a match deserved, if each chance scores independently with probability xG.
 
-The goal difference is a sum of independent chances, so its characteristic function is a product over them:
-on a log scale, an ordinary sum that Spark aggregates map-side. The inverse discrete Fourier transform turns a
-few dozen such sums per match into exact probabilities (Fernandez and Williams, 2010). No task ever needs all
-of a match's shots, and the work is linear in their number.
+The goal difference is a sum of independent chances, so its characteristic function is a product over them: on a
+log scale, an ordinary sum that Spark aggregates map-side. The inverse discrete Fourier transform turns a few dozen
+such sums per match into exact probabilities (Fernandez and Williams, 2010). No task ever needs all of a match's
+shots, and the work is linear in their number.
 """
 
-import math
+from pyspark.sql import DataFrame
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from matchform.functions.columns import named
+from matchform.features.matches import HAS_SIDE
 from matchform.functions.numbers import sum_present
+from matchform.functions.sql import named
 from matchform.operators.skew import lookup
-from matchform.vocabulary import HOME_SIDE, SIDES
+from matchform.vocabulary import HOME_SIDE
 from matchform.workspace import store
 
+_ANGLE = "(2 * pi() * frequency / width)"
+
+# The goal differences of each outcome, within the range from `low` to `high` that a match can reach.
+_GOAL_DIFFERENCES = {
+    "prob_away": ("low", "least(high, -1)"),
+    "prob_draw": ("greatest(low, 0)", "least(high, 0)"),
+    "prob_home": ("greatest(low, 1)", "high"),
+}
+
 
 def expected_points(shots: DataFrame) -> DataFrame:
     """Away, draw and home probabilities and both sides' expected points, per match of the match table."""
-    is_chance = F.col("h_a").isin(*SIDES) & F.col("xg").between(0, 1)
-    signed = shots.where(F.col("match_id").isNotNull()).withColumn(
-        "sign", F.when(is_chance, F.when(F.col("h_a") == HOME_SIDE, 1).otherwise(-1))
-    )
+    sign = f"if({HAS_SIDE} AND xg >= 0 AND xg <= 1, if(h_a = '{HOME_SIDE}', 1, -1), NULL)"
+    signed = shots.where("match_id IS NOT NULL").selectExpr("*", f"{sign} AS sign")
     matches = store(_goal_difference_ranges(signed), "goal-difference-ranges")
-    chances = signed.where(is_chance).select("match_id", "sign", "xg")
-    waves = _characteristic_function(lookup(chances, matches, ["match_id"]), matches.columns)
-
-    low, high = F.col("low"), F.col("low") + F.col("width") - 1
-    ranges = {
-        "prob_away": (low, F.least(high, F.lit(-1))),
-        "prob_draw": (F.greatest(low, F.lit(0)), F.least(high, F.lit(0))),
-        "prob_home": (F.greatest(low, F.lit(1)), high),
-    }
-    # The zero frequency is the same whatever the shots, and is all there is for a match without chances.
-    spectrum = waves.unionByName(matches.withColumn("frequency", F.lit(0)), allowMissingColumns=True)
-    masses = {name: F.least(F.greatest(F.sum(_mass(*ends)), F.lit(0.0)), F.lit(1.0)) for name, ends in ranges.items()}
+    chances = signed.where("sign IS NOT NULL").select("match_id", "sign", "xg")
+    waves = _characteristic_function(lookup(chances, matches.select("match_id", "width", "frequencies"), ["match_id"]))
+    probabilities = {name: _probability(first, last) for name, (first, last) in _GOAL_DIFFERENCES.items()}
     return (
-        spectrum.groupBy("match_id")
-        .agg(*named(masses))
-        .withColumn("home_expected_points", 3 * F.col("prob_home") + F.col("prob_draw"))
-        .withColumn("away_expected_points", 3 * F.col("prob_away") + F.col("prob_draw"))
+        matches.join(waves, "match_id", "left")
+        .groupBy("match_id", "low", "high", "width")
+        .agg(*named(probabilities))
+        .selectExpr(
+            "match_id",
+            *probabilities,
+            "3 * prob_home + prob_draw AS home_expected_points",
+            "3 * prob_away + prob_draw AS away_expected_points",
+        )
     )
 
 
 def _goal_difference_ranges(signed: DataFrame) -> DataFrame:
-    """Per match: the mean goal difference, an odd-sized range that holds it, and the frequencies needed.
+    """Per match: the goal difference's mean and range, an odd `width` that covers it, and the frequencies needed.
 
-    By Bernstein's inequality less than 1e-15 of the probability lies over 8.4 deviations plus 24 goals from
-    the mean, and the characteristic function is below 1e-17 at angles over 14 / deviation. So at most 64
-    frequencies matter, however many shots there are.
+    By Bernstein's inequality less than 1e-15 of the probability lies over 8.4 deviations plus 24 goals from the
+    mean, and the characteristic function is below 1e-17 at angles over 14 / deviation. So about 64 frequencies
+    matter at most, however many shots there are.
     """
-    xg, sign = F.col("xg"), F.col("sign")
-    moments = signed.groupBy("match_id").agg(
-        F.least(*map(F.count, ("date", "home_team", "away_team"))).alias("header_rows"),
-        F.count_if(sign > 0).alias("home_chances"),
-        F.count_if(sign < 0).alias("away_chances"),
-        sum_present(sign * xg).alias("mean"),
-        F.sqrt(sum_present(F.abs(sign) * xg * (1 - xg))).alias("deviation"),
-    )
-    reach = 8.4 * F.col("deviation") + 24
-    low = F.greatest(-F.col("away_chances"), F.floor(F.col("mean") - reach))
-    high = F.least(F.col("home_chances"), F.ceil(F.col("mean") + reach))
-    half = F.ceil((high - low) / 2)
-    width = 2 * half + 1
-    widest_angle = 14 / F.greatest("deviation", F.lit(1.0))
-    frequencies = F.least(half, F.ceil(widest_angle * width / (2 * math.pi))).cast("int")
-    return moments.where(F.col("header_rows") > 0).select(
-        "match_id", "mean", low.alias("low"), width.alias("width"), frequencies.alias("frequencies")
+    moments = {
+        "is_placeable": "least(count(date), count(home_team), count(away_team)) > 0",
+        "home_chances": "count_if(sign > 0)",
+        "away_chances": "count_if(sign < 0)",
+        "mean": sum_present("sign * xg"),
+        "deviation": f"sqrt({sum_present('abs(sign) * xg * (1 - xg)')})",
+    }
+    return (
+        signed.groupBy("match_id")
+        .agg(*named(moments))
+        .where("is_placeable")
+        .selectExpr(
+            "match_id",
+            "mean",
+            "14 / greatest(deviation, 1) AS widest_angle",
+            "greatest(-away_chances, floor(mean - 8.4D * deviation - 24)) AS low",
+            "least(home_chances, ceil(mean + 8.4D * deviation + 24)) AS high",
+        )
+        .selectExpr("*", "(high - low + 1) | 1 AS width")
+        .selectExpr("*", "int(least(width div 2, ceil(widest_angle * width / (2 * pi())))) AS frequencies")
     )
 
 
-def _angle() -> Column:
-    return 2 * math.pi * F.col("frequency") / F.col("width")
-
-
-def _characteristic_function(chances: DataFrame, match_columns: list[str]) -> DataFrame:
+def _characteristic_function(chances: DataFrame) -> DataFrame:
     """Modulus and phase per match and frequency. The phase is taken around the mean, which keeps it small."""
-    xg, angle = F.col("xg"), _angle()
-    dip = F.col("half_sine") * F.col("half_sine")
-    turn = F.atan2(xg * F.sin(angle), 1 - 2 * xg * dip) - xg * angle
+    wave = {
+        "modulus": "exp(sum(log1p(-4 * xg * (1 - xg) * half_sine * half_sine)) / 2)",
+        "phase": f"sum(sign * (atan2(xg * sin({_ANGLE}), 1 - 2 * xg * half_sine * half_sine) - xg * {_ANGLE}))",
+    }
     return (
-        chances.withColumn("frequency", F.explode(F.sequence(F.lit(1), "frequencies")))
-        .withColumn("half_sine", F.sin(angle / 2))
-        .groupBy(*match_columns, "frequency")
-        .agg(
-            F.exp(F.sum(F.log1p(-4 * xg * (1 - xg) * dip)) / 2).alias("modulus"),
-            F.sum(F.col("sign") * turn).alias("phase"),
-        )
+        chances.selectExpr("*", "explode(sequence(1, frequencies)) AS frequency")
+        .selectExpr("*", f"sin({_ANGLE} / 2) AS half_sine")
+        .groupBy("match_id", "frequency")
+        .agg(*named(wave))
     )
 
 
-def _mass(first: Column, last: Column) -> Column:
-    """One frequency's part of the probability that the goal difference lies from `first` to `last`."""
-    count, angle = F.greatest(last - first + 1, F.lit(0)), _angle()
-    wave = F.col("modulus") * F.cos(F.col("phase") + angle * (F.col("mean") - (first + last) / 2))
-    paired = 2 * wave * F.sin(angle * count / 2) / F.sin(angle / 2)
-    return F.when(F.col("frequency") == 0, count).otherwise(paired) / F.col("width")
+def _probability(first: str, last: str) -> str:
+    """Aggregate over frequencies: the probability that the goal difference lies from `first` to `last`."""
+    count = f"greatest({last} - {first} + 1, 0)"
+    wave = f"modulus * cos(phase + {_ANGLE} * (mean - ({first} + {last}) / 2))"
+    waves = sum_present(f"{wave} * sin({_ANGLE} * {count} / 2) / sin({_ANGLE} / 2)")
+    return f"least(greatest(({count} + 2 * {waves}) / width, 0), 1)"

@@ -1,59 +1,100 @@
-"""Elo ratings that are updated once a month."""
+"""Elo ratings that are updated once a month.
 
+Months must follow one another, but each is a single shuffle: every team sends its rating to that month's
+opponents, and works out its own change from the ratings it receives. A team with very many opponents is split
+into parts that each meet some of them; only then does a month take further shuffles, to add the parts up.
+"""
+
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
 
+from matchform.functions.sql import call, literal, named, over
 from matchform.functions.times import month_start
-from matchform.operators.skew import lookup
+from matchform.operators.skew import hot_key_filter
+from matchform.session import shuffle_partitions
 from matchform.workspace import scratch_path, store
 
 START_RATING = 1500.0
 # A lead of this many points makes a win ten times as likely as a loss.
 RATING_SCALE = 400.0
 
-_SCHEMA = "team string, month_start date, matches bigint, rating_before double, rating_after double"
+# Ratings are stored, and their lineage is cut, after this many months.
+_MONTHS_PER_STAGE = 4
+_HISTORY_TYPE = "array<struct<month_start date, matches bigint, rating_before double, rating_after double>>"
 
 
 def monthly_elo_ratings(timeline: DataFrame, monthly_step: float = 60.0) -> DataFrame:
     """Each team's rating before and after every month in which it plays.
 
-    All of a month's matches use the ratings from its start, and a rating then moves by `monthly_step` times
-    the team's mean of score minus expectation. Months must follow one another, but each is a parallel join
-    that reads only its own matches.
+    All of a month's matches use the ratings from its start, and a rating then moves by `monthly_step` times the
+    team's mean of score minus expectation. The timeline should come from a stored match table.
     """
-    spark = timeline.sparkSession
-    score = (F.signum(F.col("goals_for") - F.col("goals_against")) + 1) / 2
-    pairings = (
-        timeline.where(F.col("team") != F.col("opponent"))
-        .groupBy(month_start(F.col("date")).alias("month"), "team", "opponent")
-        .agg(F.count("*").alias("meetings"), F.sum(score).alias("score"))
+    games = timeline.where("team <> opponent")
+    is_hot = hot_key_filter(games, ["team"])
+    keys = ["team"] if is_hot is None else ["team", "part"]
+    schedule, months = _store_schedule(games, keys, is_hot)
+    ratings = schedule.select(*keys).distinct().selectExpr("*", f"{literal(START_RATING)} AS rating")
+    stages = []
+    for first in range(0, max(len(months), 1), _MONTHS_PER_STAGE):
+        ratings = ratings.selectExpr(*keys, "rating", f"cast(array() AS {_HISTORY_TYPE}) AS history")
+        for month in months[first : first + _MONTHS_PER_STAGE]:
+            ratings = _play_month(ratings, schedule.where(f"month = DATE '{month}'"), keys, monthly_step)
+        ratings = store(ratings, "elo")
+        stages.append(ratings)
+    played = reduce(DataFrame.union, stages).selectExpr("team", "inline(history)")
+    return played if is_hot is None else played.distinct()
+
+
+def _store_schedule(games: DataFrame, keys: list[str], is_hot: str | None) -> tuple[DataFrame, list[date]]:
+    """Per month and team, the `opponents` that await its rating, each with its own score against the team."""
+    spark = games.sparkSession
+    part = f"if({is_hot or 'false'}, pmod(hash(opponent), {shuffle_partitions(spark)}), 0) AS part"
+    results = {"meetings": "count(*)", "score": "sum((signum(goals_for - goals_against) + 1) / 2)"}
+    schedule = (
+        games.groupBy(*named({"month": month_start("date")}), "team", "opponent")
+        .agg(*named(results))
+        .selectExpr("*", part)
+        .selectExpr("month", "opponent AS team", "team AS opponent", f"{call('struct', [*keys, *results])} AS address")
+        .selectExpr("*", part)
+        .groupBy(*keys, "month")
+        .agg(*named({"opponents": "collect_list(address)"}))
     )
-    folder, calendar = scratch_path(spark, "monthly-pairings"), Observation()
-    pairings.observe(calendar, F.collect_set("month").alias("months")).write.partitionBy("month").parquet(folder)
-
-    history = [store(spark.createDataFrame([], _SCHEMA).limit(0), "elo")]
-    for month in sorted(calendar.get["months"]):
-        played = spark.read.schema(pairings.drop("month").schema).parquet(f"{folder}/month={month}")
-        ratings = _play_month(history[-1], played, monthly_step).withColumn("month_start", F.lit(month))
-        history.append(store(ratings, "elo"))
-    return reduce(DataFrame.unionByName, history).where(F.col("matches") > 0)
-
-
-def _play_month(previous: DataFrame, pairings: DataFrame, monthly_step: float) -> DataFrame:
-    """The ratings of all teams seen so far, after one more month."""
-    own = previous.select("team", F.col("rating_after").alias("rating"))
-    rated = lookup(lookup(pairings, own, ["team"], "left"), own.toDF("opponent", "against"), ["opponent"], "left")
-    expectation = 1 / (1 + F.pow(10.0, (F.col("against") - F.col("rating")) / RATING_SCALE))
-    surprise = F.sum(F.col("score") - F.col("meetings") * expectation) / F.sum("meetings")
+    path, calendar = scratch_path(spark, "elo-schedule"), Observation()
+    schedule.observe(calendar, *named({"months": "collect_set(month)"})).write.partitionBy("month").parquet(path)
+    return spark.read.schema(schedule.schema).parquet(path), sorted(calendar.get["months"])
+
+
+def _play_month(ratings: DataFrame, schedule: DataFrame, keys: list[str], monthly_step: float) -> DataFrame:
+    """The ratings after one more month, which joins the `history` of the teams that played in it."""
+    # The extra, empty address is the team's note of its own rating to itself.
+    letters = ratings.join(schedule, keys, "left").selectExpr("*", "explode_outer(opponents || array(NULL)) AS address")
+    inbox = {
+        "rating": "max(rating) FILTER (WHERE address IS NULL)",
+        "history": "first(history) FILTER (WHERE address IS NULL)",
+        "month": "max(month)",
+        "games": "collect_list(struct(rating, address.meetings, address.score)) FILTER (WHERE address IS NOT NULL)",
+        "matches": "sum(address.meetings)",
+    }
+    expected = f"game.meetings / (1 + pow(10, (game.rating - rating) / {RATING_SCALE}))"
+    surprise = f"aggregate(games, 0D, (total, game) -> total + game.score - {expected})"
+    all_parts = over(["team"])
+    entry = "struct(month AS month_start, matches, rating AS rating_before, rating + change AS rating_after)"
     return (
-        rated.na.fill(START_RATING, ["rating", "against"])
-        .unionByName(own, allowMissingColumns=True)
-        .groupBy("team")
-        .agg(
-            F.sum("meetings").alias("matches"),
-            F.max("rating").alias("rating_before"),
-            (F.max("rating") + monthly_step * F.coalesce(surprise, F.lit(0.0))).alias("rating_after"),
+        letters.groupBy(*named({key: f"coalesce(address.{key}, {key})" for key in keys}))
+        .agg(*named(inbox))
+        .selectExpr(
+            *keys,
+            "rating",
+            "history",
+            f"max(month) {all_parts} AS month",
+            f"sum(matches) {all_parts} AS matches",
+            f"{literal(float(monthly_step))} * sum({surprise}) {all_parts} / sum(matches) {all_parts} AS change",
+        )
+        .selectExpr(
+            *keys,
+            "rating + coalesce(change, 0) AS rating",
+            f"if(matches IS NULL, history, array_append(history, {entry})) AS history",
         )
     )

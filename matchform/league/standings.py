@@ -1,13 +1,13 @@
 """League tables and home advantage, from a match table that has `competition` and `season`."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from matchform.features.matches import team_timeline
-from matchform.functions import football
+from matchform.functions.football import OUTCOME, OUTCOME_SHARES
+from matchform.functions.sql import named
 from matchform.operators.running import ranked
 from matchform.vocabulary import UNKNOWN
-from matchform.workspace import materialize
+from matchform.workspace import store
 
 EDITION = ("competition", "season")
 
@@ -15,36 +15,38 @@ EDITION = ("competition", "season")
 def season_standings(matches: DataFrame) -> DataFrame:
     """Each competition's table per season: by points, goal difference, goals scored and then name."""
     timeline = team_timeline(matches.dropna(subset=EDITION), keep=[*EDITION, "shot_xg_sum_h", "shot_xg_sum_a"])
-    xg_against = F.when(F.col("is_home"), F.col("shot_xg_sum_a")).otherwise(F.col("shot_xg_sum_h"))
-    totals = timeline.groupBy(*EDITION, "team").agg(
-        F.count("*").alias("played"),
-        F.count_if(F.col("points") == 3).alias("wins"),
-        F.count_if(F.col("points") == 1).alias("draws"),
-        F.count_if(F.col("points") == 0).alias("losses"),
-        *[F.sum(name).alias(name) for name in ("goals_for", "goals_against", "points")],
-        F.sum("xg").alias("xg_for"),
-        F.sum(xg_against).alias("xg_against"),
-    )
-    order = [F.desc("points"), F.desc(F.col("goals_for") - F.col("goals_against")), F.desc("goals_for"), "team"]
-    table = ranked(materialize(totals), EDITION, order, "place")
-    return table.select(*EDITION, "team", F.col("place").cast("int"), *totals.columns[len(EDITION) + 1 :])
+    totals = {
+        "played": "count(*)",
+        "wins": "count_if(points = 3)",
+        "draws": "count_if(points = 1)",
+        "losses": "count_if(points = 0)",
+        "goals_for": "sum(goals_for)",
+        "goals_against": "sum(goals_against)",
+        "points": "sum(points)",
+        "xg_for": "sum(xg)",
+        "xg_against": "sum(if(is_home, shot_xg_sum_a, shot_xg_sum_h))",
+    }
+    teams = store(timeline.groupBy(*EDITION, "team").agg(*named(totals)), "season-totals")
+    table = ranked(teams, EDITION, ["points DESC", "goals_for - goals_against DESC", "goals_for DESC", "team"], "place")
+    return table.selectExpr(*EDITION, "team", "int(place) AS place", *totals)
 
 
 def home_advantage(matches: DataFrame) -> DataFrame:
     """Outcome shares, goals and xG by venue: per competition and season, per either alone, and overall."""
-    grain = F.lit(["competition_season", "competition", "season", "all"])[F.grouping_id().cast("int")]
-    groups = (
+    grain = "array('competition_season', 'competition', 'season', 'all')[grouping_id()]"
+    measures = {
+        "matches": "count(*)",
+        **OUTCOME_SHARES,
+        "mean_home_goals": "avg(home_goals)",
+        "mean_away_goals": "avg(away_goals)",
+        "mean_home_xg": "avg(shot_xg_sum_h)",
+        "mean_away_xg": "avg(shot_xg_sum_a)",
+    }
+    return (
         matches.na.fill(UNKNOWN, list(EDITION))
-        .withColumn("outcome", football.outcome(F.col("home_goals"), F.col("away_goals")))
+        .selectExpr("*", f"{OUTCOME} AS outcome")
         .cube(*EDITION)
-        .agg(
-            grain.alias("grain"),
-            F.count("*").alias("matches"),
-            *football.outcome_shares(),
-            F.avg("home_goals").alias("mean_home_goals"),
-            F.avg("away_goals").alias("mean_away_goals"),
-            F.avg("shot_xg_sum_h").alias("mean_home_xg"),
-            F.avg("shot_xg_sum_a").alias("mean_away_xg"),
-        )
+        .agg(*named({"grain": grain, **measures}))
+        .na.fill("all", list(EDITION))
+        .selectExpr("grain", *EDITION, *measures)
     )
-    return groups.select("grain", *groups.drop("grain").columns).na.fill("all", list(EDITION))

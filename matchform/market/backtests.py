@@ -1,28 +1,29 @@
 """Models against the closing market, using only forecasts made before kick-off."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from matchform.evaluation.forecasts import last_before_kickoff
-from matchform.functions.columns import rows_of
-from matchform.functions.probabilities import brier_score, log_loss, probabilities
+from matchform.functions.numbers import sum_if
+from matchform.functions.probabilities import brier_score, log_loss
+from matchform.functions.sql import literal, named, over, rows_of
 from matchform.market.odds import VALUE_THRESHOLD, closing_consensus
-from matchform.vocabulary import UNKNOWN
+from matchform.vocabulary import OUTCOMES, UNKNOWN
 
 
 def forecast_vs_market(forecasts: DataFrame, quotes: DataFrame, matches: DataFrame) -> DataFrame:
     """Each model's log loss and Brier score per season, next to the market's on the same matches."""
-    calls = last_before_kickoff(forecasts, matches.na.fill(UNKNOWN, ["season"]), ["season"])
+    measures = {
+        "matches": "count(*)",
+        "model_log_loss": f"avg({log_loss()})",
+        "market_log_loss": f"avg({log_loss('market')})",
+        "model_brier": f"avg({brier_score()})",
+        "market_brier": f"avg({brier_score('market')})",
+    }
     return (
-        calls.join(closing_consensus(quotes, matches), "match_id")
+        last_before_kickoff(forecasts, matches.na.fill(UNKNOWN, ["season"]), ["season"])
+        .join(closing_consensus(quotes, matches), "match_id")
         .groupBy("model_name", "season")
-        .agg(
-            F.count("*").alias("matches"),
-            F.avg(log_loss()).alias("model_log_loss"),
-            F.avg(log_loss("market")).alias("market_log_loss"),
-            F.avg(brier_score()).alias("model_brier"),
-            F.avg(brier_score("market")).alias("market_brier"),
-        )
+        .agg(*named(measures))
     )
 
 
@@ -30,25 +31,16 @@ def value_bet_backtest(
     forecasts: DataFrame, quotes: DataFrame, matches: DataFrame, threshold: float = VALUE_THRESHOLD
 ) -> DataFrame:
     """Stake 1 wherever probability times the best closing price exceeds `threshold`; settle day by day."""
-    offers = rows_of(
-        {"probability": p, "price": F.col(f"best_{label}"), "won": F.col("outcome") == label}
-        for label, p in probabilities().items()
-    )
-    days = (
+    offers = rows_of({"probability": f"prob_{c}", "price": f"best_{c}", "won": f"outcome = '{c}'"} for c in OUTCOMES)
+    # The calendar bounds a model's rows in this window, however many bets it places.
+    so_far = over(["model_name"], ["match_day"])
+    return (
         last_before_kickoff(forecasts, matches)
         .join(closing_consensus(quotes, matches), "match_id")
-        .select("model_name", F.col("date").cast("date").alias("match_day"), offers)
-        .where(F.col("probability") * F.col("price") > threshold)
+        .selectExpr("model_name", "date(date) AS match_day", offers)
+        .where(f"probability * price > {literal(threshold)}")
         .groupBy("model_name", "match_day")
-        .agg(
-            F.count("*").alias("bets"),
-            F.count_if("won").alias("wins"),
-            F.sum(F.when(F.col("won"), F.col("price")).otherwise(0.0)).alias("payout"),
-        )
-    )
-    # The calendar bounds a model's rows here, however many bets it places.
-    so_far = Window.partitionBy("model_name").orderBy("match_day")
-    totals = days.withColumns(
-        {"total_bets": F.sum("bets").over(so_far), "total_payout": F.sum("payout").over(so_far)}
+        .agg(*named({"bets": "count(*)", "wins": "count_if(won)", "payout": sum_if("won", "price")}))
+        .selectExpr("*", f"sum(bets) {so_far} AS total_bets", f"sum(payout) {so_far} AS total_payout")
+        .selectExpr("*", "total_payout / total_bets AS return_rate")
     )
-    return totals.withColumn("return_rate", F.col("total_payout") / F.col("total_bets"))

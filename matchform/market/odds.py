@@ -1,12 +1,9 @@
 """Bookmakers' decimal odds, and the probabilities they imply."""
 
-import operator
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from matchform.functions.numbers import add_up, is_finite
+from matchform.functions.sql import named
 from matchform.operators.running import latest_per_key
 from matchform.operators.skew import lookup
 from matchform.vocabulary import OUTCOMES
@@ -16,27 +13,26 @@ MARKET_COLUMNS = tuple(f"market_{label}" for label in OUTCOMES)
 # A price has value when the model expects a stake of 1 to return more than this.
 VALUE_THRESHOLD = 1.05
 
+# Whether all three odds are finite and above 1. Anything else marks a suspended price.
+IS_VALID_QUOTE = "(" + " AND ".join(f"odds_{label} > 1 AND {is_finite(f'odds_{label}')}" for label in OUTCOMES) + ")"
 
-def odds() -> dict[str, Column]:
-    """The odds column of each outcome."""
-    return {label: F.col(f"odds_{label}") for label in OUTCOMES}
+# What a quote's implied probabilities add up to; the excess over 1 is the bookmaker's margin.
+OVERROUND = add_up(f"1 / odds_{label}" for label in OUTCOMES)
 
 
-def is_valid_quote() -> Column:
-    """Whether all three odds are finite and above 1; anything else marks a suspended price."""
-    return reduce(operator.and_, [(price > 1) & is_finite(price) for price in odds().values()])
+def closing_quotes(quotes: DataFrame, matches: DataFrame) -> DataFrame:
+    """Each bookmaker's last valid quote for each match, from strictly before its kick-off."""
+    dated = lookup(quotes.where(IS_VALID_QUOTE), matches.select("match_id", "date"), ["match_id"])
+    in_time = dated.where("quoted_at < date").drop("date")
+    return latest_per_key(in_time, ["match_id", "bookmaker"], ["quoted_at", "quote_id"])
 
 
 def closing_consensus(quotes: DataFrame, matches: DataFrame) -> DataFrame:
-    """Per match, over each bookmaker's last valid quote before kick-off: the mean probabilities without the
-    bookmakers' margin, the mean overround and the best prices."""
-    dated = lookup(quotes.where(is_valid_quote()), matches.select("match_id", "date"), ["match_id"])
-    in_time = dated.where(F.col("quoted_at") < F.col("date")).drop("date")
-    closing = latest_per_key(in_time, ["match_id", "bookmaker"], ["quoted_at", "quote_id"])
-    overround = add_up(1 / price for price in odds().values())
-    return closing.groupBy("match_id").agg(
-        F.count("*").alias("bookmakers"),
-        *[F.avg(1 / price / overround).alias(f"market_{label}") for label, price in odds().items()],
-        F.avg(overround).alias("mean_overround"),
-        *[F.max(price).alias(f"best_{label}") for label, price in odds().items()],
-    )
+    """Per match: the closing quotes' mean probabilities without their margin, mean overround and best prices."""
+    consensus = {
+        "bookmakers": "count(*)",
+        **{f"market_{label}": f"avg(1 / odds_{label} / {OVERROUND})" for label in OUTCOMES},
+        "mean_overround": f"avg({OVERROUND})",
+        **{f"best_{label}": f"max(odds_{label})" for label in OUTCOMES},
+    }
+    return closing_quotes(quotes, matches).groupBy("match_id").agg(*named(consensus))

@@ -1,21 +1,22 @@
 """What every fitted outcome model can do."""
 
 import json
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.evaluation.metrics import classification_report, headline_metrics
-from matchform.functions.columns import require_columns, rows_of
-from matchform.functions.football import is_decided
-from matchform.functions.probabilities import predicted
+from matchform.evaluation.metrics import HEADLINE_METRICS, classification_report
+from matchform.functions.football import IS_DECIDED
+from matchform.functions.probabilities import PREDICTED
+from matchform.functions.sql import literal, require_columns, rows_of
 from matchform.sources.files import is_complete
 from matchform.vocabulary import OUTCOMES
-from matchform.workspace import materialize
+from matchform.workspace import store_measured
 
 
 @dataclass(frozen=True)
@@ -46,16 +47,15 @@ class OutcomeModel(ABC):
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the probabilities and `predicted`, the likeliest outcome."""
-        return self.predict_proba(rows).withColumn("predicted", predicted())
+        return self.predict_proba(rows).withColumn("predicted", F.expr(PREDICTED))
 
     def evaluate(self, rows: DataFrame) -> Evaluation:
         """Score rows with a known `outcome` once, and measure them in the same pass."""
-        measured = Observation()
-        unknown = (F.count("*") - F.count_if(is_decided())).alias("unknown")
-        scored = materialize(self.predict(rows).observe(measured, unknown, *headline_metrics()))
-        if measured.get["unknown"]:
-            raise ValueError(f"{measured.get['unknown']} rows have an outcome other than {', '.join(OUTCOMES)}")
-        return Evaluation(scored, measured.get["accuracy"], measured.get["log_loss"])
+        measures = {"unknown": f"count(*) - count_if({IS_DECIDED})", **HEADLINE_METRICS}
+        scored, measured = store_measured(self.predict(rows), "scored", measures)
+        if measured["unknown"]:
+            raise ValueError(f"{measured['unknown']} rows have an outcome other than {', '.join(OUTCOMES)}")
+        return Evaluation(scored, measured["accuracy"], measured["log_loss"])
 
     def feature_importances(self, top_n: int | None = None) -> DataFrame:
         """`place`, `feature` and `importance`: each feature's share of all that the model's splits gained."""
@@ -63,21 +63,22 @@ class OutcomeModel(ABC):
         total = sum(gains) or 1.0
         ranking = sorted(zip(self.features, gains), key=lambda entry: (-entry[1], entry[0]))
         lines = rows_of(
-            {"place": F.lit(place), "feature": F.lit(name), "importance": F.lit(float(gain / total))}
+            {"place": literal(place), "feature": literal(name), "importance": literal(gain / total)}
             for place, (name, gain) in enumerate(ranking, start=1)
         )
-        table = self.spark.range(1, numPartitions=1).select(lines)
+        table = self.spark.range(1, numPartitions=1).selectExpr(lines)
         return table if top_n is None else table.where(F.col("place") <= top_n)
 
     def save(self, path: str) -> None:
         """Store the model with its class and feature order. `load_model` reads it back."""
         if is_saved(self.spark, path):
             raise FileExistsError(f"A model is already saved at {path}")
-        details = self._save_parameters(f"{path}/parameters")
-        description = {"kind": type(self).__name__, "classes": OUTCOMES, "features": self.features, **details}
+        parameters = f"parameters-{uuid.uuid4().hex}"
+        description = {"kind": type(self).__name__, "classes": OUTCOMES, "features": self.features}
+        description |= {"parameters": parameters, **self._save_parameters(f"{path}/{parameters}")}
         text = self.spark.range(1, numPartitions=1).select(F.lit(json.dumps(description)))
-        # Written last, so that a description stands for a whole model.
-        text.write.mode("overwrite").text(f"{path}/description")
+        # Written last, so that whatever an interrupted attempt left behind is never read.
+        text.write.mode("append").text(f"{path}/description")
 
     @abstractmethod
     def _probabilities(self, rows: DataFrame) -> DataFrame:

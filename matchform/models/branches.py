@@ -1,0 +1,151 @@
+"""Shuffling rows to the branches of a forest's trees, to grow the branches or to hear their votes.
+
+Rows travel in parcels: one binary value per input batch, tree and branch, instead of one Spark row per tree.
+"""
+
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from matchform.models import trees
+from matchform.models.crowns import Crown, bare_root
+from matchform.models.examples import bootstrap_weights, grouped_records, record_type
+
+# A forest's table has a row per branch, and one with the branch number CROWN per tree that has a crown.
+FOREST_SCHEMA = "group string, tree long, branch long, nodes binary, gains array<double>"
+CROWN = -1
+
+_BRANCH_KEYS = ("group", "tree", "branch")
+_PARCEL_SCHEMA = "group string, tree long, branch long, records binary"
+_COMBINE_BYTES = 32 * 2**20
+
+
+@dataclass(frozen=True)
+class Dispatch:
+    """Examples of `width` features, on their way to some of a forest's trees in a shuffle of `tasks` partitions.
+
+    `crowns` maps a group and a tree to the crown's nodes; a tree without an entry is a single branch.
+    """
+
+    examples: DataFrame
+    width: int
+    tree_numbers: range
+    crowns: Mapping[tuple[str, int], np.ndarray]
+    tasks: int
+
+    def grow(self, seed: int, limits_of: Callable[[str], trees.TreeLimits]) -> DataFrame:
+        """Grow each unfinished end of the crowns from the bootstrap rows that reach it."""
+        width, crowns = self.width, self.examples.sparkSession.sparkContext.broadcast(self.crowns)
+
+        def grow_branch(key: tuple[pa.Scalar, ...], parcels: pa.Table) -> pa.Table:
+            group, tree, branch = (part.as_py() for part in key)
+            records = _unpack(parcels["records"], width)
+            path = trees.ancestors(crowns.value.get((group, tree), bare_root()), branch)
+            weights, random = bootstrap_weights(records["id"], seed, tree), np.random.default_rng([seed, tree, branch])
+            nodes, gains = trees.grow(records, weights, limits_of(group), len(path), random)
+            grown = {"nodes": trees.graft(path, nodes).tobytes(), "gains": gains}
+            return pa.Table.from_pylist([{"group": group, "tree": tree, "branch": branch, **grown}])
+
+        parcels = self._parcels(crowns, seed).repartition(self.tasks, *_BRANCH_KEYS)
+        return parcels.groupBy(*_BRANCH_KEYS).applyInArrow(grow_branch, FOREST_SCHEMA)
+
+    def poll(self, branches: DataFrame, ask: Callable, answers: list[str], copies: int) -> DataFrame:
+        """Partial sums, by `group` and `id`, of the numbers `answers` that `ask(nodes, values)` gives each row.
+
+        A branch is sorted in front of its parcels, where a join would repeat it beside every one of them. It is
+        sent to `copies` tasks, which share its parcels.
+        """
+        width, crowns = self.width, self.examples.sparkSession.sparkContext.broadcast(self.crowns)
+        parcels = self._parcels(crowns, seed=None).selectExpr("*", f"spark_partition_id() % {copies} AS copy")
+        schema = ", ".join(["group string", "id long", *[f"{name} double" for name in answers]])
+        return (
+            branches.selectExpr(*_BRANCH_KEYS, "nodes", f"explode(sequence(0, {copies - 1})) AS copy")
+            .unionByName(parcels, allowMissingColumns=True)
+            .repartition(self.tasks, *_BRANCH_KEYS, "copy")
+            .sortWithinPartitions(*_BRANCH_KEYS, "copy", F.isnull("nodes"))
+            .mapInArrow(lambda batches: _combine(_answer(batches, ask, answers, width)), schema)
+        )
+
+    def _parcels(self, crowns: Broadcast, seed: int | None) -> DataFrame:
+        tree_numbers = self.tree_numbers
+
+        def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for group, records in grouped_records(batches):
+                values = np.ascontiguousarray(records["values"])
+                for tree in tree_numbers:
+                    crown = crowns.value.get((group, tree), bare_root())
+                    rows, ends = np.arange(len(records)), trees.descend(crown, values)
+                    if seed is not None:
+                        is_drawn = bootstrap_weights(records["id"], seed, tree) > 0
+                        rows = np.flatnonzero(is_drawn & (crown["feature"][ends] == trees.BRANCH))
+                    rows = rows[np.argsort(ends[rows], kind="stable")]
+                    yield _pack(group, tree, ends[rows], records.take(rows))
+
+        return self.examples.mapInArrow(pack, _PARCEL_SCHEMA)
+
+
+def crown_rows(crowns: Mapping[tuple[str, int], Crown]) -> list[tuple]:
+    """Finished crowns as rows of a forest's table. A leaf in a crown also becomes a branch of one node."""
+    rows = []
+    for (group, tree), crown in crowns.items():
+        rows.append((group, tree, CROWN, crown.nodes.tobytes(), crown.gains.tolist()))
+        for leaf in np.flatnonzero(crown.nodes["feature"] == trees.LEAF).tolist():
+            stump = trees.graft(trees.ancestors(crown.nodes, leaf), crown.nodes[[leaf]])
+            rows.append((group, tree, leaf, stump.tobytes(), None))
+    return rows
+
+
+def _pack(group: str, tree: int, ends: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
+    """One parcel per branch, from records that are sorted by the crown end they reach."""
+    starts = np.flatnonzero(np.diff(ends, prepend=-1))
+    offsets = np.int32(np.append(starts, len(records)) * records.itemsize)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records.tobytes())]
+    return pa.record_batch(
+        {
+            "group": pa.repeat(group, len(starts)),
+            "tree": np.full(len(starts), tree),
+            "branch": ends[starts],
+            "records": pa.Array.from_buffers(pa.binary(), len(starts), buffers),
+        }
+    )
+
+
+def _unpack(parcels: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    return np.frombuffer(b"".join(parcels.to_pylist()), record_type(width))
+
+
+def _answer(
+    batches: Iterable[pa.RecordBatch], ask: Callable, answers: list[str], width: int
+) -> Iterator[pa.RecordBatch]:
+    """Put the rows of each parcel to the branch that came before it."""
+    nodes = None
+    for batch in batches:
+        branch_rows = np.flatnonzero(batch["nodes"].is_valid().to_numpy(zero_copy_only=False))
+        for start, end in zip([-1, *branch_rows], [*branch_rows, len(batch)]):
+            if start >= 0:
+                nodes = np.frombuffer(batch["nodes"][start].as_py(), trees.NODE)
+            if start + 1 < end:
+                records = _unpack(batch["records"][start + 1 : end], width)
+                keys = {"group": pa.repeat(batch["group"][end - 1], len(records)), "id": records["id"].copy()}
+                yield pa.record_batch(keys | dict(zip(answers, ask(nodes, records["values"]))))
+
+
+def _combine(answers: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up a row's answers from neighbouring trees, so that far fewer of them leave Python."""
+    held, held_bytes = [], 0
+    for batch in chain(answers, [None]):
+        if held and (batch is None or held_bytes > _COMBINE_BYTES):
+            table = pa.Table.from_batches(held)
+            sums = [(name, "sum") for name in table.column_names[2:]]
+            combined = table.group_by(["group", "id"], use_threads=False).aggregate(sums)
+            yield from combined.rename_columns(table.column_names).to_batches()
+            held, held_bytes = [], 0
+        if batch is not None:
+            held.append(batch)
+            held_bytes += batch.nbytes

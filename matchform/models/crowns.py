@@ -11,10 +11,10 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row
 
 from matchform.functions.numbers import add_up
+from matchform.functions.sql import aliased, call, choose, named, over, struct
 from matchform.models import trees
 from matchform.models.examples import CLASSES, bin_numbers, bootstrap_weights, grouped_records, split_candidates
 from matchform.vocabulary import OUTCOMES
@@ -46,12 +46,9 @@ class Crown:
         """The features that each open node tries next: a fresh stretch of its own random order."""
         width = len(self.gains)
         stretch = np.arange(trees.features_per_split(width))
-        return np.array(
-            [
-                np.random.default_rng([seed, tree, node]).permutation(width)[(stretch + attempt * len(stretch)) % width]
-                for node, attempt in self.attempts.items()
-            ]
-        )
+        orders = np.array([np.random.default_rng([seed, tree, node]).permutation(width) for node in self.attempts])
+        attempts = np.array([*self.attempts.values()])[:, None]
+        return np.take_along_axis(orders, (stretch + attempts * len(stretch)) % width, axis=1)
 
     def settle(self, node: int, cut: Row) -> None:
         """Split an open node at its best cut, let it try other features, or make it a leaf."""
@@ -85,7 +82,8 @@ def grow_crowns(examples: DataFrame, crowns: Mapping[tuple[str, int], Crown], wi
         questions = {group: (edges[group], []) for group in edges}
         for (group, tree), crown in crowns.items():
             if crown.attempts:
-                questions[group][1].append((tree, crown.nodes, np.array([*crown.attempts]), crown.candidates(seed, tree)))
+                open_nodes = np.array([*crown.attempts])
+                questions[group][1].append((tree, crown.nodes, open_nodes, crown.candidates(seed, tree)))
         shared = examples.sparkSession.sparkContext.broadcast(questions)
         cells = examples.mapInArrow(lambda batches: _count_cells(batches, shared.value, seed), _CELL_SCHEMA)
         min_leaf_rows = {group: crown.limits.min_leaf_rows for (group, _), crown in crowns.items()}
@@ -98,20 +96,20 @@ def _count_cells(batches: Iterable[pa.RecordBatch], questions: Mapping, seed: in
     """Count rows and class weights per open node, candidate feature and bin."""
     for group, records in grouped_records(batches):
         edges, open_trees = questions[group]
-        bins = bin_numbers(records["values"], edges)
+        values = np.ascontiguousarray(records["values"])
+        bins = bin_numbers(values, edges)
         for tree, nodes, open_nodes, candidates in open_trees:
-            slots = np.full(len(nodes), -1)
+            slots, tried = np.full(len(nodes), -1), candidates.shape[1]
             slots[open_nodes] = np.arange(len(open_nodes))
-            slot, weights = slots[trees.descend(nodes, records["values"])], bootstrap_weights(records["id"], seed, tree)
+            slot, weights = slots[trees.descend(nodes, values)], bootstrap_weights(records["id"], seed, tree)
             rows = np.flatnonzero((slot >= 0) & (weights > 0))
-            tried = candidates.shape[1]
-            cell = (slot[rows] * tried + np.arange(tried)[:, None]) * _BINS + bins[rows, candidates.T[:, slot[rows]]]
+            trial = slot[rows] * tried + np.arange(tried)[:, None]
+            cell = trial * _BINS + bins.take(rows * len(edges) + candidates.take(trial))
             sizes = np.bincount(cell.ravel(), minlength=1)
-            by_class = np.bincount(
-                (cell * CLASSES + records["label"][rows]).ravel(), np.tile(weights[rows], tried), len(sizes) * CLASSES
-            )
+            class_cell = cell * CLASSES + records["label"][rows]
+            by_class = np.bincount(class_cell.ravel(), np.tile(weights[rows], tried), len(sizes) * CLASSES)
             filled = np.flatnonzero(sizes)
-            feature = candidates.ravel()[filled // _BINS]
+            feature = candidates.take(filled // _BINS)
             yield pa.record_batch(
                 {
                     "group": pa.repeat(group, len(filled)),
@@ -127,27 +125,23 @@ def _count_cells(batches: Iterable[pa.RecordBatch], questions: Mapping, seed: in
 
 def _best_cuts(cells: DataFrame, min_leaf_rows: Mapping[str, int]) -> DataFrame:
     """Per open node, the cut that leaves the purest children; its purity is null if no cut is allowed."""
-    amounts = ("rows", *OUTCOMES)
-    feature = Window.partitionBy(*_NODE_KEYS, "feature")
-    left = {name: F.sum(name).over(feature.orderBy("threshold")) for name in amounts}
-    right = {name: F.sum(name).over(feature) - left[name] for name in amounts}
-    purity = add_up(
-        F.try_divide(add_up(side[c] * side[c] for c in OUTCOMES), add_up(side[c] for c in OUTCOMES))
-        for side in (left, right)
-    )
-    smallest_leaf = F.map_from_arrays(F.lit([*min_leaf_rows]), F.lit([*min_leaf_rows.values()]))[F.col("group")]
-    cut = F.struct(
-        F.when(F.least(left["rows"], right["rows"]) >= smallest_leaf, purity).alias("purity"),
-        "feature",
-        "threshold",
-        F.array(left["rows"], right["rows"]).alias("rows"),
-        F.array(*[F.array(*[side[label] for label in OUTCOMES]) for side in (left, right)]).alias("weights"),
-    )
+    amounts, feature = ("rows", *OUTCOMES), [*_NODE_KEYS, "feature"]
+    left = {f"left_{name}": f"sum({name}) {over(feature, ['threshold'])}" for name in amounts}
+    right = {f"right_{name}": f"sum({name}) {over(feature)} - {left[f'left_{name}']}" for name in amounts}
+    weights = [[f"{side}_{label}" for label in OUTCOMES] for side in ("left", "right")]
+    purity = add_up(f"try_divide({add_up(f'{w} * {w}' for w in side)}, {add_up(side)})" for side in weights)
+    cut = {
+        "purity": f"if(least(left_rows, right_rows) >= {choose('group', min_leaf_rows)}, {purity}, NULL)",
+        "feature": "feature",
+        "threshold": "threshold",
+        "rows": "array(left_rows, right_rows)",
+        "weights": call("array", [call("array", side) for side in weights]),
+    }
     return (
-        cells.groupBy(*_NODE_KEYS, "feature", "threshold")
-        .agg(*[F.sum(name).alias(name) for name in amounts])
+        cells.groupBy(*feature, "threshold")
+        .agg(*named({name: f"sum({name})" for name in amounts}))
         .repartition(*_NODE_KEYS)
-        .withColumn("cut", cut)
+        .selectExpr("*", *aliased(left | right))
         .groupBy(*_NODE_KEYS)
-        .agg(F.max("cut"))
+        .agg(*named({"cut": f"max({struct(cut)})"}))
     )

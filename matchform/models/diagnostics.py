@@ -1,74 +1,81 @@
 """What a forest's results depend on: class weights, single features and added ones."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
-from matchform.evaluation.metrics import classification_report, headline_metrics
+from matchform.evaluation.metrics import HEADLINE_METRICS, classification_report
 from matchform.features.matrix import feature_values
-from matchform.functions.probabilities import log_loss
+from matchform.functions.sql import aliased, call, choose, is_one_of, literal, named, over
+from matchform.models.base import OutcomeModel
 from matchform.models.mllib import fit_shallow_forest
 from matchform.operators.running import ranked
 from matchform.operators.sampling import lottery_number
+from matchform.session import shuffle_partitions
 from matchform.vocabulary import OUTCOMES
 
 
 def class_weighting(train: DataFrame, test: DataFrame, features: Sequence[str], max_depth: int = 6) -> DataFrame:
     """The per-class test results of a plain forest, and of one in which each class weighs the same in all."""
     sizes = dict(train.groupBy("outcome").count().collect())
-    class_total = sum(sizes.values()) / len(OUTCOMES)
-    balanced = [F.when(F.col("outcome") == label, class_total / size) for label, size in sizes.items()]
-    scored = [
-        fit_shallow_forest(train, features, max_depth=max_depth, weight=weight)
-        .predict_proba(test)
-        .withColumn("weighting", F.lit(weighting))
-        for weighting, weight in (("none", F.lit(1.0)), ("balanced", F.coalesce(*balanced)))
-    ]
-    report = classification_report(reduce(DataFrame.union, scored), ["weighting"], every_label=True)
-    return report.where(F.col("label").isin(*OUTCOMES))
-
-
-def permutation_importance(train: DataFrame, test: DataFrame, features: Sequence[str], seed: int = 42) -> DataFrame:
-    """How much the test log loss rises when one feature's values are dealt out to other test rows.
-
-    Numbering the rows in two independent random orders gives each a donor. Every row is then scored once as
-    it is and once per feature with that value from its donor, all in one pass.
+    balanced = {label: literal(sum(sizes.values()) / (len(OUTCOMES) * size)) for label, size in sizes.items()}
+
+    def scored(weighting: str, weight: str) -> DataFrame:
+        forest = fit_shallow_forest(train, features, max_depth=max_depth, weight=weight)
+        return forest.predict_proba(test).selectExpr("*", f"'{weighting}' AS weighting")
+
+    both = _side_by_side(train.sparkSession, scored, [("none", "1D"), ("balanced", choose("outcome", balanced))])
+    return classification_report(both, ["weighting"], every_label=True).where(is_one_of("label", OUTCOMES))
+
+
+def permutation_importance(model: OutcomeModel, test: DataFrame, seed: int = 42) -> DataFrame:
+    """How much a model's test log loss rises when one feature's values are dealt out to other test rows.
+
+    Numbering the rows in two independent random orders gives each a donor. Every row is then scored once as it
+    is and once per feature with that value from its donor, all in one pass.
     """
-    model = fit_shallow_forest(train, features, seed)
-    rows = test.select("match_id", "outcome", F.array(*feature_values(features)).alias("own"))
+    features, variants = model.features, len(model.features) + 1
+    rows = test.selectExpr("match_id", "outcome", f"{call('array', feature_values(features).values())} AS own")
     takers, donors = (ranked(rows, [], [lottery_number("match_id", seed, role)], "seat") for role in ("taker", "donor"))
-    scrambled = F.col("scrambled")
-    values = [
-        F.when(scrambled == index, F.col("donated")[index]).otherwise(F.col("own")[index]).alias(name)
-        for index, name in enumerate(features)
-    ]
-    variants = (
-        takers.join(donors.select("seat", F.col("own").alias("donated")), "seat")
-        .withColumn("scrambled", F.explode(F.sequence(F.lit(-1), F.lit(len(features) - 1))))
-        .select("outcome", "scrambled", *values)
+    values = {name: f"if(scrambled = {i}, donated[{i}], own[{i}])" for i, name in enumerate(features)}
+    scrambled = (
+        takers.repartition(shuffle_partitions(test.sparkSession), "seat")
+        .join(donors.selectExpr("seat", "own AS donated"), "seat")
+        .selectExpr("*", f"explode(sequence(-1, {len(features) - 1})) AS scrambled")
+        .selectExpr(f"seat * {variants} + scrambled AS match_id", "outcome", "scrambled", *aliased(values))
     )
-    losses = model.predict_proba(variants).groupBy("scrambled").agg(
-        F.count("*").alias("test_rows"), F.avg(log_loss()).alias("shuffled_log_loss")
-    )
-    base = F.first("shuffled_log_loss").over(Window.partitionBy("test_rows").orderBy("scrambled"))
     return (
-        losses.withColumn("base_log_loss", base)
-        .where(scrambled >= 0)
-        .select(F.lit(list(features))[scrambled].alias("feature"), "test_rows", "base_log_loss", "shuffled_log_loss")
-        .withColumn("loss_increase", F.col("shuffled_log_loss") - F.col("base_log_loss"))
+        model.predict_proba(scrambled)
+        .groupBy("scrambled")
+        .agg(*named({"test_rows": "count(*)", "loss": HEADLINE_METRICS["log_loss"]}))
+        .selectExpr("*", f"first(loss) {over(['test_rows'], ['scrambled'])} AS base_log_loss")
+        .where("scrambled >= 0")
+        .selectExpr(
+            f"{literal(features)}[scrambled] AS feature",
+            "test_rows",
+            "base_log_loss",
+            "loss AS shuffled_log_loss",
+            "loss - base_log_loss AS loss_increase",
+        )
     )
 
 
 def compare_feature_sets(train: DataFrame, test: DataFrame, feature_sets: Mapping[str, Sequence[str]]) -> DataFrame:
     """The test accuracy and log loss of one forest per named set of features, all on the same rows."""
-    train_rows = F.lit(train.count()).cast("long").alias("train_rows")
-    results = [
-        fit_shallow_forest(train, features)
-        .predict_proba(test)
-        .agg(F.count("*").alias("test_rows"), *headline_metrics())
-        .select(F.lit(name).alias("feature_set"), F.lit(len(features)).alias("features"), train_rows, "*")
-        for name, features in feature_sets.items()
-    ]
-    return reduce(DataFrame.union, results)
+    sizes = {"train_rows": f"{train.count()}L", "test_rows": "count(*)"}
+
+    def measured(name: str, features: Sequence[str]) -> DataFrame:
+        columns = {"feature_set": literal(name), "features": literal(len(features)), **sizes, **HEADLINE_METRICS}
+        return fit_shallow_forest(train, features).predict_proba(test).selectExpr(*aliased(columns))
+
+    return _side_by_side(train.sparkSession, measured, feature_sets.items())
+
+
+def _side_by_side(spark: SparkSession, run: Callable[..., DataFrame], trials: Iterable[tuple]) -> DataFrame:
+    """Fit the trials at the same time, so that one's jobs fill the pauses of the other's, and stack the results."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        results = [pool.submit(inheritable_thread_target(spark)(run), *trial) for trial in trials]
+    return reduce(DataFrame.union, [result.result() for result in results])

@@ -1,55 +1,50 @@
 """Feature rows in the form in which the tree learners' tasks work on them."""
 
-import math
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from matchform.features.matrix import feature_values
-from matchform.operators.sampling import sample_rows
+from matchform.functions.sql import call, choose, literal, named
+from matchform.operators.sampling import POISSON_CUMULATIVE, sample_rows
 from matchform.vocabulary import OUTCOMES
 
 CLASSES = len(OUTCOMES)
 
 _LARGEST_FLOAT = float(np.finfo(np.float32).max)
 _ROWS_FOR_QUANTILES = 1000
-_POISSON_CUMULATIVE = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(15)])
 
+# The position of a row's `outcome` in class order. Any other outcome fails the job.
+LABEL_INDEX = f"""coalesce(
+    {choose("outcome", {label: index for index, label in enumerate(OUTCOMES)})},
+    raise_error(concat_ws(' ', 'Cannot learn from the outcome', outcome)))"""
 
-def label_index() -> Column:
-    """The position of the row's `outcome` in class order. Any other outcome fails the job."""
-    known = [F.when(F.col("outcome") == label, index) for index, label in enumerate(OUTCOMES)]
-    return F.coalesce(*known, F.raise_error(F.concat_ws(" ", F.lit("Cannot learn from the outcome"), "outcome")))
 
-
-def feature_array(features: Sequence[str]) -> Column:
+def feature_array(features: Sequence[str]) -> str:
     """The features as finite single-precision numbers, so that last-digit noise cannot move a split."""
-    bounded = [F.least(F.greatest(v, F.lit(-_LARGEST_FLOAT)), F.lit(_LARGEST_FLOAT)) for v in feature_values(features)]
-    return F.array(*bounded).cast("array<float>")
+    lowest, highest = literal(-_LARGEST_FLOAT), literal(_LARGEST_FLOAT)
+    values = feature_values(features).values()
+    return call("array", [f"float(least(greatest({value}, {lowest}), {highest}))" for value in values])
 
 
-def as_examples(rows: DataFrame, features: Sequence[str], group: Column, label: Column) -> DataFrame:
+def as_examples(rows: DataFrame, features: Sequence[str], group: str = "''", label: str = LABEL_INDEX) -> DataFrame:
     """The columns `group`, `id`, `label` and `values`."""
-    return rows.select(
-        group.alias("group"),
-        F.col("match_id").cast("long").alias("id"),
-        label.alias("label"),
-        feature_array(features).alias("values"),
+    return rows.selectExpr(
+        f"{group} AS group", "bigint(match_id) AS id", f"{label} AS label", f"{feature_array(features)} AS values"
     )
 
 
 def split_candidates(examples: DataFrame, width: int, bins: int, seed: int) -> dict[str, np.ndarray]:
     """Per group, `bins` upper edges for each feature: its quantiles in a seeded sample, then infinity."""
     sample = sample_rows(examples, "id", _ROWS_FOR_QUANTILES, seed, by=["group"])
-    shares = F.lit(np.arange(1, bins) / bins)
-    quantiles = F.array(*[F.percentile(F.col("values")[index], shares) for index in range(width)])
+    shares = literal(np.arange(1, bins) / bins)
+    quantiles = call("array", [f"percentile(values[{index}], {shares})" for index in range(width)])
     return {
         group: np.column_stack([np.float32(edges), np.full(width, np.inf, np.float32)])
-        for group, edges in sample.groupBy("group").agg(quantiles).collect()
+        for group, edges in sample.groupBy("group").agg(*named({"edges": quantiles})).collect()
     }
 
 
@@ -89,4 +84,4 @@ def uniform_draws(ids: np.ndarray, seed: int, stream: int) -> np.ndarray:
 
 def bootstrap_weights(ids: np.ndarray, seed: int, tree: int) -> np.ndarray:
     """How often each row is in a tree's bootstrap sample: a Poisson(1) count, below 16."""
-    return np.searchsorted(_POISSON_CUMULATIVE, uniform_draws(ids, seed, tree))
+    return np.searchsorted(POISSON_CUMULATIVE, uniform_draws(ids, seed, tree))

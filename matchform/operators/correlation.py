@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from matchform.functions.columns import column_called, rows_of
 from matchform.functions.numbers import nan_to_null
+from matchform.functions.sql import aliased, call, literal, named, over, quoted
 
 
 def correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -16,30 +15,27 @@ def correlations(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     offsets. The correlation is null if either column is constant. The columns must hold no nulls.
     """
     names = sorted(columns)
-    values = [column_called(name) for name in names]
+    values = [quoted(name) for name in names]
     # A constant column is centred on its own value: its computed mean could be off in the last digit.
-    row_count, *centres = table.agg(
-        F.count("*"), *[F.when(F.min(v) == F.max(v), F.min(v)).otherwise(F.avg(v)) for v in values]
-    ).first()
-    centred = table.select(*[(v - (centres[i] or 0.0)).alias(f"c{i}") for i, v in enumerate(values)])
+    centre = "coalesce(if(min({0}) = max({0}), min({0}), avg({0})), 0D)".format
+    row_count, *centres = table.selectExpr("count(*)", *map(centre, values)).first()
+    centred = {f"c{i}": f"{value} - {literal(centres[i])}" for i, value in enumerate(values)}
     # A row of zeros adds nothing to the sums, and makes the pairs appear for an empty table too.
-    centred = centred.union(table.sparkSession.range(1, numPartitions=1).select(*[F.lit(0.0)] * len(names)))
-    factors = rows_of({"a": F.lit(i), "factor": F.col(c)} for i, c in enumerate(centred.columns))
-    products = (
-        centred.select("*", factors)
-        .groupBy("a")
-        .agg(F.array(*[F.sum(F.col("factor") * F.col(c)) for c in centred.columns]).alias("sums"))
-        .select("a", F.posexplode("sums").alias("b", "product"))
-    )
-    length = F.max(F.when(F.col("a") == F.col("b"), F.sqrt("product")))
-    scale = length.over(Window.partitionBy("a")) * length.over(Window.partitionBy("b"))
+    zeros = table.sparkSession.range(1, numPartitions=1).selectExpr(*["0D"] * len(names))
+    length = "max(if(a = b, sqrt(product), NULL))"
     return (
-        products.withColumn("correlation", nan_to_null(F.try_divide("product", scale)))
-        .where(F.col("a") < F.col("b"))
-        .select(
-            F.lit(names)[F.col("a")].alias("column_a"),
-            F.lit(names)[F.col("b")].alias("column_b"),
-            F.lit(row_count).cast("long").alias("row_count"),
-            "correlation",
+        table.selectExpr(*aliased(centred))
+        .union(zeros)
+        .selectExpr("*", f"posexplode({call('array', centred)}) AS (a, factor)")
+        .groupBy("a")
+        .agg(*named({"products": call("array", [f"sum(factor * {name})" for name in centred])}))
+        .selectExpr("a", "posexplode(products) AS (b, product)")
+        .selectExpr("*", f"{length} {over(['a'])} * {length} {over(['b'])} AS scale")
+        .where("a < b")
+        .selectExpr(
+            f"{literal(names)}[a] AS column_a",
+            f"{literal(names)}[b] AS column_b",
+            f"{row_count}L AS row_count",
+            f"{nan_to_null('try_divide(product, scale)')} AS correlation",
         )
     )

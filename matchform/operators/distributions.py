@@ -1,109 +1,112 @@
-"""Summaries, quantiles and histograms of a `value` column, per group."""
+"""Summaries, quantiles and histograms of a `value` column, per group. Group keys must not be null."""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from matchform.functions.columns import column_called, named, rows_of
 from matchform.functions.numbers import nan_to_null
+from matchform.functions.sql import literal, named, parsed, quoted, rows_of
 from matchform.operators.running import running_totals
-from matchform.workspace import materialize
+from matchform.operators.skew import lookup
+from matchform.workspace import store
 
-VALUE = "value"
+# A sketch places a quantile to within a thousandth of the rows. The exact search allows it five times that.
+_SKETCH_ACCURACY = 1000
+_BRACKET_MARGIN = 5 / _SKETCH_ACCURACY
 
 
 def melt(table: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str) -> DataFrame:
     """One row per cell of `columns`: the column's name under `name`, and `value` with NaN as null."""
-    cells = rows_of({name: F.lit(c), VALUE: nan_to_null(column_called(c).cast("double"))} for c in columns)
-    return table.select(*keep, cells)
+    return table.selectExpr(*keep, rows_of({name: literal(c), "value": nan_to_null(quoted(c))} for c in columns))
 
 
 def summarize(values: DataFrame, keys: Sequence[str], quantiles: Mapping[str, float]) -> DataFrame:
     """Counts, mean, sample standard deviation, extremes and exact quantiles of each group.
 
-    A quantile q is the value at position q * (n - 1) of the sorted values, interpolated linearly. Positions
-    come from running counts over the distinct values, so no task holds a group's values in memory.
-    Keys must not be null.
+    A quantile q is the value at position q * (n - 1) of the sorted values, interpolated linearly. A first pass
+    brackets it with a sketch. The second merely counts what lies outside the brackets, so only about a
+    hundredth of the values per quantile is shuffled, and no task holds a group's values in memory.
     """
-    value, copies, present = F.col(VALUE), F.col("copies"), F.col("present_values")
-    counted = materialize(values.groupBy(*keys, VALUE).agg(F.count("*").alias("copies")))
-    groups = counted.groupBy(*keys).agg(
-        F.sum(F.when(value.isNotNull(), copies).otherwise(0)).alias("present_values"),
-        F.sum(F.when(value.isNull(), copies).otherwise(0)).alias("missing_values"),
-        F.try_divide(F.sum(value * copies), F.sum(F.when(value.isNotNull(), copies))).alias("mean"),
-    )
-    positioned = running_totals(counted, keys, [value.asc_nulls_last()], {"reached": copies})
-    spread = F.sqrt(F.try_divide(F.sum(copies * (value - F.col("mean")) ** 2), present - 1))
-    std = F.when(present > 1, F.when(F.min(value) == F.max(value), 0.0).otherwise(spread))
-    return (
-        positioned.join(groups, list(keys))
-        .groupBy(*groups.columns)
-        .agg(
-            std.alias("std"),
-            F.min(value).alias("min_value"),
-            *named({name: _quantile(q * (present - 1)) for name, q in quantiles.items()}),
-            F.max(value).alias("max_value"),
-        )
+    lows = sorted(max(q - _BRACKET_MARGIN, 0.0) for q in quantiles.values())
+    highs = sorted(min(q + _BRACKET_MARGIN, 1.0) for q in quantiles.values())
+    moments = {
+        "present_values": "count(value)",
+        "missing_values": "count(*) - count(value)",
+        "mean": "avg(value)",
+        "std": "if(count(value) > 1 AND min(value) = max(value), 0D, stddev_samp(value))",
+        "min_value": "min(value)",
+        "max_value": "max(value)",
+        "brackets": f"percentile_approx(value, {literal(lows + highs)}, {_SKETCH_ACCURACY})",
+    }
+    groups = store(values.groupBy(*keys).agg(*named(moments)), "moments")
+    snapped = lookup(values.where("value IS NOT NULL"), groups, keys).withColumns(parsed(_snapped(len(quantiles))))
+    counted = store(snapped.groupBy(*keys, "present_values", "value").count(), "bracketed-values")
+    exact = (
+        running_totals(counted, keys, ["value"], {"reached": "count"})
+        .groupBy(*keys, "present_values")
+        .agg(*named({name: _value_at(f"{literal(q)} * (present_values - 1)") for name, q in quantiles.items()}))
     )
+    columns = ["present_values", "missing_values", "mean", "std", "min_value", *quantiles, "max_value"]
+    return groups.join(exact, [*keys, "present_values"], "left").selectExpr(*keys, *columns)
 
 
-def approximate_quantiles(
-    values: DataFrame, keys: Sequence[str], parts: int, name: str, rank_error: float = 0.001
-) -> DataFrame:
-    """The cut points that divide each group into `parts` equal parts, from mergeable sketches."""
-    cuts = [step / parts for step in range(1, parts)]
-    sketched = (
-        values.where(F.col(VALUE).isNotNull())
+def approximate_quantiles(values: DataFrame, keys: Sequence[str], parts: int, name: str) -> DataFrame:
+    """The cut points that divide each group into `parts` equal parts, to within 0.1% in rank, in one pass."""
+    cuts = literal([step / parts for step in range(1, parts)])
+    sketch = {"present_values": "count(*)", "estimates": f"percentile_approx(value, {cuts}, {_SKETCH_ACCURACY})"}
+    return (
+        values.where("value IS NOT NULL")
         .groupBy(*keys)
-        .agg(
-            F.count("*").alias("present_values"),
-            F.percentile_approx(VALUE, cuts, int(1 / rank_error)).alias("estimates"),
-        )
+        .agg(*named(sketch))
+        .selectExpr("*", "posexplode(estimates) AS (step, estimate)")
+        .selectExpr(*keys, f"step + 1 AS {name}", "present_values", "estimate")
     )
-    exploded = sketched.select(*keys, "present_values", F.posexplode("estimates").alias("step", "estimate"))
-    return exploded.select(*keys, (F.col("step") + 1).alias(name), "present_values", "estimate")
 
 
 def histogram(values: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
     """Counts in `bins` equal-width bins over each group's own range, empty bins included.
 
     Bins hold their lower edge, and the last one its upper edge too. A constant group is widened by 0.5 on
-    each side. Keys must not be null.
+    each side.
     """
-    present = values.where(F.col(VALUE).isNotNull())
-    margin = F.when(F.min(VALUE) == F.max(VALUE), 0.5).otherwise(0.0)
-    ranges = present.groupBy(*keys).agg(
-        (F.min(VALUE) - margin).alias("low"), (F.max(VALUE) + margin).alias("high")
-    )
-    low, high, value, bin_no = F.col("low"), F.col("high"), F.col(VALUE), F.col("bin_no")
-    width = (high - low) / bins
+    present = values.where("value IS NOT NULL")
+    margin, width = "if(min(value) = max(value), 0.5D, 0D)", f"((high - low) / {bins})"
+    ends = {"low": f"min(value) - {margin}", "high": f"max(value) + {margin}"}
+    ranges = store(present.groupBy(*keys).agg(*named(ends)), "ranges")
 
-    def edge(index: Column) -> Column:
-        return F.when(index >= bins, high).otherwise(low + index * width)
+    def edge(index: str) -> str:
+        return f"if({index} >= {bins}, high, low + ({index}) * {width})"
 
     # Division can put a value that lies on an edge in the wrong bin; only then are the edges searched.
-    guess = F.least(F.floor(F.try_divide(value - low, width)), F.lit(bins - 1)).cast("int")
-    searched = F.size(F.filter(F.sequence(F.lit(0), F.lit(bins - 1)), lambda index: edge(index) <= value)) - 1
-    bin_of_value = F.when((edge(guess) <= value) & (value < edge(guess + 1)), guess).otherwise(searched)
-    filled = (
-        present.join(ranges, list(keys))
-        .groupBy(*ranges.columns, bin_of_value.alias("bin_no"))
+    guess = f"int(least(floor(try_divide(value - low, {width})), {bins - 1}))"
+    searched = f"size(filter(sequence(0, {bins - 1}), step -> {edge('step')} <= value)) - 1"
+    bin_no = f"if({edge('guess')} <= value AND value < {edge('guess + 1')}, guess, {searched})"
+    return (
+        lookup(present, ranges, keys)
+        .selectExpr("*", f"{guess} AS guess")
+        .groupBy(*ranges.columns, *named({"bin_no": bin_no}))
         .count()
         .groupBy(*ranges.columns)
-        .agg(F.map_from_entries(F.collect_list(F.struct("bin_no", "count"))).alias("counts"))
-    )
-    return filled.withColumn("bin_no", F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))).select(
-        *keys,
-        bin_no,
-        edge(bin_no).alias("bin_low"),
-        edge(bin_no + 1).alias("bin_high"),
-        F.coalesce(F.try_element_at("counts", bin_no), F.lit(0)).alias("count"),
+        .agg(*named({"counts": "map_from_entries(collect_list(struct(bin_no, count)))"}))
+        .selectExpr("*", f"explode(sequence(0, {bins - 1})) AS bin_no")
+        .selectExpr(
+            *keys,
+            "bin_no",
+            f"{edge('bin_no')} AS bin_low",
+            f"{edge('bin_no + 1')} AS bin_high",
+            "coalesce(counts[bin_no], 0) AS count",
+        )
     )
 
 
-def _quantile(position: Column) -> Column:
+def _snapped(brackets: int) -> dict[str, str]:
+    """Move each value outside the brackets onto an edge. Order is kept, and with it the values inside."""
+    inside = [f"WHEN value <= brackets[{brackets + i}] THEN greatest(value, brackets[{i}])" for i in range(brackets)]
+    is_small = f"present_values <= {_SKETCH_ACCURACY}"
+    return {"value": f"CASE WHEN {is_small} THEN value {' '.join(inside)} ELSE element_at(brackets, -1) END"}
+
+
+def _value_at(position: str) -> str:
     """Aggregate: the value at a fractional, zero-based position of the sorted values."""
-    below = F.min(F.when(F.col("reached") > F.floor(position), F.col(VALUE)))
-    above = F.min(F.when(F.col("reached") > F.ceil(position), F.col(VALUE)))
-    return F.when(below == above, below).otherwise(below + (position - F.floor(position)) * (above - below))
+    below, above = (f"min(if(reached > {step}({position}), value, NULL))" for step in ("floor", "ceil"))
+    return f"if({below} = {above}, {below}, {below} + ({position} - floor({position})) * ({above} - {below}))"

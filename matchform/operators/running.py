@@ -1,65 +1,62 @@
-"""Running totals and ranks per key that stay parallel when one key is very large."""
+"""Running totals and ranks per key that stay parallel when one key is very large.
+
+An `order` is a list of SQL expressions, each of which may end in DESC.
+"""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchform.functions.sql import call, named, over, parsed, struct
 from matchform.operators.skew import BLOCK, cut_into_blocks
 
 
-def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], amounts: Mapping[str, Column]
-) -> DataFrame:
+def running_totals(rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Mapping[str, str]) -> DataFrame:
     """Add, for each non-null amount, its sum over the key's rows up to and including the current one.
 
     A hot key is summed block by block, and each block then adds the total of the blocks before it.
     `rows` is read more than once; pass a stored table or a cheap projection of one.
     """
     blocks = cut_into_blocks(rows, keys, order)
-    so_far = Window.partitionBy(*keys, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    within_block = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
+    so_far = over([*keys, BLOCK], order, "UNBOUNDED PRECEDING AND CURRENT ROW")
+    within_block = parsed({name: f"sum({amount}) {so_far}" for name, amount in amounts.items()})
     totals = blocks.whole.withColumns(within_block)
     if blocks.cut is not None:
         # One row per block of a hot key, so at most three per shuffle partition.
         carried = F.broadcast(_carried_into_blocks(blocks.cut, keys, amounts))
         continued = (
             blocks.cut.withColumns(within_block)
-            .join(carried, F.struct(*keys, BLOCK) == F.col("_place"))
-            .withColumns({name: F.col(name) + F.col("_carried")[name] for name in amounts})
+            .join(carried, F.expr(f"{call('struct', [*keys, BLOCK])} = _place"))
+            .withColumns(parsed({name: f"{name} + _carried.{name}" for name in amounts}))
         )
         totals = totals.unionByName(continued.drop("_place", "_carried"))
     return totals.drop(BLOCK)
 
 
-def ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:
+def ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number each key's rows from 1 along `order`. With no keys, the whole table is numbered."""
-    return running_totals(rows, keys, order, {name: F.lit(1)})
+    return running_totals(rows, keys, order, {name: "1"})
 
 
-def first_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], count: int, name: str
-) -> DataFrame:
+def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int, name: str) -> DataFrame:
     """Each key's first `count` rows along `order`, numbered from 1.
 
-    Up to `spark.sql.optimizer.windowGroupLimitThreshold`, Spark cuts every input partition to `count` rows
-    per key before the shuffle. Longer lists are ranked block by block.
+    Up to `spark.sql.optimizer.windowGroupLimitThreshold`, Spark cuts every input partition to `count` rows per
+    key before the shuffle. Longer lists are ranked block by block.
     """
     if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        leading = ranked(rows, keys, order, name).where(F.col(name) <= count)
-        return leading.withColumn(name, F.col(name).cast("int"))
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(name, place).where(F.col(name) <= count)
+        return ranked(rows, keys, order, name).where(f"{name} <= {count}").withColumn(name, F.expr(f"int({name})"))
+    return rows.selectExpr("*", f"row_number() {over(keys, order)} AS {name}").where(f"{name} <= {count}")
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's last row along `order`, ties going by the other columns. Combines before the shuffle."""
-    others = [name for name in rows.columns if name not in (*keys, *order)]
-    return rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_row")).select(*keys, "_row.*")
+    """Each key's last row along the columns `order`. At most one row per key leaves each input partition."""
+    return first_rows(rows, keys, [f"{name} DESC" for name in order], 1, "_age").drop("_age")
 
 
-def _carried_into_blocks(cut: DataFrame, keys: Sequence[str], amounts: Mapping[str, Column]) -> DataFrame:
-    totals = cut.groupBy(*keys, BLOCK).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-    earlier = Window.partitionBy(F.lit(0), *keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    carried = [F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in amounts]
-    return totals.select(F.struct(*keys, BLOCK).alias("_place"), F.struct(*carried).alias("_carried"))
+def _carried_into_blocks(cut: DataFrame, keys: Sequence[str], amounts: Mapping[str, str]) -> DataFrame:
+    totals = cut.groupBy(*keys, BLOCK).agg(*named({name: f"sum({amount})" for name, amount in amounts.items()}))
+    earlier = over(keys, [BLOCK], "UNBOUNDED PRECEDING AND 1 PRECEDING")
+    carried = struct({name: f"coalesce(sum({name}) {earlier}, 0)" for name in amounts})
+    return totals.selectExpr(f"{call('struct', [*keys, BLOCK])} AS _place", f"{carried} AS _carried")

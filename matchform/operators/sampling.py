@@ -4,10 +4,12 @@ import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchform.functions.sql import choose, literal
 from matchform.operators.running import first_rows, ranked
 
 # The search for a class's last test row narrows the hash range by 12 bits per pass. It reads the hashes
@@ -15,10 +17,20 @@ from matchform.operators.running import first_rows, ranked
 _HASH_BITS = 64
 _BITS_PER_PASS = 12
 
+# The chance that a Poisson(1) count is at most 0, 1, ... 14.
+POISSON_CUMULATIVE = tuple(accumulate(math.exp(-1) / math.factorial(count) for count in range(15)))
 
-def lottery_number(key: str, seed: int, purpose: str) -> Column:
+
+def lottery_number(key: str, seed: int, purpose: str) -> str:
     """A pseudo-random bigint for a bigint key. Different keys never share one; purposes are independent."""
-    return F.xxhash64(F.lit(f"{purpose}:{seed}"), F.col(key).cast("long"))
+    return f"xxhash64({literal(f'{purpose}:{seed}')}, bigint({key}))"
+
+
+def poisson_count(number: str) -> str:
+    """A Poisson(1) count from a uniform 64-bit number: how often a bootstrap draws a row."""
+    limits = [int((share - 0.5) * 2**_HASH_BITS) for share in POISSON_CUMULATIVE]
+    branches = " ".join(f"WHEN {number} < {limit}L THEN {count}" for count, limit in enumerate(limits))
+    return f"CASE {branches} ELSE {len(limits)} END"
 
 
 def sample_rows(
@@ -41,24 +53,21 @@ def class_quotas(class_sizes: Mapping[str, int], test_share: float) -> dict[str,
     return quotas
 
 
-def stratified_split(
-    rows: DataFrame, key: str, label: str, test_share: float = 0.2, seed: int = 42
-) -> DataFrame:
+def stratified_split(rows: DataFrame, key: str, label: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
     """Add `split`, train or test, so that each class has exactly its quota of test rows.
 
     A class's test rows are those with the lowest lottery numbers. The last of them is found by counting, so
     the table is neither sorted nor shuffled. `key` must be a unique whole number, and `label` not null.
     """
     number = lottery_number(key, seed, "split")
-    tickets = rows.select(F.col(label).alias("label"), number.alias("number"))
-    is_test = number <= _per_label(_last_test_numbers(tickets, test_share), F.col(label))
-    return rows.withColumn("split", F.when(is_test, "test").otherwise("train"))
+    last_numbers = _last_test_numbers(rows.selectExpr(f"{label} AS label", f"{number} AS number"), test_share)
+    return rows.withColumn("split", F.expr(f"if({number} <= {choose(label, last_numbers)}, 'test', 'train')"))
 
 
 def stratified_folds(rows: DataFrame, key: str, label: str, folds: int, seed: int = 42) -> DataFrame:
     """Add `fold`, from 0, dealing out each class's rows in turn."""
     dealt = ranked(rows, [label], [lottery_number(key, seed, "fold")], "fold")
-    return dealt.withColumn("fold", (F.col("fold") % folds).cast("int"))
+    return dealt.withColumn("fold", F.expr(f"int(fold % {folds})"))
 
 
 def _last_test_numbers(tickets: DataFrame, test_share: float) -> dict[str, int]:
@@ -73,7 +82,7 @@ def _last_test_numbers(tickets: DataFrame, test_share: float) -> dict[str, int]:
             prefixes[label], wanted[label] = _locate(counts[label], rank)
         if shift == 0:
             break
-        candidates = tickets.where(F.shiftright("number", shift) == _per_label(prefixes, F.col("label")))
+        candidates = tickets.where(f"shiftright(number, {shift}) = {choose('label', prefixes)}")
         most = max(counts[label][prefix] for label, prefix in prefixes.items())
         shift = 0 if most <= 2**_BITS_PER_PASS else max(0, shift - _BITS_PER_PASS)
         counts = _count_prefixes(candidates, shift)
@@ -94,8 +103,3 @@ def _locate(sizes: Mapping[int, int], rank: int) -> tuple[int, int]:
             return prefix, rank
         rank -= sizes[prefix]
     raise RuntimeError("The rows changed while they were being split")
-
-
-def _per_label(numbers: Mapping[str, int], label: Column) -> Column:
-    choices = [F.when(label == name, F.lit(number)) for name, number in numbers.items()]
-    return F.coalesce(*choices, F.lit(None).cast("long"))

@@ -6,44 +6,47 @@ Which keys count as hot decides only how work is divided. It never changes a res
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from matchform.functions.sql import call, is_one_of, quoted
 from matchform.session import shuffle_partitions
-from matchform.workspace import materialize
+from matchform.workspace import store
 
 BLOCK = "_block"
 
-# Groups below this many rows are never split: one task is done with them sooner than a split is planned.
+# Keys with fewer rows than this are never split: one task is done with them sooner than a split is planned.
 MIN_HOT_ROWS_SETTING = "spark.matchform.minHotKeyRows"
-DEFAULT_MIN_HOT_ROWS = 10_000
+DEFAULT_MIN_HOT_ROWS = 50_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
+_BYTES_PER_ROW = 20
 
 
-def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A predicate for the keys that would fill half a shuffle partition alone, or None if there are none.
+def hot_key_filter(rows: DataFrame, keys: Sequence[str]) -> str | None:
+    """A condition for the keys that would fill half a shuffle partition alone, or None if there are none.
 
-    Sizes are estimated in one pass over the key columns. At most two hashes per shuffle partition are
-    collected, since no more keys than that can be so large.
+    Sizes are estimated in one pass over the key columns, which is skipped for a table too small to hold such
+    a key. At most two hashes per shuffle partition are collected, since no more keys can be so large.
     """
     spark = rows.sparkSession
-    floor, most = _min_hot_rows(spark), 2 * shuffle_partitions(spark)
-    rate = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / floor)
-    fingerprint = F.xxhash64(F.lit(0), *keys)
-    sampled = Observation()
+    floor = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+    if estimated_bytes(rows) < floor * _BYTES_PER_ROW:
+        return None
+    rate, most = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / floor), 2 * shuffle_partitions(spark)
+    fingerprint, sampled = call("xxhash64", ["0", *map(quoted, keys)]), Observation()
     largest = (
-        rows.select(fingerprint.alias("fingerprint"))
+        rows.selectExpr(f"{fingerprint} AS fingerprint")
         .sample(rate, seed=0)
         .groupBy("fingerprint")
         .count()
-        .observe(sampled, F.sum("count").alias("total"))
-        .where(F.col("count") > floor * rate)
+        .observe(sampled, F.expr("sum(count) AS total"))
+        .where(f"count > {floor * rate}")
         .orderBy(F.desc("count"))
         .take(most)
     )
     hot = [row["fingerprint"] for row in largest if row["count"] * most > sampled.get["total"]]
-    return fingerprint.isin(hot) if hot else None
+    return is_one_of(fingerprint, hot) if hot else None
 
 
 @dataclass(frozen=True)
@@ -58,43 +61,45 @@ class Blocks:
     cut: DataFrame | None
 
 
-def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> Blocks:
+def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Blocks:
     """Cut each hot key into consecutive stretches of `order`, so that windows can run per stretch.
 
-    `rows` is read more than once; pass a stored table or a cheap projection of one.
+    `order` holds SQL expressions, each of which may end in DESC. `rows` is read more than once; pass a stored
+    table or a cheap projection of one.
     """
     is_hot = hot_key_filter(rows, keys)
     if is_hot is None:
-        return Blocks(rows.withColumn(BLOCK, F.lit(0)), None)
-    ranges = rows.where(is_hot).repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
+        return Blocks(rows.selectExpr("*", f"0 AS {BLOCK}"), None)
+    ranges = rows.where(is_hot).repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *map(_sort_key, order))
     # Range bounds are sampled anew by every job, so the block numbers are fixed by storing them.
-    cut = materialize(ranges.withColumn(BLOCK, F.spark_partition_id()))
-    return Blocks(rows.where(~is_hot).withColumn(BLOCK, F.lit(0)), cut)
+    cut = store(ranges.selectExpr("*", f"spark_partition_id() AS {BLOCK}"), "blocks")
+    return Blocks(rows.where(f"NOT {is_hot}").selectExpr("*", f"0 AS {BLOCK}"), cut)
 
 
 def lookup(facts: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join in which one key may hold much of `facts`.
 
-    A `details` table under the session's broadcast threshold is left for Spark to broadcast. Beyond that,
-    the facts of hot keys are salted over all partitions and only those keys' details are repeated. Both
-    sides must have the same key types.
+    A `details` table under the session's broadcast threshold is left for Spark to broadcast. Beyond that, the
+    facts of hot keys are salted over all partitions and only those keys' details are repeated. Both sides must
+    have the same key types.
     """
-    is_hot = None if fits_broadcast(details) else hot_key_filter(facts, keys)
+    spark = facts.sparkSession
+    is_small = estimated_bytes(details) <= spark._jconf.autoBroadcastJoinThreshold()
+    is_hot = None if is_small else hot_key_filter(facts, keys)
     if is_hot is None:
         return facts.join(details, list(keys), how)
-    salts = shuffle_partitions(facts.sparkSession)
-    # Salting by content keeps a retried task's output the same as that of the attempt it replaces.
-    salt = F.when(is_hot, F.pmod(F.hash(*facts.columns), F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = facts.withColumn("_salt", salt)
-    return salted.join(details.withColumn("_salt", every_salt), [*keys, "_salt"], how).drop("_salt")
+    salts = shuffle_partitions(spark)
+    # Unlike a random salt, the partition number is the same when a lost task is run again.
+    salted = facts.selectExpr("*", f"if({is_hot}, spark_partition_id() % {salts}, 0) AS _salt")
+    repeated = details.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt")
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate for `table` is within `spark.sql.autoBroadcastJoinThreshold`."""
-    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's own estimate of a table's size, by which it also decides what to broadcast."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def _min_hot_rows(spark: SparkSession) -> int:
-    return int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
+def _sort_key(term: str) -> Column:
+    expression = F.expr(term.removesuffix(" DESC"))
+    return expression.desc() if term.endswith(" DESC") else expression

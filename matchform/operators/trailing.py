@@ -6,79 +6,93 @@ window functions run per block, and the borrowed rows are dropped again.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegralType
 
+from matchform.functions.sql import over, parsed
 from matchform.operators.skew import BLOCK, cut_into_blocks
-
-_BORROWED = "_borrowed"
+from matchform.session import shuffle_partitions
 
 
 class Trailing:
     """Rows arranged for window functions that look back at most `depth` rows.
 
-    `order` must be unique within a key. `lanes` names columns with few values, such as home or away, by which
-    windows may be narrowed: the look-back is complete within each lane, however old its rows are. All windows
-    share one shuffle.
+    The columns `order` must be unique within a key. `lanes` names columns with few values, such as home or away,
+    by which a window may be narrowed: the look-back is complete within each lane, however old its rows are.
+    All windows share one shuffle.
 
         history = Trailing(events, keys=["user"], order=["time", "id"], depth=10)
-        history.with_columns({"recent": F.avg("value").over(history.preceding(10))})
+        history.with_columns({"recent": history.mean("value", 10), "before": history.previous("time")})
     """
 
     def __init__(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        order: Sequence[str],
-        depth: int,
-        lanes: Sequence[str] = (),
+        self, rows: DataFrame, keys: Sequence[str], order: Sequence[str], depth: int, lanes: Sequence[str] = ()
     ):
         if depth < 1:
             raise ValueError(f"A trailing window needs at least one row, not {depth}")
         self._keys, self._order, self._depth, self._lanes = keys, order, depth, lanes
+        self._schema = rows.schema
         blocks = cut_into_blocks(rows, keys, order)
-        padded = blocks.whole.withColumn(_BORROWED, F.lit(False))
+        padded = blocks.whole.selectExpr("*", "false AS _borrowed")
         if blocks.cut is not None:
-            padded = padded.unionByName(blocks.cut.withColumn(_BORROWED, F.lit(False)))
-            padded = padded.unionByName(self._lend_to_later_blocks(blocks.cut))
-        self._rows = padded.repartition(*keys, BLOCK)
-
-    def window(self, *lanes: str) -> WindowSpec:
-        """The key's rows in order, narrowed to those that share the current row's `lanes`."""
-        if not set(lanes) <= set(self._lanes):
-            raise ValueError(f"Windows can be narrowed only by {list(self._lanes)}")
-        return Window.partitionBy(*self._keys, BLOCK, *lanes).orderBy(*self._order)
-
-    def preceding(self, count: int, *lanes: str) -> WindowSpec:
-        """The up to `count` rows before the current one."""
-        return self._frame(-count, -1, lanes)
-
-    def latest(self, count: int, *lanes: str) -> WindowSpec:
-        """The up to `count` rows that end with the current one."""
-        return self._frame(1 - count, 0, lanes)
-
-    def with_columns(self, *steps: Mapping[str, Column]) -> DataFrame:
+            padded = padded.union(blocks.cut.selectExpr("*", "false")).union(self._lend_to_later_blocks(blocks.cut))
+        self._rows = padded.repartition(shuffle_partitions(rows.sparkSession), *keys, BLOCK)
+
+    def preceding(self, count: int, *lanes: str) -> str:
+        """An OVER clause for the up to `count` rows before the current one that share its `lanes`."""
+        self._require_within_depth(count)
+        return self._over(lanes, f"{count} PRECEDING AND 1 PRECEDING")
+
+    def count(self, count: int, *lanes: str) -> str:
+        """How many rows `preceding` covers."""
+        self._require_within_depth(count)
+        return f"bigint(least(row_number() {self._over(lanes)} - 1, {count}))"
+
+    def mean(self, column: str, count: int, *lanes: str, with_current: bool = False) -> str:
+        """The mean over the up to `count` rows before the current one, or ending with it; null if there are none."""
+        self._require_within_depth(count)
+        gap = 0 if with_current else 1
+        if not isinstance(self._schema[column].dataType, IntegralType):
+            return f"avg({column}) {self._over(lanes, f'{gap + count - 1} PRECEDING AND {gap} PRECEDING')}"
+        # A sliding frame is added up anew for every row. For whole numbers, two running totals are as exact.
+        to_end, to_start = (self._over(lanes, f"UNBOUNDED PRECEDING AND {n} PRECEDING") for n in (gap, gap + count))
+        total = f"sum({column}) {to_end} - coalesce(sum({column}) {to_start}, 0)"
+        return f"try_divide({total}, count({column}) {to_end} - count({column}) {to_start})"
+
+    def previous(self, column: str, *lanes: str) -> str:
+        """The value in the row before."""
+        return f"lag({column}) {self._over(lanes)}"
+
+    def carried_forward(self, column: str, *lanes: str) -> str:
+        """The latest non-null value so far, of a column that each lane fills in all its rows or in none."""
+        return f"last({column}, true) {self._over(lanes, 'UNBOUNDED PRECEDING AND CURRENT ROW')}"
+
+    def with_columns(self, *steps: Mapping[str, str]) -> DataFrame:
         """The input rows with the columns of each step added; a step may use those of the steps before."""
         rows = self._rows
         for columns in steps:
-            rows = rows.withColumns(dict(columns))
-        return rows.where(~F.col(_BORROWED)).drop(BLOCK, _BORROWED)
+            rows = rows.withColumns(parsed(columns))
+        return rows.where("NOT _borrowed").drop(BLOCK, "_borrowed")
+
+    def _require_within_depth(self, count: int) -> None:
+        if not 1 <= count <= self._depth:
+            raise ValueError(f"A window must hold from 1 to {self._depth} rows, not {count}")
 
-    def _frame(self, start: int, end: int, lanes: Sequence[str]) -> WindowSpec:
-        if not 1 <= end - start + 1 <= self._depth:
-            raise ValueError(f"A frame must hold from 1 to {self._depth} rows")
-        return self.window(*lanes).rowsBetween(start, end)
+    def _over(self, lanes: Sequence[str], rows_between: str | None = None) -> str:
+        if not set(lanes) <= set(self._lanes):
+            raise ValueError(f"Windows can be narrowed only by {list(self._lanes)}")
+        return over([*self._keys, BLOCK, *lanes], self._order, rows_between)
 
     def _lend_to_later_blocks(self, cut: DataFrame) -> DataFrame:
         """Copy each block's last rows forward until `depth` newer rows of their lane have replaced them."""
-        newest_first = Window.partitionBy(*self._keys, *self._lanes, BLOCK).orderBy(*map(F.desc, self._order))
-        tails = cut.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") <= self._depth)
-        lane = Window.partitionBy(*self._keys, *self._lanes).orderBy(*self._order)
-        last_block = F.max(BLOCK).over(Window.partitionBy(*self._keys))
+        lane = [*self._keys, *self._lanes]
+        age = f"row_number() {over([*lane, BLOCK], [f'{name} DESC' for name in self._order])}"
+        tails = cut.selectExpr("*", f"{age} AS _age").where(f"_age <= {self._depth}")
+        replaced_in = f"lead({BLOCK}, {self._depth}) {over(lane, self._order)}"
         return (
-            tails.withColumn("_last_block", last_block)
-            .withColumn("_reach", F.coalesce(F.lead(BLOCK, self._depth).over(lane), "_last_block"))
-            .where(F.col("_reach") > F.col(BLOCK))
-            .withColumn(BLOCK, F.explode(F.sequence(F.col(BLOCK) + 1, "_reach")))
-            .select(*cut.columns, F.lit(True).alias(_BORROWED))
+            tails.selectExpr("*", f"max({BLOCK}) {over(self._keys)} AS _last_block")
+            .selectExpr("*", f"coalesce({replaced_in}, _last_block) AS _reach")
+            .where(f"_reach > {BLOCK}")
+            .withColumns(parsed({BLOCK: f"explode(sequence({BLOCK} + 1, _reach))", "_borrowed": "true"}))
+            .drop("_age", "_last_block", "_reach")
         )

@@ -6,7 +6,7 @@ from matchform.features import context, fixtures, form, matches, table
 from matchform.jobs.features import build_feature_table
 from matchform.sources.tables import read_table
 from matchform.vocabulary import HEADER_COLUMNS
-from matchform.workspace import materialize, scratch_path
+from matchform.workspace import scratch_path, store
 
 
 def side_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def match_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_match_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match table computed once, for queries that read it several times."""
-    return materialize(match_table(spark, data_dir))
+    return store(match_table(spark, data_dir), "matches")
 
 
 def team_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """Queries that pass through CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matchform.features.profile import column_profile
+from matchform.functions.sql import named
 from matchform.jobs.features import build_feature_csv
 from matchform.sources.feature_csv import read_feature_csv, write_feature_csv
-from matchform.sources.shot_csv import ShotCsv, export_lines, exported_file_id
+from matchform.sources.shot_csv import EXPORTED_FILE_ID, ShotCsv, export_lines
 from matchform.sources.tables import read_table
 from matchform.vocabulary import SHOT_COLUMNS
 from matchform.workspace import scratch_path
@@ -16,14 +16,14 @@ def shot_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed shots of the archived CSV files. Refused lines are set aside with their file."""
     files = ShotCsv(spark, _export_shot_files(spark, data_dir))
     files.rejects().write.parquet(scratch_path(spark, "rejected-lines"))
-    return files.shots().select(exported_file_id(), *SHOT_COLUMNS)
+    return files.shots().selectExpr(f"{EXPORTED_FILE_ID} AS file_id", *SHOT_COLUMNS)
 
 
 def shot_csv_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What would become of every line of every archived CSV file in a load."""
     parts = ShotCsv(spark, _export_shot_files(spark, data_dir)).audit()
-    counts = [F.sum(name).alias(name) for name in parts.columns if name.endswith("_lines")]
-    return parts.groupBy(exported_file_id(), "missing_columns").agg(*counts)
+    counts = {name: f"sum({name})" for name in parts.columns if name.endswith("_lines")}
+    return parts.groupBy(*named({"file_id": EXPORTED_FILE_ID}), "missing_columns").agg(*named(counts))
 
 
 def feature_job_csv(spark: SparkSession, data_dir: str) -> DataFrame:

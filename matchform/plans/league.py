@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchform.features.matches import match_table
+from matchform.features.matches import match_table, team_timeline
 from matchform.league import adjusted_ratings, chances, elo, standings
-from matchform.plans.features import stored_match_table, team_timeline
+from matchform.plans.features import stored_match_table
 from matchform.sources.tables import read_table
 
 
@@ -30,4 +30,4 @@ def opponent_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elo ratings of all teams, month by month."""
-    return elo.monthly_elo_ratings(team_timeline(spark, data_dir))
+    return elo.monthly_elo_ratings(team_timeline(stored_match_table(spark, data_dir)))

@@ -3,10 +3,9 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matchform.features.matrix import feature_matrix, feature_names
-from matchform.functions.times import moment
+from matchform.functions.sql import literal, parsed
 from matchform.jobs.analysis import analyse
 from matchform.jobs.prediction import predict_fixtures
 from matchform.jobs.training import hold_out, train_and_evaluate, train_from_csv, train_from_shots
@@ -14,7 +13,7 @@ from matchform.market.odds import MARKET_COLUMNS, closing_consensus
 from matchform.models import diagnostics, validation
 from matchform.models.explanations import explain_predictions
 from matchform.models.forest import Forest
-from matchform.models.mllib import fit_logistic
+from matchform.models.mllib import fit_logistic, fit_shallow_forest
 from matchform.plans.ingest import export_match_archive
 from matchform.sources.tables import read_table
 from matchform.vocabulary import OUTCOMES, PROBABILITY_COLUMNS
@@ -22,6 +21,7 @@ from matchform.workspace import scratch_path
 
 # Studies that split by time learn from the matches before this and are tested on the rest.
 LATEST_SEASON_START = datetime(2024, 7, 1)
+IS_PAST_SEASON = f"(date < {literal(LATEST_SEASON_START)})"
 
 
 def train_evaluate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def class_weighted_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the hold-out log loss suffers when each feature is scrambled."""
     split = hold_out(_archive(spark, data_dir))
-    return diagnostics.permutation_importance(split.train, split.test, split.feature_names)
+    return diagnostics.permutation_importance(fit_shallow_forest(split.train, split.feature_names), split.test)
 
 
 def added_feature_gain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,12 +105,12 @@ def added_feature_gain(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest season scored by a logistic regression on earlier ones, if those hold all three outcomes."""
     archive = _archive(spark, data_dir)
-    matrix, is_past = feature_matrix(archive, keep=["date"]), F.col("date") < moment(LATEST_SEASON_START)
-    past, latest = matrix.where(is_past), matrix.where(~is_past)
+    matrix = feature_matrix(archive, keep=["date"])
+    past, latest = matrix.where(IS_PAST_SEASON), matrix.where(f"NOT {IS_PAST_SEASON}")
     if past.select("outcome").distinct().count() == len(OUTCOMES):
         scored = fit_logistic(past, feature_names(archive)).predict_proba(latest)
     else:
-        scored = latest.where(F.lit(False)).withColumns(dict.fromkeys(PROBABILITY_COLUMNS, F.lit(0.0)))
+        scored = latest.where("false").withColumns(parsed(dict.fromkeys(PROBABILITY_COLUMNS, "double(NULL)")))
     return scored.select("match_id", "outcome", *PROBABILITY_COLUMNS)
 
 

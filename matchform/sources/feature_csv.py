@@ -1,28 +1,26 @@
 """Feature tables as headed CSV, written without loss and read without a declared schema."""
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
-from matchform.functions.columns import column_called
-from matchform.functions.csv_text import missing_to_null
+from matchform.functions.csv_text import INTEGER, NUMBER, looks_like, missing_to_null
+from matchform.functions.sql import aliased, call, named, quoted
 from matchform.sources.files import require_input
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-
-# A column takes the first type whose pattern fits all its present values, and is text otherwise.
-_TYPE_PATTERNS = {
-    "bigint": r"[+-]?\d{1,19}",
-    "double": r"[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|(?i:inf|infinity))",
-    "boolean": r"(?i:true|false)",
-    "timestamp_ntz": r"\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?)?",
-}
+_TIME = r"\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?)?"
+_NARROWEST_TYPE = f"""
+    CASE WHEN {looks_like("text", INTEGER)} AND try_cast(text AS bigint) IS NOT NULL THEN 'bigint'
+         WHEN {looks_like("text", f"{NUMBER}|[+-]?(?i:inf|infinity)")} THEN 'double'
+         WHEN {looks_like("text", "(?i:true|false)")} THEN 'boolean'
+         WHEN {looks_like("text", _TIME)} AND try_cast(text AS timestamp_ntz) IS NOT NULL THEN 'timestamp_ntz'
+         ELSE 'string' END"""
 
 
 def write_feature_csv(table: DataFrame, path: str) -> int:
     """Write `table` as a folder of headed CSV files in place of any earlier output; return its row count."""
     written = Observation()
-    writer = table.observe(written, F.count("*").alias("rows")).write.mode("overwrite").options(**_DIALECT)
+    writer = table.observe(written, *named({"rows": "count(*)"})).write.mode("overwrite").options(**_DIALECT)
     writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
     return written.get["rows"]
 
@@ -39,23 +37,15 @@ def read_feature_csv(
     raw = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False).csv(path, schema=schema)
     if schema is not None:
         return raw
-    texts = {name: missing_to_null(column_called(name)) for name in raw.columns}
-    seen = raw.agg(*[F.bit_or(_type_bit(text)) for text in texts.values()]).first()
-    return raw.select(
-        *[text.cast(_common_type(bits or 0)).alias(name) for (name, text), bits in zip(texts.items(), seen)]
-    )
-
-
-def _type_bit(text: Column) -> Column:
-    """One bit for the narrowest type that can hold the text; no bit for a missing value."""
-    bit = F.when(text.isNull(), 0)
-    for place, (type_name, pattern) in enumerate(_TYPE_PATTERNS.items()):
-        bit = bit.when(text.rlike(rf"\A{pattern}\z") & text.try_cast(type_name).isNotNull(), 1 << place)
-    return bit.otherwise(1 << len(_TYPE_PATTERNS))
+    texts = {name: missing_to_null(quoted(name)) for name in raw.columns}
+    cells = raw.selectExpr(f"posexplode({call('array', texts.values())}) AS (place, text)").where("text IS NOT NULL")
+    seen = {name: set() for name in texts}
+    for place, type_name in cells.selectExpr("place", _NARROWEST_TYPE).distinct().collect():
+        seen[raw.columns[place]].add(type_name)
+    return raw.selectExpr(*aliased({name: f"cast({texts[name]} AS {_common_type(seen[name])})" for name in texts}))
 
 
-def _common_type(bits: int) -> str:
-    seen = {name for place, name in enumerate([*_TYPE_PATTERNS, "string"]) if bits >> place & 1}
+def _common_type(seen: set[str]) -> str:
     if len(seen) == 1:
-        return seen.pop()
+        return next(iter(seen))
     return "double" if seen <= {"bigint", "double"} else "string"

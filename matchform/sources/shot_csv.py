@@ -1,34 +1,33 @@
 """Shot logs as headed CSV files whose columns differ in order from file to file."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from matchform.functions import csv_text
-from matchform.functions.columns import named
+from matchform.functions.numbers import add_up, sum_if
+from matchform.functions.sql import aliased, literal, named
 from matchform.operators.skew import lookup
+from matchform.session import shuffle_partitions
 from matchform.sources.files import require_input
 from matchform.vocabulary import SHOT_COLUMNS
 from matchform.workspace import store
 
 # The header names that a file must have, in the order of SHOT_COLUMNS.
-REQUIRED_NAMES = (
-    "match_id",
-    "date",
-    "home_team",
-    "away_team",
-    "home_goals",
-    "away_goals",
-    "h_a",
-    "result",
-    "xG",
-)
+REQUIRED_NAMES = ("match_id", "date", "home_team", "away_team", "home_goals", "away_goals", "h_a", "result", "xG")
 
 # What can become of a line. It gets the first verdict that fits.
 VERDICTS = ("empty", "unusable_file", "malformed", "bad_value", "accepted")
 
+# The `file_id` of a `file` that `export_lines` wrote.
+EXPORTED_FILE_ID = "bigint(substring_index(substring_index(file, '/file_id=', -1), '/', 1))"
+
+_FILE_AND_LINE = {
+    "file": "_metadata.file_path",
+    "line": r"if(endswith(value, '\r'), left(value, length(value) - 1), value)",
+}
+
 
 class ShotCsv:
-    """The CSV files at a path, folder or glob pattern, judged line by line.
+    """The CSV files at a path, folder or glob pattern, parsed once and judged line by line.
 
     Files are read as splittable text, so a very large one is shared among tasks. No record may span lines.
     `date_pattern` is a Spark datetime pattern, by default `yyyy-MM-dd HH:mm:ss`.
@@ -37,37 +36,23 @@ class ShotCsv:
     def __init__(self, spark: SparkSession, path: str, date_pattern: str | None = None):
         require_input(spark, path)
         text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-        self._headers = store(_headers(text), "csv-headers")
-        lines = text.select(F.col("_metadata.file_path").alias("file"), _line().alias("line"))
-        self._lines = _judge(lookup(lines, self._headers, ["file"]), date_pattern)
+        lines = lookup(text.selectExpr(*aliased(_FILE_AND_LINE)), store(_headers(text), "csv-headers"), ["file"])
+        self._lines = store(_judge(lines, date_pattern), "csv-lines")
 
     def shots(self) -> DataFrame:
         """One row per accepted line: its `file` and the nine typed values."""
-        return self._keep(F.col("verdict") == "accepted", "file", *SHOT_COLUMNS)
+        return self._lines.where("verdict = 'accepted'").select("file", *SHOT_COLUMNS)
 
     def rejects(self) -> DataFrame:
         """The refused lines: `file`, `line`, `verdict` and the number of `copies` of it in that file."""
-        refused = self._keep(~F.col("verdict").isin("accepted", "empty"), "file", "line", "verdict", "is_header")
-        copies = F.count("*") - F.col("is_header").cast("long")
-        counted = refused.groupBy("file", "line", "verdict", "is_header").agg(copies.alias("copies"))
-        return counted.where(F.col("copies") > 0).drop("is_header")
+        refused = self._lines.where("verdict NOT IN ('accepted', 'empty')")
+        return _count_data_lines(refused, "line", "verdict").where("copies > 0")
 
     def audit(self) -> DataFrame:
         """One row per `file`: its `missing_columns`, and how many data lines met with each verdict."""
-        # Of the lines that read like the header, one is the header and the others are data lines.
-        data_lines = F.count("*") - F.max(F.col("is_header").cast("long"))
-        counted = self._lines.groupBy("file", "missing_columns", "verdict").agg(data_lines.alias("lines"))
-        per_verdict = {
-            f"{verdict}_lines": F.sum(F.when(F.col("verdict") == verdict, F.col("lines")).otherwise(0))
-            for verdict in VERDICTS
-        }
-        return counted.groupBy("file", "missing_columns").agg(
-            F.sum("lines").alias("data_lines"), *named(per_verdict)
-        )
-
-    def _keep(self, condition: Column, *columns: str) -> DataFrame:
-        # A plain filter would be pushed below the projections and parse the line again for every field.
-        return self._lines.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
+        per_verdict = {f"{verdict}_lines": sum_if(f"verdict = '{verdict}'", "copies") for verdict in VERDICTS}
+        counted = _count_data_lines(self._lines, "missing_columns", "verdict")
+        return counted.groupBy("file", "missing_columns").agg(*named({"data_lines": "sum(copies)", **per_verdict}))
 
 
 def read_shot_csv(spark: SparkSession, path: str, date_pattern: str | None = None) -> DataFrame:
@@ -75,23 +60,21 @@ def read_shot_csv(spark: SparkSession, path: str, date_pattern: str | None = Non
     return ShotCsv(spark, path, date_pattern).shots().drop("file")
 
 
-def export_lines(lines: DataFrame, folder: str, lines_per_part: int = 250_000) -> None:
+def export_lines(lines: DataFrame, folder: str, lines_per_part: int = 100_000) -> None:
     """Write an archive of `file_id`, `line_no` and `line_text` back out as CSV files.
 
     Each file becomes the folder `file_id=<id>`. A long one is written in parts, by several tasks, and every
     part begins with the file's header.
     """
-    parts = lines.withColumn("part", F.floor(F.col("line_no") / lines_per_part))
-    starts = parts.groupBy("file_id", "part").agg(F.min("line_no").alias("line_no"))
-    files = starts.groupBy("file_id").agg(
-        F.min("line_no").alias("line_no"), F.collect_list("part").alias("parts")
-    )
-    repeated_headers = parts.join(files.where(F.size("parts") > 1), ["file_id", "line_no"]).select(
-        *lines.columns, F.explode(F.array_except("parts", F.array("part"))).alias("part")
+    parts = lines.selectExpr("file_id", "line_no", "line_text", f"line_no div {lines_per_part} AS part")
+    repeated_headers = (
+        parts.groupBy("file_id")
+        .agg(*named({"header": "min(struct(line_no, line_text, part))", "parts": "collect_set(part)"}))
+        .selectExpr("file_id", "header.line_no", "header.line_text", "explode(array_remove(parts, header.part))")
     )
     (
-        parts.unionByName(repeated_headers)
-        .repartition("file_id", "part")
+        parts.union(repeated_headers)
+        .repartition(shuffle_partitions(lines.sparkSession), "file_id", "part")
         .sortWithinPartitions("file_id", "part", "line_no")
         .select("file_id", "part", "line_text")
         .write.partitionBy("file_id", "part")
@@ -100,69 +83,57 @@ def export_lines(lines: DataFrame, folder: str, lines_per_part: int = 250_000) -
     )
 
 
-def exported_file_id() -> Column:
-    """The `file_id` of a `file` that `export_lines` wrote."""
-    return F.substring_index(F.substring_index("file", "/file_id=", -1), "/", 1).cast("long").alias("file_id")
-
-
-def _line() -> Column:
-    text = F.col("value")
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-
-
 def _headers(text: DataFrame) -> DataFrame:
     """Each file's first line, and where it has the required names. Only a file's first split is read."""
-    first_lines = (
-        text.where(F.col("_metadata.file_block_start") == 0)
-        .select(
-            F.col("_metadata.file_path").alias("file"),
-            _line().alias("line"),
-            F.monotonically_increasing_id().alias("position"),
-        )
+    required = literal(REQUIRED_NAMES)
+    names = f"transform({csv_text.split_fields('header')}, field -> {csv_text.unquote('field')})"
+    return (
+        text.where("_metadata.file_block_start = 0")
+        .selectExpr(*aliased(_FILE_AND_LINE), "monotonically_increasing_id() AS position")
         .groupBy("file")
-        .agg(F.min_by("line", "position").alias("header"))
-        .withColumn("names", F.transform(csv_text.split_fields(F.col("header")), csv_text.unquote))
-    )
-    absent = F.array_except(F.lit(sorted(REQUIRED_NAMES)), "names")
-    return first_lines.select(
-        "file",
-        "header",
-        F.array(*[F.array_position("names", name).cast("int") - 1 for name in REQUIRED_NAMES]).alias("places"),
-        F.array_join(absent, ",").alias("missing_columns"),
-        F.size("names").alias("width"),
+        .agg(*named({"header": "min_by(line, position)"}))
+        .selectExpr("*", f"{names} AS names")
+        .selectExpr(
+            "file",
+            "header",
+            f"transform({required}, name -> int(array_position(names, name)) - 1) AS places",
+            f"array_join(sort_array(array_except({required}, names)), ',') AS missing_columns",
+            "size(names) AS width",
+        )
     )
 
 
 def _judge(lines: DataFrame, date_pattern: str | None) -> DataFrame:
     """Type each line's values and give its verdict. A header is never accepted: `date` is not a date."""
-    line = F.col("line")
-    raw = {name: F.get("fields", F.col("places")[index]) for index, name in enumerate(SHOT_COLUMNS)}
-    texts = (
-        lines.withColumn("fields", csv_text.split_fields(line))
-        .withColumns(raw)
-        .withColumns({name: csv_text.unquote(F.col(name)) for name in SHOT_COLUMNS})
-        .withColumns({name: csv_text.missing_to_null(F.col(name)) for name in SHOT_COLUMNS})
-    )
     typed = {
-        "match_id": csv_text.whole_number(F.col("match_id")),
-        "date": csv_text.timestamp(F.col("date"), date_pattern),
-        "home_goals": csv_text.whole_number(F.col("home_goals")),
-        "away_goals": csv_text.whole_number(F.col("away_goals")),
-        "xg": csv_text.finite_number(F.col("xg")),
+        "match_id": csv_text.whole_number("match_id"),
+        "date": csv_text.timestamp("date", date_pattern),
+        "home_goals": csv_text.whole_number("home_goals"),
+        "away_goals": csv_text.whole_number("away_goals"),
+        "xg": csv_text.finite_number("xg"),
     }
-    filled = sum(F.col(name).isNotNull().cast("int") for name in typed)
-    verdict = (
-        F.when(line == "", "empty")
-        .when(F.col("missing_columns") != "", "unusable_file")
-        .when((F.size("fields") > F.col("width")) | csv_text.has_unclosed_quote(line), "malformed")
-        .when(filled < F.col("filled_as_text"), "bad_value")
-        .otherwise("accepted")
-    )
-    return texts.withColumns({"filled_as_text": filled, **typed}).select(
-        "file",
-        "missing_columns",
-        "line",
-        (line == F.col("header")).alias("is_header"),
-        verdict.alias("verdict"),
-        *SHOT_COLUMNS,
+    filled = add_up(f"int({name} IS NOT NULL)" for name in typed)
+    fault = f"""
+        CASE WHEN line = '' THEN 'empty'
+             WHEN missing_columns <> '' THEN 'unusable_file'
+             WHEN size(fields) > width OR {csv_text.has_unclosed_quote("line")} THEN 'malformed' END"""
+    about_line = ["file", "missing_columns", "line", "is_header", "fault"]
+    steps = [
+        {name: f"get(fields, places[{index}])" for index, name in enumerate(SHOT_COLUMNS)},
+        {name: csv_text.unquote(name) for name in SHOT_COLUMNS},
+        {name: csv_text.missing_to_null(name) for name in SHOT_COLUMNS},
+        {name: typed.get(name, name) for name in SHOT_COLUMNS} | {"filled_as_text": filled},
+    ]
+    lines = lines.selectExpr("*", f"{csv_text.split_fields('line')} AS fields")
+    lines = lines.selectExpr("*", "line = header AS is_header", f"{fault} AS fault")
+    for step in steps:
+        lines = lines.selectExpr(*about_line, *aliased(step))
+    verdict = f"coalesce(fault, if({filled} < filled_as_text, 'bad_value', 'accepted'))"
+    return lines.selectExpr("*", f"{verdict} AS verdict").selectExpr(
+        "file", "missing_columns", "if(verdict = 'accepted', NULL, line) AS line", "is_header", "verdict", *SHOT_COLUMNS
     )
+
+
+def _count_data_lines(lines: DataFrame, *by: str) -> DataFrame:
+    """Of a file's lines that read like its header, one is the header and the others are data lines."""
+    return lines.groupBy("file", *by).agg(*named({"copies": "count(*) - max(int(is_header))"}))

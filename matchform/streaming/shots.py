@@ -1,12 +1,11 @@
 """Jobs that follow the shot feed."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from matchform.features.incremental import LiveFeatures, LiveTeamForm
 from matchform.features.matches import placeable_matches, roll_up
-from matchform.functions.times import moment
+from matchform.functions.sql import literal, named
 from matchform.sources.commits import AppendTable, KeyedTable
 from matchform.streaming.base import StreamJob, batch_name, upsert_aggregates
 from matchform.vocabulary import FORM_WINDOW
@@ -29,21 +28,22 @@ class ShotLanding(StreamJob):
     def result(self) -> DataFrame:
         """Per day of arrival: the deliveries landed and quarantined, and the matches landed."""
         stored = self.landed.read().unionByName(self.quarantine.read())
-        return stored.groupBy(F.col("received_at").cast("date").alias("received_day")).agg(
-            F.count("match_id").alias("landed_rows"),
-            F.count_if(F.isnull("match_id")).alias("quarantined_rows"),
-            F.count_distinct("match_id").alias("matches"),
-        )
+        counts = {
+            "landed_rows": "count(match_id)",
+            "quarantined_rows": "count_if(match_id IS NULL)",
+            "matches": "count(DISTINCT match_id)",
+        }
+        return stored.groupBy(*named({"received_day": "date(received_at)"})).agg(*named(counts))
 
     def _writer(self, shots: DataFrame) -> DataStreamWriter:
         return shots.writeStream.foreachBatch(self._land)
 
     def _land(self, shots: DataFrame, batch_id: int) -> None:
-        first, last = shots.agg(F.min("received_at"), F.max("received_at")).first()
-        for table, belongs in ((self.landed, ~F.isnull("match_id")), (self.quarantine, F.isnull("match_id"))):
+        first, last = map(literal, shots.selectExpr("min(received_at)", "max(received_at)").first())
+        for table, belongs in ((self.landed, "match_id IS NOT NULL"), (self.quarantine, "match_id IS NULL")):
             fresh = shots.where(belongs).dropDuplicates(list(DELIVERY_KEY))
-            if first is not None and table.is_started():
-                seen = table.read().where(F.col("received_at").between(moment(first), moment(last)))
+            if table.is_started():
+                seen = table.read().where(f"received_at >= {first} AND received_at <= {last}")
                 fresh = fresh.join(seen, [fresh[name].eqNullSafe(seen[name]) for name in DELIVERY_KEY], "left_anti")
             table.append(batch_name(batch_id), fresh)
 

@@ -7,8 +7,12 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Mapping
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+
+from matchform.functions.sql import named
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -21,26 +25,35 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and cut their lineage, for results that are read several times."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """A path that nothing else uses, in this application's part of the shared folder."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark).rstrip('/')}/matchform-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write `rows` as a scratch Parquet table and read it back.
+    """Compute `rows` once into a scratch Parquet table, for results that are read several times.
 
-    Unlike a checkpoint, the copy can be pruned and has a true size for Spark to plan joins by.
+    That cuts their lineage like a checkpoint, but the copy can also be pruned, and has a true size for Spark
+    to plan joins by.
     """
     path = scratch_path(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def store_measured(rows: DataFrame, purpose: str, measures: Mapping[str, str]) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `store`, and evaluate the aggregates `measures` in the same pass."""
+    observation = Observation()
+    stored = store(rows.observe(observation, *named(measures)), purpose)
+    return stored, observation.get
+
+
+def store_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+    """Like `store`, and count the rows in the same pass."""
+    stored, measures = store_measured(rows, purpose, {"rows": "count(*)"})
+    return stored, measures["rows"]
+
+
 def _temporary_folder(master: str) -> str:
     if not master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
