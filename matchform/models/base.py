@@ -71,8 +71,7 @@ class OutcomeModel(ABC):
 
     def save(self, path: str) -> None:
         """Store the model with its class and feature order. `load_model` reads it back."""
-        if is_saved(self.spark, path):
-            raise FileExistsError(f"A model is already saved at {path}")
+        require_unsaved(self.spark, path)
         parameters = f"parameters-{uuid.uuid4().hex}"
         description = {"kind": type(self).__name__, "classes": OUTCOMES, "features": self.features}
         description |= {"parameters": parameters, **self._save_parameters(f"{path}/{parameters}")}
@@ -98,6 +97,12 @@ def is_saved(spark: SparkSession, path: str) -> bool:
     return is_complete(spark, f"{path}/description")
 
 
+def require_unsaved(spark: SparkSession, path: str) -> None:
+    """Raise FileExistsError if a model lies at `path`. A saved model is never replaced: a job may be reading it."""
+    if is_saved(spark, path):
+        raise FileExistsError(f"A model is already saved at {path}")
+
+
 def read_description(spark: SparkSession, path: str) -> dict[str, Any]:
     """What `OutcomeModel.save` recorded about the model at `path`."""
     if not is_saved(spark, path):

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 
 from matchform.functions.numbers import add_up
-from matchform.functions.sql import aliased, call, choose, named, over, struct
+from matchform.functions.sql import aliased, call, choose, is_one_of, named, over, struct
 from matchform.models import trees
 from matchform.models.examples import CLASSES, bin_numbers, bootstrap_weights, grouped_records, split_candidates
 from matchform.vocabulary import OUTCOMES
@@ -76,7 +76,7 @@ def grow_crowns(examples: DataFrame, crowns: Mapping[tuple[str, int], Crown], wi
     """Deepen the crowns, which are keyed by group and tree, until all their ends are leaves or fit a task."""
     if not crowns:
         return
-    examples = examples.where(F.col("group").isin(sorted({group for group, _ in crowns})))
+    examples = examples.where(is_one_of("group", sorted({group for group, _ in crowns})))
     edges = split_candidates(examples, width, _BINS, seed)
     while any(crown.attempts for crown in crowns.values()):
         questions = {group: (edges[group], []) for group in edges}

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from matchform.functions.numbers import nan_to_null
-from matchform.functions.sql import literal, named, parsed, quoted, rows_of
+from matchform.functions.sql import aliased, literal, named, parsed, quoted, rows_of
 from matchform.operators.running import running_totals
 from matchform.operators.skew import lookup
 from matchform.workspace import store
@@ -39,7 +39,7 @@ def summarize(values: DataFrame, keys: Sequence[str], quantiles: Mapping[str, fl
         "brackets": f"percentile_approx(value, {literal(lows + highs)}, {_SKETCH_ACCURACY})",
     }
     groups = store(values.groupBy(*keys).agg(*named(moments)), "moments")
-    snapped = lookup(values.where("value IS NOT NULL"), groups, keys).withColumns(parsed(_snapped(len(quantiles))))
+    snapped = _beside(values.where("value IS NOT NULL"), groups, keys).withColumns(parsed(_snapped(len(quantiles))))
     counted = store(snapped.groupBy(*keys, "present_values", "value").count(), "bracketed-values")
     exact = (
         running_totals(counted, keys, ["value"], {"reached": "count"})
@@ -82,7 +82,7 @@ def histogram(values: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
     searched = f"size(filter(sequence(0, {bins - 1}), step -> {edge('step')} <= value)) - 1"
     bin_no = f"if({edge('guess')} <= value AND value < {edge('guess + 1')}, guess, {searched})"
     return (
-        lookup(present, ranges, keys)
+        _beside(present, ranges, keys)
         .selectExpr("*", f"{guess} AS guess")
         .groupBy(*ranges.columns, *named({"bin_no": bin_no}))
         .count()
@@ -99,6 +99,14 @@ def histogram(values: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
     )
 
 
+def _beside(values: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each value with the columns of its group's row. Without keys, that single row becomes constants."""
+    if keys:
+        return lookup(values, groups, keys)
+    only = groups.first()
+    return values.selectExpr("*", *aliased({c: f"cast({literal(only[c])} AS {kind})" for c, kind in groups.dtypes}))
+
+
 def _snapped(brackets: int) -> dict[str, str]:
     """Move each value outside the brackets onto an edge. Order is kept, and with it the values inside."""
     inside = [f"WHEN value <= brackets[{brackets + i}] THEN greatest(value, brackets[{i}])" for i in range(brackets)]

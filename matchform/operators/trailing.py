@@ -36,7 +36,9 @@ class Trailing:
         padded = blocks.whole.selectExpr("*", "false AS _borrowed")
         if blocks.cut is not None:
             padded = padded.union(blocks.cut.selectExpr("*", "false")).union(self._lend_to_later_blocks(blocks.cut))
-        self._rows = padded.repartition(shuffle_partitions(rows.sparkSession), *keys, BLOCK)
+        # Spark drops a constant from a window's keys but not from a shuffle's, and would then shuffle twice.
+        self._partition = list(keys) if blocks.cut is None else [*keys, BLOCK]
+        self._rows = padded.repartition(shuffle_partitions(rows.sparkSession), *self._partition)
 
     def preceding(self, count: int, *lanes: str) -> str:
         """An OVER clause for the up to `count` rows before the current one that share its `lanes`."""
@@ -81,7 +83,7 @@ class Trailing:
     def _over(self, lanes: Sequence[str], rows_between: str | None = None) -> str:
         if not set(lanes) <= set(self._lanes):
             raise ValueError(f"Windows can be narrowed only by {list(self._lanes)}")
-        return over([*self._keys, BLOCK, *lanes], self._order, rows_between)
+        return over([*self._partition, *lanes], self._order, rows_between)
 
     def _lend_to_later_blocks(self, cut: DataFrame) -> DataFrame:
         """Copy each block's last rows forward until `depth` newer rows of their lane have replaced them."""

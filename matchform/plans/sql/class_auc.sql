@@ -2,7 +2,8 @@
 SELECT model_name, label,
        count(*) FILTER (outcome = label) AS positives,
        count(*) FILTER (outcome <> label) AS negatives,
-       (sum(mid_rank) FILTER (outcome = label) - positives * (positives + 1) / 2) / nullif(positives * negatives, 0) AS auc
+       (sum(mid_rank) FILTER (outcome = label) - positives * (positives + 1) / 2)
+           / nullif(positives * negatives, 0) AS auc
 FROM (
     SELECT *,
            rank() OVER (PARTITION BY model_name, label ORDER BY probability)

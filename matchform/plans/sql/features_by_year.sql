@@ -5,8 +5,10 @@ WITH years AS (
     SELECT up_to, match_id, min(date) AS kickoff,
            first(home_team ORDER BY date NULLS LAST, home_team) FILTER (home_team IS NOT NULL) AS home,
            first(away_team ORDER BY date NULLS LAST, away_team) FILTER (away_team IS NOT NULL) AS away,
-           coalesce(first(home_goals ORDER BY date NULLS LAST, home_goals) FILTER (home_goals IS NOT NULL), 0) AS goals_h,
-           coalesce(first(away_goals ORDER BY date NULLS LAST, away_goals) FILTER (away_goals IS NOT NULL), 0) AS goals_a,
+           coalesce(first(home_goals ORDER BY date NULLS LAST, home_goals)
+                    FILTER (home_goals IS NOT NULL), 0) AS goals_h,
+           coalesce(first(away_goals ORDER BY date NULLS LAST, away_goals)
+                    FILTER (away_goals IS NOT NULL), 0) AS goals_a,
            coalesce(sum(xg) FILTER (h_a = 'h' AND NOT isnan(xg)), 0) AS xg_h,
            coalesce(sum(xg) FILTER (h_a = 'a' AND NOT isnan(xg)), 0) AS xg_a
     FROM shot_log JOIN years ON year(received_at) <= up_to

@@ -7,7 +7,8 @@ WITH cut AS (
     FROM shot_csv_lines
 ), headers AS (
     SELECT file_id, fields AS names,
-           ['match_id', 'date', 'home_team', 'away_team', 'home_goals', 'away_goals', 'h_a', 'result', 'xG'] AS required,
+           ['match_id', 'date', 'home_team', 'away_team', 'home_goals', 'away_goals', 'h_a', 'result', 'xG']
+               AS required,
            coalesce(array_to_string(list_sort([n FOR n IN required IF NOT list_contains(fields, n)]), ','), '')
                AS missing_columns
     FROM cut WHERE is_header

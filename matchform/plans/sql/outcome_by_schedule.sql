@@ -1,6 +1,7 @@
 -- uses: decided_matches
 SELECT factor,
-       floor(CASE WHEN factor = 'rest_days_diff' THEN least(greatest(amount, -7), 7) ELSE amount END)::INT AS factor_value,
+       floor(CASE WHEN factor = 'rest_days_diff' THEN least(greatest(amount, -7), 7)
+                  ELSE amount END)::INT AS factor_value,
        count(*) AS matches,
        avg((outcome = 'home')::INT) AS home_share,
        avg((outcome = 'draw')::INT) AS draw_share,

@@ -4,12 +4,15 @@ Everything stored here outlives the executor that wrote it, so losing a machine
 """
 
 import atexit
-import shutil
 import tempfile
 import uuid
 from collections.abc import Mapping
+from contextlib import suppress
+from functools import cache
 from typing import Any
 
+from py4j.protocol import Py4JError
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from matchform.functions.sql import named
@@ -18,16 +21,19 @@ from matchform.functions.sql import named
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+        folder = _own_folder(context, f"file:{tempfile.gettempdir()}")
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(configured or _temporary_folder(context.master))
-    return configured or context.getCheckpointDir()
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing else uses, in this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark).rstrip('/')}/matchform-{application}/{purpose}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing else uses, and that lasts until this program ends."""
+    return f"{_own_folder(spark.sparkContext, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
@@ -54,9 +60,17 @@ def store_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
     return stored, measures["rows"]
 
 
-def _temporary_folder(master: str) -> str:
-    if not master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    folder = tempfile.mkdtemp(prefix="matchform-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+@cache
+def _own_folder(context: SparkContext, parent: str) -> str:
+    """Make a new folder under `parent` for this program alone, and remove it again when the program ends."""
+    folder = f"{parent.rstrip('/')}/matchform-{uuid.uuid4().hex}"
+    path = context._jvm.org.apache.hadoop.fs.Path(folder)
+    file_system = path.getFileSystem(context._jsc.hadoopConfiguration())
+    file_system.mkdirs(path)
+
+    @atexit.register
+    def remove() -> None:
+        with suppress(Py4JError, OSError):
+            file_system.delete(path, True)
+
     return folder

@@ -25,7 +25,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual = _as_arrow(actual)
     if not isinstance(expected, list):
         expected = _as_arrow(expected)
-        assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+        assert actual.column_names == expected.column_names
+        assert actual.schema.types == expected.schema.types
         expected = _tuples(expected)
     got, wanted = sorted(_tuples(actual), key=_sort_key), sorted(expected, key=_sort_key)
     assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
