@@ -43,12 +43,14 @@ def restatements(shots: DataFrame, cutoff: datetime, tolerance: float = 1e-9) ->
     def build(name: str, parts: DataFrame) -> DataFrame:
         # Later matches never change a row, so they can go before the windows are computed.
         features = features_of_matches(matches.placeable_matches(parts).where(f"date < {literal(cutoff)}"))
-        return features.selectExpr("match_id", f"struct(*) AS {name}")
+        row = f"struct(date, home_team, away_team, outcome, {call('array', FEATURES)} AS numbers)"
+        return features.selectExpr("match_id", f"{row} AS {name}")
 
     old = build("old", roll_ups.where("in_time").drop("in_time"))
     new = build("new", store(matches.merge_roll_ups(roll_ups.drop("in_time")), "roll-ups"))
     differences = [f"int(old.{c} <> new.{c})" for c in ("date", "home_team", "away_team", "outcome")]
-    differences += [f"int(old.{c} <> new.{c} AND abs(old.{c} - new.{c}) > {literal(tolerance)})" for c in FEATURES]
+    moved = f"zip_with(old.numbers, new.numbers, (was, now) -> was <> now AND abs(was - now) > {literal(tolerance)})"
+    differences.append(f"array_size(array_remove({moved}, false))")
     compared = old.join(new, "match_id", "full").selectExpr(
         "match_id",
         "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change_type",

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame
 from matchform.evaluation.forecasts import last_word
 from matchform.functions.numbers import sum_if
 from matchform.functions.probabilities import IS_RIGHT, log_loss
-from matchform.functions.sql import aliased, named, struct
+from matchform.functions.sql import named, struct
 from matchform.operators.sampling import lottery_number, poisson_count
 from matchform.session import shuffle_partitions
 
+# With this many buckets, resampling them instead of single rows moves an interval's width by about 1%.
+_BOOTSTRAP_BUCKETS = 4096
+
 
 def model_pair_comparison(scored: DataFrame) -> DataFrame:
     """Every two models on just the matches that both forecast, by each one's last word on the match.
@@ -53,8 +56,9 @@ def bootstrap_intervals(
 ) -> DataFrame:
     """Accuracy and log loss with 95% intervals from a Poisson bootstrap.
 
-    Each row enters each resample a Poisson(1) number of times, drawn from its unique `key`. All resamples are
-    summed map-side in one pass; resample 0 is the data as it is.
+    Rows are dealt into random buckets by their unique `key` and summed, and each bucket enters each resample a
+    Poisson(1) number of times (Chamandy et al., 2012). So the data is read once, and the cost of resampling
+    does not grow with it. Resample 0 is the data as it is.
     """
     metrics = {"accuracy": f"double({IS_RIGHT})", "log_loss": log_loss()}
     intervals = {"forecasts": "max(size) FILTER (WHERE resample = 0)"}
@@ -62,15 +66,17 @@ def bootstrap_intervals(
         intervals[name] = f"max({name}) FILTER (WHERE resample = 0)"
         intervals[f"{name}_low"] = f"percentile({name}, 0.025) FILTER (WHERE resample > 0)"
         intervals[f"{name}_high"] = f"percentile({name}, 0.975) FILTER (WHERE resample > 0)"
+    bucket = {"bucket": f"pmod({lottery_number(key, seed, 'bootstrap')}, {_BOOTSTRAP_BUCKETS})"}
+    means = {name: f"try_divide(sum({name} * copies), sum(size * copies))" for name in metrics}
     return (
-        scored.selectExpr(*by, *aliased(metrics), f"{lottery_number(key, seed, 'bootstrap')} AS ticket")
-        # A row now costs hundreds of draws, so the work is spread more finely than the scan would spread it.
-        .repartition(shuffle_partitions(scored.sparkSession), "ticket")
+        scored.groupBy(*by, *named(bucket))
+        .agg(*named({"size": "count(*)"} | {name: f"sum({value})" for name, value in metrics.items()}))
+        .repartition(shuffle_partitions(scored.sparkSession), "bucket")
         .selectExpr("*", f"explode(sequence(0, {resamples})) AS resample")
-        .selectExpr("*", "xxhash64(ticket, resample) AS luck")
+        .selectExpr("*", f"xxhash64({seed}, bucket, resample) AS luck")
         .selectExpr("*", f"if(resample = 0, 1, {poisson_count('luck')}) AS copies")
         .groupBy(*by, "resample")
-        .agg(*named({"size": "sum(copies)"} | {m: f"try_divide(sum({m} * copies), sum(copies))" for m in metrics}))
+        .agg(*named({"size": "sum(size * copies)", **means}))
         .groupBy(*by)
         .agg(*named(intervals))
     )

@@ -5,7 +5,7 @@ must follow each file's own header and say why a line was refused.
 """
 
 from matchform.functions.numbers import is_finite
-from matchform.functions.sql import is_one_of, literal
+from matchform.functions.sql import literal
 
 # The texts that stand for a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None")
@@ -30,20 +30,19 @@ def has_unclosed_quote(line: str) -> str:
 
 
 def split_fields(line: str) -> str:
-    """The line's fields, still in their quotes. An unclosed quote ends the array."""
-    next_field = literal(rf"\G({_FIELD}),")
-    return f"""if(contains({line}, '"'), regexp_extract_all({line} || ',', {next_field}), split({line}, ','))"""
-
-
-def unquote(field: str) -> str:
-    """A field's text: without the enclosing quotes, and with doubled quotes made single."""
-    enclosed = literal(rf'\A"({_QUOTED_TEXT})"')
-    return f"""if(startswith({field}, '"'), replace(regexp_replace({field}, {enclosed}, '$1'), '""', '"'), {field})"""
+    """The line's fields, without enclosing quotes and with doubled quotes made single. An unclosed quote ends them."""
+    next_field, enclosed = literal(rf"\G({_FIELD}),"), literal(rf'\A"({_QUOTED_TEXT})"')
+    return f"""
+        CASE WHEN contains({line}, '"') THEN transform(
+                 regexp_extract_all({line} || ',', {next_field}),
+                 raw -> if(startswith(raw, '"'), replace(regexp_replace(raw, {enclosed}, '$1'), '""', '"'), raw))
+             ELSE split({line}, ',') END"""
 
 
 def missing_to_null(text: str) -> str:
     """Null for the texts that stand for a missing value."""
-    return f"if({is_one_of(text, MISSING_TOKENS)}, NULL, {text})"
+    # An IN list per column would make the generated method too long for the JVM to compile.
+    return f"if(array_contains({literal(MISSING_TOKENS)}, {text}), NULL, {text})"
 
 
 def finite_number(text: str) -> str:

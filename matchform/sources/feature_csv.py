@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
 from matchform.functions.csv_text import INTEGER, NUMBER, looks_like, missing_to_null
-from matchform.functions.sql import aliased, call, named, quoted
+from matchform.functions.sql import call, named, quoted
 from matchform.sources.files import require_input
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -37,12 +37,13 @@ def read_feature_csv(
     raw = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False).csv(path, schema=schema)
     if schema is not None:
         return raw
-    texts = {name: missing_to_null(quoted(name)) for name in raw.columns}
-    cells = raw.selectExpr(f"posexplode({call('array', texts.values())}) AS (place, text)").where("text IS NOT NULL")
-    seen = {name: set() for name in texts}
-    for place, type_name in cells.selectExpr("place", _NARROWEST_TYPE).distinct().collect():
-        seen[raw.columns[place]].add(type_name)
-    return raw.selectExpr(*aliased({name: f"cast({texts[name]} AS {_common_type(seen[name])})" for name in texts}))
+    names, seen = raw.columns, [set() for _ in raw.columns]
+    cells = raw.selectExpr(f"posexplode({call('array', map(quoted, names))}) AS (place, text)")
+    present = cells.where(f"{missing_to_null('text')} IS NOT NULL")
+    for place, type_name in present.selectExpr("place", _NARROWEST_TYPE).distinct().collect():
+        seen[place].add(type_name)
+    typed = [f"cast({missing_to_null(quoted(name))} AS {_common_type(types)})" for name, types in zip(names, seen)]
+    return raw.selectExpr(*typed).toDF(*names)
 
 
 def _common_type(seen: set[str]) -> str:

@@ -86,7 +86,7 @@ def export_lines(lines: DataFrame, folder: str, lines_per_part: int = 100_000) -
 def _headers(text: DataFrame) -> DataFrame:
     """Each file's first line, and where it has the required names. Only a file's first split is read."""
     required = literal(REQUIRED_NAMES)
-    names = f"transform({csv_text.split_fields('header')}, field -> {csv_text.unquote('field')})"
+    names = csv_text.split_fields("header")
     return (
         text.where("_metadata.file_block_start = 0")
         .selectExpr(*aliased(_FILE_AND_LINE), "monotonically_increasing_id() AS position")
@@ -120,7 +120,6 @@ def _judge(lines: DataFrame, date_pattern: str | None) -> DataFrame:
     about_line = ["file", "missing_columns", "line", "is_header", "fault"]
     steps = [
         {name: f"get(fields, places[{index}])" for index, name in enumerate(SHOT_COLUMNS)},
-        {name: csv_text.unquote(name) for name in SHOT_COLUMNS},
         {name: csv_text.missing_to_null(name) for name in SHOT_COLUMNS},
         {name: typed.get(name, name) for name in SHOT_COLUMNS} | {"filled_as_text": filled},
     ]
