@@ -8,7 +8,6 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchform.features.matrix import with_match_ids
 from matchform.jobs.analysis import analyse
 from matchform.jobs.features import build_feature_csv, build_feature_table
 from matchform.jobs.prediction import predict_fixtures
@@ -62,7 +61,7 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> dict[str, Any]:
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> dict[str, Any]:
     """Add a saved model's probabilities and prediction to a feature table."""
-    scored = load_model(spark, args.model).predict(with_match_ids(_read_features(spark, args)))
+    scored = load_model(spark, args.model).predict(_read_features(spark, args))
     return {"rows": write_table(scored, args.output).count()}
 
 

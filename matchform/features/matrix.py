@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import IntegralType, NumericType
 
 from matchform.functions.football import IS_DECIDED
 from matchform.functions.numbers import missing_to_zero
@@ -27,19 +27,10 @@ def feature_values(names: Sequence[str]) -> dict[str, str]:
 def feature_matrix(table: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """`match_id`, `outcome` and the features of the decided matches, followed by the columns `keep`."""
     require_columns(table, ["outcome"], "feature table")
-    decided = with_match_ids(table.withColumns(parsed({"outcome": "string(outcome)"})).where(IS_DECIDED))
+    decided = _with_match_ids(table.withColumns(parsed({"outcome": "string(outcome)"})).where(IS_DECIDED))
     return decided.selectExpr("match_id", "outcome", *aliased(feature_values(feature_names(table))), *keep)
 
 
-def with_match_ids(table: DataFrame) -> DataFrame:
-    """Number the rows of a table without `match_id` by their content, so that splits stay reproducible."""
-    if "match_id" in table.columns:
-        return table
-    # The position only tells identical rows apart, which lets a large group of copies span blocks.
-    stored = store(table.selectExpr("*", "monotonically_increasing_id() AS _position"), "unkeyed-rows")
-    return ranked(stored, [], [*map(quoted, table.columns), "_position"], "match_id").drop("_position")
-
-
 class LabelCodec:
     """Numbers the distinct labels of a column from 0, in code point order.
 
@@ -63,3 +54,12 @@ class LabelCodec:
         """Add the label that `label_index` stands for."""
         decoded = lookup(table, self.classes.withColumnRenamed("label", name), ["label_index"], "left")
         return decoded.selectExpr(*map(quoted, [*table.columns, name]))
+
+
+def _with_match_ids(table: DataFrame) -> DataFrame:
+    """Number the rows by their content unless `match_id` is a whole number, so that splits stay reproducible."""
+    if "match_id" in table.columns and isinstance(table.schema["match_id"].dataType, IntegralType):
+        return table
+    # The position only tells identical rows apart, which lets a large group of copies span blocks.
+    stored = store(table.selectExpr("*", "monotonically_increasing_id() AS _position"), "unkeyed-rows")
+    return ranked(stored, [], [*map(quoted, table.columns), "_position"], "match_id").drop("_position")

@@ -34,6 +34,13 @@ def brier_score(prefix: str = "prob") -> str:
     return add_up(f"{miss} * {miss}" for miss in misses)
 
 
+def ranked_probability_score(prefix: str = "prob") -> str:
+    """Like the Brier score, but on cumulative probabilities, so a draw is a smaller miss than the opposite win."""
+    away = f"({prefix}_away - double(outcome = 'away'))"
+    not_home = f"({prefix}_away + {prefix}_draw - double(outcome <> 'home'))"
+    return f"(({away} * {away} + {not_home} * {not_home}) / 2)"
+
+
 def entropy(shares: Iterable[str] = PROBABILITY_COLUMNS) -> str:
     """The sum of -p ln(p) over the shares above 0."""
     return add_up(f"if({p} > 0, -{p} * ln({p}), 0D)" for p in shares)

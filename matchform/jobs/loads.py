@@ -12,9 +12,8 @@ from matchform.features.incremental import LiveFeatures
 from matchform.functions.numbers import nan_to_null
 from matchform.functions.sql import call, literal, named, parsed
 from matchform.sources.commits import KeyedTable
+from matchform.vocabulary import SHOT_VERSION_ORDER
 
-# Of a shot's versions the one that is greatest in this order wins.
-_VERSION_ORDER = ("received_at", "match_id", "h_a", "result", "xg")
 _LATEST_SHOT_COLUMNS = ("shot_id", "match_id", "h_a", "result", "xg", "received_at", "first_received_at")
 
 
@@ -31,7 +30,7 @@ def merge_shot_load(table: KeyedTable, name: str, load: DataFrame) -> None:
     versions = versions.select(*_LATEST_SHOT_COLUMNS)
     if table.is_started():
         versions = versions.unionByName(table.read(keys_in=load.select("shot_id").distinct()))
-    winners = {"latest": f"max({call('struct', _VERSION_ORDER)})", "first_received_at": "min(first_received_at)"}
+    winners = {"latest": f"max({call('struct', SHOT_VERSION_ORDER)})", "first_received_at": "min(first_received_at)"}
     merged = versions.groupBy("shot_id").agg(*named(winners))
     table.upsert(name, merged.select("*", "latest.*").select(*_LATEST_SHOT_COLUMNS))
 

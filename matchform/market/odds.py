@@ -1,9 +1,13 @@
 """Bookmakers' decimal odds, and the probabilities they imply."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from matchform.functions.football import IS_DECIDED
 from matchform.functions.numbers import add_up, is_finite
-from matchform.functions.sql import named
+from matchform.functions.probabilities import log_loss
+from matchform.functions.sql import aliased, named, over
 from matchform.operators.running import latest_per_key
 from matchform.operators.skew import lookup
 from matchform.vocabulary import OUTCOMES
@@ -18,11 +22,12 @@ IS_VALID_QUOTE = "(" + " AND ".join(f"odds_{label} > 1 AND {is_finite(f'odds_{la
 
 # What a quote's implied probabilities add up to; the excess over 1 is the bookmaker's margin.
 OVERROUND = add_up(f"1 / odds_{label}" for label in OUTCOMES)
+_WITHOUT_MARGIN = {f"market_{label}": f"1 / odds_{label} / {OVERROUND}" for label in OUTCOMES}
 
 
-def closing_quotes(quotes: DataFrame, matches: DataFrame) -> DataFrame:
-    """Each bookmaker's last valid quote for each match, from strictly before its kick-off."""
-    dated = lookup(quotes.where(IS_VALID_QUOTE), matches.select("match_id", "date"), ["match_id"])
+def closing_quotes(quotes: DataFrame, matches: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each bookmaker's last valid quote from strictly before each match's kick-off, with its columns `keep`."""
+    dated = lookup(quotes.where(IS_VALID_QUOTE), matches.select("match_id", "date", *keep), ["match_id"])
     in_time = dated.where("quoted_at < date").drop("date")
     return latest_per_key(in_time, ["match_id", "bookmaker"], ["quoted_at", "quote_id"])
 
@@ -31,8 +36,25 @@ def closing_consensus(quotes: DataFrame, matches: DataFrame) -> DataFrame:
     """Per match: the closing quotes' mean probabilities without their margin, mean overround and best prices."""
     consensus = {
         "bookmakers": "count(*)",
-        **{f"market_{label}": f"avg(1 / odds_{label} / {OVERROUND})" for label in OUTCOMES},
+        **{name: f"avg({probability})" for name, probability in _WITHOUT_MARGIN.items()},
         "mean_overround": f"avg({OVERROUND})",
         **{f"best_{label}": f"max(odds_{label})" for label in OUTCOMES},
     }
     return closing_quotes(quotes, matches).groupBy("match_id").agg(*named(consensus))
+
+
+def bookmaker_scorecard(quotes: DataFrame, matches: DataFrame) -> DataFrame:
+    """Per bookmaker, over decided matches: its closing margin, its log loss, and how often no one paid more."""
+    best_prices = add_up(f"int(odds_{label} = max(odds_{label}) {over(['match_id'])})" for label in OUTCOMES)
+    measures = {
+        "matches": "count(*)",
+        "mean_margin": f"avg({OVERROUND}) - 1",
+        "log_loss": f"avg({log_loss('market')})",
+        "best_price_share": f"avg(best_prices) / {len(OUTCOMES)}",
+    }
+    return (
+        closing_quotes(quotes, matches.where(IS_DECIDED), ["outcome"])
+        .selectExpr("*", f"{best_prices} AS best_prices", *aliased(_WITHOUT_MARGIN))
+        .groupBy("bookmaker")
+        .agg(*named(measures))
+    )

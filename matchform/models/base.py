@@ -1,9 +1,10 @@
 """What every fitted outcome model can do."""
 
 import json
+import logging
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -13,11 +14,13 @@ from pyspark.sql import functions as F
 from matchform.evaluation.metrics import HEADLINE_METRICS, classification_report
 from matchform.functions.football import IS_DECIDED
 from matchform.functions.probabilities import PREDICTED
-from matchform.functions.sql import literal, require_columns, rows_of
+from matchform.functions.sql import literal, parsed, require_columns, rows_of
 from matchform.sources.files import is_complete
-from matchform.vocabulary import OUTCOMES
+from matchform.vocabulary import OUTCOMES, PROBABILITY_COLUMNS
 from matchform.workspace import store_measured
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Evaluation:
@@ -92,6 +95,28 @@ class OutcomeModel(ABC):
         """Write the parameters, and return what else is needed to load them."""
 
 
+class Uninformed(OutcomeModel):
+    """What a learner returns when it has no rows: all outcomes are equally likely."""
+
+    def __init__(self, spark: SparkSession, features: Sequence[str]):
+        super().__init__(spark, features)
+        log.warning("This model had no rows to learn from")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, description: Mapping[str, Any]) -> "Uninformed":
+        """There are no parameters to read."""
+        return cls(spark, description["features"])
+
+    def _probabilities(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns(parsed(dict.fromkeys(PROBABILITY_COLUMNS, literal(1 / len(OUTCOMES)))))
+
+    def _feature_gains(self) -> Sequence[float]:
+        return [0.0] * len(self.features)
+
+    def _save_parameters(self, path: str) -> dict[str, Any]:
+        return {}
+
+
 def is_saved(spark: SparkSession, path: str) -> bool:
     """Whether a whole model lies at `path`."""
     return is_complete(spark, f"{path}/description")

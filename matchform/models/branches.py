@@ -56,14 +56,14 @@ class Dispatch:
         return parcels.groupBy(*_BRANCH_KEYS).applyInArrow(grow_branch, FOREST_SCHEMA)
 
     def poll(self, branches: DataFrame, ask: Callable, answers: list[str], copies: int) -> DataFrame:
-        """Partial sums, by `group` and `id`, of the numbers `answers` that `ask(nodes, values)` gives each row.
+        """Partial sums, by `id`, of the numbers `answers` that `ask(nodes, values)` gives each row.
 
         A branch is sorted in front of its parcels, where a join would repeat it beside every one of them. It is
         sent to `copies` tasks, which share its parcels.
         """
         width, crowns = self.width, self.examples.sparkSession.sparkContext.broadcast(self.crowns)
         parcels = self._parcels(crowns, seed=None).selectExpr("*", f"spark_partition_id() % {copies} AS copy")
-        schema = ", ".join(["group string", "id long", *[f"{name} double" for name in answers]])
+        schema = ", ".join(["id long", *[f"{name} double" for name in answers]])
         return (
             branches.selectExpr(*_BRANCH_KEYS, "nodes", f"explode(sequence(0, {copies - 1})) AS copy")
             .unionByName(parcels, allowMissingColumns=True)
@@ -132,8 +132,7 @@ def _answer(
                 nodes = np.frombuffer(batch["nodes"][start].as_py(), trees.NODE)
             if start + 1 < end:
                 records = _unpack(batch["records"][start + 1 : end], width)
-                keys = {"group": pa.repeat(batch["group"][end - 1], len(records)), "id": records["id"].copy()}
-                yield pa.record_batch(keys | dict(zip(answers, ask(nodes, records["values"]))))
+                yield pa.record_batch([records["id"].copy(), *ask(nodes, records["values"])], ["id", *answers])
 
 
 def _combine(answers: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,8 +141,8 @@ def _combine(answers: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chain(answers, [None]):
         if held and (batch is None or held_bytes > _COMBINE_BYTES):
             table = pa.Table.from_batches(held)
-            sums = [(name, "sum") for name in table.column_names[2:]]
-            combined = table.group_by(["group", "id"], use_threads=False).aggregate(sums)
+            sums = [(name, "sum") for name in table.column_names[1:]]
+            combined = table.group_by("id", use_threads=False).aggregate(sums)
             yield from combined.rename_columns(table.column_names).to_batches()
             held, held_bytes = [], 0
         if batch is not None:

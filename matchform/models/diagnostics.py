@@ -37,7 +37,7 @@ def permutation_importance(model: OutcomeModel, test: DataFrame, seed: int = 42)
     Numbering the rows in two independent random orders gives each a donor. Every row is then scored once as it
     is and once per feature with that value from its donor, all in one pass.
     """
-    features, variants = model.features, len(model.features) + 1
+    features = model.features
     rows = test.selectExpr("match_id", "outcome", f"{call('array', feature_values(features).values())} AS own")
     takers, donors = (ranked(rows, [], [lottery_number("match_id", seed, role)], "seat") for role in ("taker", "donor"))
     values = {name: f"if(scrambled = {i}, donated[{i}], own[{i}])" for i, name in enumerate(features)}
@@ -45,7 +45,7 @@ def permutation_importance(model: OutcomeModel, test: DataFrame, seed: int = 42)
         takers.repartition(shuffle_partitions(test.sparkSession), "seat")
         .join(donors.selectExpr("seat", "own AS donated"), "seat")
         .selectExpr("*", f"explode(sequence(-1, {len(features) - 1})) AS scrambled")
-        .selectExpr(f"seat * {variants} + scrambled AS match_id", "outcome", "scrambled", *aliased(values))
+        .selectExpr("outcome", "scrambled", *aliased(values))
     )
     return (
         model.predict_proba(scrambled)

@@ -30,10 +30,12 @@ def feature_array(features: Sequence[str]) -> str:
     return call("array", [f"float(least(greatest({value}, {lowest}), {highest}))" for value in values])
 
 
-def as_examples(rows: DataFrame, features: Sequence[str], group: str = "''", label: str = LABEL_INDEX) -> DataFrame:
+def as_examples(
+    rows: DataFrame, features: Sequence[str], group: str = "''", key: str = "match_id", label: str = LABEL_INDEX
+) -> DataFrame:
     """The columns `group`, `id`, `label` and `values`."""
     return rows.selectExpr(
-        f"{group} AS group", "bigint(match_id) AS id", f"{label} AS label", f"{feature_array(features)} AS values"
+        f"{group} AS group", f"bigint({key}) AS id", f"{label} AS label", f"{feature_array(features)} AS values"
     )
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchform.features import context, fixtures, form, matches, table
+from matchform.features import cleaning, context, fixtures, form, matches, table
 from matchform.jobs.features import build_feature_table
 from matchform.sources.tables import read_table
 from matchform.vocabulary import HEADER_COLUMNS
@@ -58,6 +58,13 @@ def match_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_feature_table(shots, f"{folder}/features", f"{folder}/rejects").table
 
 
+def cleaned_match_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table after each resent shot is counted once and each team's spellings are joined."""
+    shots = read_table(spark, data_dir, "shot_log")
+    played = store(matches.match_table(cleaning.latest_versions(shots)), "matches")
+    return table.features_of_matches(store(cleaning.with_main_spellings(played, shots), "matches"))
+
+
 def form_by_window_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team form over the last 5, 10, 25 and 50 matches, for choosing how much history to use."""
     return form.form_by_window_length(_stored_timeline(spark, data_dir))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchform.evaluation import calibration, comparison, forecasts, inspection, metrics, thresholds
+from matchform.evaluation import calibration, comparison, ensemble, forecasts, inspection, metrics, thresholds
 from matchform.sources.tables import read_table
 
 PER_MODEL = ("model_name",)
@@ -61,6 +61,12 @@ def model_pair_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.model_pair_comparison(_judged(spark, data_dir))
 
 
+def ensemble_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model's pre-match forecasts against the mean of all models', by log loss and ranked probability score."""
+    in_time = forecasts.last_before_kickoff(_forecasts(spark, data_dir), _matches(spark, data_dir))
+    return ensemble.ensemble_comparison(in_time)
+
+
 def bootstrap_metric_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """95% intervals for each model's accuracy and log loss."""
     return comparison.bootstrap_intervals(_judged(spark, data_dir), "forecast_id", PER_MODEL)

@@ -12,6 +12,12 @@ def closing_odds_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     return odds.closing_consensus(quotes, read_table(spark, data_dir, "processed_matches"))
 
 
+def bookmaker_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How cheap, how sharp and how often best each bookmaker's closing prices are."""
+    quotes = read_table(spark, data_dir, "odds_quotes")
+    return odds.bookmaker_scorecard(quotes, read_table(spark, data_dir, "processed_matches"))
+
+
 def forecast_vs_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's pre-match forecasts against the closing odds, season by season."""
     return backtests.forecast_vs_market(*_forecasts_quotes_matches(spark, data_dir))

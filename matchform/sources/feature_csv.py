@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
-from matchform.functions.csv_text import INTEGER, NUMBER, looks_like, missing_to_null
+from matchform.functions.csv_text import INTEGER, NUMBER, has_unclosed_quote, looks_like, missing_to_null
 from matchform.functions.sql import call, named, quoted
 from matchform.sources.files import require_input
 
@@ -25,16 +25,15 @@ def write_feature_csv(table: DataFrame, path: str) -> int:
     return written.get["rows"]
 
 
-def read_feature_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = True
-) -> DataFrame:
+def read_feature_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read CSV files that share one header. Without a `schema`, a column's type comes from all its values.
 
     Spark's own inference would make text of a numeric column that holds `NA`. A column without any value is
-    numeric. With `multi_line` off, values may hold no line breaks, and a large file is shared among tasks.
+    numeric. A large file is shared among tasks, unless a quoted value holds a line break.
     """
     require_input(spark, path)
-    raw = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False).csv(path, schema=schema)
+    spans_lines = spark.read.text(path).where(has_unclosed_quote("value")).count() > 0
+    raw = spark.read.options(**_DIALECT, multiLine=spans_lines, enforceSchema=False).csv(path, schema=schema)
     if schema is not None:
         return raw
     names, seen = raw.columns, [set() for _ in raw.columns]

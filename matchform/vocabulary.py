@@ -16,6 +16,9 @@ HOME_SIDE, AWAY_SIDE = SIDES = ("h", "a")
 HEADER_COLUMNS = ("date", "home_team", "away_team", "home_goals", "away_goals")
 SHOT_COLUMNS = ("match_id", *HEADER_COLUMNS, "h_a", "result", "xg")
 
+# Of the deliveries of one shot, the greatest in this order is its current version.
+SHOT_VERSION_ORDER = ("received_at", "match_id", "h_a", "result", "xg")
+
 # Form looks back over this many matches; a team's first match counts as a week's rest.
 FORM_WINDOW = 25
 DEBUT_REST_DAYS = 7

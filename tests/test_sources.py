@@ -66,7 +66,7 @@ def test_every_part_of_an_exported_file_has_the_header(spark, tmp_path):
 
 
 def test_a_feature_table_comes_back_from_csv_unchanged(spark, tmp_path):
-    texts = [" outer spaces ", 'a "b", c\\', "two\nlines", "two\r\nlines", "Bré", "#1", "\t", '"']
+    texts = [" outer spaces ", 'a "b", c\\', "two\nlines", "two\r\nlines", "a\rb", "Bré", "#1", "\t", '"']
     rows = [(2**62 + n, 0.1 + n / 3e9, datetime(2024, 3, 10, 2, 30, 0, n), t, n > 2) for n, t in enumerate(texts)]
     schema = "id long, `x.y` double, date timestamp_ntz, name string, flag boolean"
     table = spark.createDataFrame([*rows, (0, -math.inf, None, None, None)], schema).coalesce(1)
