@@ -110,12 +110,8 @@ def season_coverage(shots: DataFrame) -> DataFrame:
         "teams": f"hll_union({sketch('home_team')}, {sketch('away_team')})",
         "players": sketch("player_id"),
     }
-    estimates = {name: f"hll_sketch_estimate(hll_union_agg({name}))" for name in sketches}
-    return (
-        shots.na.fill(UNKNOWN, ["season"])
-        .groupBy("season")
-        .agg(*named({"shot_rows": "count(*)", **sketches}))
-        .rollup("season")
-        .agg(*named({"shot_rows": "sum(shot_rows)", **estimates}))
-        .selectExpr("season IS NULL AS is_total", "coalesce(season, 'all') AS season", "shot_rows", *estimates)
-    )
+    seasons = shots.na.fill(UNKNOWN, ["season"]).groupBy("season").agg(*named({"shot_rows": "count(*)", **sketches}))
+    estimates = aliased({name: f"hll_sketch_estimate({name})" for name in sketches})
+    merged = [f"hll_sketch_estimate(hll_union_agg({name}))" for name in sketches]
+    total = seasons.selectExpr("true", "'all'", "coalesce(sum(shot_rows), 0)", *merged)
+    return seasons.selectExpr("false AS is_total", "season", "shot_rows", *estimates).union(total)

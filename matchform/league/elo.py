@@ -8,13 +8,13 @@ into parts that each meet some of them; only then does a month take further shuf
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 
 from matchform.functions.sql import call, literal, named, over
 from matchform.functions.times import month_start
 from matchform.operators.skew import hot_key_filter
 from matchform.session import shuffle_partitions
-from matchform.workspace import scratch_path, store
+from matchform.workspace import store, store_measured
 
 START_RATING = 1500.0
 # A lead of this many points makes a win ten times as likely as a loss.
@@ -49,8 +49,7 @@ def monthly_elo_ratings(timeline: DataFrame, monthly_step: float = 60.0) -> Data
 
 def _store_schedule(games: DataFrame, keys: list[str], is_hot: str | None) -> tuple[DataFrame, list[date]]:
     """Per month and team, the `opponents` that await its rating, each with its own score against the team."""
-    spark = games.sparkSession
-    part = f"if({is_hot or 'false'}, pmod(hash(opponent), {shuffle_partitions(spark)}), 0) AS part"
+    part = f"if({is_hot or 'false'}, pmod(hash(opponent), {shuffle_partitions(games.sparkSession)}), 0) AS part"
     results = {"meetings": "count(*)", "score": "sum((signum(goals_for - goals_against) + 1) / 2)"}
     schedule = (
         games.groupBy(*named({"month": month_start("date")}), "team", "opponent")
@@ -61,9 +60,10 @@ def _store_schedule(games: DataFrame, keys: list[str], is_hot: str | None) -> tu
         .groupBy(*keys, "month")
         .agg(*named({"opponents": "collect_list(address)"}))
     )
-    path, calendar = scratch_path(spark, "elo-schedule"), Observation()
-    schedule.observe(calendar, *named({"months": "collect_set(month)"})).write.partitionBy("month").parquet(path)
-    return spark.read.schema(schedule.schema).parquet(path), sorted(calendar.get["months"])
+    # Sorted, so that reading one month skips the Parquet pages of the others.
+    in_order = schedule.sortWithinPartitions("month")
+    stored, calendar = store_measured(in_order, "elo-schedule", {"months": "collect_set(month)"})
+    return stored, sorted(calendar["months"])
 
 
 def _play_month(ratings: DataFrame, schedule: DataFrame, keys: list[str], monthly_step: float) -> DataFrame:

@@ -1,8 +1,8 @@
 """The top levels of a forest's trees, split by aggregating over the whole table.
 
-A node that has too many rows for one task is split from a histogram: each task counts its own rows, Spark adds
-the counts up and picks the best cut. One pass deepens all trees by a level, and only the chosen cuts are
-collected. This is the scheme of Panda et al., "PLANET" (2009).
+A node that has too many rows for one task is split from a histogram: each task counts its own rows, Spark adds the
+counts up and picks the best cut. One pass deepens all trees by a level, and only the chosen cuts are collected.
+This is the scheme of Panda et al., "PLANET" (2009).
 """
 
 import math
@@ -14,15 +14,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 
 from matchform.functions.numbers import add_up
-from matchform.functions.sql import aliased, call, choose, is_one_of, named, over, struct
+from matchform.functions.sql import aliased, call, is_one_of, named, over, struct
 from matchform.models import trees
 from matchform.models.examples import CLASSES, bin_numbers, bootstrap_weights, grouped_records, split_candidates
 from matchform.vocabulary import OUTCOMES
 
 _BINS = 64
 _NODE_KEYS = ("group", "tree", "node")
-_CELL_SCHEMA = "group string, tree long, node long, feature long, threshold float, rows long, " + ", ".join(
-    f"{label} double" for label in OUTCOMES
+_CELL_SCHEMA = (
+    "group string, tree long, node long, min_leaf_rows long, feature long, threshold float, "
+    "rows long, away double, draw double, home double"
 )
 
 
@@ -42,34 +43,37 @@ class Crown:
     attempts: dict[int, int] = field(default_factory=lambda: {0: 0})
     depths: list[int] = field(default_factory=lambda: [0])
 
-    def candidates(self, seed: int, tree: int) -> np.ndarray:
-        """The features that each open node tries next: a fresh stretch of its own random order."""
+    def question(self, seed: int, tree: int) -> tuple:
+        """What tasks need to count rows for the open nodes. Each tries a fresh stretch of its own feature order."""
         width = len(self.gains)
         stretch = np.arange(trees.features_per_split(width))
-        orders = np.array([np.random.default_rng([seed, tree, node]).permutation(width) for node in self.attempts])
-        attempts = np.array([*self.attempts.values()])[:, None]
-        return np.take_along_axis(orders, (stretch + attempts * len(stretch)) % width, axis=1)
+        open_nodes, attempts = np.array([*self.attempts.items()]).T
+        orders = np.array([np.random.default_rng([seed, tree, node]).permutation(width) for node in open_nodes])
+        candidates = np.take_along_axis(orders, (stretch + attempts[:, None] * len(stretch)) % width, axis=1)
+        return tree, self.nodes, open_nodes, candidates, self.limits.min_leaf_rows
 
     def settle(self, node: int, cut: Row) -> None:
         """Split an open node at its best cut, let it try other features, or make it a leaf."""
-        attempt, depth, width = self.attempts.pop(node), self.depths[node], len(self.gains)
-        rows, weights = np.array(cut["rows"]), np.array(cut["weights"])
-        total = weights.sum(axis=0)
+        attempt, width = self.attempts.pop(node), len(self.gains)
+        total = np.sum(cut["weights"], axis=0)
         self.nodes[node] = trees.leaves(total[None])[0]
-        if not self.limits.may_split(rows.sum(), total, depth):
-            return
-        if cut["purity"] is None:
-            if attempt + 1 < math.ceil(width / trees.features_per_split(width)):
-                self.attempts[node] = attempt + 1
+        if not self.limits.may_split(np.sum(cut["rows"]), total, self.depths[node]):
             return
-        first, children = len(self.nodes), trees.leaves(weights)
-        unfinished = self.limits.may_split(rows, weights, depth + 1)
+        if cut["purity"] is not None:
+            self._split(node, cut)
+            self.gains[cut["feature"]] += max(0.0, cut["purity"] - (total**2).sum() / total.sum())
+        elif attempt + 1 < math.ceil(width / trees.features_per_split(width)):
+            self.attempts[node] = attempt + 1
+
+    def _split(self, node: int, cut: Row) -> None:
+        rows, weights = np.array(cut["rows"]), np.array(cut["weights"])
+        first, depth, children = len(self.nodes), self.depths[node] + 1, trees.leaves(weights)
+        unfinished = self.limits.may_split(rows, weights, depth)
         children["feature"][unfinished] = trees.BRANCH
         self.attempts.update({first + int(side): 0 for side in np.flatnonzero(unfinished & (rows > self.branch_rows))})
         self.nodes[node] = (cut["feature"], cut["threshold"], first, self.nodes[node]["shares"])
         self.nodes = np.concatenate([self.nodes, children])
-        self.depths += [depth + 1] * 2
-        self.gains[cut["feature"]] += max(0.0, cut["purity"] - (total**2).sum() / total.sum())
+        self.depths += [depth, depth]
 
 
 def grow_crowns(examples: DataFrame, crowns: Mapping[tuple[str, int], Crown], width: int, seed: int) -> None:
@@ -79,51 +83,61 @@ def grow_crowns(examples: DataFrame, crowns: Mapping[tuple[str, int], Crown], wi
     examples = examples.where(is_one_of("group", sorted({group for group, _ in crowns})))
     edges = split_candidates(examples, width, _BINS, seed)
     while any(crown.attempts for crown in crowns.values()):
-        questions = {group: (edges[group], []) for group in edges}
+        questions = {group: [] for group in edges}
         for (group, tree), crown in crowns.items():
             if crown.attempts:
-                open_nodes = np.array([*crown.attempts])
-                questions[group][1].append((tree, crown.nodes, open_nodes, crown.candidates(seed, tree)))
-        shared = examples.sparkSession.sparkContext.broadcast(questions)
-        cells = examples.mapInArrow(lambda batches: _count_cells(batches, shared.value, seed), _CELL_SCHEMA)
-        min_leaf_rows = {group: crown.limits.min_leaf_rows for (group, _), crown in crowns.items()}
-        for group, tree, node, cut in sorted(_best_cuts(cells, min_leaf_rows).collect()):
+                questions[group].append(crown.question(seed, tree))
+        for group, tree, node, cut in _one_pass(examples, edges, questions, seed):
             crowns[group, tree].settle(node, cut)
-        shared.unpersist()
 
 
-def _count_cells(batches: Iterable[pa.RecordBatch], questions: Mapping, seed: int) -> Iterator[pa.RecordBatch]:
+def _one_pass(examples: DataFrame, edges: Mapping, questions: Mapping, seed: int) -> list[Row]:
+    """The best cut of every open node, in a fixed order so that the nodes are numbered alike in every run."""
+    shared = examples.sparkSession.sparkContext.broadcast({group: (edges[group], questions[group]) for group in edges})
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group, records in grouped_records(batches):
+            own_edges, own_questions = shared.value[group]
+            yield from _count_cells(group, records, own_edges, own_questions, seed)
+
+    cuts = _best_cuts(examples.mapInArrow(count, _CELL_SCHEMA)).collect()
+    shared.unpersist()
+    return sorted(cuts)
+
+
+def _count_cells(
+    group: str, records: np.ndarray, edges: np.ndarray, questions: list[tuple], seed: int
+) -> Iterator[pa.RecordBatch]:
     """Count rows and class weights per open node, candidate feature and bin."""
-    for group, records in grouped_records(batches):
-        edges, open_trees = questions[group]
-        values = np.ascontiguousarray(records["values"])
-        bins = bin_numbers(values, edges)
-        for tree, nodes, open_nodes, candidates in open_trees:
-            slots, tried = np.full(len(nodes), -1), candidates.shape[1]
-            slots[open_nodes] = np.arange(len(open_nodes))
-            slot, weights = slots[trees.descend(nodes, values)], bootstrap_weights(records["id"], seed, tree)
-            rows = np.flatnonzero((slot >= 0) & (weights > 0))
-            trial = slot[rows] * tried + np.arange(tried)[:, None]
-            cell = trial * _BINS + bins.take(rows * len(edges) + candidates.take(trial))
-            sizes = np.bincount(cell.ravel(), minlength=1)
-            class_cell = cell * CLASSES + records["label"][rows]
-            by_class = np.bincount(class_cell.ravel(), np.tile(weights[rows], tried), len(sizes) * CLASSES)
-            filled = np.flatnonzero(sizes)
-            feature = candidates.take(filled // _BINS)
-            yield pa.record_batch(
-                {
-                    "group": pa.repeat(group, len(filled)),
-                    "tree": np.full(len(filled), tree),
-                    "node": open_nodes[filled // (_BINS * tried)],
-                    "feature": feature,
-                    "threshold": edges[feature, filled % _BINS],
-                    "rows": sizes[filled],
-                    **dict(zip(OUTCOMES, by_class.astype(float).reshape(-1, CLASSES)[filled].T)),
-                }
-            )
-
-
-def _best_cuts(cells: DataFrame, min_leaf_rows: Mapping[str, int]) -> DataFrame:
+    values = np.ascontiguousarray(records["values"])
+    bins = bin_numbers(values, edges)
+    for tree, nodes, open_nodes, candidates, min_leaf_rows in questions:
+        slots, tried = np.full(len(nodes), -1), candidates.shape[1]
+        slots[open_nodes] = np.arange(len(open_nodes))
+        slot, weights = slots[trees.descend(nodes, values)], bootstrap_weights(records["id"], seed, tree)
+        rows = np.flatnonzero((slot >= 0) & (weights > 0))
+        trial = slot[rows] * tried + np.arange(tried)[:, None]
+        cell = trial * _BINS + bins.take(rows * len(edges) + candidates.take(trial))
+        sizes = np.bincount(cell.ravel(), minlength=1)
+        class_cell = cell * CLASSES + records["label"][rows]
+        by_class = np.bincount(class_cell.ravel(), np.tile(weights[rows], tried), len(sizes) * CLASSES)
+        filled = np.flatnonzero(sizes)
+        feature = candidates.take(filled // _BINS)
+        yield pa.record_batch(
+            {
+                "group": pa.repeat(group, len(filled)),
+                "tree": np.full(len(filled), tree),
+                "node": open_nodes[filled // (_BINS * tried)],
+                "min_leaf_rows": np.full(len(filled), min_leaf_rows),
+                "feature": feature,
+                "threshold": edges[feature, filled % _BINS],
+                "rows": sizes[filled],
+                **dict(zip(OUTCOMES, by_class.astype(float).reshape(-1, CLASSES)[filled].T)),
+            }
+        )
+
+
+def _best_cuts(cells: DataFrame) -> DataFrame:
     """Per open node, the cut that leaves the purest children; its purity is null if no cut is allowed."""
     amounts, feature = ("rows", *OUTCOMES), [*_NODE_KEYS, "feature"]
     left = {f"left_{name}": f"sum({name}) {over(feature, ['threshold'])}" for name in amounts}
@@ -131,14 +145,14 @@ def _best_cuts(cells: DataFrame, min_leaf_rows: Mapping[str, int]) -> DataFrame:
     weights = [[f"{side}_{label}" for label in OUTCOMES] for side in ("left", "right")]
     purity = add_up(f"try_divide({add_up(f'{w} * {w}' for w in side)}, {add_up(side)})" for side in weights)
     cut = {
-        "purity": f"if(least(left_rows, right_rows) >= {choose('group', min_leaf_rows)}, {purity}, NULL)",
+        "purity": f"if(least(left_rows, right_rows) >= min_leaf_rows, {purity}, NULL)",
         "feature": "feature",
         "threshold": "threshold",
         "rows": "array(left_rows, right_rows)",
         "weights": call("array", [call("array", side) for side in weights]),
     }
     return (
-        cells.groupBy(*feature, "threshold")
+        cells.groupBy(*feature, "threshold", "min_leaf_rows")
         .agg(*named({name: f"sum({name})" for name in amounts}))
         .repartition(*_NODE_KEYS)
         .selectExpr("*", *aliased(left | right))

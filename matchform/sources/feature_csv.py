@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 
 from matchform.functions.csv_text import INTEGER, NUMBER, has_unclosed_quote, looks_like, missing_to_null
 from matchform.functions.sql import call, named, quoted
-from matchform.sources.files import require_input
+from matchform.sources.files import require_input, require_replaceable
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _TIME = r"\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?)?"
@@ -19,6 +19,7 @@ _NARROWEST_TYPE = f"""
 
 def write_feature_csv(table: DataFrame, path: str) -> int:
     """Write `table` as a folder of headed CSV files in place of any earlier output; return its row count."""
+    require_replaceable(table.sparkSession, path)
     written = Observation()
     writer = table.observe(written, *named({"rows": "count(*)"})).write.mode("overwrite").options(**_DIALECT)
     writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)

@@ -27,6 +27,18 @@ def require_apart(spark: SparkSession, input_path: str, output_path: str) -> Non
         raise ValueError(f"The output {output_path} overlaps the input {input_path}")
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Raise FileExistsError if `folder` holds anything but the files of an earlier Spark output.
+
+    Overwriting clears the whole folder, so a mistyped output path must not get that far.
+    """
+    file_system, path = _resolve(spark, folder)
+    if file_system.exists(path):
+        _, own_files = _resolve(spark, folder + "/{part-*,_SUCCESS,_temporary,.*.crc}")
+        if len(file_system.listStatus(path)) > len(file_system.globStatus(own_files) or []):
+            raise FileExistsError(f"{folder} is not an earlier output, and will not be replaced")
+
+
 def _qualified(spark: SparkSession, location: str) -> str:
     file_system, path = _resolve(spark, location)
     return file_system.makeQualified(path).toString().rstrip("/")

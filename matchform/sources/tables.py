@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchform.sources.files import require_replaceable
+
 # The schemas that the feeds deliver. Streams must declare them; batch reads take them from the files.
 FEED_SCHEMAS = {
     "shot_log": (
@@ -33,5 +35,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write `rows` as Parquet in place of any earlier output, and return the stored copy."""
+    require_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

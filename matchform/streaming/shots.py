@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from matchform.features.incremental import LiveFeatures, LiveTeamForm
 from matchform.features.matches import placeable_matches, roll_up
 from matchform.functions.sql import literal, named
+from matchform.operators.running import latest_per_key
 from matchform.sources.commits import AppendTable, KeyedTable
 from matchform.streaming.base import StreamJob, batch_name, upsert_aggregates
 from matchform.vocabulary import FORM_WINDOW
@@ -41,7 +42,7 @@ class ShotLanding(StreamJob):
     def _land(self, shots: DataFrame, batch_id: int) -> None:
         first, last = map(literal, shots.selectExpr("min(received_at)", "max(received_at)").first())
         for table, belongs in ((self.landed, "match_id IS NOT NULL"), (self.quarantine, "match_id IS NULL")):
-            fresh = shots.where(belongs).dropDuplicates(list(DELIVERY_KEY))
+            fresh = latest_per_key(shots.where(belongs), DELIVERY_KEY, ["received_at"])
             if table.is_started():
                 seen = table.read().where(f"received_at >= {first} AND received_at <= {last}")
                 fresh = fresh.join(seen, [fresh[name].eqNullSafe(seen[name]) for name in DELIVERY_KEY], "left_anti")

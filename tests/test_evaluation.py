@@ -91,6 +91,10 @@ def test_coverage_estimates_are_close_to_the_true_counts(spark, awkward_dir):
         assert estimates == pytest.approx(counts, rel=0.03)
 
 
+def test_an_empty_log_still_has_a_coverage_total(spark, empty_dir):
+    assert_same_rows(audits.approx_season_coverage(spark, empty_dir), [(True, "all", 0, 0, 0, 0, 0)])
+
+
 def assert_near_in_rank(estimate, values, share):
     assert (values < estimate).sum() <= (share + 0.002) * len(values) + 1
     assert (values <= estimate).sum() >= (share - 0.002) * len(values) - 1

@@ -71,10 +71,19 @@ def test_a_feature_table_comes_back_from_csv_unchanged(spark, tmp_path):
     schema = "id long, `x.y` double, date timestamp_ntz, name string, flag boolean"
     table = spark.createDataFrame([*rows, (0, -math.inf, None, None, None)], schema).coalesce(1)
     path = str(tmp_path / "features")
-    assert [write_feature_csv(table, path), write_feature_csv(table, path)] == [9, 9]
+    assert [write_feature_csv(table, path), write_feature_csv(table, path)] == [len(rows) + 1] * 2
     assert_same_rows(read_feature_csv(spark, path), table, tolerance=0)
 
 
+def test_only_an_earlier_output_is_ever_replaced(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError, match="not an earlier output"):
+            write_feature_csv(spark.range(1), str(path))
+    assert notes.read_text() == "keep"
+
+
 def test_types_come_from_the_present_values(spark, tmp_path):
     (tmp_path / "table.csv").write_text("a,b,c,d,e\n1,1,NA,1,True\nNA,2.5,,x,nan\n")
     table = read_feature_csv(spark, str(tmp_path / "table.csv"))

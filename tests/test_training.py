@@ -14,6 +14,7 @@ from matchform.plans.sql import statement
 from matchform.sources.tables import read_table, table_path
 from matchform.vocabulary import FEATURES, OUTCOMES, PROBABILITY_COLUMNS
 from tests.comparing import assert_same_rows, run_sql
+from tests.made_up import shot, write_file
 
 FEW_TREES = ["--settings", '{"trees": 20, "min_leaf_rows": 10}']
 
@@ -80,6 +81,11 @@ def test_the_command_line_reports_a_missing_input(spark, tmp_path, capsys):
     assert "no input at" in capsys.readouterr().err
 
 
+def test_the_command_line_follows_a_folder_of_shots(command, tmp_path):
+    write_file(tmp_path / "incoming/first.parquet", "shot_log", [shot(1, 0, "A", "B"), shot(2, 7, "B", "A")])
+    assert command("follow", tmp_path / "incoming", tmp_path / "live") == {"rows": 1}
+
+
 def test_unplayed_fixtures_get_probabilities_that_follow_form(spark, command, data_dir, tmp_path):
     notices = ["--notices", table_path(data_dir, "fixture_notices")]
     command("fixtures", table_path(data_dir, "shot_log"), tmp_path / "forecast", *notices, *FEW_TREES)
