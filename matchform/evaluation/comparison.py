@@ -9,7 +9,7 @@ from matchform.functions.numbers import sum_if
 from matchform.functions.probabilities import IS_RIGHT, log_loss
 from matchform.functions.sql import named, struct
 from matchform.operators.sampling import lottery_number, poisson_count
-from matchform.session import shuffle_partitions
+from matchform.session import parallel_tasks
 
 # With this many buckets, resampling them instead of single rows moves an interval's width by about 1%.
 _BOOTSTRAP_BUCKETS = 4096
@@ -71,7 +71,7 @@ def bootstrap_intervals(
     return (
         scored.groupBy(*by, *named(bucket))
         .agg(*named({"size": "count(*)"} | {name: f"sum({value})" for name, value in metrics.items()}))
-        .repartition(shuffle_partitions(scored.sparkSession), "bucket")
+        .repartition(parallel_tasks(scored.sparkSession), "bucket")
         .selectExpr("*", f"explode(sequence(0, {resamples})) AS resample")
         .selectExpr("*", f"xxhash64({seed}, bucket, resample) AS luck")
         .selectExpr("*", f"if(resample = 0, 1, {poisson_count('luck')}) AS copies")

@@ -49,8 +49,9 @@ class LiveFeatures:
         self.features = KeyedTable(spark, f"{folder}/features", ["match_id"])
         self._window = window
 
-    def refresh(self, batch: str) -> None:
-        """Carry the commit `batch` of `matches` through to the features."""
+    def add_shots(self, batch: str, shots: DataFrame) -> None:
+        """Merge a batch of shots into their matches, and revise those and the later matches of their teams."""
+        self.matches.add_shots(batch, shots)
         if not self.form.has(batch):
             touched = self.matches.teams_touched_by(batch)
             history = store(lookup(self.matches.timeline(), touched, ["team"]), "touched-histories")
@@ -69,8 +70,9 @@ class LiveTeamForm:
         self.teams = KeyedTable(spark, f"{folder}/teams", ["team"])
         self._window = window
 
-    def refresh(self, batch: str) -> None:
-        """Carry the commit `batch` of `matches` through to the teams. A name left without matches goes."""
+    def add_shots(self, batch: str, shots: DataFrame) -> None:
+        """Merge a batch of shots into their matches, and revise their teams. A name left without matches goes."""
+        self.matches.add_shots(batch, shots)
         touched = store(self.matches.teams_touched_by(batch).select("team"), "touched-teams")
         history = store(lookup(self.matches.timeline(), touched, ["team"], "left_semi"), "touched-histories")
         revised = touched.join(current_team_form(history, self._window), "team", "left")

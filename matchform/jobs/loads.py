@@ -1,9 +1,9 @@
 """Jobs that take the shot log in yearly loads and can be stopped and run again at any point.
 
-A year is loaded once. Use the streaming jobs to follow a log that is still growing.
+A load is named after the last `received_at` in it, so a later run takes up whatever the log has gained since.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -14,14 +14,24 @@ from matchform.functions.sql import call, literal, named, parsed
 from matchform.sources.commits import KeyedTable
 from matchform.vocabulary import SHOT_VERSION_ORDER
 
+_LOAD_NAME = "%Y%m%dT%H%M%S_%f"
+_EMPTY_LOAD = "empty"
 _LATEST_SHOT_COLUMNS = ("shot_id", "match_id", "h_a", "result", "xg", "received_at", "first_received_at")
 
 
-def yearly_loads(shots: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-    """The rows received in each calendar year, oldest first, as range filters that reach the scan."""
-    for (year,) in sorted(shots.selectExpr("year(received_at)").distinct().collect()):
-        start, end = literal(datetime.min.replace(year=year)), literal(datetime.max.replace(year=year))
-        yield str(year), shots.where(f"received_at >= {start} AND received_at <= {end}")
+def yearly_loads(shots: DataFrame, begun: Sequence[str] = ()) -> Iterator[tuple[str, DataFrame]]:
+    """The loads named in `begun`, then one per calendar year for the rows received after them.
+
+    Each is a range filter that reaches the scan. An empty log counts as one load, which creates the tables.
+    """
+    ends = [datetime.strptime(name, _LOAD_NAME) for name in begun if name != _EMPTY_LOAD]
+    years = shots.groupBy(*named({"year": "year(received_at)"})).agg(*named({"last": "max(received_at)"})).collect()
+    ends += sorted(last for _, last in years if last > max(ends, default=datetime.min))
+    if not ends:
+        yield _EMPTY_LOAD, shots
+    for previous, end in zip([None, *ends], ends):
+        newer = shots if previous is None else shots.where(f"received_at > {literal(previous)}")
+        yield end.strftime(_LOAD_NAME), newer.where(f"received_at <= {literal(end)}")
 
 
 def merge_shot_load(table: KeyedTable, name: str, load: DataFrame) -> None:
@@ -38,22 +48,17 @@ def merge_shot_load(table: KeyedTable, name: str, load: DataFrame) -> None:
 def load_latest_shots(shots: DataFrame, path: str) -> DataFrame:
     """Keep the latest version of every shot at `path`, with the time at which the shot was first received."""
     table = KeyedTable(shots.sparkSession, path, ["shot_id"])
-    for name, load in _unfinished_loads(shots, table):
-        merge_shot_load(table, name, load)
+    for name, load in yearly_loads(shots, begun=table.names()):
+        if not table.has(name):
+            merge_shot_load(table, name, load)
     return table.read()
 
 
 def load_features(shots: DataFrame, folder: str) -> DataFrame:
     """Keep the feature table under `folder` current load by load; `first_load` is the year a row appeared."""
     live = LiveFeatures(shots.sparkSession, folder)
-    for name, load in _unfinished_loads(shots, live.features):
-        live.matches.add_shots(name, load)
-        live.refresh(name)
+    for name, load in yearly_loads(shots, begun=live.matches.names()):
+        if not live.features.has(name):
+            live.add_shots(name, load)
     dated = live.features.read().join(live.features.first_commits("first_load"), "match_id")
-    return dated.withColumns(parsed({"first_load": "int(first_load)"}))
-
-
-def _unfinished_loads(shots: DataFrame, table: KeyedTable) -> list[tuple[str, DataFrame]]:
-    """The loads that `table` lacks. An empty log counts as one load, which creates the table."""
-    loads = list(yearly_loads(shots)) or [("empty", shots)]
-    return [(name, load) for name, load in loads if not table.has(name)]
+    return dated.withColumns(parsed({"first_load": "int(left(first_load, 4))"}))

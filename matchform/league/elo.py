@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from matchform.functions.sql import call, literal, named, over
 from matchform.functions.times import month_start
 from matchform.operators.skew import hot_key_filter
-from matchform.session import shuffle_partitions
+from matchform.session import tasks_for
 from matchform.workspace import store, store_measured
 
 START_RATING = 1500.0
@@ -49,7 +49,7 @@ def monthly_elo_ratings(timeline: DataFrame, monthly_step: float = 60.0) -> Data
 
 def _store_schedule(games: DataFrame, keys: list[str], is_hot: str | None) -> tuple[DataFrame, list[date]]:
     """Per month and team, the `opponents` that await its rating, each with its own score against the team."""
-    part = f"if({is_hot or 'false'}, pmod(hash(opponent), {shuffle_partitions(games.sparkSession)}), 0) AS part"
+    part = f"if({is_hot or 'false'}, pmod(hash(opponent), {tasks_for(games)}), 0) AS part"
     results = {"meetings": "count(*)", "score": "sum((signum(goals_for - goals_against) + 1) / 2)"}
     schedule = (
         games.groupBy(*named({"month": month_start("date")}), "team", "opponent")

@@ -23,6 +23,7 @@ CROWN = -1
 
 _BRANCH_KEYS = ("group", "tree", "branch")
 _PARCEL_SCHEMA = "group string, tree long, branch long, records binary"
+_ROWS_PER_QUESTION = 50_000
 _COMBINE_BYTES = 32 * 2**20
 
 
@@ -130,9 +131,10 @@ def _answer(
         for start, end in zip([-1, *branch_rows], [*branch_rows, len(batch)]):
             if start >= 0:
                 nodes = np.frombuffer(batch["nodes"][start].as_py(), trees.NODE)
-            if start + 1 < end:
-                records = _unpack(batch["records"][start + 1 : end], width)
-                yield pa.record_batch([records["id"].copy(), *ask(nodes, records["values"])], ["id", *answers])
+            records = _unpack(batch["records"][start + 1 : end], width)
+            for first in range(0, len(records), _ROWS_PER_QUESTION):
+                asked = records[first : first + _ROWS_PER_QUESTION]
+                yield pa.record_batch([asked["id"].copy(), *ask(nodes, asked["values"])], ["id", *answers])
 
 
 def _combine(answers: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ from matchform.models.base import OutcomeModel
 from matchform.models.mllib import fit_shallow_forest
 from matchform.operators.running import ranked
 from matchform.operators.sampling import lottery_number
-from matchform.session import shuffle_partitions
+from matchform.session import tasks_for
 from matchform.vocabulary import OUTCOMES
 
 
@@ -42,7 +42,7 @@ def permutation_importance(model: OutcomeModel, test: DataFrame, seed: int = 42)
     takers, donors = (ranked(rows, [], [lottery_number("match_id", seed, role)], "seat") for role in ("taker", "donor"))
     values = {name: f"if(scrambled = {i}, donated[{i}], own[{i}])" for i, name in enumerate(features)}
     scrambled = (
-        takers.repartition(shuffle_partitions(test.sparkSession), "seat")
+        takers.repartition(tasks_for(test), "seat")
         .join(donors.selectExpr("seat", "own AS donated"), "seat")
         .selectExpr("*", f"explode(sequence(-1, {len(features) - 1})) AS scrambled")
         .selectExpr("outcome", "scrambled", *aliased(values))

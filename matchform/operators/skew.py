@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from matchform.functions.sql import call, is_one_of, quoted
-from matchform.session import shuffle_partitions
+from matchform.session import estimated_bytes, shuffle_partitions, tasks_for
 from matchform.workspace import store
 
 BLOCK = "_block"
@@ -70,7 +70,7 @@ def cut_into_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
     is_hot = hot_key_filter(rows, keys)
     if is_hot is None:
         return Blocks(rows.selectExpr("*", f"0 AS {BLOCK}"), None)
-    ranges = rows.where(is_hot).repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *map(_sort_key, order))
+    ranges = rows.where(is_hot).repartitionByRange(tasks_for(rows), *keys, *map(_sort_key, order))
     # Range bounds are sampled anew by every job, so the block numbers are fixed by storing them.
     cut = store(ranges.selectExpr("*", f"spark_partition_id() AS {BLOCK}"), "blocks")
     return Blocks(rows.where(f"NOT {is_hot}").selectExpr("*", f"0 AS {BLOCK}"), cut)
@@ -95,11 +95,6 @@ def lookup(facts: DataFrame, details: DataFrame, keys: Sequence[str], how: str =
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def estimated_bytes(table: DataFrame) -> int:
-    """Spark's own estimate of a table's size, by which it also decides what to broadcast."""
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def _sort_key(term: str) -> Column:
     expression = F.expr(term.removesuffix(" DESC"))
     return expression.desc() if term.endswith(" DESC") else expression

@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegralType
 
 from matchform.functions.sql import over, parsed
 from matchform.operators.skew import BLOCK, cut_into_blocks
-from matchform.session import shuffle_partitions
+from matchform.session import tasks_for
 
 
 class Trailing:
@@ -38,7 +38,7 @@ class Trailing:
             padded = padded.union(blocks.cut.selectExpr("*", "false")).union(self._lend_to_later_blocks(blocks.cut))
         # Spark drops a constant from a window's keys but not from a shuffle's, and would then shuffle twice.
         self._partition = list(keys) if blocks.cut is None else [*keys, BLOCK]
-        self._rows = padded.repartition(shuffle_partitions(rows.sparkSession), *self._partition)
+        self._rows = padded.repartition(tasks_for(rows), *self._partition)
 
     def preceding(self, count: int, *lanes: str) -> str:
         """An OVER clause for the up to `count` rows before the current one that share its `lanes`."""

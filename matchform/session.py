@@ -1,6 +1,6 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs, and how many tasks to give a piece of work."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -13,6 +13,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Stored bytes are compressed, and the stages sized by them do far more per row than a scan.
+_STORED_BYTES_PER_TASK = 8 * 2**20
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave `master` unset under `spark-submit`, which names the cluster."""
@@ -23,3 +26,22 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def parallel_tasks(spark: SparkSession, needed: int = 0) -> int:
+    """The `needed` number of tasks, or more if that would leave cores idle."""
+    return max(needed, min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+
+
+def tasks_for(table: DataFrame) -> int:
+    """How many tasks to share heavy work on `table` among: all cores at least, and the shuffle partitions at most.
+
+    Adaptive execution goes by bytes alone, and would give a small but costly stage to a single task.
+    """
+    spark = table.sparkSession
+    return min(parallel_tasks(spark, estimated_bytes(table) // _STORED_BYTES_PER_TASK), shuffle_partitions(spark))
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's own estimate of a table's size, by which it also decides what to broadcast."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -6,7 +6,7 @@ from matchform.functions import csv_text
 from matchform.functions.numbers import add_up, sum_if
 from matchform.functions.sql import aliased, literal, named
 from matchform.operators.skew import lookup
-from matchform.session import shuffle_partitions
+from matchform.session import tasks_for
 from matchform.sources.files import require_input
 from matchform.vocabulary import SHOT_COLUMNS
 from matchform.workspace import store
@@ -74,7 +74,7 @@ def export_lines(lines: DataFrame, folder: str, lines_per_part: int = 100_000) -
     )
     (
         parts.union(repeated_headers)
-        .repartition(shuffle_partitions(lines.sparkSession), "file_id", "part")
+        .repartition(tasks_for(lines), "file_id", "part")
         .sortWithinPartitions("file_id", "part", "line_no")
         .select("file_id", "part", "line_text")
         .write.partitionBy("file_id", "part")

@@ -1,14 +1,17 @@
 """Jobs that follow the shot feed."""
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from matchform.features.incremental import LiveFeatures, LiveTeamForm
 from matchform.features.matches import placeable_matches, roll_up
 from matchform.functions.sql import literal, named
 from matchform.operators.running import latest_per_key
+from matchform.session import shuffle_partitions
 from matchform.sources.commits import AppendTable, KeyedTable
-from matchform.streaming.base import StreamJob, batch_name, upsert_aggregates
+from matchform.streaming.base import StreamJob, batch_name
 from matchform.vocabulary import FORM_WINDOW
 
 DELIVERY_KEY = ("shot_id", "received_at", "match_id")
@@ -50,11 +53,25 @@ class ShotLanding(StreamJob):
 
 
 class MatchTableStream(StreamJob):
-    """Keeps each match's header and shot totals current. The state is one roll-up row per match."""
+    """Keeps each match's header and shot totals current, at a cost per batch that does not grow with the table.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Spark's state store holds one roll-up row per match, in `state_partitions` parts that are fixed at the first
+    start. By default there are as many as the session has shuffle partitions.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
         super().__init__(spark, folder)
         self.matches = KeyedTable(spark, f"{folder}/matches", ["match_id"])
+        self._state_partitions = state_partitions
+
+    def start(self, *streams: DataFrame, **trigger: Any) -> StreamingQuery:
+        # A query copies the session's settings as it starts, and has no option of its own for this one.
+        usual = shuffle_partitions(self.spark)
+        self.spark.conf.set("spark.sql.shuffle.partitions", self._state_partitions or usual)
+        try:
+            return super().start(*streams, **trigger)
+        finally:
+            self.spark.conf.set("spark.sql.shuffle.partitions", usual)
 
     def result(self) -> DataFrame:
         return self.matches.read()
@@ -63,7 +80,11 @@ class MatchTableStream(StreamJob):
         return roll_up(shots).writeStream.outputMode("update").foreachBatch(self._apply)
 
     def _apply(self, roll_ups: DataFrame, batch_id: int) -> None:
-        upsert_aggregates(self.matches, placeable_matches(roll_ups), batch_id)
+        if self.matches.has(batch_name(batch_id)):
+            # The rows are stored already, but the aggregation's state advances only if they are computed.
+            roll_ups.write.format("noop").mode("append").save()
+        else:
+            self.matches.upsert(batch_name(batch_id), placeable_matches(roll_ups))
 
 
 class TeamFormStream(StreamJob):
@@ -77,7 +98,7 @@ class TeamFormStream(StreamJob):
         return self.tables.teams.read()
 
     def _writer(self, shots: DataFrame) -> DataStreamWriter:
-        return _follow_matches(shots, self.tables)
+        return shots.writeStream.foreachBatch(lambda rows, batch_id: self.tables.add_shots(batch_name(batch_id), rows))
 
 
 class FeatureStream(StreamJob):
@@ -91,11 +112,4 @@ class FeatureStream(StreamJob):
         return self.tables.features.read()
 
     def _writer(self, shots: DataFrame) -> DataStreamWriter:
-        return _follow_matches(shots, self.tables)
-
-
-def _follow_matches(shots: DataFrame, tables: LiveFeatures | LiveTeamForm) -> DataStreamWriter:
-    def apply(roll_ups: DataFrame, batch_id: int) -> None:
-        tables.refresh(upsert_aggregates(tables.matches, roll_ups, batch_id))
-
-    return roll_up(shots).writeStream.outputMode("update").foreachBatch(apply)
+        return shots.writeStream.foreachBatch(lambda rows, batch_id: self.tables.add_shots(batch_name(batch_id), rows))

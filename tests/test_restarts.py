@@ -11,7 +11,7 @@ from matchform.models.catalog import load_model
 from matchform.sources.commits import AppendTable, KeyedTable
 from matchform.sources.tables import read_table
 from matchform.streaming.forecasts import SavedModelScoring, ValueAlerts, WeeklyModelMetrics
-from matchform.streaming.shots import FeatureStream, ShotLanding, TeamFormStream
+from matchform.streaming.shots import FeatureStream, MatchTableStream, ShotLanding, TeamFormStream
 from tests.comparing import assert_same_rows
 from tests.made_up import SCHEMAS, shot, write_file, write_tables
 
@@ -64,6 +64,14 @@ def test_late_shots_revise_add_and_remove_feature_rows_across_a_crash(spark, tmp
     assert_same_rows(result, match_features(spark.read.parquet(str(feed.folder))))
 
 
+def test_a_match_appears_with_its_earlier_shots_once_it_has_a_date(spark, tmp_path, crash_after):
+    feed, folder = Feed(spark, tmp_path, "shot_log"), str(tmp_path / "job")
+    crash_after("matches", lambda: MatchTableStream(spark, folder).catch_up(feed.deliver(shot(1, None, "A", "B"))))
+    assert MatchTableStream(spark, folder).result().count() == 0
+    matches = MatchTableStream(spark, folder).catch_up(feed.deliver(shot(1, 0, None, "C")))
+    assert_same_rows(matches.select("home_team", "away_team", "shots_h"), [("A", "C", 2)])
+
+
 def test_a_name_that_loses_its_only_match_leaves_the_team_table(spark, tmp_path):
     feed, folder = Feed(spark, tmp_path, "shot_log"), str(tmp_path / "job")
     TeamFormStream(spark, folder).catch_up(feed.deliver(shot(1, 10, "Typo", "B"), shot(2, 10, "C", "D")))
@@ -128,12 +136,20 @@ def test_shot_loads_may_come_in_any_order_and_twice(spark, tmp_path, crash_after
     expected = [(1, None, "h", None, 0.5, years[1], years[0])]
     crash_after("resumed", lambda: load_latest_shots(shots, str(tmp_path / "resumed")))
     assert_same_rows(load_latest_shots(shots, str(tmp_path / "resumed")), expected)
-    table, loads = KeyedTable(spark, str(tmp_path / "shuffled"), ["shot_id"]), dict(yearly_loads(shots))
-    for attempt, year in enumerate(["2024", "2023", "2023"]):
-        merge_shot_load(table, f"attempt{attempt}", loads[year])
+    table, (older, newer) = KeyedTable(spark, str(tmp_path / "shuffled"), ["shot_id"]), yearly_loads(shots)
+    for attempt, (_, load) in enumerate([newer, older, older]):
+        merge_shot_load(table, f"attempt{attempt}", load)
     assert_same_rows(table.read(), expected)
 
 
+def test_a_year_that_grows_between_a_crash_and_the_restart_is_counted_once(spark, tmp_path, crash_after):
+    late = shot(1, 0, "A", "B", xg=0.25, received_at=datetime(2024, 12, 2))
+    rows = [shot(1, 0, "A", "B"), shot(2, 7, "A", "B"), late]
+    early, grown = (read_table(spark, write_tables(tmp_path / str(n), shot_log=rows[:n]), "shot_log") for n in (2, 3))
+    crash_after("matches", lambda: load_features(early, str(tmp_path / "job")))
+    assert_same_rows(load_features(grown, str(tmp_path / "job")).select("home_roll_xg", "first_load"), [(0.75, 2024)])
+
+
 def test_a_row_that_leaves_and_returns_keeps_its_first_load(spark, tmp_path, crash_after):
     arrivals = [(1, 10, 2024), (2, 20, 2024), (2, 5, 2025), (3, 1, 2026)]
     rows = [shot(match, day, "A", "B", received_at=datetime(year, 6, 1)) for match, day, year in arrivals]
