@@ -5,7 +5,7 @@ Rows travel in parcels: one binary value per input batch, tree and branch, inste
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -124,14 +124,21 @@ def _unpack(parcels: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 def _answer(
     batches: Iterable[pa.RecordBatch], ask: Callable, answers: list[str], width: int
 ) -> Iterator[pa.RecordBatch]:
-    """Put the rows of each parcel to the branch that came before it."""
-    nodes = None
+    """Put the rows of each parcel to their branch, which comes just before them.
+
+    Parcels without one go unanswered: their group has no forest, or so few rows that the tree drew none.
+    """
+    branch_key = nodes = None
     for batch in batches:
-        branch_rows = np.flatnonzero(batch["nodes"].is_valid().to_numpy(zero_copy_only=False))
-        for start, end in zip([-1, *branch_rows], [*branch_rows, len(batch)]):
-            if start >= 0:
-                nodes = np.frombuffer(batch["nodes"][start].as_py(), trees.NODE)
-            records = _unpack(batch["records"][start + 1 : end], width)
+        keys = zip(*[batch[name].to_pylist() for name in _BRANCH_KEYS])
+        end = 0
+        for (key, is_branch), run in groupby(zip(keys, batch["nodes"].is_valid().to_pylist())):
+            start, end = end, end + len(list(run))
+            if is_branch:
+                branch_key, nodes = key, np.frombuffer(batch["nodes"][start].as_py(), trees.NODE)
+            if is_branch or key != branch_key:
+                continue
+            records = _unpack(batch["records"][start:end], width)
             for first in range(0, len(records), _ROWS_PER_QUESTION):
                 asked = records[first : first + _ROWS_PER_QUESTION]
                 yield pa.record_batch([asked["id"].copy(), *ask(nodes, asked["values"])], ["id", *answers])

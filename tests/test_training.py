@@ -1,6 +1,7 @@
 """The training, analysis and prediction jobs, the studies and the command line, on the sample tables."""
 
 import json
+from datetime import datetime
 
 import pytest
 
@@ -14,7 +15,7 @@ from matchform.plans.sql import statement
 from matchform.sources.tables import read_table, table_path
 from matchform.vocabulary import FEATURES, OUTCOMES, PROBABILITY_COLUMNS
 from tests.comparing import assert_same_rows, run_sql
-from tests.made_up import shot, write_file
+from tests.made_up import shot, write_file, write_tables
 
 FEW_TREES = ["--settings", '{"trees": 20, "min_leaf_rows": 10}']
 
@@ -101,6 +102,13 @@ def test_nothing_to_learn_from_gives_no_predictions(spark, empty_dir, query):
     assert query(spark, empty_dir).count() == 0
 
 
+def test_fixtures_get_no_predictions_while_all_played_matches_are_debuts(spark, tmp_path):
+    notice = {"notice_id": 1, "announced_at": datetime(2024, 1, 2), **shot(2, 7, "B", "A")}
+    folder = write_tables(tmp_path, shot_log=[shot(1, 0, "A", "B")], fixture_notices=[notice])
+    assert len(run_sql(statement("fixture_features"), folder)) == 1
+    assert models.fixture_predictions(spark, folder).count() == 0
+
+
 def test_the_grid_search_tests_only_its_winner(spark, data_dir):
     grid = models.forest_grid_search(spark, data_dir).toPandas().sort_values("cv_log_loss")
     assert list(grid.is_best) == list(grid.test_log_loss.notna()) == [True] + [False] * 5
