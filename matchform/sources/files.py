@@ -22,7 +22,7 @@ def require_input(spark: SparkSession, path: str) -> None:
 
 def require_apart(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Raise ValueError if one path lies within the other, so that no output can replace its own input."""
-    first, second = (_qualified(spark, path) + "/" for path in (input_path, output_path))
+    first, second = (qualified(spark, path) + "/" for path in (input_path, output_path))
     if first.startswith(second) or second.startswith(first):
         raise ValueError(f"The output {output_path} overlaps the input {input_path}")
 
@@ -39,7 +39,8 @@ def require_replaceable(spark: SparkSession, folder: str) -> None:
             raise FileExistsError(f"{folder} is not an earlier output, and will not be replaced")
 
 
-def _qualified(spark: SparkSession, location: str) -> str:
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and host, which means the same on every machine."""
     file_system, path = _resolve(spark, location)
     return file_system.makeQualified(path).toString().rstrip("/")
 

@@ -6,8 +6,9 @@ Everything stored here outlives the executor that wrote it, so losing a machine
 import atexit
 import tempfile
 import uuid
-from collections.abc import Mapping
-from contextlib import suppress
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
@@ -17,6 +18,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from matchform.functions.sql import named
 
+_temporary_paths: ContextVar[list[str] | None] = ContextVar("temporary_paths", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back to a temporary one."""
@@ -32,8 +35,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing else uses, and that lasts until this program ends."""
-    return f"{_own_folder(spark.sparkContext, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    """A new path in the shared folder. It lasts until this program, or an enclosing `temporary_scratch`, ends."""
+    path = f"{_own_folder(spark.sparkContext, shared_folder(spark))}/{purpose}-{uuid.uuid4().hex}"
+    if (temporary := _temporary_paths.get()) is not None:
+        temporary.append(path)
+    return path
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving the block, the scratch tables that this thread made inside it."""
+    paths: list[str] = []
+    outer = _temporary_paths.set(paths)
+    try:
+        yield
+    finally:
+        _temporary_paths.reset(outer)
+        for path in paths:
+            _remove(spark.sparkContext, path)
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:
@@ -42,9 +61,14 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     That cuts their lineage like a checkpoint, but the copy can also be pruned, and has a true size for Spark
     to plan joins by.
     """
-    path = scratch_path(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write(rows, scratch_path(rows.sparkSession, purpose))
+
+
+def store_result(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Store what `compute` returns, and remove the scratch tables that it made on the way."""
+    path = scratch_path(spark, purpose)
+    with temporary_scratch(spark):
+        return _write(compute(), path)
 
 
 def store_measured(rows: DataFrame, purpose: str, measures: Mapping[str, str]) -> tuple[DataFrame, dict[str, Any]]:
@@ -60,6 +84,11 @@ def store_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
     return stored, measures["rows"]
 
 
+def _write(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @cache
 def _own_folder(context: SparkContext, parent: str) -> str:
     """Make a new folder under `parent` for this program alone, and remove it again when the program ends."""
@@ -74,3 +103,8 @@ def _own_folder(context: SparkContext, parent: str) -> str:
             file_system.delete(path, True)
 
     return folder
+
+
+def _remove(context: SparkContext, own_path: str) -> None:
+    path = context._jvm.org.apache.hadoop.fs.Path(own_path)
+    path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
