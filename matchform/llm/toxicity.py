@@ -2,7 +2,7 @@
 
 A feature says whether a text holds an n-gram, times the log of how much likelier toxic texts are to hold it. A
 logistic regression weighs those features, so its penalty falls lightest on the n-grams that the counts single out.
-N-grams are hashed into a fixed number of buckets, which bounds the model at any corpus size.
+N-grams lie within a word in lower case, and are hashed into a fixed number of buckets, which bounds the model.
 """
 
 import math
@@ -26,11 +26,11 @@ from matchform.llm.joins import likely_partners, texts_of
 from matchform.session import tasks_for
 from matchform.workspace import store, store_measured, temporary_scratch
 
-NGRAM_LENGTHS = (3, 4, 5)
+# Short n-grams carry over to unseen spellings; long ones tell a stem from the common syllables it is made of.
+NGRAM_LENGTHS = (3, 4, 5, 6, 8)
 BUCKET_BITS = 22
 
-_BLOCK_BYTES = 2**18
-_WHITE_SPACE_AS_BLANK = bytes.maketrans(b"\t\n\v\f\r", b"     ")
+_BLOCK_BYTES = 2**19
 
 
 @dataclass(frozen=True)
@@ -134,25 +134,37 @@ def _columns(buckets: np.ndarray) -> np.ndarray:
 
 
 def _features(texts: pa.Array, columns: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct, sorted pairs of a text's row and the bucket of an n-gram in it, or that bucket's column.
-
-    N-grams are runs of code points of the text in lower case, with a blank at either end and for white space.
-    """
-    padded = pc.binary_join_element_wise(" ", pc.utf8_lower(texts.cast(pa.string()).fill_null("")), " ", "")
-    joined = words.text_bytes(padded)[0].tobytes().translate(_WHITE_SPACE_AS_BLANK).decode()
-    points = np.frombuffer(joined.encode("utf-32-le"), "<u4").astype(np.uint64)
+    """The distinct, sorted pairs of a text's row and the bucket of an n-gram in it, or that bucket's column."""
+    vocabulary, codes, bounds = words.split_words(pc.utf8_lower(texts))
+    uses = _distinct((words.owners(bounds) << 32) | codes)
+    held = _word_features(vocabulary.view(pa.string()), columns).take(uses & 0xFFFFFFFF)
+    rows = np.repeat(uses >> 32, held.value_lengths().to_numpy())
+    pairs = _distinct((rows << 32) | held.flatten().to_numpy())
+    return pairs >> 32, pairs & 0xFFFFFFFF
+
+
+def _word_features(vocabulary: pa.Array, columns: np.ndarray | None) -> pa.Array:
+    """A list per word, for the runs of code points of the word with a blank at either end."""
+    padded = pc.binary_join_element_wise(" ", vocabulary, " ", "")
+    points = np.frombuffer(words.text_bytes(padded)[0].tobytes().decode().encode("utf-32-le"), "<u4")
     bounds = words.bounds_of(pc.utf8_length(padded).to_numpy())
-    rows, left = words.owners(bounds) << BUCKET_BITS, words.items_left(bounds)
-    hashes, found = np.zeros(len(points), np.uint64), []
+    hashes, features = np.zeros(len(points), np.uint64), np.empty((len(NGRAM_LENGTHS), len(points)), np.int32)
     for length in range(1, max(NGRAM_LENGTHS) + 1):
         following = points[length - 1 :]
         hashes[: len(following)] += following
         hashes *= words.HASH_MULTIPLIER
         if length in NGRAM_LENGTHS:
-            buckets = (hashes >> (64 - BUCKET_BITS)).view(np.int64)
-            features = buckets if columns is None else columns[buckets]
-            wanted = np.flatnonzero((left >= length) & (features >= 0))
-            found.append(rows[wanted] | features[wanted])
-    pairs = np.sort(np.concatenate(found))
-    pairs = pairs[words.run_bounds(pairs)[:-1]]
-    return pairs >> BUCKET_BITS, pairs & ((1 << BUCKET_BITS) - 1)
+            features[NGRAM_LENGTHS.index(length)] = hashes >> (64 - BUCKET_BITS)
+    left = words.items_left(bounds)
+    features = features.T[left[:, None] >= NGRAM_LENGTHS]
+    bounds = words.bounds_of(np.searchsorted(NGRAM_LENGTHS, left, "right"))[bounds]
+    if columns is None:
+        return words.as_lists(features, bounds)
+    features = columns[features]
+    wanted = np.flatnonzero(features >= 0)
+    return words.as_lists(features[wanted], np.searchsorted(wanted, bounds))
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values.sort()
+    return values[words.run_bounds(values)[:-1]]
