@@ -19,6 +19,9 @@ from matchform.session import DISK_BACKED_STATE, session_defaults
 from matchform.sources.files import is_complete, matching_paths
 from matchform.workspace import scratch_path, store, store_measured, temporary_scratch
 
+# Batches are large and few, so the state holds no memory between them.
+_STATE_SETTINGS = DISK_BACKED_STATE | {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
+
 _PLACE = "struct<doc_id: bigint, file: string, position: bigint>"
 _ARRIVALS = f"digest binary, place {_PLACE}"
 _ENTRIES = f"digest binary, keeper {_PLACE}, group_size bigint"
@@ -63,7 +66,7 @@ class ExactDeduplicator:
             F.expr("count(*) AS group_size"),
         )
         writer = state.writeStream.outputMode("update").foreachBatch(self._record).trigger(availableNow=True)
-        with session_defaults(self.spark, DISK_BACKED_STATE):
+        with session_defaults(self.spark, _STATE_SETTINGS):
             writer.start(checkpointLocation=f"{self.folder}/checkpoint").awaitTermination()
         return self
 
