@@ -12,11 +12,19 @@ from matchform.operators.running import ranked
 from matchform.operators.skew import lookup
 from matchform.workspace import store
 
+# Numbers the rows of a table whose own `match_id` is not a whole number.
+_PRIVATE_KEY = "_match_no"
+
+
+def row_key(table: DataFrame) -> str:
+    """The whole-number column by which a feature matrix is split and sampled."""
+    return _PRIVATE_KEY if _PRIVATE_KEY in table.columns else "match_id"
+
 
 def feature_names(table: DataFrame) -> list[str]:
     """All numeric columns but the key and the label, in table order; a column that a user adds is picked up."""
     numeric = [field.name for field in table.schema if isinstance(field.dataType, NumericType)]
-    return [name for name in numeric if name not in ("match_id", "outcome")]
+    return [name for name in numeric if name not in ("match_id", _PRIVATE_KEY, "outcome")]
 
 
 def feature_values(names: Sequence[str]) -> dict[str, str]:
@@ -25,10 +33,14 @@ def feature_values(names: Sequence[str]) -> dict[str, str]:
 
 
 def feature_matrix(table: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """`match_id`, `outcome` and the features of the decided matches, followed by the columns `keep`."""
+    """`match_id`, `outcome` and the features of the decided matches, followed by the columns `keep`.
+
+    A `match_id` of any type is kept as it is, and a table without one gets row numbers.
+    """
     require_columns(table, ["outcome"], "feature table")
     decided = _with_match_ids(table.withColumns(parsed({"outcome": "string(outcome)"})).where(IS_DECIDED))
-    return decided.selectExpr("match_id", "outcome", *aliased(feature_values(feature_names(table))), *keep)
+    keys = dict.fromkeys(["match_id", row_key(decided)])
+    return decided.selectExpr(*keys, "outcome", *aliased(feature_values(feature_names(table))), *keep)
 
 
 class LabelCodec:
@@ -58,8 +70,9 @@ class LabelCodec:
 
 def _with_match_ids(table: DataFrame) -> DataFrame:
     """Number the rows by their content unless `match_id` is a whole number, so that splits stay reproducible."""
-    if "match_id" in table.columns and isinstance(table.schema["match_id"].dataType, IntegralType):
+    if "match_id" in table.columns and isinstance(table.schema[row_key(table)].dataType, IntegralType):
         return table
     # The position only tells identical rows apart, which lets a large group of copies span blocks.
     stored = store(table.selectExpr("*", "monotonically_increasing_id() AS _position"), "unkeyed-rows")
-    return ranked(stored, [], [*map(quoted, table.columns), "_position"], "match_id").drop("_position")
+    key = _PRIVATE_KEY if "match_id" in table.columns else "match_id"
+    return ranked(stored, [], [*map(quoted, table.columns), "_position"], key).drop("_position")

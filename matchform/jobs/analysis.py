@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from matchform.evaluation.inspection import QUARTILES, prediction_examples, probability_histogram, probability_summary
 from matchform.evaluation.metrics import REPORT_RATES, accuracy_log_loss
+from matchform.features.matrix import row_key
 from matchform.functions.sql import literal, rows_of
 from matchform.jobs.training import TrainingResult
 from matchform.sources.tables import write_table
@@ -46,7 +47,7 @@ def analyse(
         report=reduce(DataFrame.union, sections),
         top_features=importances.where(f"place <= {top_features}"),
         preview=scored.select("match_id", *PROBABILITY_COLUMNS).orderBy("match_id").limit(preview_rows),
-        examples=prediction_examples(scored, "match_id", count=examples, seed=seed),
+        examples=prediction_examples(scored, row_key(scored), count=examples, seed=seed),
     )
 
 

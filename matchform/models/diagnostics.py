@@ -8,7 +8,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from matchform.evaluation.metrics import HEADLINE_METRICS, classification_report
-from matchform.features.matrix import feature_values
+from matchform.features.matrix import feature_values, row_key
 from matchform.functions.sql import aliased, call, choose, is_one_of, literal, named, over
 from matchform.models.base import OutcomeModel
 from matchform.models.mllib import fit_shallow_forest
@@ -38,7 +38,8 @@ def permutation_importance(model: OutcomeModel, test: DataFrame, seed: int = 42)
     is and once per feature with that value from its donor, all in one pass.
     """
     features = model.features
-    rows = test.selectExpr("match_id", "outcome", f"{call('array', feature_values(features).values())} AS own")
+    own = call("array", feature_values(features).values())
+    rows = test.selectExpr(f"{row_key(test)} AS match_id", "outcome", f"{own} AS own")
     takers, donors = (ranked(rows, [], [lottery_number("match_id", seed, role)], "seat") for role in ("taker", "donor"))
     values = {name: f"if(scrambled = {i}, donated[{i}], own[{i}])" for i, name in enumerate(features)}
     scrambled = (

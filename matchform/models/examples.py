@@ -1,21 +1,26 @@
 """Feature rows in the form in which the tree learners' tasks work on them."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from matchform.features.matrix import feature_values
-from matchform.functions.sql import call, choose, literal, named
-from matchform.operators.sampling import POISSON_CUMULATIVE, sample_rows
+from matchform.features.matrix import feature_values, row_key
+from matchform.functions.sql import call, choose, literal, over
+from matchform.operators.sampling import POISSON_CUMULATIVE, lottery_number
+from matchform.operators.skew import lookup
 from matchform.vocabulary import OUTCOMES
+from matchform.workspace import store, store_counted, store_measured
 
 CLASSES = len(OUTCOMES)
+MAX_BINS = 256
+
+# By default, a tree model learns from at most this many rows. That bounds its size and the cost of fitting it.
+MAX_TRAINING_ROWS = 50_000
 
 _LARGEST_FLOAT = float(np.finfo(np.float32).max)
-_ROWS_FOR_QUANTILES = 1000
+_ROWS_PER_BLOCK = 8192
 
 # The position of a row's `outcome` in class order. Any other outcome fails the job.
 LABEL_INDEX = f"""coalesce(
@@ -30,29 +35,72 @@ def feature_array(features: Sequence[str]) -> str:
     return call("array", [f"float(least(greatest({value}, {lowest}), {highest}))" for value in values])
 
 
-def as_examples(
-    rows: DataFrame, features: Sequence[str], group: str = "''", key: str = "match_id", label: str = LABEL_INDEX
-) -> DataFrame:
-    """The columns `group`, `id`, `label` and `values`."""
-    return rows.selectExpr(
-        f"{group} AS group", f"bigint({key}) AS id", f"{label} AS label", f"{feature_array(features)} AS values"
+def training_blocks(
+    rows: DataFrame, features: Sequence[str], bins: int, max_rows: int, seed: int, group: str = "''"
+) -> tuple[DataFrame, int]:
+    """Each group's training rows as stored blocks of binned `examples`, and the number of rows in all.
+
+    A block also names its `group` and the group's `size`. One block per group holds the `edges` of its bins, which
+    come from all of the group's training rows.
+    """
+    examples = rows.selectExpr(
+        f"{group} AS group",
+        f"bigint({row_key(rows)}) AS id",
+        f"{LABEL_INDEX} AS label",
+        f"{feature_array(features)} AS values",
     )
+    examples, row_count = store_counted(examples.where("group IS NOT NULL"), "examples")
+    if row_count > max_rows:
+        examples = stratified_sample(examples, max_rows, seed)
+
+    def bin_group(own: pa.Table) -> pa.Table:
+        values = as_matrix(own["values"].combine_chunks())
+        edges = np.array([bin_edges(column, bins) for column in values.T])
+        binned = np.empty(len(own), binned_type(len(edges)))
+        binned["id"], binned["label"], binned["bins"] = own["id"], own["label"], bin_numbers(values, edges)
+        about = {"group": own["group"][0].as_py(), "size": len(own), "edges": None}
+        pieces = np.split(binned, range(_ROWS_PER_BLOCK, len(own), _ROWS_PER_BLOCK))
+        blocks = [about | {"examples": piece.tobytes()} for piece in pieces]
+        return pa.Table.from_pylist([blocks[0] | {"edges": edges.tobytes()}, *blocks[1:]])
+
+    blocks = examples.groupBy("group").applyInArrow(bin_group, "group string, size long, edges binary, examples binary")
+    blocks, found = store_measured(blocks, "binned-examples", {"rows": "sum(if(edges IS NULL, 0, size))"})
+    return blocks, found["rows"] or 0
+
+
+def stratified_sample(examples: DataFrame, max_rows: int, seed: int) -> DataFrame:
+    """A seeded sample in which each class has its share of `max_rows` per group, rounded down, and at least one row."""
+    share = f"greatest(1, count * {max_rows} DIV sum(count) {over(['group'])}) AS quota"
+    quotas = store(examples.groupBy("group", "label").count().selectExpr("*", share), "quotas")
+    ticket = lottery_number("id", seed, "training")
+    # Only the low tickets can win, so the others are not shuffled. The margin is over ten standard deviations.
+    likely = f"{ticket} / {literal(2.0**64)} + 0.5 <= (quota + 10 * sqrt(quota) + 100) / count"
+    ranked = (
+        lookup(examples, quotas, ["group", "label"])
+        .where(likely)
+        .selectExpr("*", f"row_number() {over(['group', 'label'], [ticket])} AS place")
+    )
+    return ranked.where("place <= quota").select(*examples.columns)
+
 
+def bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
+    """The upper edges of `bins` bins, halfway between neighbouring values and padded with infinity.
 
-def split_candidates(examples: DataFrame, width: int, bins: int, seed: int) -> dict[str, np.ndarray]:
-    """Per group, `bins` upper edges for each feature: its quantiles in a seeded sample, then infinity."""
-    sample = sample_rows(examples, "id", _ROWS_FOR_QUANTILES, seed, by=["group"])
-    shares = literal(np.arange(1, bins) / bins)
-    quantiles = call("array", [f"percentile(values[{index}], {shares})" for index in range(width)])
-    return {
-        group: np.column_stack([np.float32(edges), np.full(width, np.inf, np.float32)])
-        for group, edges in sample.groupBy("group").agg(*named({"edges": quantiles})).collect()
-    }
+    If there are few distinct values, each has its own bin. Otherwise a value goes by its middle rank, so that
+    a very common one still shares its bin with no other.
+    """
+    distinct, counts = np.unique(values, return_counts=True)
+    places = np.arange(len(counts)) if len(counts) <= bins else (counts.cumsum() - counts / 2) * bins // len(values)
+    lasts = np.flatnonzero(np.diff(places))
+    low, high = distinct[lasts], distinct[lasts + 1]
+    edges, middle = np.full(bins, np.inf, "<f4"), low / 2 + high / 2
+    edges[: len(lasts)] = np.where((low <= middle) & (middle < high), middle, low)
+    return edges
 
 
-def record_type(width: int) -> np.dtype:
-    """The memory layout of one example."""
-    return np.dtype([("id", "<i8"), ("label", "<i4"), ("values", "<f4", (width,))])
+def binned_type(width: int) -> np.dtype:
+    """The memory layout of one binned example."""
+    return np.dtype([("id", "<i8"), ("label", "u1"), ("bins", "u1", (width,))])
 
 
 def as_matrix(values: pa.ListArray) -> np.ndarray:
@@ -60,28 +108,22 @@ def as_matrix(values: pa.ListArray) -> np.ndarray:
     return values.flatten().to_numpy().reshape(len(values), -1)
 
 
-def grouped_records(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
-    """Each run of examples that share a group, as a record array."""
-    for batch in filter(len, batches):
-        values = as_matrix(batch["values"])
-        records = np.empty(len(batch), record_type(values.shape[1]))
-        records["id"], records["label"], records["values"] = batch["id"], batch["label"], values
-        runs = pc.run_end_encode(batch["group"])
-        yield from zip(runs.values.to_pylist(), np.split(records, runs.run_ends.to_numpy()[:-1]))
-
-
 def bin_numbers(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """For each value, the first of its feature's edges that it does not exceed."""
     return np.column_stack([np.searchsorted(e, column) for e, column in zip(edges, values.T)]).astype(np.uint8)
 
 
+def mixed(numbers: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit numbers through the SplitMix64 mixer."""
+    numbers = (numbers ^ (numbers >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    numbers = (numbers ^ (numbers >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return numbers ^ (numbers >> np.uint64(31))
+
+
 def uniform_draws(ids: np.ndarray, seed: int, stream: int) -> np.ndarray:
-    """A number in [0, 1) for each id, the same in whichever task the row lands (the SplitMix64 mixer)."""
-    mixed = ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    mixed += np.random.SeedSequence([seed, stream]).generate_state(1, np.uint64)
-    mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ (mixed >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return (mixed >> np.uint64(11)) / 2.0**53
+    """A number in [0, 1) for each id, the same in whichever task the row lands."""
+    offset = np.random.SeedSequence([seed, stream]).generate_state(1, np.uint64)
+    return (mixed(ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + offset) >> np.uint64(11)) / 2.0**53
 
 
 def bootstrap_weights(ids: np.ndarray, seed: int, tree: int) -> np.ndarray:

@@ -4,13 +4,16 @@ import numpy as np
 import pytest
 
 from matchform.models import stages, trees
-from matchform.models.examples import bootstrap_weights, record_type
+from matchform.models.examples import bin_edges, bin_numbers, bootstrap_weights
 
 
-def records_of(values, labels):
-    records = np.zeros(len(labels), record_type(values.shape[1]))
-    records["values"], records["label"] = values, labels
-    return records
+def grown(values, labels, weights, limits, seed):
+    edges = np.array([bin_edges(column, 256) for column in values.T])
+    drawn = np.zeros(len(labels), trees.drawn_type(len(edges)))
+    drawn["bins"], drawn["label"], drawn["weight"] = bin_numbers(values, edges), labels, weights
+    sapling = trees.Sapling.seeded(limits, len(edges), seed, 0)
+    sapling.finish(drawn)
+    return trees.with_values(sapling.nodes, edges), sapling.gains
 
 
 def purity(labels, weights):
@@ -22,7 +25,7 @@ def test_every_node_has_the_best_allowed_cut_of_its_feature(seed):
     dice = np.random.default_rng(seed)
     values = np.float32(np.column_stack([dice.normal(size=(90, 2)), dice.choice([-2, -0.0, 0, 3e38], (90, 2))]))
     labels, weights = dice.integers(3, size=90), dice.integers(1, 16, size=90)
-    nodes, gains = trees.grow(records_of(values, labels), weights, trees.TreeLimits(), 0, dice)
+    nodes, gains = grown(values, labels, weights, trees.TreeLimits(), seed)
 
     def gain_of(rows, goes_left):
         children = [rows[goes_left], rows[~goes_left]]
@@ -49,14 +52,19 @@ def test_every_node_has_the_best_allowed_cut_of_its_feature(seed):
     assert gains == pytest.approx(credited, rel=1e-4)
 
 
-def test_the_depth_limit_counts_the_levels_above_a_branch():
+def test_the_depth_limit():
     dice = np.random.default_rng(0)
     values = np.float32(dice.normal(size=(500, 3)))
-    records = records_of(values, dice.integers(3, size=500))
-    nodes, _ = trees.grow(records, np.ones(500, int), trees.TreeLimits(max_depth=5), 2, dice)
+    nodes, _ = grown(values, dice.integers(3, size=500), 1, trees.TreeLimits(max_depth=3), 0)
     assert len(list(trees.steps(nodes, values))) == 3
 
 
+def test_a_very_common_value_shares_its_bin_with_no_other():
+    values = np.float32([-1, *[0] * 5000, *range(1, 300)])
+    bins = np.searchsorted(bin_edges(values, 32), values)
+    assert set(values[bins == bins[1]]) == {0} and bins.max() < 32
+
+
 def test_bootstrap_weights_are_poisson_and_differ_between_trees():
     first, second = (bootstrap_weights(np.arange(-50_000, 50_000), 42, tree) for tree in (0, 1))
     assert [first.mean(), first.var(), (first == 0).mean()] == pytest.approx([1, 1, np.exp(-1)], abs=0.02)
@@ -68,10 +76,10 @@ def test_a_boosting_stump_has_the_best_cut_and_newton_leaves():
     settings = stages.BoostingSettings(max_depth=1, row_share=1.0, bins=8, learning_rate=0.5)
     bins = dice.integers(8, size=(300, 4), dtype=np.uint8)
     labels, scores = dice.integers(3, size=300), dice.random((3, 300))
-    grown = np.zeros(1, stages.stage_type(1))
-    sums = stages.gradient_sums((np.arange(300), labels, bins, scores), grown[:0], grown, {0: 0}, settings)
-    stages.split_level(grown[0], sums, np.array([[True, True, True, False]] * 3), settings)
-    steps = stages.add_scores(grown, bins, scores) - scores
+    stumps = np.zeros(1, stages.stage_type(1))
+    sums = stages.gradient_sums((np.arange(300), labels, bins, scores), stumps, 0, 0, settings)
+    stages.split_level(stumps[0], sums, np.array([[True, True, True, False]] * 3), settings)
+    steps = stages.add_scores(stumps, bins, scores) - scores
     for label, share in enumerate(stages.softmax(scores)):
         gradient, hessian = share - (labels == label), 2 * share * (1 - share)
         cuts = [bins[:, feature] <= cut for feature in range(3) for cut in range(7)]
