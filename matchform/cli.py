@@ -45,7 +45,8 @@ def _features(spark: SparkSession, args: argparse.Namespace) -> dict[str, Any]:
         result = build_feature_csv(spark, args.input, args.output, *options)
     else:
         result = build_feature_table(spark.read.parquet(args.input), args.output, args.rejects, args.window)
-    return {"rows": result.row_count, "columns": result.columns}
+    left_out = {"refused_lines": result.refused_lines, "set_aside_matches": result.set_aside_matches}
+    return {"rows": result.row_count, **left_out, "columns": result.columns}
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> dict[str, Any]:
@@ -78,7 +79,9 @@ def _follow(spark: SparkSession, args: argparse.Namespace) -> dict[str, Any]:
 
 
 def _read_features(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return read_feature_csv(spark, args.input) if args.format == "csv" else spark.read.parquet(args.input)
+    if args.format == "csv":
+        return read_feature_csv(spark, args.input, multi_line=args.multi_line)
+    return spark.read.parquet(args.input)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -98,6 +101,8 @@ def _parser() -> argparse.ArgumentParser:
     command("follow", _follow)
     for sub in (features, train, score):
         sub.add_argument("--format", choices=["csv", "parquet"], default="csv", help="format of the input")
+    for sub in (train, score):
+        sub.add_argument("--multi-line", action="store_true", help="let quoted CSV values hold line breaks")
     for sub in (train, fixtures):
         sub.add_argument("--settings", type=json.loads, default={}, help='model settings as JSON: {"max_depth": 12}')
     features.add_argument("--window", type=int, default=FORM_WINDOW, help="matches that form looks back over")

@@ -13,17 +13,19 @@ from matchform.sources.files import require_apart
 from matchform.sources.shot_csv import ShotCsv
 from matchform.sources.tables import write_table
 from matchform.vocabulary import FORM_WINDOW
-from matchform.workspace import store
+from matchform.workspace import store_measured
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class FeatureJobResult:
-    """The stored feature table as read back, and its size."""
+    """The stored feature table as read back, its size, and how much of the input was left out."""
 
     table: DataFrame
     row_count: int
+    set_aside_matches: int
+    refused_lines: int = 0
 
     @property
     def columns(self) -> list[str]:
@@ -37,9 +39,9 @@ def build_feature_table(
 
     Matches without a date or a team are left out, and listed in `<rejects_path>/matches` if that is given.
     """
-    written = Observation()
-    features = _features(shots, rejects_path, window).observe(written, *named({"rows": "count(*)"}))
-    return _report(FeatureJobResult(write_table(features, output_path), written.get["rows"]), output_path)
+    (features, set_aside), written = _features(shots, rejects_path, window), Observation()
+    table = write_table(features.observe(written, *named({"rows": "count(*)"})), output_path)
+    return _report(FeatureJobResult(table, written.get["rows"], set_aside), output_path)
 
 
 def build_feature_csv(
@@ -60,22 +62,26 @@ def build_feature_csv(
     for path in filter(None, (output_path, rejects_path)):
         require_apart(spark, input_path, path)
     files = ShotCsv(spark, input_path, date_pattern)
-    if rejects_path:
-        write_table(files.rejects(), f"{rejects_path}/lines")
-    features = _features(files.shots(), rejects_path, window)
+    rejects = write_table(files.rejects(), f"{rejects_path}/lines") if rejects_path else files.rejects()
+    refused = rejects.selectExpr("coalesce(sum(copies), 0)").first()[0]
+    features, set_aside = _features(files.shots(), rejects_path, window)
     if not keep_keys:
         features = features.drop("match_id", "date")
     row_count = write_feature_csv(features, output_path)
-    return _report(FeatureJobResult(read_feature_csv(spark, output_path, features.schema), row_count), output_path)
+    table = read_feature_csv(spark, output_path, features.schema)
+    return _report(FeatureJobResult(table, row_count, set_aside, refused), output_path)
 
 
-def _features(shots: DataFrame, rejects_path: str | None, window: int) -> DataFrame:
-    matches = store(settle(roll_up(shots)), "matches")
+def _features(shots: DataFrame, rejects_path: str | None, window: int) -> tuple[DataFrame, int]:
+    """The features, and the number of matches that were set aside."""
+    matches, counted = store_measured(settle(roll_up(shots)), "matches", {"set_aside": f"count_if(NOT {IS_PLACEABLE})"})
     if rejects_path:
         write_table(matches.where(f"NOT {IS_PLACEABLE}"), f"{rejects_path}/matches")
-    return features_of_matches(matches.where(IS_PLACEABLE), window)
+    return features_of_matches(matches.where(IS_PLACEABLE), window), counted["set_aside"]
 
 
 def _report(result: FeatureJobResult, path: str) -> FeatureJobResult:
     log.info("Wrote %d matches to %s with the columns %s", result.row_count, path, ", ".join(result.columns))
+    if result.refused_lines or result.set_aside_matches:
+        log.warning("Refused %d lines and set aside %d matches", result.refused_lines, result.set_aside_matches)
     return result

@@ -35,11 +35,14 @@ def feature_job_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the match archive after a trip through CSV, and which of them a model would train on."""
-    return column_profile(read_feature_csv(spark, export_match_archive(spark, data_dir)))
+    return column_profile(read_feature_csv(spark, export_match_archive(spark, data_dir), multi_line=True))
 
 
 def export_match_archive(spark: SparkSession, data_dir: str) -> str:
-    """Write `processed_matches` as the headed CSV that the training job reads, and return its path."""
+    """Write `processed_matches` as the headed CSV that the training job reads, and return its path.
+
+    Names may hold line breaks, so read it with `multi_line`. Each of its files is one task's worth.
+    """
     path = scratch_path(spark, "match-archive-csv")
     write_feature_csv(read_table(spark, data_dir, "processed_matches"), path)
     return path

@@ -26,12 +26,12 @@ IS_PAST_SEASON = f"(date < {literal(LATEST_SEASON_START)})"
 
 def train_evaluate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training job with a random forest: every match's split, and the hold-out's predictions and metrics."""
-    return train_from_csv(spark, export_match_archive(spark, data_dir), "rf").by_match()
+    return train_from_csv(spark, export_match_archive(spark, data_dir), "rf", multi_line=True).by_match()
 
 
 def train_evaluate_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training job with boosted trees: every match's split, and the hold-out's predictions and metrics."""
-    return train_from_csv(spark, export_match_archive(spark, data_dir), "gbt").by_match()
+    return train_from_csv(spark, export_match_archive(spark, data_dir), "gbt", multi_line=True).by_match()
 
 
 def shots_to_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +63,10 @@ def fixture_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forest's depth and leaf size tuned by cross-validation, and the winner tested once."""
+    """The forest's depth and leaf size tuned by cross-validation, and the winner saved and tested once."""
     split = hold_out(_archive(spark, data_dir))
-    return validation.grid_search(split.train, split.test, split.feature_names).results
+    study = validation.grid_search(split.train, split.test, split.feature_names)
+    return study.save_model(scratch_path(spark, "best-forest")).results
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,10 +76,11 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def per_competition_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One forest per competition, each tested on its latest season."""
+    """One forest per competition, each saved, and tested on its latest season."""
     archive = _archive(spark, data_dir)
     matrix = feature_matrix(archive, keep=["date", "competition"])
-    return validation.per_competition(matrix, feature_names(archive), LATEST_SEASON_START).results
+    study = validation.per_competition(matrix, feature_names(archive), LATEST_SEASON_START)
+    return study.save_model(scratch_path(spark, "competition-forests")).results
 
 
 def class_weighted_forest(spark: SparkSession, data_dir: str) -> DataFrame:

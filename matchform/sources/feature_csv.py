@@ -1,13 +1,15 @@
 """Feature tables as headed CSV, written without loss and read without a declared schema."""
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
-from matchform.functions.csv_text import INTEGER, NUMBER, has_unclosed_quote, looks_like, missing_to_null
+from matchform.functions.csv_text import INTEGER, NUMBER, looks_like, missing_to_null
 from matchform.functions.sql import call, named, quoted
 from matchform.sources.files import require_input, require_replaceable
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_MAX_ROWS_PER_FILE = 500_000
 _TIME = r"\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d{1,6})?)?"
 _NARROWEST_TYPE = f"""
     CASE WHEN {looks_like("text", INTEGER)} AND try_cast(text AS bigint) IS NOT NULL THEN 'bigint'
@@ -22,25 +24,35 @@ def write_feature_csv(table: DataFrame, path: str) -> int:
     require_replaceable(table.sparkSession, path)
     written = Observation()
     writer = table.observe(written, *named({"rows": "count(*)"})).write.mode("overwrite").options(**_DIALECT)
-    writer.option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
+    writer.options(timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", maxRecordsPerFile=_MAX_ROWS_PER_FILE).csv(path)
     return written.get["rows"]
 
 
-def read_feature_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_feature_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool = False
+) -> DataFrame:
     """Read CSV files that share one header. Without a `schema`, a column's type comes from all its values.
 
     Spark's own inference would make text of a numeric column that holds `NA`. A column without any value is
-    numeric. A large file is shared among tasks, unless a quoted value holds a line break.
+    numeric. A row is one line, so a large file is shared among tasks and a damaged line cannot swallow others. A
+    line with the wrong number of fields fails the read. With `multi_line`, quoted values may hold line breaks;
+    each file is then read by one task, and its quotes are trusted.
     """
     require_input(spark, path)
-    spans_lines = spark.read.text(path).where(has_unclosed_quote("value")).count() > 0
-    raw = spark.read.options(**_DIALECT, multiLine=spans_lines, enforceSchema=False).csv(path, schema=schema)
+    reader = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False, mode="FAILFAST")
+    raw = reader.csv(path, schema=schema)
     if schema is not None:
         return raw
     names, seen = raw.columns, [set() for _ in raw.columns]
     cells = raw.selectExpr(f"posexplode({call('array', map(quoted, names))}) AS (place, text)")
     present = cells.where(f"{missing_to_null('text')} IS NOT NULL")
-    for place, type_name in present.selectExpr("place", _NARROWEST_TYPE).distinct().collect():
+    try:
+        found = present.selectExpr("place", _NARROWEST_TYPE).distinct().collect()
+    except Py4JJavaError as error:
+        if "MALFORMED_RECORD" not in str(error):
+            raise
+        raise ValueError(f"A line of {path} has an unclosed quote, or not {len(names)} fields") from error
+    for place, type_name in found:
         seen[place].add(type_name)
     typed = [f"cast({missing_to_null(quoted(name))} AS {_common_type(types)})" for name, types in zip(names, seen)]
     return raw.selectExpr(*typed).toDF(*names)

@@ -10,8 +10,9 @@ from pyspark.errors import PySparkException
 
 from matchform.sources.commits import AppendTable, KeyedTable
 from matchform.sources.feature_csv import read_feature_csv, write_feature_csv
+from matchform.sources.files import matching_paths
 from matchform.sources.shot_csv import REQUIRED_NAMES, ShotCsv, export_lines, read_shot_csv
-from matchform.workspace import scratch_path, shared_folder, store
+from matchform.workspace import scratch_path, shared_folder, store, store_result
 from tests.comparing import assert_same_rows
 
 HEADER = ",".join(REQUIRED_NAMES)
@@ -72,7 +73,16 @@ def test_a_feature_table_comes_back_from_csv_unchanged(spark, tmp_path):
     table = spark.createDataFrame([*rows, (0, -math.inf, None, None, None)], schema).coalesce(1)
     path = str(tmp_path / "features")
     assert [write_feature_csv(table, path), write_feature_csv(table, path)] == [len(rows) + 1] * 2
-    assert_same_rows(read_feature_csv(spark, path), table, tolerance=0)
+    assert_same_rows(read_feature_csv(spark, path, multi_line=True), table, tolerance=0)
+
+
+def test_an_unclosed_quote_never_swallows_later_rows(spark, tmp_path):
+    lines = ["id,name,outcome", *(f"{n},A,home" for n in range(1011))]
+    (tmp_path / "middle.csv").write_text("\n".join([*lines[:11], '10,"A,home', *lines[12:]]))
+    with pytest.raises(ValueError, match="unclosed quote"):
+        read_feature_csv(spark, str(tmp_path / "middle.csv"))
+    (tmp_path / "last.csv").write_text("\n".join([*lines[:11], '10,A,"home', *lines[12:]]))
+    assert len(read_feature_csv(spark, str(tmp_path / "last.csv")).collect()) == 1011
 
 
 def test_only_an_earlier_output_is_ever_replaced(spark, tmp_path):
@@ -121,6 +131,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(configured in path for path in store(spark.range(3), "example").inputFiles())
 
 
+def test_only_the_scratch_made_on_the_way_to_a_result_is_removed(spark):
+    before = store(spark.range(3), "before")
+    result = store_result(spark, lambda: store(before, "on-the-way"), "result")
+    assert before.count() == result.count() == 3
+    assert not matching_paths(spark, f"{shared_folder(spark)}/*/on-the-way-*")
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

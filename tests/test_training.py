@@ -7,13 +7,17 @@ import pytest
 
 from matchform.cli import main
 from matchform.features.matrix import feature_matrix
-from matchform.jobs.training import train_from_csv, train_from_shots
+from matchform.jobs.analysis import analyse
+from matchform.jobs.training import train_and_evaluate, train_from_csv, train_from_shots
+from matchform.models.catalog import load_model
 from matchform.models.validation import walk_forward
 from matchform.operators.sampling import class_quotas
 from matchform.plans import models
 from matchform.plans.sql import statement
+from matchform.sources.files import matching_paths
 from matchform.sources.tables import read_table, table_path
 from matchform.vocabulary import FEATURES, OUTCOMES, PROBABILITY_COLUMNS
+from matchform.workspace import shared_folder
 from tests.comparing import assert_same_rows, run_sql
 from tests.made_up import shot, write_file, write_tables
 
@@ -45,6 +49,25 @@ def test_training_needs_a_known_model_type_and_an_outcome(spark, tmp_path):
         train_from_csv(spark, str(tmp_path), "svm")
     with pytest.raises(ValueError, match="outcome"):
         train_from_csv(spark, str(tmp_path))
+    (tmp_path / "table.csv").write_text("home_roll_xg,outcome\n1.5,H\n")
+    with pytest.raises(ValueError, match="No outcome is one of .* found \\['H'\\]"):
+        train_from_csv(spark, str(tmp_path))
+
+
+def test_text_ids_survive_training(spark):
+    table = spark.range(40).selectExpr("'m-' || id AS match_id", "id % 2 AS x", "if(x = 0, 'draw', 'home') AS outcome")
+    run = train_and_evaluate(table, trees=3)
+    assert run.feature_names == ["x"]
+    assert_same_rows(run.by_match().select("match_id", "outcome"), table.select("match_id", "outcome"))
+    assert all(row.match_id.startswith("m-") for row in analyse(run).examples.collect())
+
+
+def test_the_feature_job_reports_what_it_left_out(command, tmp_path):
+    lines = ["1,2021-08-07,A,B,1,0,h,Goal,0.5"] * 2 + ["2,2021-08-07 15:00:00,A,,1,0,h,Goal,0.5"]
+    header = "match_id,date,home_team,away_team,home_goals,away_goals,h_a,result,xG"
+    (tmp_path / "shots.csv").write_text("\n".join([header, *lines]))
+    built = command("features", tmp_path / "shots.csv", tmp_path / "features")
+    assert (built["rows"], built["refused_lines"], built["set_aside_matches"]) == (0, 2, 1)
 
 
 def test_a_restarted_run_trains_on_the_stored_features(spark, data_dir, tmp_path):
@@ -114,6 +137,8 @@ def test_the_grid_search_tests_only_its_winner(spark, data_dir):
     assert list(grid.is_best) == list(grid.test_log_loss.notna()) == [True] + [False] * 5
     assert grid.cv_log_loss.is_unique and grid.cv_accuracy.between(0.5, 0.75).all()
     assert set(grid.train_rows) == {len(run_sql(statement("feature_matrix"), data_dir)) * 4 // 5}
+    (saved,) = matching_paths(spark, f"{shared_folder(spark)}/*/best-forest-*")
+    assert load_model(spark, saved).training_rows == grid.train_rows[0]
 
 
 def test_walking_forward_never_looks_ahead(spark, data_dir):
@@ -134,6 +159,8 @@ def test_only_competitions_with_enough_history_get_a_model(spark, awkward_dir):
     train, test = rows[rows.date < "2024-07-01"], rows[rows.date >= "2024-07-01"]
     expected = [("League", len(train), len(test), (test.outcome == train.outcome.mode()[0]).mean())]
     assert_same_rows(models.per_competition_models(spark, awkward_dir).drop("accuracy", "log_loss"), expected)
+    (saved,) = matching_paths(spark, f"{shared_folder(spark)}/*/competition-forests-*")
+    assert load_model(spark, saved).of_group("League").table.count() == 20
 
 
 def test_balanced_weights_find_more_draws(spark, data_dir):
