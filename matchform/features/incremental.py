@@ -10,10 +10,11 @@ from matchform.features.form import current_team_form, team_form
 from matchform.features.matches import merge_roll_ups, placeable_matches, roll_up, team_timeline
 from matchform.features.table import BOTH_HAVE_HISTORY, FEATURE_TABLE_COLUMNS, side_by_side
 from matchform.functions.sql import named
+from matchform.operators.running import first_rows
 from matchform.operators.skew import lookup
 from matchform.sources.commits import KeyedTable
 from matchform.vocabulary import FORM_WINDOW
-from matchform.workspace import store
+from matchform.workspace import store, temporary_scratch
 
 
 class MatchLedger(KeyedTable):
@@ -53,14 +54,21 @@ class LiveFeatures:
         """Merge a batch of shots into their matches, and revise those and the later matches of their teams."""
         self.matches.add_shots(batch, shots)
         if not self.form.has(batch):
-            touched = self.matches.teams_touched_by(batch)
-            history = store(lookup(self.matches.timeline(), touched, ["team"]), "touched-histories")
-            form = team_form(history, self._window, keep=["date", "goals_for AS goals", "since"])
-            self.form.upsert(batch, form.where("date >= since").drop("since"))
+            with temporary_scratch(self.form.spark):
+                form = team_form(self._histories(batch), self._window, keep=["date", "goals_for AS goals", "since"])
+                self.form.upsert(batch, form.where("date >= since").drop("since"))
         both_sides = self.form.read(keys_in=self.form.written_by(batch).select("match_id"))
         revised = side_by_side(both_sides, keep=["date", "team", "goals"]).withColumnRenamed("home_date", "date")
         self.features.upsert(batch, revised.selectExpr(*FEATURE_TABLE_COLUMNS), delete_where=f"NOT {BOTH_HAVE_HISTORY}")
 
+    def _histories(self, batch: str) -> DataFrame:
+        """The touched teams' matches `since` their first change, and the few per venue that those look back on."""
+        touched = store(self.matches.teams_touched_by(batch), "touched-teams")
+        timeline = lookup(self.matches.timeline(), touched, ["team"])
+        latest_first = ["date DESC", "match_id DESC"]
+        recent = first_rows(timeline.where("date < since"), ["team", "is_home"], latest_first, self._window, "_age")
+        return store(timeline.where("date >= since").unionByName(recent.drop("_age")), "touched-histories")
+
 
 class LiveTeamForm:
     """The tables `matches` and `teams` under one folder; `teams` holds each team's current form."""
@@ -73,7 +81,8 @@ class LiveTeamForm:
     def add_shots(self, batch: str, shots: DataFrame) -> None:
         """Merge a batch of shots into their matches, and revise their teams. A name left without matches goes."""
         self.matches.add_shots(batch, shots)
-        touched = store(self.matches.teams_touched_by(batch).select("team"), "touched-teams")
-        history = store(lookup(self.matches.timeline(), touched, ["team"], "left_semi"), "touched-histories")
-        revised = touched.join(current_team_form(history, self._window), "team", "left")
-        self.teams.upsert(batch, revised, delete_where="matches IS NULL")
+        with temporary_scratch(self.teams.spark):
+            touched = store(self.matches.teams_touched_by(batch).select("team"), "touched-teams")
+            history = store(lookup(self.matches.timeline(), touched, ["team"], "left_semi"), "touched-histories")
+            revised = touched.join(current_team_form(history, self._window), "team", "left")
+            self.teams.upsert(batch, revised, delete_where="matches IS NULL")

@@ -1,6 +1,7 @@
 """Jobs that take the shot log in yearly loads and can be stopped and run again at any point.
 
-A load is named after the last `received_at` in it, so a later run takes up whatever the log has gained since.
+A load's name holds the last `received_at` in it and a fingerprint of its rows. So a later run can tell a load that
+it has merged from one that is new or has changed, whatever their times.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,26 +13,33 @@ from matchform.features.incremental import LiveFeatures
 from matchform.functions.numbers import nan_to_null
 from matchform.functions.sql import call, literal, named, parsed
 from matchform.sources.commits import KeyedTable
-from matchform.vocabulary import SHOT_VERSION_ORDER
+from matchform.vocabulary import SHOT_COLUMNS, SHOT_VERSION_ORDER
 
-_LOAD_NAME = "%Y%m%dT%H%M%S_%f"
+_LOAD_END = "%Y%m%dT%H%M%S%f"
 _EMPTY_LOAD = "empty"
-_LATEST_SHOT_COLUMNS = ("shot_id", "match_id", "h_a", "result", "xg", "received_at", "first_received_at")
+_DELIVERED_COLUMNS = ("shot_id", "match_id", "h_a", "result", "xg", "received_at")
+_LATEST_SHOT_COLUMNS = (*_DELIVERED_COLUMNS, "first_received_at")
 
 
-def yearly_loads(shots: DataFrame, begun: Sequence[str] = ()) -> Iterator[tuple[str, DataFrame]]:
-    """The loads named in `begun`, then one per calendar year for the rows received after them.
+def yearly_loads(
+    shots: DataFrame, columns: Sequence[str] = _DELIVERED_COLUMNS, cuts: Sequence[datetime] = ()
+) -> Iterator[tuple[str, DataFrame]]:
+    """The name and the rows of one load per calendar year, oldest first. A load also ends at each time in `cuts`.
 
-    Each is a range filter that reaches the scan. An empty log counts as one load, which creates the tables.
+    The fingerprint covers `columns`, whatever the order of the rows. Each load is a range filter that reaches the
+    scan. An empty log counts as one load, which creates the tables.
     """
-    ends = [datetime.strptime(name, _LOAD_NAME) for name in begun if name != _EMPTY_LOAD]
-    years = shots.groupBy(*named({"year": "year(received_at)"})).agg(*named({"last": "max(received_at)"})).collect()
-    ends += sorted(last for _, last in years if last > max(ends, default=datetime.min))
-    if not ends:
+    row_hash = call("xxhash64", [f"{name}, {name} IS NULL" for name in columns])
+    period = {"year": "year(received_at)", "cuts_passed": f"size(filter({literal(cuts)}, cut -> cut < received_at))"}
+    measures = {"first": "min(received_at)", "last": "max(received_at)", "total": f"sum({row_hash}::decimal(28))"}
+    loads = shots.groupBy(*named(period)).agg(*named(measures)).select(*measures).collect()
+    if any(load["last"] is None for load in loads):
+        raise ValueError("Some shots have no received_at, and so belong to no load")
+    if not loads:
         yield _EMPTY_LOAD, shots
-    for previous, end in zip([None, *ends], ends):
-        newer = shots if previous is None else shots.where(f"received_at > {literal(previous)}")
-        yield end.strftime(_LOAD_NAME), newer.where(f"received_at <= {literal(end)}")
+    for first, last, total in sorted(loads):
+        rows = shots.where(f"received_at >= {literal(first)} AND received_at <= {literal(last)}")
+        yield f"{last.strftime(_LOAD_END)}_{int(total) % 2**64:016x}", rows
 
 
 def merge_shot_load(table: KeyedTable, name: str, load: DataFrame) -> None:
@@ -46,19 +54,36 @@ def merge_shot_load(table: KeyedTable, name: str, load: DataFrame) -> None:
 
 
 def load_latest_shots(shots: DataFrame, path: str) -> DataFrame:
-    """Keep the latest version of every shot at `path`, with the time at which the shot was first received."""
+    """Keep the latest version of every shot at `path`, with the time at which the shot was first received.
+
+    `shots` may be the whole log or any part of it, in any order. Every year that is new or has changed is merged.
+    """
     table = KeyedTable(shots.sparkSession, path, ["shot_id"])
-    for name, load in yearly_loads(shots, begun=table.names()):
+    for name, load in yearly_loads(shots):
         if not table.has(name):
             merge_shot_load(table, name, load)
     return table.read()
 
 
 def load_features(shots: DataFrame, folder: str) -> DataFrame:
-    """Keep the feature table under `folder` current load by load; `first_load` is the year a row appeared."""
+    """Keep the feature table under `folder` current load by load; `first_load` is the year a row appeared.
+
+    `shots` may be the whole log, or only what it has gained. Repeated rows count each time, so a period that was
+    loaded before cannot be merged again: if its rows differ now, ValueError is raised and nothing is changed.
+    """
     live = LiveFeatures(shots.sparkSession, folder)
-    for name, load in yearly_loads(shots, begun=live.matches.names()):
+    begun = {name: _end_of(name) for name in live.matches.names() if name != _EMPTY_LOAD}
+    loads = dict(yearly_loads(shots, [*SHOT_COLUMNS, "received_at"], list(begun.values())))
+    for name in loads.keys() - begun.keys() - {_EMPTY_LOAD}:
+        if begun and _end_of(name) <= max(begun.values()):
+            raise ValueError(f"The shots received by {_end_of(name)} are not those loaded before; load a new folder")
+    # A load that was stopped after its shots were merged is finished from what is stored.
+    for name, load in (dict.fromkeys(begun, shots.limit(0)) | loads).items():
         if not live.features.has(name):
             live.add_shots(name, load)
     dated = live.features.read().join(live.features.first_commits("first_load"), "match_id")
     return dated.withColumns(parsed({"first_load": "int(left(first_load, 4))"}))
+
+
+def _end_of(name: str) -> datetime:
+    return datetime.strptime(name.partition("_")[0], _LOAD_END)

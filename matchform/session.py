@@ -16,12 +16,11 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# For streams whose state never expires: it lies on disk, and holds no memory between batches.
+# For streams whose state never expires: it lies on disk instead of on the heap.
 DISK_BACKED_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
 }
 
 # Stored bytes are compressed, and the stages sized by them do far more per row than a scan.

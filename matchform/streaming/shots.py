@@ -7,11 +7,11 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from matchform.features.incremental import LiveFeatures, LiveTeamForm
 from matchform.features.matches import placeable_matches, roll_up
-from matchform.functions.sql import literal, named
+from matchform.functions.sql import named
 from matchform.operators.running import latest_per_key
-from matchform.session import shuffle_partitions
+from matchform.session import DISK_BACKED_STATE, session_defaults, shuffle_partitions
 from matchform.sources.commits import AppendTable, KeyedTable
-from matchform.streaming.base import StreamJob, batch_name
+from matchform.streaming.base import StreamJob, batch_name, days_covered
 from matchform.vocabulary import FORM_WINDOW
 
 DELIVERY_KEY = ("shot_id", "received_at", "match_id")
@@ -21,7 +21,7 @@ class ShotLanding(StreamJob):
     """Stores every delivery once: in `landed`, or in `quarantine` if it names no match.
 
     The stored tables themselves are the memory of what has been seen. A repeat has the same `received_at`, so
-    a batch is compared only with that stretch of them, and no state grows with the feed.
+    a batch is compared only with its own days of them, and no state grows with the feed.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -43,20 +43,20 @@ class ShotLanding(StreamJob):
         return shots.writeStream.foreachBatch(self._land)
 
     def _land(self, shots: DataFrame, batch_id: int) -> None:
-        first, last = map(literal, shots.selectExpr("min(received_at)", "max(received_at)").first())
+        same_days = days_covered(shots, "received_at").format("received_at")
         for table, belongs in ((self.landed, "match_id IS NOT NULL"), (self.quarantine, "match_id IS NULL")):
             fresh = latest_per_key(shots.where(belongs), DELIVERY_KEY, ["received_at"])
             if table.is_started():
-                seen = table.read().where(f"received_at >= {first} AND received_at <= {last}")
+                seen = table.read().where(same_days)
                 fresh = fresh.join(seen, [fresh[name].eqNullSafe(seen[name]) for name in DELIVERY_KEY], "left_anti")
-            table.append(batch_name(batch_id), fresh)
+            table.append(batch_name(batch_id), fresh.sortWithinPartitions("received_at"))
 
 
 class MatchTableStream(StreamJob):
     """Keeps each match's header and shot totals current, at a cost per batch that does not grow with the table.
 
     Spark's state store holds one roll-up row per match, in `state_partitions` parts that are fixed at the first
-    start. By default there are as many as the session has shuffle partitions.
+    start. By default there are as many as the session has shuffle partitions, and the store is RocksDB.
     """
 
     def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
@@ -69,7 +69,8 @@ class MatchTableStream(StreamJob):
         usual = shuffle_partitions(self.spark)
         self.spark.conf.set("spark.sql.shuffle.partitions", self._state_partitions or usual)
         try:
-            return super().start(*streams, **trigger)
+            with session_defaults(self.spark, DISK_BACKED_STATE):
+                return super().start(*streams, **trigger)
         finally:
             self.spark.conf.set("spark.sql.shuffle.partitions", usual)
 

@@ -1,17 +1,21 @@
 """Loads and streams that are stopped at the worst moments, fed late rows and started again."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from matchform.features.incremental import LiveFeatures
 from matchform.features.table import match_features
 from matchform.jobs.loads import load_features, load_latest_shots, merge_shot_load, yearly_loads
 from matchform.models.catalog import load_model
 from matchform.sources.commits import AppendTable, KeyedTable
+from matchform.sources.files import matching_paths
 from matchform.sources.tables import read_table
+from matchform.streaming.base import days_covered
 from matchform.streaming.forecasts import SavedModelScoring, ValueAlerts, WeeklyModelMetrics
 from matchform.streaming.shots import FeatureStream, MatchTableStream, ShotLanding, TeamFormStream
+from matchform.workspace import shared_folder
 from tests.comparing import assert_same_rows
 from tests.made_up import SCHEMAS, shot, write_file, write_tables
 
@@ -70,6 +74,7 @@ def test_a_match_appears_with_its_earlier_shots_once_it_has_a_date(spark, tmp_pa
     assert MatchTableStream(spark, folder).result().count() == 0
     matches = MatchTableStream(spark, folder).catch_up(feed.deliver(shot(1, 0, None, "C")))
     assert_same_rows(matches.select("home_team", "away_team", "shots_h"), [("A", "C", 2)])
+    assert any((tmp_path / "job/checkpoint/state").rglob("*.sst"))
 
 
 def test_a_name_that_loses_its_only_match_leaves_the_team_table(spark, tmp_path):
@@ -142,6 +147,45 @@ def test_shot_loads_may_come_in_any_order_and_twice(spark, tmp_path, crash_after
     assert_same_rows(table.read(), expected)
 
 
+def test_an_older_or_changed_year_is_merged_after_a_newer_one(spark, tmp_path):
+    arrivals = [(1, 2023, 0.1), (2, 2023, 0.2), (2, 2024, 0.3), (3, 2023, 0.4)]
+    rows = [shot(1, 0, "A", "B", shot_id=n, received_at=datetime(year, 6, 1), xg=xg) for n, year, xg in arrivals]
+    shots, path = read_table(spark, write_tables(tmp_path, shot_log=rows), "shot_log"), str(tmp_path / "latest")
+    load_latest_shots(shots.where("year(received_at) = 2024"), path)
+    assert load_latest_shots(shots.where("year(received_at) = 2023 AND shot_id < 3"), path).count() == 2
+    latest = load_latest_shots(shots, path).selectExpr("shot_id", "year(first_received_at)", "xg")
+    assert_same_rows(latest, [(1, 2023, 0.1), (2, 2023, 0.3), (3, 2023, 0.4)])
+    assert len(KeyedTable(spark, path, ["shot_id"]).names()) == 3
+
+
+def test_a_shot_stamped_at_or_before_the_last_feature_load_is_refused(spark, tmp_path):
+    def load(name, *more):
+        log = write_tables(tmp_path / name, shot_log=[shot(1, 0, "A", "B"), shot(2, 7, "A", "B"), *more])
+        return load_features(read_table(spark, log, "shot_log"), str(tmp_path / "job"))
+
+    load("first")
+    for time in (datetime(2024, 12, 1), datetime(2020, 1, 1)):
+        with pytest.raises(ValueError, match="not those loaded before"):
+            load(str(time.year), shot(1, 0, "A", "B", received_at=time))
+    assert load("unchanged").count() == 1
+
+
+def test_a_batch_looks_back_only_as_far_as_form_does_and_leaves_no_scratch(spark, awkward_dir, tmp_path):
+    shots, live = read_table(spark, awkward_dir, "shot_log"), LiveFeatures(spark, str(tmp_path), window=2)
+    is_late = "coalesce(date >= '2024-03-09' AND match_id % 9 = 4, false)"
+    scratch = matching_paths(spark, f"{shared_folder(spark)}/matchform-*/*")
+    live.add_shots("first", shots.where(f"NOT {is_late}"))
+    live.add_shots("second", shots.where(is_late))
+    assert matching_paths(spark, f"{shared_folder(spark)}/matchform-*/*") == scratch
+    assert_same_rows(live.features.read(), match_features(shots, window=2))
+
+
+def test_a_late_row_adds_only_its_own_days_to_a_scan(spark):
+    times = spark.range(400).selectExpr("TIMESTAMP_NTZ '2024-01-01 03:00:00' + make_dt_interval(int(id)) AS time", "id")
+    condition = days_covered(times.where("id IN (2, 300)"), "time", timedelta(hours=6)).format("time")
+    assert_same_rows(times.where(condition).select("id"), [(2,), (3,), (300,), (301,)])
+
+
 def test_a_year_that_grows_between_a_crash_and_the_restart_is_counted_once(spark, tmp_path, crash_after):
     late = shot(1, 0, "A", "B", xg=0.25, received_at=datetime(2024, 12, 2))
     rows = [shot(1, 0, "A", "B"), shot(2, 7, "A", "B"), late]
