@@ -9,10 +9,7 @@ from matchform.functions.numbers import sum_if
 from matchform.functions.probabilities import IS_RIGHT, log_loss
 from matchform.functions.sql import named, struct
 from matchform.operators.sampling import lottery_number, poisson_count
-from matchform.session import parallel_tasks
-
-# With this many buckets, resampling them instead of single rows moves an interval's width by about 1%.
-_BOOTSTRAP_BUCKETS = 4096
+from matchform.session import tasks_for
 
 
 def model_pair_comparison(scored: DataFrame) -> DataFrame:
@@ -56,9 +53,8 @@ def bootstrap_intervals(
 ) -> DataFrame:
     """Accuracy and log loss with 95% intervals from a Poisson bootstrap.
 
-    Rows are dealt into random buckets by their unique `key` and summed, and each bucket enters each resample a
-    Poisson(1) number of times (Chamandy et al., 2012). So the data is read once, and the cost of resampling
-    does not grow with it. Resample 0 is the data as it is.
+    Each row enters each resample a Poisson(1) number of times, drawn from its unique `key` (Chamandy et al., 2012).
+    The data is read once, and every task sums its own rows per resample. Resample 0 is the data as it is.
     """
     metrics = {"accuracy": f"double({IS_RIGHT})", "log_loss": log_loss()}
     intervals = {"forecasts": "max(size) FILTER (WHERE resample = 0)"}
@@ -66,17 +62,15 @@ def bootstrap_intervals(
         intervals[name] = f"max({name}) FILTER (WHERE resample = 0)"
         intervals[f"{name}_low"] = f"percentile({name}, 0.025) FILTER (WHERE resample > 0)"
         intervals[f"{name}_high"] = f"percentile({name}, 0.975) FILTER (WHERE resample > 0)"
-    bucket = {"bucket": f"pmod({lottery_number(key, seed, 'bootstrap')}, {_BOOTSTRAP_BUCKETS})"}
-    means = {name: f"try_divide(sum({name} * copies), sum(size * copies))" for name in metrics}
+    means = {name: f"try_divide(sum({name} * copies), sum(copies))" for name in metrics}
     return (
-        scored.groupBy(*by, *named(bucket))
-        .agg(*named({"size": "count(*)"} | {name: f"sum({value})" for name, value in metrics.items()}))
-        .repartition(parallel_tasks(scored.sparkSession), "bucket")
+        scored.select(*by, *named({"ticket": lottery_number(key, seed, "bootstrap"), **metrics}))
+        .repartition(tasks_for(scored), "ticket")
         .selectExpr("*", f"explode(sequence(0, {resamples})) AS resample")
-        .selectExpr("*", f"xxhash64({seed}, bucket, resample) AS luck")
+        .selectExpr("*", "xxhash64(ticket, resample) AS luck")
         .selectExpr("*", f"if(resample = 0, 1, {poisson_count('luck')}) AS copies")
         .groupBy(*by, "resample")
-        .agg(*named({"size": "sum(size * copies)", **means}))
+        .agg(*named({"size": "sum(copies)", **means}))
         .groupBy(*by)
         .agg(*named(intervals))
     )
