@@ -9,13 +9,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.llm.bpe_trie import BytePairCodec
 from matchform.llm.exact_dedup import ExactDeduplicator
-from matchform.llm.joins import texts_of
 from matchform.llm.mixing import mix_sources
 from matchform.llm.near_dedup import drop_near_duplicates
 from matchform.llm.quality import keep_clean
-from matchform.llm.queries import SOURCE_WEIGHTS, WORD_TOKENIZER, round_trip_digests
+from matchform.llm.queries import SOURCE_WEIGHTS, WORD_TOKENIZER, with_token_digests
 from matchform.llm.tokenizing import tokenizer_file
 from matchform.sources.tables import read_table
 from matchform.workspace import store_result
@@ -44,9 +42,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token `ids`, their number, and digests of them and of their decoding."""
-    codec = BytePairCodec(spark, tokenizer_file(WORD_TOKENIZER))
-    encoded = texts_of(docs).select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select("doc_id", *round_trip_digests(codec, "ids"), "ids")
+    return with_token_digests(docs, tokenizer_file(WORD_TOKENIZER))
 
 
 STAGES = [

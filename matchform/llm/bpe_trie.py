@@ -10,7 +10,7 @@ import re
 import struct
 import sys
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import pyarrow as pa
@@ -28,6 +28,10 @@ _WORD_END = 256
 _CHUNKS_PER_CALL = 256
 _TEXTS_PER_DECODE = 256
 
+# A trie takes a kilobyte per word, and a Python worker never gives such memory back. These keep the peak small.
+_BLOCK_BYTES = 2 * 2**20
+_WORDS_PER_TRIE = 4096
+
 # Latin, Greek and Cyrillic without white space, which every regular-expression engine classifies alike.
 _COMMON_SCRIPTS = re.compile("[\x21-\x7e\xa1-\u052f]+")
 
@@ -47,7 +51,17 @@ class BytePairCodec:
     def encode(self, text: Column | str) -> Column:
         """A text's ids. A null or empty text has none."""
         encoder = self._encoder
-        return words.per_text(lambda texts: words.as_lists(*encoder().encode(texts)), "array<int>")(text)
+        return words.per_text(lambda texts: words.as_lists(*encoder().encode(texts)), "array<int>", _BLOCK_BYTES)(text)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A text's `ids` and what they are `decoded` to. Unlike two separate calls, this takes one Python worker."""
+        encoder, tokens = self._encoder, self._tokens
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = words.as_lists(*encoder().encode(texts))
+            return pa.StructArray.from_arrays([ids, _decoded(ids, tokens())], ["ids", "decoded"])
+
+        return words.per_text(both, "ids array<int>, decoded string", _BLOCK_BYTES)(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The tokens of some ids, special ones too, joined by spaces. Null stays null; an unknown id is an error."""
@@ -56,10 +70,7 @@ class BytePairCodec:
         def join(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for batch in batches:
                 for start in range(0, len(batch), _TEXTS_PER_DECODE):
-                    lists = batch[start : start + _TEXTS_PER_DECODE]
-                    bounds = words.bounds_of(lists.value_lengths().fill_null(0).to_numpy())
-                    joined = pc.binary_join(words.as_lists(tokens().take(lists.flatten()), bounds), " ")
-                    yield pc.if_else(lists.is_valid(), joined, None)
+                    yield _decoded(batch[start : start + _TEXTS_PER_DECODE], tokens())
 
         return F.arrow_udf(join, "string")(ids)
 
@@ -93,9 +104,10 @@ class TrieEncoder(ChunkEncoder):
 
     def encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
         pieces = self._pieces([chunk.decode() for chunk in chunks])
-        distinct = set(chain.from_iterable(pieces))
-        encodings = self.encode_words(piece for piece in distinct if isinstance(piece, str))
-        encodings |= {packed: packed for packed in self._specials.values()}
+        encodings: dict = {packed: packed for packed in self._specials.values()}
+        # In sorted order, the words that share a prefix go into the same trie.
+        for neighbours in batched(sorted(set(chain.from_iterable(pieces)) - encodings.keys()), _WORDS_PER_TRIE):
+            encodings |= self.encode_words(neighbours)
         return [b"".join(map(encodings.get, parts)) for parts in pieces]
 
     def encode_words(self, distinct: Iterable[str]) -> dict[str, bytes]:
@@ -164,6 +176,11 @@ class TrieEncoder(ChunkEncoder):
         return pieces
 
 
+def _decoded(ids: pa.Array, tokens: pa.Array) -> pa.Array:
+    bounds = words.bounds_of(ids.value_lengths().fill_null(0).to_numpy())
+    return pc.if_else(ids.is_valid(), pc.binary_join(words.as_lists(tokens.take(ids.flatten()), bounds), " "), None)
+
+
 def _byte_alphabet() -> list[str]:
     """The letter that stands for each byte: itself if it is visible in Latin-1, else the next one from U+0100."""
     spare = map(chr, range(256, 512))

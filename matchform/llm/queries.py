@@ -35,9 +35,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's number of byte-pair tokens, with digests of its ids and of their decoding."""
-    codec = BytePairCodec(spark, tokenizer_file(WORD_TOKENIZER))
-    encoded = texts_of(read_table(spark, data_dir, "documents")).select("doc_id", codec.encode("text").alias("ids"))
-    return encoded.select("doc_id", *round_trip_digests(codec, "ids"))
+    return with_token_digests(read_table(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER)).drop("ids")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,13 +80,17 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_tokens(spark, folder).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
-def round_trip_digests(codec: BytePairCodec, ids: str) -> list[Column]:
-    """The number of some ids, the SHA-256 of their decimals joined by spaces, and that of their decoding."""
-    return [
-        F.size(ids).cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col(ids).cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(codec.decode(ids), 256).alias("decoded_sha256"),
-    ]
+def with_token_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """Each text's `ids`, their number, the SHA-256 of their decimals joined by spaces, and that of their decoding."""
+    codec = BytePairCodec(docs.sparkSession, tokenizer)
+    encoded = texts_of(docs).select("doc_id", codec.round_trip("text").alias("trip"))
+    return encoded.selectExpr(
+        "doc_id",
+        "bigint(size(trip.ids)) AS n_tokens",
+        "sha2(array_join(cast(trip.ids AS array<string>), ' '), 256) AS ids_sha256",
+        "sha2(trip.decoded, 256) AS decoded_sha256",
+        "trip.ids",
+    )
 
 
 def _in_fold(fold: int, of: int) -> Column:

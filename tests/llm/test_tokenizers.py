@@ -48,8 +48,8 @@ def test_ids_equal_the_librarys_both_new_and_remembered(kind, name):
 def test_odd_rows_encode_and_decode_as_the_library_does(spark, odd_docs, no_docs):
     path = tokenizer_file(queries.WORD_TOKENIZER)
     codec, library = BytePairCodec(spark, path), Tokenizer.from_file(path)
-    encoded = odd_docs.withColumn("ids", codec.encode("text"))
-    found = encoded.select("doc_id", *queries.round_trip_digests(codec, "ids")).collect()
+    found = queries.with_token_digests(odd_docs, path).drop("ids").collect()
+    assert odd_docs.where("text = 'one'").select(codec.encode("text")).first()[0] == library.encode("one").ids
     assert Counter(map(tuple, found)) == Counter((doc_id, *digests(library, text)) for doc_id, text in odd_rows())
     lists = spark.createDataFrame([(None,), ([],), ([49406, 0],)], "ids array<int>").coalesce(1)
     assert [row[0] for row in lists.select(codec.decode("ids")).collect()] == [None, "", "<|startoftext|> !"]
