@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space.
@@ -21,6 +21,7 @@ BLOCK_BYTES = 4 * 2**20
 HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 _BYTES_PER_ROW = 256
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -48,12 +49,22 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTE
 def per_text(
     compute: Callable[[pa.Array], pa.Array], return_type: str, block_bytes: int = BLOCK_BYTES
 ) -> Callable[[Column | str], Column]:
-    """A column function that gives `compute` a block of texts at a time."""
+    """A column function that gives `compute` a block of texts at a time.
+
+    Spark's default Arrow batch of ten thousand documents is buffered several times over, off the heap. So unless
+    the session has chosen a batch size in bytes, this sets one of about a block.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, BLOCK_BYTES * 3 // 4)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for rows in block_slices(texts, block_bytes):
                 yield compute(texts[rows])
+        # The worker now idles in its executor's memory, so it hands back what its allocators have kept.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     # The mark keeps the optimiser from copying the call into every filter on its result.
     return F.arrow_udf(apply, return_type).asNondeterministic()
