@@ -99,6 +99,7 @@ def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
     `removed_spans` lists what was removed, merged and in order: `start` and `end` in code points of the original
     text, and the `first_doc_id` and `first_start` of the kept occurrence of the span's opening unit.
     """
+    words.limit_arrow_batches(docs.sparkSession)
     rows = texts_of(docs, whole_row()).withColumn("text_hash", F.xxhash64("text"))
     removals = store_result(docs.sparkSession, lambda: _removals(rows, units), "removals")
     marked = attach(rows.drop("text"), removals, _DOCUMENT)

@@ -46,17 +46,20 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTE
             yield batch[rows]
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Make the session send Python about a block at a time, unless it has chosen a batch size in bytes itself.
+
+    Spark's default batch of ten thousand documents is buffered several times over, off the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BLOCK_BYTES * 3 // 4)
+
+
 def per_text(
     compute: Callable[[pa.Array], pa.Array], return_type: str, block_bytes: int = BLOCK_BYTES
 ) -> Callable[[Column | str], Column]:
-    """A column function that gives `compute` a block of texts at a time.
-
-    Spark's default Arrow batch of ten thousand documents is buffered several times over, off the heap. So unless
-    the session has chosen a batch size in bytes, this sets one of about a block.
-    """
-    settings = SparkSession.active().conf
-    if settings.get(_BATCH_BYTES_SETTING, None) is None:
-        settings.set(_BATCH_BYTES_SETTING, BLOCK_BYTES * 3 // 4)
+    """A column function that gives `compute` a block of texts at a time."""
+    limit_arrow_batches(SparkSession.active())
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
