@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from matchform.functions.sql import literal, named
 from matchform.llm import words
 from matchform.llm.joins import likely_partners, texts_of
-from matchform.session import tasks_for
+from matchform.session import estimated_bytes
 from matchform.workspace import store, store_measured, temporary_scratch
 
 # Short n-grams carry over to unseen spellings; long ones tell a stem from the common syllables it is made of.
@@ -32,6 +32,9 @@ BUCKET_BITS = 22
 
 _BLOCK_BYTES = 2**19
 
+# Every task of the regression sends a whole gradient in every step, so its tasks are few and large.
+_STORED_BYTES_PER_GRADIENT = 48 * 2**20
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -59,18 +62,26 @@ class ToxicityModel:
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, *, smoothing: float = 4.0, min_evidence: float = 10.83, penalty: float = 1.0
+    docs: DataFrame,
+    labels: DataFrame,
+    *,
+    smoothing: float = 4.0,
+    min_evidence: float = 10.83,
+    penalty: float = 1.0,
+    max_regression_rows: int = 500_000,
 ) -> ToxicityModel:
     """Learn from every document whose `doc_id` has a `toxic` of 0 or 1 in `labels`.
 
     `smoothing` is a number of imagined texts with each n-gram, shared between the classes by their sizes. An n-gram
     becomes a feature if the G statistic of its two counts reaches `min_evidence`; the default is the 0.1% level.
-    `penalty` weighs the regression's L2 term against its summed loss.
+    `penalty` weighs the regression's L2 term against its summed loss. The counts cover every labelled text; if there
+    are more than `max_regression_rows`, the regression is fitted on a seeded sample of about that many.
 
     Other labels and null ids are ignored, and a document labelled both ways is toxic. Repeated rows count each
     time. Without both classes, or without any feature, every text scores the smoothed share of toxic examples.
     """
     spark = docs.sparkSession
+    words.limit_arrow_batches(spark)
     with temporary_scratch(spark):
         usable = labels.where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)")
         known = usable.groupBy(F.expr("bigint(doc_id) AS doc_id")).agg(F.expr("max(int(toxic)) AS label"))
@@ -83,10 +94,11 @@ def fit_toxicity(
 
         shared = spark.sparkContext.broadcast((_columns(buckets), ratios))
         schema = StructType().add("label", "integer").add("features", VectorUDT())
-        vectors = store(examples.mapInArrow(partial(_scaled_vectors, shared), schema), "vectors")
+        drawn = examples.sample(min(1.0, max_regression_rows / sizes["all"]), seed=0)
+        vectors = store(drawn.mapInArrow(partial(_scaled_vectors, shared), schema), "vectors")
         shared.destroy()
         regression = LogisticRegression(regParam=penalty / sizes["all"], standardization=False, maxIter=60, tol=1e-5)
-        fitted = regression.fit(vectors.coalesce(tasks_for(vectors)))
+        fitted = regression.fit(vectors.coalesce(1 + estimated_bytes(vectors) // _STORED_BYTES_PER_GRADIENT))
         return ToxicityModel(buckets, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
 
