@@ -24,13 +24,14 @@ from matchform.functions.sql import literal, named
 from matchform.llm import words
 from matchform.llm.joins import likely_partners, texts_of
 from matchform.session import estimated_bytes
-from matchform.workspace import store, store_measured, temporary_scratch
+from matchform.workspace import store, store_counted, store_measured, temporary_scratch
 
 # Short n-grams carry over to unseen spellings; long ones tell a stem from the common syllables it is made of.
 NGRAM_LENGTHS = (3, 4, 5, 6, 8)
 BUCKET_BITS = 22
 
 _BLOCK_BYTES = 2**19
+_MAX_BROADCAST_LABELS = 1_000_000
 
 # Every task of the regression sends a whole gradient in every step, so its tasks are few and large.
 _STORED_BYTES_PER_GRADIENT = 48 * 2**20
@@ -83,11 +84,8 @@ def fit_toxicity(
     spark = docs.sparkSession
     words.limit_arrow_batches(spark)
     with temporary_scratch(spark):
-        usable = labels.where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)")
-        known = usable.groupBy(F.expr("bigint(doc_id) AS doc_id")).agg(F.expr("max(int(toxic)) AS label"))
-        known = store(known, "labels")
-        examples = likely_partners(texts_of(docs), known, ["doc_id"]).join(known, "doc_id").select("text", "label")
-        examples, sizes = store_measured(examples, "examples", {"all": "count(*)", "toxic": "count_if(label = 1)"})
+        class_sizes = {"all": "count(*)", "toxic": "count_if(label = 1)"}
+        examples, sizes = store_measured(_labelled_texts(docs, labels), "examples", class_sizes)
         buckets, ratios = _log_count_ratios(examples, smoothing, min_evidence)
         if not len(buckets):
             return ToxicityModel(buckets, ratios, math.log((sizes["toxic"] + 1) / (sizes["all"] - sizes["toxic"] + 1)))
@@ -102,6 +100,16 @@ def fit_toxicity(
         return ToxicityModel(buckets, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
 
+def _labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """No text is shuffled if the labels are few enough to broadcast, and otherwise only the likely partners."""
+    usable = labels.where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)")
+    known = usable.groupBy(F.expr("bigint(doc_id) AS doc_id")).agg(F.expr("max(int(toxic)) AS label"))
+    known, n_labels = store_counted(known, "labels")
+    if n_labels <= _MAX_BROADCAST_LABELS:
+        return texts_of(docs).join(F.broadcast(known), "doc_id").select("text", "label")
+    return likely_partners(texts_of(docs), known, ["doc_id"]).join(known, "doc_id").select("text", "label")
+
+
 def _log_count_ratios(examples: DataFrame, smoothing: float, min_evidence: float) -> tuple[np.ndarray, np.ndarray]:
     counts = examples.mapInArrow(_count_holders, "bucket int, clean long, toxic long").groupBy("bucket")
     sums = {"clean": "sum(clean)", "toxic": "sum(toxic)"}

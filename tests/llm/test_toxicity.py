@@ -6,7 +6,7 @@ import zlib
 import numpy as np
 import pytest
 
-from matchform.llm import queries
+from matchform.llm import queries, toxicity
 from matchform.llm.toxicity import _log_count_ratios, fit_toxicity
 from tests.llm.corpora import odd_rows, prose, table
 
@@ -22,7 +22,8 @@ def test_log_count_ratios_by_hand(spark):
     assert np.exp(np.sort(ratios)) == pytest.approx([(1 / 4) / (8 / 12), (3 / 4) / (4 / 12)])
 
 
-def test_new_spellings_are_caught_anywhere_in_a_text_and_odd_rows_are_scored(spark):
+def test_new_spellings_are_caught_anywhere_in_a_text_and_odd_rows_are_scored(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_MAX_BROADCAST_LABELS", 0)
     # "zorgbat" stands for an insult, and is made up for the test.
     rows = [(1000 + n, prose(n, 30) + " zorgbat" * (n % 4 == 0)) for n in range(160)]
     labels = [(doc_id, int("zorg" in text)) for doc_id, text in rows]
