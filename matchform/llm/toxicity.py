@@ -1,6 +1,7 @@
 """A toxicity classifier on character n-grams scaled by naive Bayes log-count ratios (Wang and Manning, 2012).
 
-A feature says whether a text holds an n-gram, times the log of how much likelier toxic texts are to hold it. A
+A feature is an n-gram's strength in a text, times the log of how much likelier toxic texts are to hold it. The
+strength is log2(1 + the distinct words with the n-gram), so several insults outweigh one chance resemblance. A
 logistic regression weighs those features, so its penalty falls lightest on the n-grams that the counts single out.
 N-grams lie within a word in lower case, and are hashed into a fixed number of buckets, which bounds the model.
 """
@@ -54,8 +55,8 @@ class ToxicityModel:
 
         def probabilities(texts: pa.Array) -> pa.Array:
             columns, weights, intercept = shared.value
-            rows, features = _features(texts, columns)
-            log_odds = intercept + np.bincount(rows, weights[features], len(texts))
+            rows, features, strengths = _features(texts, columns)
+            log_odds = intercept + np.bincount(rows, strengths * weights[features], len(texts))
             return pa.array(np.exp(-np.logaddexp(0.0, -log_odds)))
 
         score = words.per_text(probabilities, "double", _BLOCK_BYTES)(F.col("text").cast("string"))
@@ -68,7 +69,7 @@ def fit_toxicity(
     *,
     smoothing: float = 4.0,
     min_evidence: float = 10.83,
-    penalty: float = 1.0,
+    penalty: float = 0.2,
     max_regression_rows: int = 500_000,
 ) -> ToxicityModel:
     """Learn from every document whose `doc_id` has a `toxic` of 0 or 1 in `labels`.
@@ -92,10 +93,11 @@ def fit_toxicity(
 
         shared = spark.sparkContext.broadcast((_columns(buckets), ratios))
         schema = StructType().add("label", "integer").add("features", VectorUDT())
-        drawn = examples.sample(min(1.0, max_regression_rows / sizes["all"]), seed=0)
+        n_drawn = min(max_regression_rows, sizes["all"])
+        drawn = examples.sample(n_drawn / sizes["all"], seed=0)
         vectors = store(drawn.mapInArrow(partial(_scaled_vectors, shared), schema), "vectors")
         shared.destroy()
-        regression = LogisticRegression(regParam=penalty / sizes["all"], standardization=False, maxIter=60, tol=1e-5)
+        regression = LogisticRegression(regParam=penalty / n_drawn, standardization=False, maxIter=60, tol=1e-5)
         fitted = regression.fit(vectors.coalesce(1 + estimated_bytes(vectors) // _STORED_BYTES_PER_GRADIENT))
         return ToxicityModel(buckets, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
@@ -128,7 +130,7 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """How many of a task's clean and toxic texts hold each bucket."""
     counts = np.zeros(2 << BUCKET_BITS, np.int64)
     for block in words.text_blocks(batches, _BLOCK_BYTES):
-        rows, buckets = _features(block["text"])
+        rows, buckets, _ = _features(block["text"])
         np.add.at(counts, 2 * buckets + block["label"].to_numpy()[rows], 1)
     clean, toxic = counts[0::2], counts[1::2]
     seen = np.flatnonzero(np.logical_or(clean, toxic)).astype(np.int32)
@@ -138,10 +140,10 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _scaled_vectors(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     columns, ratios = shared.value
     for block in words.text_blocks(batches, _BLOCK_BYTES):
-        rows, features = _features(block["text"], columns)
+        rows, features, strengths = _features(block["text"], columns)
         bounds = np.searchsorted(rows, np.arange(len(block) + 1))
         sparse, size = np.zeros(len(block), np.int8), np.full(len(block), len(ratios), np.int32)
-        entries = [words.as_lists(features.astype(np.int32), bounds), words.as_lists(ratios[features], bounds)]
+        entries = [words.as_lists(it, bounds) for it in (features.astype(np.int32), strengths * ratios[features])]
         vectors = pa.StructArray.from_arrays([sparse, size, *entries], VectorUDT.sqlType().names)
         yield pa.record_batch({"label": block["label"], "features": vectors})
 
@@ -153,14 +155,14 @@ def _columns(buckets: np.ndarray) -> np.ndarray:
     return columns
 
 
-def _features(texts: pa.Array, columns: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct, sorted pairs of a text's row and the bucket of an n-gram in it, or that bucket's column."""
+def _features(texts: pa.Array, columns: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct, sorted pairs of a text's row and an n-gram's bucket or that bucket's column, with strengths."""
     vocabulary, codes, bounds = words.split_words(pc.utf8_lower(texts))
-    uses = _distinct((words.owners(bounds) << 32) | codes)
+    uses, _ = _tally((words.owners(bounds) << 32) | codes)
     held = _word_features(vocabulary.view(pa.string()), columns).take(uses & 0xFFFFFFFF)
     rows = np.repeat(uses >> 32, held.value_lengths().to_numpy())
-    pairs = _distinct((rows << 32) | held.flatten().to_numpy())
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    pairs, n_words = _tally((rows << 32) | held.flatten().to_numpy())
+    return pairs >> 32, pairs & 0xFFFFFFFF, np.log2(1 + n_words)
 
 
 def _word_features(vocabulary: pa.Array, columns: np.ndarray | None) -> pa.Array:
@@ -185,6 +187,7 @@ def _word_features(vocabulary: pa.Array, columns: np.ndarray | None) -> pa.Array
     return words.as_lists(features[wanted], np.searchsorted(wanted, bounds))
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
+def _tally(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     values.sort()
-    return values[words.run_bounds(values)[:-1]]
+    runs = words.run_bounds(values)
+    return values[runs[:-1]], np.diff(runs)

@@ -36,6 +36,16 @@ def test_new_spellings_are_caught_anywhere_in_a_text_and_odd_rows_are_scored(spa
     assert all(row.score == pytest.approx(1 / (1 + math.exp(-model.intercept))) for row in scored if not row.text)
 
 
+def test_several_words_with_a_stem_outweigh_one_that_is_repeated(spark):
+    # Made up for the test: "zorg" starts some insults, and also harmless words that come one to a text.
+    endings = ["a", "e", "i", "o", "u"]
+    stems = [" ".join(f"zorg{endings[(n + k) % 5]}" for k in range((3, 1, 0, 0)[n % 4])) for n in range(200)]
+    docs = table(spark, [(n, f"{prose(n, 30)} {stem}") for n, stem in enumerate(stems)])
+    model = fit_toxicity(docs, labels_of(spark, [(n, int(n % 4 == 0)) for n in range(200)]))
+    unseen = table(spark, [(1, "zorga zorgi zorgu"), (2, "zorga zorga zorga")])
+    assert dict(model.score(unseen).select("doc_id", "predicted").collect()) == {1: 1, 2: 0}
+
+
 def test_one_class_or_no_rows_give_the_smoothed_share(spark, no_docs):
     docs = table(spark, [(1, "some text"), (2, "more text")])
     only_clean = fit_toxicity(docs, labels_of(spark, [(1, 0), (2, 0)]))
