@@ -10,7 +10,7 @@ from matchform.features.form import current_team_form, team_form
 from matchform.features.matches import merge_roll_ups, placeable_matches, roll_up, team_timeline
 from matchform.features.table import BOTH_HAVE_HISTORY, FEATURE_TABLE_COLUMNS, side_by_side
 from matchform.functions.sql import named
-from matchform.operators.running import first_rows
+from matchform.operators.running import first_rows, latest_per_key
 from matchform.operators.skew import lookup
 from matchform.sources.commits import KeyedTable
 from matchform.vocabulary import FORM_WINDOW
@@ -21,38 +21,55 @@ class MatchLedger(KeyedTable):
     """The stored roll-up of all shots received so far, one row per match."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, ["match_id"])
+        super().__init__(spark, path, ["match_id"], bucketed=True)
 
     def add_shots(self, batch: str, shots: DataFrame) -> None:
-        """Merge further shots into their matches. Earlier shots are never read again."""
-        roll_ups = roll_up(shots)
-        if self.is_started():
-            earlier = self.read(keys_in=shots.select("match_id").distinct())
-            roll_ups = merge_roll_ups(earlier.unionByName(roll_ups))
-        self.upsert(batch, roll_ups)
+        """Merge further shots into their matches. They are read once, and earlier shots never again."""
+        if not self.is_started():
+            self.upsert(batch, roll_up(shots))
+        elif not self.has(batch):
+            with temporary_scratch(self.spark):
+                arrived = store(roll_up(shots), "arrived-matches")
+                self.upsert(batch, merge_roll_ups(self.read(keys_in=arrived.select("match_id")).unionByName(arrived)))
 
-    def timeline(self) -> DataFrame:
-        """The team timeline of all matches."""
-        return team_timeline(placeable_matches(self.read()))
+
+class TeamTimeline(KeyedTable):
+    """A ledger's matches from each team's side, stored by team so that a batch reads only its own teams' buckets."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, ["team", "date", "match_id", "is_home"], bucketed=True)
+
+    def follow(self, batch: str, matches: MatchLedger) -> None:
+        """Take over the ledger's latest batch. A match whose date or team has changed leaves its old place."""
+        if not self.has(batch):
+            changed = matches.written_by(batch) if self.is_started() else matches.read()
+            new, old = (team_timeline(placeable_matches(rows)) for rows in (changed, matches.replaced_by(batch)))
+            versions = new.selectExpr("*", "true AS is_current").unionByName(old.selectExpr("*", "false AS is_current"))
+            self.upsert(batch, latest_per_key(versions, self.keys, ["is_current"]), delete_where="NOT is_current")
 
     def teams_touched_by(self, batch: str) -> DataFrame:
         """Each `team` that a changed match belongs or belonged to, and `since` when its history differs."""
-        versions = self.written_by(batch).unionByName(self.replaced_by(batch))
-        return team_timeline(placeable_matches(versions)).groupBy("team").agg(*named({"since": "min(date)"}))
+        return self.keys_changed_by(batch).groupBy("team").agg(*named({"since": "min(date)"}))
+
+    def of_teams(self, teams: DataFrame) -> DataFrame:
+        """The whole timeline of each `team` in `teams`."""
+        return self.read(keys_in=teams.select("team")).drop("is_current")
 
 
 class LiveFeatures:
-    """The tables `matches`, `form` and `features` under one folder, kept equal to a full rebuild."""
+    """The tables `matches`, `timeline`, `form` and `features` under one folder, kept equal to a full rebuild."""
 
     def __init__(self, spark: SparkSession, folder: str, window: int = FORM_WINDOW):
         self.matches = MatchLedger(spark, f"{folder}/matches")
-        self.form = KeyedTable(spark, f"{folder}/form", ["match_id", "is_home"])
+        self.timeline = TeamTimeline(spark, f"{folder}/timeline")
+        self.form = KeyedTable(spark, f"{folder}/form", ["match_id", "is_home"], bucketed=True)
         self.features = KeyedTable(spark, f"{folder}/features", ["match_id"])
         self._window = window
 
     def add_shots(self, batch: str, shots: DataFrame) -> None:
         """Merge a batch of shots into their matches, and revise those and the later matches of their teams."""
         self.matches.add_shots(batch, shots)
+        self.timeline.follow(batch, self.matches)
         if not self.form.has(batch):
             with temporary_scratch(self.form.spark):
                 form = team_form(self._histories(batch), self._window, keep=["date", "goals_for AS goals", "since"])
@@ -63,26 +80,27 @@ class LiveFeatures:
 
     def _histories(self, batch: str) -> DataFrame:
         """The touched teams' matches `since` their first change, and the few per venue that those look back on."""
-        touched = store(self.matches.teams_touched_by(batch), "touched-teams")
-        timeline = lookup(self.matches.timeline(), touched, ["team"])
+        touched = store(self.timeline.teams_touched_by(batch), "touched-teams")
+        timeline = lookup(self.timeline.of_teams(touched), touched, ["team"])
         latest_first = ["date DESC", "match_id DESC"]
         recent = first_rows(timeline.where("date < since"), ["team", "is_home"], latest_first, self._window, "_age")
         return store(timeline.where("date >= since").unionByName(recent.drop("_age")), "touched-histories")
 
 
 class LiveTeamForm:
-    """The tables `matches` and `teams` under one folder; `teams` holds each team's current form."""
+    """The tables `matches`, `timeline` and `teams` under one folder; `teams` holds each team's current form."""
 
     def __init__(self, spark: SparkSession, folder: str, window: int = FORM_WINDOW):
         self.matches = MatchLedger(spark, f"{folder}/matches")
+        self.timeline = TeamTimeline(spark, f"{folder}/timeline")
         self.teams = KeyedTable(spark, f"{folder}/teams", ["team"])
         self._window = window
 
     def add_shots(self, batch: str, shots: DataFrame) -> None:
         """Merge a batch of shots into their matches, and revise their teams. A name left without matches goes."""
         self.matches.add_shots(batch, shots)
+        self.timeline.follow(batch, self.matches)
         with temporary_scratch(self.teams.spark):
-            touched = store(self.matches.teams_touched_by(batch).select("team"), "touched-teams")
-            history = store(lookup(self.matches.timeline(), touched, ["team"], "left_semi"), "touched-histories")
-            revised = touched.join(current_team_form(history, self._window), "team", "left")
+            touched = store(self.timeline.teams_touched_by(batch).select("team"), "touched-teams")
+            revised = touched.join(current_team_form(self.timeline.of_teams(touched), self._window), "team", "left")
             self.teams.upsert(batch, revised, delete_where="matches IS NULL")

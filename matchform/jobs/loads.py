@@ -58,7 +58,7 @@ def load_latest_shots(shots: DataFrame, path: str) -> DataFrame:
 
     `shots` may be the whole log or any part of it, in any order. Every year that is new or has changed is merged.
     """
-    table = KeyedTable(shots.sparkSession, path, ["shot_id"])
+    table = KeyedTable(shots.sparkSession, path, ["shot_id"], bucketed=True)
     for name, load in yearly_loads(shots):
         if not table.has(name):
             merge_shot_load(table, name, load)

@@ -180,6 +180,26 @@ def test_a_batch_looks_back_only_as_far_as_form_does_and_leaves_no_scratch(spark
     assert_same_rows(live.features.read(), match_features(shots, window=2))
 
 
+def test_a_one_match_batch_opens_only_the_buckets_of_its_match_and_teams(spark, tmp_path, monkeypatch):
+    rows = [shot(n, n, f"Home {n % 30}", f"Away {n % 30}") for n in range(91)]
+    shots = read_table(spark, write_tables(tmp_path, shot_log=rows), "shot_log")
+    live = LiveFeatures(spark, str(tmp_path))
+    live.add_shots("first", shots.where("match_id < 90"))
+    scan, opened = AppendTable._scan, set()
+
+    def watched_scan(table, commits):
+        scanned = scan(table, commits)
+        opened.update(path for path in scanned.inputFiles() if "-first-" in path)
+        return scanned
+
+    monkeypatch.setattr(AppendTable, "_scan", watched_scan)
+    live.add_shots("second", shots.where("match_id = 90"))
+    for name, most in {"matches": 1, "timeline": 2, "form": 1}.items():
+        assert len(list(tmp_path.glob(f"{name}/commits/*-first-*/_bucket=*"))) == 8
+        assert 1 <= len({path.split("/")[-2] for path in opened if f"/{name}/" in path}) <= most
+    assert_same_rows(live.features.read(), match_features(shots))
+
+
 def test_a_late_row_adds_only_its_own_days_to_a_scan(spark):
     times = spark.range(400).selectExpr("TIMESTAMP_NTZ '2024-01-01 03:00:00' + make_dt_interval(int(id)) AS time", "id")
     condition = days_covered(times.where("id IN (2, 300)"), "time", timedelta(hours=6)).format("time")

@@ -114,6 +114,22 @@ def test_a_keyed_table_behaves_like_a_dictionary_across_snapshots(spark, tmp_pat
     assert dict(table.first_commits("first").collect())[4] == "step1"
 
 
+def test_a_bucketed_table_reads_only_the_folders_of_the_keys_asked_for(spark, tmp_path, monkeypatch):
+    def reopened():
+        return KeyedTable(spark, str(tmp_path), ["id"], snapshot_interval=2, bucketed=True)
+
+    wanted = spark.sql("SELECT int(7) AS id")
+    reopened().upsert("empty", spark.range(0).selectExpr("id", "0 AS step"))
+    assert reopened().read(keys_in=wanted).columns == ["id", "step"] and reopened().read(keys_in=wanted).isEmpty()
+    reopened().upsert("first", spark.range(100).selectExpr("id", "1 AS step"))
+    monkeypatch.setattr("matchform.sources.commits.shuffle_partitions", lambda _: 5)
+    reopened().upsert("second", spark.range(50).selectExpr("id", "2 AS step"), "id = 8")
+    found = reopened().read(keys_in=wanted)
+    assert_same_rows(found, [(7, 2)])
+    assert len(found.inputFiles()) == 2 and len(reopened().read().inputFiles()) == 8 + 5
+    assert_same_rows(reopened().read(keys_in=spark.range(8, 200, 41)), [(49, 2), (90, 1)])
+
+
 def test_a_failed_commit_is_invisible_and_a_repeated_one_is_skipped(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path))
     table.append("first", spark.range(2))
