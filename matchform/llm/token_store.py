@@ -118,7 +118,9 @@ def read_tokens(spark: SparkSession, folder: str, *, with_ids: bool = True) -> D
     folder = qualified(spark, folder)
     manifest = spark.read.parquet(f"{folder}/manifest").select("shard", "tokens_before")
     shards = manifest.repartitionByRange(max(1, manifest.count()), "shard")
-    return shards.mapInArrow(partial(_read_shards, folder, with_ids), _DOCUMENTS + (", ids binary" if with_ids else ""))
+    schema = _DOCUMENTS + (", ids binary" if with_ids else "")
+    # Spark takes the documents to be as small as the manifest, and would broadcast them all in a join.
+    return shards.mapInArrow(partial(_read_shards, folder, with_ids), schema).hint("merge")
 
 
 def _write_shard(

@@ -60,6 +60,13 @@ def test_the_query_equals_the_library(spark, data_dir, sample_rows, encode):
     assert sorted(map(tuple, queries.token_file_round_trip(spark, data_dir).collect())) == expected
 
 
+def test_a_join_never_broadcasts_the_documents_of_a_store(spark, odd_docs, tmp_path):
+    write_tokens(odd_docs, str(tmp_path), tokenizer_file(queries.BYTE_TOKENIZER), 2, ordered=False)
+    lengths = read_tokens(spark, str(tmp_path), with_ids=False).select("doc_id", "n_tokens")
+    joined = spark.range(10**9).toDF("doc_id").join(lengths, "doc_id", "left")
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_an_empty_table_gives_an_empty_store(spark, no_docs, tmp_path):
     write_tokens(no_docs, str(tmp_path), tokenizer_file(queries.BYTE_TOKENIZER), 2)
     assert read_tokens(spark, str(tmp_path)).isEmpty()
