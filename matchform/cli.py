@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchform.features.matrix import rename_outcomes
 from matchform.jobs.analysis import analyse
 from matchform.jobs.features import build_feature_csv, build_feature_table
 from matchform.jobs.prediction import predict_fixtures
@@ -20,7 +21,7 @@ from matchform.sources.feature_csv import read_feature_csv
 from matchform.sources.files import require_apart, require_input
 from matchform.sources.tables import FEED_SCHEMAS, write_table
 from matchform.streaming.shots import FeatureStream
-from matchform.vocabulary import FORM_WINDOW
+from matchform.vocabulary import FORM_WINDOW, OUTCOMES
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -52,7 +53,7 @@ def _features(spark: SparkSession, args: argparse.Namespace) -> dict[str, Any]:
 def _train(spark: SparkSession, args: argparse.Namespace) -> dict[str, Any]:
     """Train and evaluate on a feature table; write the model, its predictions and its analysis."""
     require_unsaved(spark, f"{args.output}/model")
-    table = _read_features(spark, args)
+    table = rename_outcomes(_read_features(spark, args), args.labels)
     run = train_and_evaluate(table, args.model_type, args.test_share, args.seed, **args.settings)
     write_table(run.by_match(), f"{args.output}/matches")
     analyse(run).write(args.output)
@@ -110,6 +111,7 @@ def _parser() -> argparse.ArgumentParser:
     features.add_argument("--keep-keys", action="store_true", help="keep match_id and date in a CSV output")
     features.add_argument("--date-pattern", help="Spark datetime pattern of a CSV input's dates")
     train.add_argument("--model-type", choices=MODEL_TYPES, default="rf")
+    train.add_argument("--labels", nargs=3, default=OUTCOMES, help="the input's names for away, draw and home: A D H")
     train.add_argument("--test-share", type=float, default=0.2)
     train.add_argument("--seed", type=int, default=42)
     score.add_argument("--model", required=True, help="folder of a saved model")

@@ -7,9 +7,10 @@ from pyspark.sql.types import IntegralType, NumericType
 
 from matchform.functions.football import IS_DECIDED
 from matchform.functions.numbers import missing_to_zero
-from matchform.functions.sql import aliased, parsed, quoted, require_columns
+from matchform.functions.sql import aliased, choose, literal, parsed, quoted, require_columns
 from matchform.operators.running import ranked
 from matchform.operators.skew import lookup
+from matchform.vocabulary import OUTCOMES
 from matchform.workspace import store
 
 # Numbers the rows of a table whose own `match_id` is not a whole number.
@@ -43,6 +44,15 @@ def feature_matrix(table: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return decided.selectExpr(*keys, "outcome", *aliased(feature_values(feature_names(table))), *keep)
 
 
+def rename_outcomes(table: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Translate a table's own `labels` for an away win, a draw and a home win. Any other outcome stays as it is."""
+    require_columns(table, ["outcome"], "feature table")
+    if not len(labels) == len(set(labels)) == len(OUTCOMES):
+        raise ValueError(f"Give a different label for each of {', '.join(OUTCOMES)}")
+    renamed = choose("string(outcome)", {label: literal(name) for label, name in zip(labels, OUTCOMES)})
+    return table.withColumns(parsed({"outcome": f"coalesce({renamed}, string(outcome))"}))
+
+
 class LabelCodec:
     """Numbers the distinct labels of a column from 0, in code point order.
 

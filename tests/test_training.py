@@ -54,6 +54,15 @@ def test_training_needs_a_known_model_type_and_an_outcome(spark, tmp_path):
         train_from_csv(spark, str(tmp_path))
 
 
+def test_a_table_may_bring_its_own_labels(spark, command, tmp_path):
+    lines = [f"{n},{n % 3},{'ADH'[n % 3]}" for n in range(60)] + ["60,0,void"]
+    (tmp_path / "table.csv").write_text("\n".join(["match_id,x,outcome", *lines]))
+    settings = ["--settings", '{"trees": 3}']
+    assert command("train", tmp_path / "table.csv", tmp_path / "run", "--labels", *"ADH", *settings)["accuracy"] == 1
+    matches = spark.read.parquet(str(tmp_path / "run/matches"))
+    assert_same_rows(matches.select("match_id", "outcome"), [(n, OUTCOMES[n % 3]) for n in range(60)])
+
+
 def test_text_ids_survive_training(spark):
     table = spark.range(40).selectExpr("'m-' || id AS match_id", "id % 2 AS x", "if(x = 0, 'draw', 'home') AS outcome")
     run = train_and_evaluate(table, trees=3)
