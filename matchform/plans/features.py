@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchform.features import cleaning, context, fixtures, form, matches, table
+from matchform.features import cleaning, context, fixtures, form, matches, squad, table
 from matchform.jobs.features import build_feature_table
 from matchform.sources.tables import read_table
 from matchform.vocabulary import HEADER_COLUMNS
@@ -96,5 +96,10 @@ def player_form(spark: SparkSession, data_dir: str) -> DataFrame:
     return context.player_form(read_table(spark, data_dir, "shot_log"), match_table(spark, data_dir))
 
 
+def squad_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each side's trailing xG, split between players who still take shots and those who have lately gone missing."""
+    return squad.squad_availability(read_table(spark, data_dir, "shot_log"), stored_match_table(spark, data_dir))
+
+
 def _stored_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return matches.team_timeline(stored_match_table(spark, data_dir))

@@ -1,12 +1,18 @@
 """Queries that describe teams and competitions."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matchform.features.matches import match_table, team_timeline
 from matchform.league import adjusted_ratings, chances, elo, standings
+from matchform.league.outlook import SeasonOutlook
 from matchform.plans.features import stored_match_table
 from matchform.sources.tables import read_table
 
+# The moment from which the latest season is projected and simulated.
+OUTLOOK_CUTOFF = datetime(2025, 3, 1)
+
 
 def season_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """League tables with expected goals, for every competition and season."""
@@ -31,3 +37,19 @@ def opponent_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_elo_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elo ratings of all teams, month by month."""
     return elo.monthly_elo_ratings(team_timeline(stored_match_table(spark, data_dir)))
+
+
+def season_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points that each team can expect to end the season with, as seen from the start of March."""
+    return _outlook(spark, data_dir).projection()
+
+
+def season_simulation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's chance of every final place, from 10,000 runs of the fixtures left at the start of March."""
+    return _outlook(spark, data_dir).simulation()
+
+
+def _outlook(spark: SparkSession, data_dir: str) -> SeasonOutlook:
+    matches = match_table(read_table(spark, data_dir, "shot_log"), ["competition"])
+    notices, forecasts = (read_table(spark, data_dir, name) for name in ("fixture_notices", "fixture_forecasts"))
+    return SeasonOutlook.at(OUTLOOK_CUTOFF, matches, notices, forecasts)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchform.market import backtests, odds
+from matchform.market import alerts, backtests, odds
 from matchform.sources.tables import read_table
 
 
@@ -28,5 +28,10 @@ def value_bet_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.value_bet_backtest(*_forecasts_quotes_matches(spark, data_dir))
 
 
+def closing_line_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pre-match value alert beside its bookmaker's closing price: did the market follow the model?"""
+    return alerts.closing_line_value(*_forecasts_quotes_matches(spark, data_dir))
+
+
 def _forecasts_quotes_matches(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in ("match_forecasts", "odds_quotes", "processed_matches")]

@@ -20,6 +20,10 @@ SCHEMAS = {
         "notice_id bigint, match_id bigint, announced_at timestamp_ntz, date timestamp_ntz, "
         "home_team string, away_team string, competition string"
     ),
+    "fixture_forecasts": (
+        "forecast_id bigint, match_id bigint, scored_at timestamp_ntz, "
+        "prob_away double, prob_draw double, prob_home double"
+    ),
     "processed_matches": (
         "match_id bigint, date timestamp_ntz, home_team string, away_team string, "
         + "".join(f"{name} double, " for name in FORM_FEATURES)
@@ -58,10 +62,10 @@ def shot(match_id, day, home_team, away_team, **values) -> dict:
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
-    """All six tables."""
+    """All seven tables."""
     dice = random.Random(seed)
     shots, matches = _shots(dice), _processed_matches(dice)
-    return {
+    tables = {
         "shot_log": shots,
         "shot_csv_lines": _csv_lines(dice, shots),
         "fixture_notices": _notices(dice),
@@ -69,6 +73,11 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         "match_forecasts": _forecasts(dice, matches),
         "odds_quotes": _quotes(dice, matches),
     }
+    tables["fixture_notices"] += [
+        row | {"notice_id": -1 - number, "date": datetime(2025, 4, 1), "competition": dice.choice(["League", None])}
+        for number, row in enumerate(_notices(dice)[:60])
+    ]
+    return tables | {"fixture_forecasts": _forecasts(dice, matches)}
 
 
 def _kickoff(dice: random.Random) -> datetime:
