@@ -46,8 +46,7 @@ def _features(spark: SparkSession, args: argparse.Namespace) -> dict[str, Any]:
         result = build_feature_csv(spark, args.input, args.output, *options)
     else:
         result = build_feature_table(spark.read.parquet(args.input), args.output, args.rejects, args.window)
-    left_out = {"refused_lines": result.refused_lines, "set_aside_matches": result.set_aside_matches}
-    return {"rows": result.row_count, **left_out, "columns": result.columns}
+    return {"rows": result.row_count, **result.summary(), "columns": result.columns}
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> dict[str, Any]:
@@ -109,7 +108,7 @@ def _parser() -> argparse.ArgumentParser:
     features.add_argument("--window", type=int, default=FORM_WINDOW, help="matches that form looks back over")
     features.add_argument("--rejects", help="folder for refused lines and for matches without a date or team")
     features.add_argument("--keep-keys", action="store_true", help="keep match_id and date in a CSV output")
-    features.add_argument("--date-pattern", help="Spark datetime pattern of a CSV input's dates")
+    features.add_argument("--date-pattern", help="Spark datetime pattern of a CSV input's dates, if not ISO days or times")
     train.add_argument("--model-type", choices=MODEL_TYPES, default="rf")
     train.add_argument("--labels", nargs=3, default=OUTCOMES, help="the input's names for away, draw and home: A D H")
     train.add_argument("--test-share", type=float, default=0.2)

@@ -13,10 +13,14 @@ MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None")
 # Quantifiers are possessive, so that a very long line neither backtracks nor overflows the stack.
 INTEGER = r"[+-]?+\d++"
 NUMBER = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
-_TIMESTAMP = r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
 
+FULL_TIME = "yyyy-MM-dd HH:mm:ss"
+
+# The spellings that a plain cast can read, which is faster than a pattern.
+_TIME_SHAPES = {FULL_TIME: r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", None: r"\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?"}
+
 
 def looks_like(text: str, pattern: str) -> str:
     """Whether the whole text fits a regular expression."""
@@ -59,9 +63,9 @@ def whole_number(text: str) -> str:
              WHEN {looks_like(text, NUMBER)} AND {number} = floor({number}) THEN try_cast({number} AS bigint) END"""
 
 
-def timestamp(text: str, pattern: str | None = None) -> str:
-    """The text as a zoneless timestamp, or null. The default pattern is `yyyy-MM-dd HH:mm:ss`."""
-    if pattern is None:
-        return f"if({looks_like(text, _TIMESTAMP)}, try_cast({text} AS timestamp_ntz), NULL)"
+def timestamp(text: str, pattern: str | None = FULL_TIME) -> str:
+    """The text as a zoneless timestamp, or null. With no pattern: a day, perhaps with a time after a space or `T`."""
+    if pattern in _TIME_SHAPES:
+        return f"if({looks_like(text, _TIME_SHAPES[pattern])}, try_cast({text} AS timestamp_ntz), NULL)"
     arguments = f"{text}, {literal(pattern)}"
     return f"if(try_to_timestamp({arguments}) IS NULL, NULL, to_timestamp_ntz({arguments}))"

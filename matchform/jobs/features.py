@@ -1,47 +1,84 @@
 """The feature job: from a shot log to a stored, model-ready table."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from matchform.features.matches import IS_PLACEABLE, roll_up, settle
 from matchform.features.table import features_of_matches
-from matchform.functions.sql import named
+from matchform.functions.sql import call, literal, named
 from matchform.sources.feature_csv import read_feature_csv, write_feature_csv
 from matchform.sources.files import require_apart
-from matchform.sources.shot_csv import ShotCsv
+from matchform.sources.shot_csv import LineCounts, ShotCsv
 from matchform.sources.tables import write_table
 from matchform.vocabulary import FORM_WINDOW
 from matchform.workspace import store_measured
 
 log = logging.getLogger(__name__)
 
+_MATCH_MEASURES = {"matches": "count(*)", "set_aside_matches": f"count_if(NOT {IS_PLACEABLE})"}
+_DATE_MEASURES = {"first_date": "string(min(date))", "last_date": "string(max(date))"}
+_ROW_MEASURES = {"row_count": "count(*)", "midnight_rows": "count_if(hour = 0)", **_DATE_MEASURES}
+
 
 @dataclass(frozen=True)
 class FeatureJobResult:
-    """The stored feature table as read back, its size, and how much of the input was left out."""
+    """The stored feature table as read back, and an account of the input that did not reach it.
+
+    `midnight_rows` shows how many rows may owe their `hour` of 0 to a date without a time. `first_date` and
+    `last_date` span the written kick-offs. Only CSV input has `lines`.
+    """
 
     table: DataFrame
-    row_count: int
+    matches: int
     set_aside_matches: int
-    refused_lines: int = 0
+    row_count: int
+    midnight_rows: int
+    first_date: str | None
+    last_date: str | None
+    lines: LineCounts | None = None
 
     @property
     def columns(self) -> list[str]:
         return self.table.columns
 
+    @property
+    def refused_lines(self) -> int:
+        return self.lines.refused_lines if self.lines else 0
+
+    def summary(self) -> dict[str, int | str | None]:
+        """All figures by name. Each match is set aside, is some team's debut, or has a feature row."""
+        return (asdict(self.lines) if self.lines else {}) | {
+            "matches": self.matches,
+            "set_aside_matches": self.set_aside_matches,
+            "debut_matches": self.matches - self.set_aside_matches - self.row_count,
+            "feature_rows": self.row_count,
+            "midnight_rows": self.midnight_rows,
+            "first_date": self.first_date,
+            "last_date": self.last_date,
+        }
+
+    def report(self) -> DataFrame:
+        """The summary as one typed row, for a log of runs."""
+        figures = [
+            f"cast({literal(value)} AS {'timestamp_ntz' if name in _DATE_MEASURES else 'bigint'}) AS {name}"
+            for name, value in self.summary().items()
+        ]
+        return self.table.sparkSession.range(1, numPartitions=1).selectExpr(*figures)
+
 
 def build_feature_table(
     shots: DataFrame, output_path: str, rejects_path: str | None = None, window: int = FORM_WINDOW
 ) -> FeatureJobResult:
     """Write the feature table of `shots` as Parquet, in place of any earlier one.
 
-    Matches without a date or a team are left out, and listed in `<rejects_path>/matches` if that is given.
+    Matches without a date or a team are left out, and listed with the `reason` in `<rejects_path>/matches` if that
+    is given.
     """
-    (features, set_aside), written = _features(shots, rejects_path, window), Observation()
-    table = write_table(features.observe(written, *named({"rows": "count(*)"})), output_path)
-    return _report(FeatureJobResult(table, written.get["rows"], set_aside), output_path)
+    features, counted, written = _features(shots, rejects_path, window)
+    table = write_table(features, output_path)
+    return _logged(FeatureJobResult(table, **counted, **written.get), output_path)
 
 
 def build_feature_csv(
@@ -56,31 +93,35 @@ def build_feature_csv(
     """Read shot-log CSV files and write their feature table as headed CSV, in place of any earlier one.
 
     A missing input raises FileNotFoundError before anything is written. If `rejects_path` is given, refused
-    lines go to `<rejects_path>/lines` and matches without a date or a team to `<rejects_path>/matches`.
-    `keep_keys` adds `match_id` and `date` to the output.
+    lines go to `<rejects_path>/lines` and matches without a date or a team to `<rejects_path>/matches`, each with
+    the reason. `keep_keys` adds `match_id` and `date` to the output. Without a `date_pattern`, any line may spell
+    its date as `2021-08-07 15:00:00`, `2021-08-07T15:00:00` or `2021-08-07`, which is midnight.
     """
     for path in filter(None, (output_path, rejects_path)):
         require_apart(spark, input_path, path)
     files = ShotCsv(spark, input_path, date_pattern)
-    rejects = write_table(files.rejects(), f"{rejects_path}/lines") if rejects_path else files.rejects()
-    refused = rejects.selectExpr("coalesce(sum(copies), 0)").first()[0]
-    features, set_aside = _features(files.shots(), rejects_path, window)
+    if rejects_path:
+        write_table(files.rejects(), f"{rejects_path}/lines")
+    features, counted, written = _features(files.shots(), rejects_path, window)
     if not keep_keys:
         features = features.drop("match_id", "date")
-    row_count = write_feature_csv(features, output_path)
+    write_feature_csv(features, output_path)
     table = read_feature_csv(spark, output_path, features.schema)
-    return _report(FeatureJobResult(table, row_count, set_aside, refused), output_path)
+    return _logged(FeatureJobResult(table, **counted, **written.get, lines=files.counts), output_path)
 
 
-def _features(shots: DataFrame, rejects_path: str | None, window: int) -> tuple[DataFrame, int]:
-    """The features, and the number of matches that were set aside."""
-    matches, counted = store_measured(settle(roll_up(shots)), "matches", {"set_aside": f"count_if(NOT {IS_PLACEABLE})"})
+def _features(shots: DataFrame, rejects_path: str | None, window: int) -> tuple[DataFrame, dict[str, int], Observation]:
+    """The features, the counts of matches, and the measures that writing the features will take."""
+    matches, counted = store_measured(settle(roll_up(shots)), "matches", _MATCH_MEASURES)
     if rejects_path:
-        write_table(matches.where(f"NOT {IS_PLACEABLE}"), f"{rejects_path}/matches")
-    return features_of_matches(matches.where(IS_PLACEABLE), window), counted["set_aside"]
+        gaps = [f"if({name} IS NULL, 'no_{name}', NULL)" for name in ("date", "home_team", "away_team")]
+        reason = f"array_join({call('array', gaps)}, ',') AS reason"
+        write_table(matches.where(f"NOT {IS_PLACEABLE}").selectExpr("*", reason), f"{rejects_path}/matches")
+    features, written = features_of_matches(matches.where(IS_PLACEABLE), window), Observation()
+    return features.observe(written, *named(_ROW_MEASURES)), counted, written
 
 
-def _report(result: FeatureJobResult, path: str) -> FeatureJobResult:
+def _logged(result: FeatureJobResult, path: str) -> FeatureJobResult:
     log.info("Wrote %d matches to %s with the columns %s", result.row_count, path, ", ".join(result.columns))
     if result.refused_lines or result.set_aside_matches:
         log.warning("Refused %d lines and set aside %d matches", result.refused_lines, result.set_aside_matches)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from matchform.features.profile import column_profile
+from matchform.functions.csv_text import FULL_TIME
 from matchform.functions.sql import named
-from matchform.jobs.features import build_feature_csv
+from matchform.jobs.features import FeatureJobResult, build_feature_csv
 from matchform.sources.feature_csv import read_feature_csv, write_feature_csv
 from matchform.sources.shot_csv import EXPORTED_FILE_ID, ShotCsv, export_lines
 from matchform.sources.tables import read_table
@@ -14,23 +15,28 @@ from matchform.workspace import scratch_path
 
 def shot_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed shots of the archived CSV files. Refused lines are set aside with their file."""
-    files = ShotCsv(spark, _export_shot_files(spark, data_dir))
+    files = ShotCsv(spark, _land(read_table(spark, data_dir, "shot_csv_lines")))
     files.rejects().write.parquet(scratch_path(spark, "rejected-lines"))
     return files.shots().selectExpr(f"{EXPORTED_FILE_ID} AS file_id", *SHOT_COLUMNS)
 
 
 def shot_csv_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What would become of every line of every archived CSV file in a load."""
-    parts = ShotCsv(spark, _export_shot_files(spark, data_dir)).audit()
+    parts = ShotCsv(spark, _land(read_table(spark, data_dir, "shot_csv_lines"))).audit()
     counts = {name: f"sum({name})" for name in parts.columns if name.endswith("_lines")}
     return parts.groupBy(*named({"file_id": EXPORTED_FILE_ID}), "missing_columns").agg(*named(counts))
 
 
 def feature_job_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole feature job, from shot-log CSV files to the model-ready CSV, which is read back."""
+    return run_feature_job(read_table(spark, data_dir, "shot_csv_lines"), FULL_TIME).table
+
+
+def run_feature_job(lines: DataFrame, date_pattern: str | None = None) -> FeatureJobResult:
+    """Land an archive of CSV lines as files, and run the feature job on them in a scratch folder."""
+    spark, files = lines.sparkSession, _land(lines)
     folder = scratch_path(spark, "feature-job")
-    shot_files = _export_shot_files(spark, data_dir)
-    return build_feature_csv(spark, shot_files, f"{folder}/features", f"{folder}/rejects").table
+    return build_feature_csv(spark, files, f"{folder}/features", f"{folder}/rejects", date_pattern=date_pattern)
 
 
 def feature_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +54,7 @@ def export_match_archive(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
-def _export_shot_files(spark: SparkSession, data_dir: str) -> str:
-    folder = scratch_path(spark, "shot-csv")
-    export_lines(read_table(spark, data_dir, "shot_csv_lines"), folder)
+def _land(lines: DataFrame) -> str:
+    folder = scratch_path(lines.sparkSession, "shot-csv")
+    export_lines(lines, folder)
     return folder

@@ -1,5 +1,7 @@
 """Shot logs as headed CSV files whose columns differ in order from file to file."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from matchform.functions import csv_text
@@ -9,7 +11,7 @@ from matchform.operators.skew import lookup
 from matchform.session import tasks_for
 from matchform.sources.files import require_input
 from matchform.vocabulary import SHOT_COLUMNS
-from matchform.workspace import store
+from matchform.workspace import store_measured
 
 # The header names that a file must have, in the order of SHOT_COLUMNS.
 REQUIRED_NAMES = ("match_id", "date", "home_team", "away_team", "home_goals", "away_goals", "h_a", "result", "xG")
@@ -26,18 +28,36 @@ _FILE_AND_LINE = {
 }
 
 
+@dataclass(frozen=True)
+class LineCounts:
+    """The lines after the files' headers are empty, refused or accepted. Some accepted ones name no match."""
+
+    data_lines: int
+    empty_lines: int
+    refused_lines: int
+    accepted_lines: int
+    no_match_lines: int
+
+
 class ShotCsv:
     """The CSV files at a path, folder or glob pattern, parsed once and judged line by line.
 
     Files are read as splittable text, so a very large one is shared among tasks. No record may span lines.
-    `date_pattern` is a Spark datetime pattern, by default `yyyy-MM-dd HH:mm:ss`.
+    `date_pattern` is a Spark datetime pattern, by default `yyyy-MM-dd HH:mm:ss`. None also accepts a `T` for the
+    space, and a day alone. `counts` says what became of the lines.
     """
 
-    def __init__(self, spark: SparkSession, path: str, date_pattern: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, date_pattern: str | None = csv_text.FULL_TIME):
         require_input(spark, path)
         text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-        lines = lookup(text.selectExpr(*aliased(_FILE_AND_LINE)), store(_headers(text), "csv-headers"), ["file"])
-        self._lines = store(_judge(lines, date_pattern), "csv-lines")
+        header_counts = {"lines": "count(*)", "empty": "count_if(header = '')"}
+        headers, heads = store_measured(_headers(text), "csv-headers", header_counts)
+        lines = lookup(text.selectExpr(*aliased(_FILE_AND_LINE)), headers, ["file"])
+        line_counts = {verdict: f"count_if(verdict = '{verdict}')" for verdict in ("empty", "accepted")}
+        line_counts |= {"lines": "count(*)", "no_match": "count_if(verdict = 'accepted' AND match_id IS NULL)"}
+        self._lines, seen = store_measured(_judge(lines, date_pattern), "csv-lines", line_counts)
+        data, empty = (seen[name] - heads[name] for name in header_counts)
+        self.counts = LineCounts(data, empty, data - empty - seen["accepted"], seen["accepted"], seen["no_match"])
 
     def shots(self) -> DataFrame:
         """One row per accepted line: its `file` and the nine typed values."""
@@ -55,7 +75,7 @@ class ShotCsv:
         return counted.groupBy("file", "missing_columns").agg(*named({"data_lines": "sum(copies)", **per_verdict}))
 
 
-def read_shot_csv(spark: SparkSession, path: str, date_pattern: str | None = None) -> DataFrame:
+def read_shot_csv(spark: SparkSession, path: str, date_pattern: str | None = csv_text.FULL_TIME) -> DataFrame:
     """The accepted shots of the CSV files at `path`."""
     return ShotCsv(spark, path, date_pattern).shots().drop("file")
 

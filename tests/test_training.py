@@ -8,11 +8,12 @@ import pytest
 from matchform.cli import main
 from matchform.features.matrix import feature_matrix
 from matchform.jobs.analysis import analyse
+from matchform.jobs.features import build_feature_csv
 from matchform.jobs.training import train_and_evaluate, train_from_csv, train_from_shots
 from matchform.models.catalog import load_model
 from matchform.models.validation import walk_forward
 from matchform.operators.sampling import class_quotas
-from matchform.plans import models
+from matchform.plans import ingest, models
 from matchform.plans.sql import statement
 from matchform.sources.files import matching_paths
 from matchform.sources.tables import read_table, table_path
@@ -75,10 +76,29 @@ def test_the_feature_job_reports_what_it_left_out(command, tmp_path):
     lines = ["1,2021-08-07,A,B,1,0,h,Goal,0.5"] * 2 + ["2,2021-08-07 15:00:00,A,,1,0,h,Goal,0.5"]
     header = "match_id,date,home_team,away_team,home_goals,away_goals,h_a,result,xG"
     (tmp_path / "shots.csv").write_text("\n".join([header, *lines]))
-    built = command("features", tmp_path / "shots.csv", tmp_path / "features")
+    built = command("features", tmp_path / "shots.csv", tmp_path / "features", "--date-pattern", "yyyy-MM-dd HH:mm:ss")
     assert (built["rows"], built["refused_lines"], built["set_aside_matches"]) == (0, 2, 1)
 
 
+def test_the_feature_job_reads_ordinary_dates_and_accounts_for_everything(spark, tmp_path):
+    header = "match_id,date,home_team,away_team,home_goals,away_goals,h_a,result,xG"
+    played = ["1,2021-08-07 15:00:00,A,B", "2,2021-08-14,B,A", "3,2021-08-21T12:30:00,A,B"]
+    impossible = ["4,2021-02-30,A,B", "4,2021-08-07T25:00:00,A,B", "4,2021-08,A,B", header]
+    (tmp_path / "shots").mkdir()
+    (tmp_path / "shots/a.csv").write_text("\n".join([header, *played, played[0], *impossible, "", "5,,A,", ",,A,B"]))
+    (tmp_path / "shots/b.csv").write_text("\n\n6\n")
+    result = build_feature_csv(spark, *(str(tmp_path / name) for name in ("shots", "features", "rejects")))
+    span = datetime(2021, 8, 14), datetime(2021, 8, 21, 12, 30)
+    assert_same_rows(result.report(), [(13, 2, 5, 6, 1, 4, 1, 1, 2, 1, *span)])
+    set_aside = spark.read.parquet(str(tmp_path / "rejects/matches"))
+    assert_same_rows(set_aside.select("match_id", "reason"), [(5, "no_date,no_away_team")])
+
+
+def test_a_feature_job_without_lines_still_reports(spark, empty_dir):
+    report = ingest.run_feature_job(read_table(spark, empty_dir, "shot_csv_lines")).report()
+    assert_same_rows(report, [(*[0] * 10, None, None)])
+
+
 def test_a_restarted_run_trains_on_the_stored_features(spark, data_dir, tmp_path):
     shots, path = read_table(spark, data_dir, "shot_log"), str(tmp_path / "features")
     first = train_from_shots(shots, path, trees=5)
