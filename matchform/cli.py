@@ -12,7 +12,7 @@ from matchform.features.matrix import rename_outcomes
 from matchform.jobs.analysis import analyse
 from matchform.jobs.features import build_feature_csv, build_feature_table
 from matchform.jobs.prediction import predict_fixtures
-from matchform.jobs.training import train_and_evaluate
+from matchform.jobs.training import train_and_evaluate, train_on_own_classes
 from matchform.models.base import require_unsaved
 from matchform.models.catalog import MODEL_TYPES, load_model
 from matchform.models.forest import ForestSettings
@@ -53,10 +53,12 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> dict[str, Any]:
     """Train and evaluate on a feature table; write the model, its predictions and its analysis."""
     require_unsaved(spark, f"{args.output}/model")
     table = rename_outcomes(_read_features(spark, args), args.labels)
-    run = train_and_evaluate(table, args.model_type, args.test_share, args.seed, **args.settings)
-    write_table(run.by_match(), f"{args.output}/matches")
-    analyse(run).write(args.output)
-    run.model.save(f"{args.output}/model")
+    if args.own_classes:
+        run = train_on_own_classes(table, test_share=args.test_share, seed=args.seed, **args.settings)
+    else:
+        run = train_and_evaluate(table, args.model_type, args.test_share, args.seed, **args.settings)
+        analyse(run).write(args.output)
+    run.write(args.output)
     return {"accuracy": run.evaluation.accuracy, "log_loss": run.evaluation.log_loss, "features": run.feature_names}
 
 
@@ -109,7 +111,9 @@ def _parser() -> argparse.ArgumentParser:
     features.add_argument("--rejects", help="folder for refused lines and for matches without a date or team")
     features.add_argument("--keep-keys", action="store_true", help="keep match_id and date in a CSV output")
     features.add_argument("--date-pattern", help="Spark datetime pattern of a CSV input's dates, if not ISO days or times")
-    train.add_argument("--model-type", choices=MODEL_TYPES, default="rf")
+    learner = train.add_mutually_exclusive_group()
+    learner.add_argument("--model-type", choices=MODEL_TYPES, default="rf")
+    learner.add_argument("--own-classes", action="store_true", help="fit a forest to whatever outcomes the input has")
     train.add_argument("--labels", nargs=3, default=OUTCOMES, help="the input's names for away, draw and home: A D H")
     train.add_argument("--test-share", type=float, default=0.2)
     train.add_argument("--seed", type=int, default=42)

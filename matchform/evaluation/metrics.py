@@ -4,12 +4,12 @@ Each metric is one aggregate that combines map-side, for the whole table or for
 """
 
 from collections.abc import Sequence
-from itertools import product
+from itertools import product, starmap
 
 from pyspark.sql import DataFrame
 
 from matchform.functions.numbers import add_up, missing_to_zero, ratio_or_zero, share
-from matchform.functions.probabilities import CONFIDENCE, IS_RIGHT, PREDICTED, entropy, log_loss
+from matchform.functions.probabilities import CONFIDENCE, IS_RIGHT, PREDICTED, entropy, likeliest, log_loss
 from matchform.functions.sql import call, literal, named, rows_of, struct
 from matchform.vocabulary import OUTCOMES
 
@@ -40,14 +40,21 @@ def confusion_matrix(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return _count_cells(scored, by).selectExpr(*by, cells)
 
 
-def classification_report(scored: DataFrame, by: Sequence[str] = (), every_label: bool = False) -> DataFrame:
+def classification_report(
+    scored: DataFrame, by: Sequence[str] = (), every_label: bool = False, classes: Sequence[str] = OUTCOMES
+) -> DataFrame:
     """Precision, recall, F1 and support of each label, and their macro and weighted averages.
 
     A label that neither happened nor was predicted is left out, unless `every_label` is set.
     """
-
-    def label_line(label: str) -> str:
-        hits, support, guesses = _cell(label, label), _support(label), add_up(_cell(truth, label) for truth in OUTCOMES)
+    tallies = {"total": "count(*)", "hits": "count_if(outcome = guess)"}
+    for index, label in enumerate(map(literal, classes)):
+        tallies[f"hits_{index}"] = f"count_if(outcome = {label} AND guess = {label})"
+        tallies[f"support_{index}"] = f"count_if(outcome = {label})"
+        tallies[f"guesses_{index}"] = f"count_if(guess = {label})"
+
+    def label_line(index: int, label: str) -> str:
+        hits, support, guesses = f"hits_{index}", f"support_{index}", f"guesses_{index}"
         line = {
             "label": literal(label),
             "precision": ratio_or_zero(hits, guesses),
@@ -62,11 +69,13 @@ def classification_report(scored: DataFrame, by: Sequence[str] = (), every_label
         return struct({"label": literal(label), **means, "support": "total"})
 
     averages = [average_line("macro avg", "1", "size(lines)"), average_line("weighted avg", "line.support", "total")]
-    right = add_up(_cell(label, label) for label in OUTCOMES)
     return (
-        _count_cells(scored, by)
-        .selectExpr("*", f"array_compact({call('array', map(label_line, OUTCOMES))}) AS lines")
-        .selectExpr(*by, f"inline(lines || {call('array', averages)})", f"{right} / total AS accuracy")
+        scored.selectExpr(*by, "outcome", f"{likeliest(classes)} AS guess")
+        .groupBy(*by)
+        .agg(*named(tallies))
+        .where("total > 0")
+        .selectExpr("*", f"array_compact({call('array', starmap(label_line, enumerate(classes)))}) AS lines")
+        .selectExpr(*by, f"inline(lines || {call('array', averages)})", "hits / total AS accuracy")
     )
 
 

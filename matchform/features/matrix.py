@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegralType, NumericType
 
-from matchform.functions.football import IS_DECIDED
 from matchform.functions.numbers import missing_to_zero
-from matchform.functions.sql import aliased, choose, literal, parsed, quoted, require_columns
+from matchform.functions.sql import aliased, choose, is_one_of, literal, parsed, quoted, require_columns
 from matchform.operators.running import ranked
 from matchform.operators.skew import lookup
 from matchform.vocabulary import OUTCOMES
@@ -33,17 +32,27 @@ def feature_values(names: Sequence[str]) -> dict[str, str]:
     return {name: missing_to_zero(quoted(name)) for name in names}
 
 
-def feature_matrix(table: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """`match_id`, `outcome` and the features of the decided matches, followed by the columns `keep`.
+def feature_matrix(table: DataFrame, keep: Sequence[str] = (), classes: Sequence[str] = OUTCOMES) -> DataFrame:
+    """`match_id`, `outcome`, the features and the columns `keep` of the matches whose outcome is one of `classes`.
 
     A `match_id` of any type is kept as it is, and a table without one gets row numbers.
     """
     require_columns(table, ["outcome"], "feature table")
-    decided = _with_match_ids(table.withColumns(parsed({"outcome": "string(outcome)"})).where(IS_DECIDED))
+    labelled = table.withColumns(parsed({"outcome": "string(outcome)"}))
+    decided = _with_match_ids(labelled.where(is_one_of("outcome", classes)))
     keys = dict.fromkeys(["match_id", row_key(decided)])
     return decided.selectExpr(*keys, "outcome", *aliased(feature_values(feature_names(table))), *keep)
 
 
+def found_classes(table: DataFrame, most: int) -> tuple[str, ...]:
+    """The distinct non-null outcomes as text, in code point order. More than `most` raise ValueError."""
+    require_columns(table, ["outcome"], "feature table")
+    labels = table.selectExpr("string(outcome) AS label").dropna().distinct().take(most + 1)
+    if len(labels) > most:
+        raise ValueError(f"The outcome has more than {most} different values, too many for classes")
+    return tuple(sorted(row["label"] for row in labels))
+
+
 def rename_outcomes(table: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Translate a table's own `labels` for an away win, a draw and a home win. Any other outcome stays as it is."""
     require_columns(table, ["outcome"], "feature table")

@@ -1,9 +1,9 @@
 """Expressions over a row that holds one probability column per outcome and, for losses, its `outcome`."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from matchform.functions.numbers import add_up
-from matchform.functions.sql import call, choose, literal
+from matchform.functions.sql import call, choose, literal, quoted
 from matchform.vocabulary import OUTCOMES, PROBABILITY_COLUMNS
 
 # Probabilities are kept this far from 0 and 1, so that no loss is infinite.
@@ -18,14 +18,35 @@ PREDICTED = f"CASE {CONFIDENCE} WHEN prob_away THEN 'away' WHEN prob_draw THEN '
 IS_RIGHT = f"({PREDICTED} = outcome)"
 
 
-def true_probability(prefix: str = "prob") -> str:
+def probability_columns(classes: Sequence[str], prefix: str = "prob") -> list[str]:
+    """`<prefix>_<class>` for each class.
+
+    Underscores are added where Spark, which ignores case, could not tell a name from an earlier one, or would
+    take a part of it for a variable.
+    """
+    names: dict[str, str] = {}
+    for label in classes:
+        name = f"{prefix}_{label}".replace("${", "$_{")
+        while name.upper().casefold() in names:
+            name += "_"
+        names[name.upper().casefold()] = name
+    return list(names.values())
+
+
+def likeliest(classes: Sequence[str]) -> str:
+    """Like `PREDICTED`, for any classes. Ties go to the earliest."""
+    chances = call("array", map(quoted, probability_columns(classes)))
+    return f"{literal(classes)}[int(array_position({chances}, array_max({chances}))) - 1]"
+
+
+def true_probability(prefix: str = "prob", classes: Sequence[str] = OUTCOMES) -> str:
     """The probability that the columns `<prefix>_<outcome>` gave to what really happened."""
-    return choose("outcome", {label: f"{prefix}_{label}" for label in OUTCOMES})
+    return choose("outcome", dict(zip(classes, map(quoted, probability_columns(classes, prefix)))))
 
 
-def log_loss(prefix: str = "prob") -> str:
+def log_loss(prefix: str = "prob", classes: Sequence[str] = OUTCOMES) -> str:
     """-ln of the true outcome's probability."""
-    return f"(-ln(least(greatest({true_probability(prefix)}, {literal(EPSILON)}), {literal(1 - EPSILON)})))"
+    return f"(-ln(least(greatest({true_probability(prefix, classes)}, {literal(EPSILON)}), {literal(1 - EPSILON)})))"
 
 
 def brier_score(prefix: str = "prob") -> str:

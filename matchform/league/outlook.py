@@ -25,6 +25,7 @@ from matchform.workspace import store, store_counted
 
 ENTRANT = ("competition", "team")
 
+_TIE_BREAKS = [("goal_difference", "descending"), ("goals_for", "descending"), ("team", "ascending")]
 _RUNS_PER_BLOCK = 1000
 _DRAWS_PER_TASK = 200_000_000
 _PLACINGS_PER_TASK = 20_000_000
@@ -81,7 +82,7 @@ class SeasonOutlook:
         blocks = starts.repartition(tasks, *keys).groupBy(*keys).cogroup(gains.repartition(tasks, *keys).groupBy(*keys))
 
         def place(table: pa.Table, gained: pa.Table) -> pa.Table:
-            table = table.sort_by([("goal_difference", "descending"), ("goals_for", "descending"), ("team", "ascending")])
+            table = table.sort_by(_TIE_BREAKS)
             points = table["points"].to_numpy()[:, None].repeat(table["runs"][0].as_py(), axis=1)
             additions = pc.list_flatten(gained["points"]).to_numpy().reshape(-1, points.shape[1])
             np.add.at(points, pc.index_in(gained["team"], table["team"]).to_numpy(), additions)

@@ -11,12 +11,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.evaluation.metrics import HEADLINE_METRICS, classification_report
-from matchform.functions.football import IS_DECIDED
-from matchform.functions.probabilities import PREDICTED
-from matchform.functions.sql import literal, parsed, require_columns, rows_of
+from matchform.evaluation.metrics import classification_report
+from matchform.functions.numbers import share
+from matchform.functions.probabilities import likeliest, log_loss, probability_columns
+from matchform.functions.sql import is_one_of, literal, parsed, require_columns, rows_of
 from matchform.sources.files import is_complete
-from matchform.vocabulary import OUTCOMES, PROBABILITY_COLUMNS
+from matchform.vocabulary import OUTCOMES
 from matchform.workspace import store_measured
 
 log = logging.getLogger(__name__)
@@ -29,36 +29,42 @@ class Evaluation:
     scored: DataFrame
     accuracy: float | None
     log_loss: float | None
+    classes: Sequence[str] = OUTCOMES
 
     @property
     def report(self) -> DataFrame:
         """Precision, recall, F1 and support per class, with macro and weighted averages."""
-        return classification_report(self.scored)
+        return classification_report(self.scored, classes=self.classes)
 
 
 class OutcomeModel(ABC):
-    """A fitted classifier from the columns `features` to the probabilities of away, draw and home."""
+    """A fitted classifier from the columns `features` to the probabilities of `classes`, usually the outcomes."""
 
-    def __init__(self, spark: SparkSession, features: Sequence[str]):
+    def __init__(self, spark: SparkSession, features: Sequence[str], classes: Sequence[str] = OUTCOMES):
         self.spark = spark
         self.features = list(features)
+        self.classes = tuple(classes)
 
     def predict_proba(self, rows: DataFrame) -> DataFrame:
-        """Add `prob_away`, `prob_draw` and `prob_home`. Missing features count as 0, as in training."""
+        """Add `prob_<class>` for each class. Missing features count as 0, as in training."""
         require_columns(rows, self.features, "table to score")
         return self._probabilities(rows)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the probabilities and `predicted`, the likeliest outcome."""
-        return self.predict_proba(rows).withColumn("predicted", F.expr(PREDICTED))
+        return self.predict_proba(rows).withColumn("predicted", F.expr(likeliest(self.classes)))
 
     def evaluate(self, rows: DataFrame) -> Evaluation:
         """Score rows with a known `outcome` once, and measure them in the same pass."""
-        measures = {"unknown": f"count(*) - count_if({IS_DECIDED})", **HEADLINE_METRICS}
+        measures = {
+            "unknown": f"count(*) - count_if({is_one_of('outcome', self.classes)})",
+            "accuracy": share("predicted = outcome"),
+            "log_loss": f"avg({log_loss(classes=self.classes)})",
+        }
         scored, measured = store_measured(self.predict(rows), "scored", measures)
         if measured["unknown"]:
-            raise ValueError(f"{measured['unknown']} rows have an outcome other than {', '.join(OUTCOMES)}")
-        return Evaluation(scored, measured["accuracy"], measured["log_loss"])
+            raise ValueError(f"{measured['unknown']} rows have an outcome other than {', '.join(self.classes)}")
+        return Evaluation(scored, measured["accuracy"], measured["log_loss"], self.classes)
 
     def feature_importances(self, top_n: int | None = None) -> DataFrame:
         """`place`, `feature` and `importance`: each feature's share of all that the model's splits gained."""
@@ -76,7 +82,7 @@ class OutcomeModel(ABC):
         """Store the model with its class and feature order. `load_model` reads it back."""
         require_unsaved(self.spark, path)
         parameters = f"parameters-{uuid.uuid4().hex}"
-        description = {"kind": type(self).__name__, "classes": OUTCOMES, "features": self.features}
+        description = {"kind": type(self).__name__, "classes": self.classes, "features": self.features}
         description |= {"parameters": parameters, **self._save_parameters(f"{path}/{parameters}")}
         text = self.spark.range(1, numPartitions=1).select(F.lit(json.dumps(description)))
         # Written last, so that whatever an interrupted attempt left behind is never read.
@@ -84,7 +90,7 @@ class OutcomeModel(ABC):
 
     @abstractmethod
     def _probabilities(self, rows: DataFrame) -> DataFrame:
-        """`rows` with the three probability columns added."""
+        """`rows` with the probability columns added."""
 
     @abstractmethod
     def _feature_gains(self) -> Sequence[float]:
@@ -98,17 +104,18 @@ class OutcomeModel(ABC):
 class Uninformed(OutcomeModel):
     """What a learner returns when it has no rows: all outcomes are equally likely."""
 
-    def __init__(self, spark: SparkSession, features: Sequence[str]):
-        super().__init__(spark, features)
+    def __init__(self, spark: SparkSession, features: Sequence[str], classes: Sequence[str] = OUTCOMES):
+        super().__init__(spark, features, classes)
         log.warning("This model had no rows to learn from")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, description: Mapping[str, Any]) -> "Uninformed":
         """There are no parameters to read."""
-        return cls(spark, description["features"])
+        return cls(spark, description["features"], description["classes"])
 
     def _probabilities(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns(parsed(dict.fromkeys(PROBABILITY_COLUMNS, literal(1 / len(OUTCOMES)))))
+        equal_chance = literal(1 / len(self.classes))
+        return rows.withColumns(parsed(dict.fromkeys(probability_columns(self.classes), equal_chance)))
 
     def _feature_gains(self) -> Sequence[float]:
         return [0.0] * len(self.features)

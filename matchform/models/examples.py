@@ -14,7 +14,10 @@ from matchform.vocabulary import OUTCOMES
 from matchform.workspace import store, store_counted, store_measured
 
 CLASSES = len(OUTCOMES)
-MAX_BINS = 256
+
+# A binned example has one byte for each bin and two for its label.
+MAX_BINS = 2**8
+MAX_CLASSES = 2**16
 
 # By default, a tree model learns from at most this many rows. That bounds its size and the cost of fitting it.
 MAX_TRAINING_ROWS = 50_000
@@ -22,10 +25,11 @@ MAX_TRAINING_ROWS = 50_000
 _LARGEST_FLOAT = float(np.finfo(np.float32).max)
 _ROWS_PER_BLOCK = 8192
 
-# The position of a row's `outcome` in class order. Any other outcome fails the job.
-LABEL_INDEX = f"""coalesce(
-    {choose("outcome", {label: index for index, label in enumerate(OUTCOMES)})},
-    raise_error(concat_ws(' ', 'Cannot learn from the outcome', outcome)))"""
+
+def label_index(classes: Sequence[str] = OUTCOMES) -> str:
+    """The position of a row's `outcome` in class order. Any other outcome fails the job."""
+    position = choose("outcome", {label: index for index, label in enumerate(classes)})
+    return f"coalesce({position}, raise_error(concat_ws(' ', 'Cannot learn from the outcome', outcome)))"
 
 
 def feature_array(features: Sequence[str]) -> str:
@@ -36,7 +40,13 @@ def feature_array(features: Sequence[str]) -> str:
 
 
 def training_blocks(
-    rows: DataFrame, features: Sequence[str], bins: int, max_rows: int, seed: int, group: str = "''"
+    rows: DataFrame,
+    features: Sequence[str],
+    bins: int,
+    max_rows: int,
+    seed: int,
+    group: str = "''",
+    classes: Sequence[str] = OUTCOMES,
 ) -> tuple[DataFrame, int]:
     """Each group's training rows as stored blocks of binned `examples`, and the number of rows in all.
 
@@ -46,7 +56,7 @@ def training_blocks(
     examples = rows.selectExpr(
         f"{group} AS group",
         f"bigint({row_key(rows)}) AS id",
-        f"{LABEL_INDEX} AS label",
+        f"{label_index(classes)} AS label",
         f"{feature_array(features)} AS values",
     )
     examples, row_count = store_counted(examples.where("group IS NOT NULL"), "examples")
@@ -100,7 +110,7 @@ def bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
 
 def binned_type(width: int) -> np.dtype:
     """The memory layout of one binned example."""
-    return np.dtype([("id", "<i8"), ("label", "u1"), ("bins", "u1", (width,))])
+    return np.dtype([("id", "<i8"), ("label", "<u2"), ("bins", "u1", (width,))])
 
 
 def as_matrix(values: pa.ListArray) -> np.ndarray:

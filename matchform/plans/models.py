@@ -8,7 +8,7 @@ from matchform.features.matrix import feature_matrix, feature_names
 from matchform.functions.sql import literal, parsed
 from matchform.jobs.analysis import analyse
 from matchform.jobs.prediction import predict_fixtures
-from matchform.jobs.training import hold_out, train_and_evaluate, train_from_csv, train_from_shots
+from matchform.jobs.training import hold_out, train_and_evaluate, train_from_csv, train_from_shots, train_on_own_classes
 from matchform.market.odds import MARKET_COLUMNS, closing_consensus
 from matchform.models import diagnostics, validation
 from matchform.models.explanations import explain_predictions
@@ -34,6 +34,16 @@ def train_evaluate_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_from_csv(spark, export_match_archive(spark, data_dir), "gbt", multi_line=True).by_match()
 
 
+def train_evaluate_own_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out probabilities of every outcome found in the archive, from a forest that counts draws threefold.
+
+    The model is saved, with every match's split and prediction, the metrics and the class report beside it.
+    """
+    run = train_on_own_classes(_archive(spark, data_dir), class_weights={"draw": 3}, split_features=6)
+    run.write(scratch_path(spark, "own-classes"))
+    return run.by_class()
+
+
 def shots_to_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw shots to a stored feature table, and on to a trained and evaluated forest."""
     return train_from_shots(read_table(spark, data_dir, "shot_log"), scratch_path(spark, "feature-table")).by_match()
