@@ -142,3 +142,25 @@ def test_cleaning_counts_a_resent_shot_once_and_joins_spellings(spark, tmp_path)
     folder = write_tables(tmp_path, shot_log=[shot(1, 0, "A", "B")] * 2 + [shot(2, 7, "a ", "B", shot_id=2)])
     cleaned = features.cleaned_match_features(spark, folder)
     assert_same_rows(cleaned.select("match_id", "home_team", "home_roll_xg"), [(2, "A", 0.5)])
+
+
+def test_an_alert_closes_with_its_own_bookmakers_last_price_before_kickoff(spark, priced_dir):
+    alerts = market.closing_line_value(spark, priced_dir).where("match_id = 1")
+    expected = [
+        (0, 0, "draw", "a", 4.0, 1, 4.0, 1.0, "unchanged"),
+        (0, 0, "home", "a", 4.0, 1, 2.0, 2.0, "shortened"),
+        (0, 1, "draw", "a", 4.0, 1, 4.0, 1.0, "unchanged"),
+        (0, 1, "home", "a", 2.0, 1, 2.0, 1.0, "unchanged"),
+        (0, 3, "home", "b", 2.0, 3, 2.0, 1.0, "unchanged"),
+        (2, 1, "away", "a", 4.0, 1, 4.0, 1.0, "unchanged"),
+        (2, 3, "away", "b", 4.0, 3, 4.0, 1.0, "unchanged"),
+    ]
+    assert_same_rows(alerts.drop("model_name", "match_id"), expected)
+
+
+def test_a_player_is_absent_after_five_matches_and_forgotten_after_twenty_five(spark, tmp_path):
+    shots = [shot(day, day, "A", "B", player_id=7 if day == 189 else None) for day in range(220)]
+    squads = features.squad_availability(spark, write_tables(tmp_path, shot_log=shots)).where("team = 'A'")
+    expected = {day: (0, 0, 0.0, 0.0) for day in range(220)} | {0: (0, 0, None, None)}
+    expected |= dict.fromkeys(range(190, 195), (1, 0, 0.02, 0.0)) | dict.fromkeys(range(195, 215), (0, 1, 0.0, 0.02))
+    assert_same_rows(squads.drop("is_home", "team"), [(day, *squad) for day, squad in expected.items()])
