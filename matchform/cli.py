@@ -110,7 +110,7 @@ def _parser() -> argparse.ArgumentParser:
     features.add_argument("--window", type=int, default=FORM_WINDOW, help="matches that form looks back over")
     features.add_argument("--rejects", help="folder for refused lines and for matches without a date or team")
     features.add_argument("--keep-keys", action="store_true", help="keep match_id and date in a CSV output")
-    features.add_argument("--date-pattern", help="Spark datetime pattern of a CSV input's dates, if not ISO days or times")
+    features.add_argument("--date-pattern", help="Spark datetime pattern of a CSV input's dates, unless they are ISO")
     learner = train.add_mutually_exclusive_group()
     learner.add_argument("--model-type", choices=MODEL_TYPES, default="rf")
     learner.add_argument("--own-classes", action="store_true", help="fit a forest to whatever outcomes the input has")

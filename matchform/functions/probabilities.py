@@ -34,9 +34,9 @@ def probability_columns(classes: Sequence[str], prefix: str = "prob") -> list[st
 
 
 def likeliest(classes: Sequence[str]) -> str:
-    """Like `PREDICTED`, for any classes. Ties go to the earliest."""
+    """Like `PREDICTED`, for any classes. Ties go to the earliest, and a row without probabilities gets null."""
     chances = call("array", map(quoted, probability_columns(classes)))
-    return f"{literal(classes)}[int(array_position({chances}, array_max({chances}))) - 1]"
+    return f"get({literal(classes)}, int(array_position({chances}, array_max({chances}))) - 1)"
 
 
 def true_probability(prefix: str = "prob", classes: Sequence[str] = OUTCOMES) -> str:
