@@ -1,20 +1,23 @@
 """Language-model scoring with a probabilistic suffix tree (Ron, Singer and Tishby, 1996).
 
 A node, or state, is a context: the few tokens before the one to predict. Its parent is the same context without
-its oldest token, and the root is the empty context. Fitting has three steps, each over all the training text:
+its oldest token, and the root is the empty context. Fitting has four steps, each over all the training text:
 
-1. Find the contexts that precede at least a given share of the tokens. That share bounds the tree's shape, which
-   is broadcast.
-2. Count the next tokens of each context. These counts and the vocabulary grow with the corpus, and stay a table
+1. Find the frequent contexts, which precede at least a given share of the tokens. That share bounds this top of
+   the tree, which is broadcast.
+2. Count the next tokens of each of them. These counts and the vocabulary grow with the corpus, and stay a table
    that is sharded by word.
-3. Retain the contexts whose next tokens diverge enough from their parent's, and their ancestors.
+3. Count all other contexts in a table that is sharded by context; see `rare_contexts`.
+4. Retain the contexts whose next tokens diverge enough from their parent's, and their ancestors.
 
-Scoring sends each token, with the longest retained context before it, to its word's shard.
+Scoring sends each token, with the longest retained frequent context before it, to its word's shard. It also goes to
+its context's shard, which adds what the longer, rare contexts change.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -24,26 +27,32 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchform.llm import words
+from matchform.llm import rare_contexts, words
 from matchform.llm.joins import texts_of
 from matchform.llm.token_shards import ROWS, Entries, Tokens, find, flat, pair_keys, shard_of, tokens_of
 from matchform.session import parallel_tasks, session_defaults, tasks_for
-from matchform.workspace import store, store_measured, temporary_scratch
+from matchform.workspace import store, store_measured, store_result, temporary_scratch
 
 _TOKENS_PER_SHARD = 2_000_000
+_TOKENS_PER_RARE_SHARD = 600_000
 _BLOCK_BYTES = 6 * 2**20
 
+# A token with its context is several times its size in the text, so only one in so many is shuffled at a time.
+_WAVES = 3
+
 # Logarithms are added up as whole multiples of this, so the sums do not depend on how the work was divided.
 _LOG_UNIT = 2.0**-34
 _SUMS = ("unknown", "base", "model")
-_BLOCK = "block long, doc_ids array<long>, lengths array<long>"
+_TEXTS = "block long, doc_ids array<long>, text_hashes array<long>"
+_BLOCK = f"{_TEXTS}, lengths array<long>"
+_PARCELS = "branches int, parcel binary"
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
 class Tree:
-    """The candidate contexts, root first and parents before children, with one array entry per state.
+    """The frequent contexts, root first and parents before children, with one array entry per state.
 
     `totals` counts the tokens that followed each context, and `kinds` the distinct ones. A context's distribution
     takes `discount` off each of its counts and spreads what that frees by its parent's distribution. The root adds
@@ -94,6 +103,12 @@ class Tree:
         Each token is predicted from the counts without itself. Otherwise any context would seem to diverge, since
         most words follow it only once.
         """
+        chances, above = self.left_out_chances(counts)
+        terms = counts.values * np.log(chances / chances[above])
+        return {"divergence": np.bincount(counts.states, terms, len(self.contexts))}
+
+    def left_out_chances(self, counts: Entries) -> tuple[np.ndarray, np.ndarray]:
+        """For each count: its word's probability with one such token left out, and where its parent's count is."""
         above = np.searchsorted(counts.keys(), pair_keys(counts.codes, self.parents[counts.states]))
         chances = counts.values / (self.totals[0] + self.kinds[0])
         for depth in range(1, self.depths.max() + 1):
@@ -101,8 +116,7 @@ class Tree:
             states, others = counts.states[level], counts.values[level] - 1
             freed = self.discount * (self.kinds[states] - (others == 0)) * chances[above[level]]
             chances[level] = (np.maximum(others - self.discount, 0) + freed) / (self.totals[states] - 1)
-        terms = counts.values * np.log(chances / chances[above])
-        return {"divergence": np.bincount(counts.states, terms, len(self.contexts))}
+        return chances, above
 
     def predict(self, counts: Entries, tokens: Entries) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For each token: whether it is unknown, its probability at the root, and its probability in its state."""
@@ -119,13 +133,51 @@ class Tree:
         return seen == 0, base, chances + passed_on * base
 
 
+@dataclass(frozen=True)
+class Wave:
+    """One of the `_WAVES` ranges of branches, in `shards` shards. Only the states marked in `forks` have any."""
+
+    number: int
+    shards: int
+    max_depth: int
+    forks: np.ndarray
+
+    def parcels(self, frequent: pd.Index, texts: pa.Array) -> dict[str, list]:
+        """The tokens of some texts that lie in these branches, as one parcel per shard."""
+        tokens = tokens_of(texts)
+        walk, states = _ContextWalk(tokens), np.zeros(len(tokens.codes), np.int32)
+        depths, shard = np.zeros(len(states), np.int32), np.full(len(states), -1, np.int32)
+        for depth in range(1, self.max_depth + 1):
+            contexts = walk.lengthen()
+            found = frequent.get_indexer(contexts)
+            rare = found < 0
+            shard[walk.positions[rare]] = shard_of(contexts[rare], _WAVES * self.shards)
+            walk.keep(~rare)
+            states[walk.positions], depths[walk.positions] = found[~rare], depth
+        at = np.flatnonzero((shard // self.shards == self.number) & self.forks[states])
+        at = at[np.argsort(pair_keys(shard[at], at))]
+
+        seen, nearest = np.zeros(len(at), rare_contexts.sighting_type(self.max_depth)), at - depths[at] - 1
+        seen["word"], seen["state"], seen["row"] = walk.tokens[at], states[at], words.owners(tokens.bounds)[at]
+        seen["levels"] = levels = np.minimum(walk.earlier[at] + 1, self.max_depth) - depths[at]
+        for level in range(self.max_depth):
+            seen["older"][:, level] = walk.tokens.take(nearest - level, mode="wrap") * (level < levels)
+        bounds = words.run_bounds(shard[at])
+        parcels = [rare_contexts.pack(seen[start:stop]) for start, stop in pairwise(bounds)]
+        return {"branches": shard[at[bounds[:-1]]].tolist(), "parcel": parcels}
+
+
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A fitted tree, its table of next-token counts, and the number of tasks that each shard of it needs."""
+    """A fitted tree: its top, that top's next-token counts, and the number of tasks that each shard of them needs.
+
+    `branches` has the rest of the tree, as one table of gains per wave.
+    """
 
     tree: Tree
     counts: DataFrame
     salts: np.ndarray
+    branches: list[tuple[Wave, DataFrame]]
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per document: `doc_id`, `n_tokens`, `n_known`, `train_tokens`, `base_score` and `score`.
@@ -136,7 +188,7 @@ class SuffixTreeModel:
         """
         salts = self.salts * max(1, tasks_for(docs) // len(self.salts))
         # Sorting fixes the blocks, so a task that is run again sends exactly what it sent before.
-        rows = texts_of(docs).sortWithinPartitions("doc_id", "text")
+        rows = texts_of(docs).sortWithinPartitions("doc_id", "text").withColumn("text_hash", F.xxhash64("text"))
         asked = rows.mapInArrow(partial(_ask, self.tree, salts), f"{ROWS}, salt int, {_BLOCK}")
         counts = self.counts.mapInArrow(partial(_repeat_for_salts, salts), f"{ROWS}, salt int")
         answers = (
@@ -144,26 +196,41 @@ class SuffixTreeModel:
             .cogroup(counts.groupBy("shard", "salt"))
             .applyInArrow(_answering(self.tree), ", ".join([_BLOCK, *(f"{it} binary" for it in ("rows", *_SUMS))]))
         )
-        schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+        schema = "doc_id long, text_hash long, n_tokens long, n_known long, base_score double, score double"
         scores = answers.groupBy("block").applyInArrow(_add_up, schema)
+        if self.branches:
+            with session_defaults(docs.sparkSession, _FREE_SHUFFLES):
+                parts = [store(_text_gains(rows, self.tree.contexts, *it), "text-gains") for it in self.branches]
+            gains = reduce(DataFrame.union, parts).groupBy("id", "hash").agg(F.sum("gain").alias("gain"))
+            scores = scores.join(store(gains, "gains"), F.expr("doc_id <=> id AND text_hash = hash"), "left")
+            scores = scores.withColumn("score", F.col("score") + F.col("gain") * _LOG_UNIT)
         train_tokens = F.lit(int(self.tree.totals[0])).cast("long").alias("train_tokens")
         return scores.select("doc_id", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def fit_suffix_tree(
-    docs: DataFrame, *, max_depth: int = 4, min_share: float = 1e-5, min_divergence: float = 2.0, discount: float = 0.9
+    docs: DataFrame,
+    *,
+    max_depth: int = 4,
+    min_share: float = 0.0,
+    min_divergence: float = 2.0,
+    discount: float = 0.9,
+    broadcast_share: float = 1e-5,
 ) -> SuffixTreeModel:
     """Learn a tree from all texts of `docs`; repeated rows count each time.
 
-    A context of up to `max_depth` tokens is retained if it precedes at least `min_share` of all tokens, and two,
+    A context of up to `max_depth` tokens is retained if it precedes two tokens, and any `min_share` of them all,
     and if that count times its divergence from its parent reaches `min_divergence` nats. The start of a text is
     a context too. Words are told apart by 64-bit hashes. After an empty table, every token has probability 1.
+
+    Contexts that precede `broadcast_share` of all tokens are broadcast. That never changes which are retained.
     """
-    if max_depth < 0 or not 0 < min_share <= 1 or not 0 < discount < 1:
-        raise ValueError("The depth must not be negative, and the share and the discount must lie between 0 and 1")
+    if max_depth < 0 or not 0 <= min_share <= 1 or not 0 < broadcast_share <= 1 or not 0 < discount < 1:
+        raise ValueError("The depth must not be negative, and the shares and the discount must lie between 0 and 1")
     spark, texts = docs.sparkSession, texts_of(docs).select("text")
+    words.limit_arrow_batches(spark)
     with session_defaults(spark, _FREE_SHUFFLES):
-        tree, at_least = _frequent_contexts(texts, max_depth, min_share, discount)
+        tree, at_least = _frequent_contexts(texts, max_depth, broadcast_share, discount)
         # A shard with very frequent words is divided among as many tasks as it has average shards' worth of them.
         shards, is_word = parallel_tasks(spark, int(at_least[0]) // _TOKENS_PER_SHARD), tree.depths == 1
         loads = np.bincount(shard_of(tree.contexts[is_word], shards), at_least[is_word], shards)
@@ -172,28 +239,40 @@ def fit_suffix_tree(
 
     tree = replace(tree, **_sum_over_shards(counts, tree, tree.sizes, ["totals", "kinds"]))
     divergence = _sum_over_shards(counts, tree, tree.divergences, ["divergence"])["divergence"]
-    retained = (divergence >= min_divergence) & (tree.totals >= max(2, min_share * tree.totals[0]))
+    min_count, branches = max(2, min_share * tree.totals[0]), []
+    retained = (divergence >= min_divergence) & (tree.totals >= min_count)
     retained[0] = True
+    rare_shards = parallel_tasks(spark, int(tree.totals[0]) // (_WAVES * _TOKENS_PER_RARE_SHARD))
+    for number in range(_WAVES):
+        wave = Wave(number, rare_shards, max_depth, np.ones(len(retained), bool))
+        fit = partial(_fit_branches, texts, tree, counts, salts, wave, min_count, min_divergence)
+        with session_defaults(spark, _FREE_SHUFFLES):
+            gains = store_result(spark, fit, "branches")
+        forks = np.zeros(len(retained), bool)
+        forks[gains.select(F.explode("forks")).distinct().toArrow()[0].to_numpy()] = True
+        if forks.any():
+            retained |= forks
+            branches.append((replace(wave, forks=forks), gains.drop("forks")))
     for _ in range(max_depth):
         retained[tree.parents[retained]] = True
-    return SuffixTreeModel(replace(tree, retained=retained), counts, salts)
+    return SuffixTreeModel(replace(tree, retained=retained), counts, salts, branches)
 
 
 class _ContextWalk:
     """The hashes of ever longer contexts of a block's tokens, for the positions that are still of interest."""
 
     def __init__(self, tokens: Tokens) -> None:
-        self._tokens, self._depth = tokens.hashes[tokens.codes], 0
+        self.tokens, self._depth = tokens.hashes[tokens.codes], 0
         self.positions = np.arange(len(tokens.codes))
-        self._earlier = self.positions - np.repeat(tokens.bounds[:-1], np.diff(tokens.bounds))
+        self.earlier = self.positions - np.repeat(tokens.bounds[:-1], np.diff(tokens.bounds))
         self.parents = self._contexts = np.zeros(len(tokens.codes), np.uint64)
 
     def lengthen(self) -> np.ndarray:
         """Add one older token to each context. The end token of the text before stands for the start of a text."""
-        self.keep(self._earlier[self.positions] >= self._depth)
+        self.keep(self.earlier[self.positions] >= self._depth)
         self._depth += 1
         self.parents = self._contexts
-        self._contexts = self.parents * words.HASH_MULTIPLIER + self._tokens[self.positions - self._depth]
+        self._contexts = self.parents * words.HASH_MULTIPLIER + self.tokens[self.positions - self._depth]
         return self._contexts
 
     def keep(self, wanted: np.ndarray) -> None:
@@ -269,6 +348,120 @@ def _sum_over_shards(
     return {name: np.bincount(table["state"].to_numpy(), table[name].to_numpy(), len(tree.contexts)) for name in names}
 
 
+def _fit_branches(
+    texts: DataFrame,
+    tree: Tree,
+    counts: DataFrame,
+    salts: np.ndarray,
+    wave: Wave,
+    min_count: float,
+    min_divergence: float,
+) -> DataFrame:
+    """One row per shard of a wave: a parcel of its gains, and the `forks` that its retained branches hang from.
+
+    The shards count their own contexts, and ask the words' shards for the probabilities that they inherit.
+    """
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, schema = pd.Index(tree.contexts), pa.schema({"branches": pa.int32(), "parcel": pa.binary()})
+        for block in words.text_blocks(batches):
+            yield pa.record_batch(wave.parcels(frequent, block["text"]), schema=schema)
+
+    def count(parcels: pa.Table) -> pa.Table:
+        seen, _ = rare_contexts.unpack(parcels["parcel"], rare_contexts.sighting_type(wave.max_depth))
+        pairs = rare_contexts.count_pairs(seen, tree.contexts, min_count, min_divergence)
+        counted = pa.table({"branches": parcels["branches"][:1], "parcel": [rare_contexts.pack(pairs)]})
+        return counted.filter([len(pairs) > 0])
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, branches in enumerate(batch["branches"].to_pylist()):
+                pairs, _ = rare_contexts.unpack(batch["parcel"][row : row + 1], rare_contexts.PAIR)
+                columns = _salted(rare_contexts.top_entries(pairs, tree.state_type).summed(), salts, branches)
+                yield pa.record_batch(columns | {"branches": np.full(len(columns["shard"]), branches, np.int32)})
+
+    def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
+        known, chances = tree.counts(shard), []
+        keys, (left_out, _) = known.keys(), tree.left_out_chances(known)
+        for piece in words.block_slices(asked["values"], 2**21):
+            tokens = Entries.from_rows(asked[piece], tree.state_type, np.int64)
+            places = find(keys, pair_keys(find(known.hashes, tokens.hashes)[tokens.codes], tokens.states))
+            both = np.column_stack([left_out[places], tree.predict(known, tokens)[2]])
+            sizes = pc.binary_length(asked[piece]["values"]).to_numpy() // 8
+            chances.append(words.as_binary(both.ravel(), 2 * words.bounds_of(sizes)))
+        return asked.select(["branches", "shard"]).append_column("chances", pa.chunked_array(chances, pa.binary()))
+
+    def retain(counted: pa.Table, answers: pa.Table) -> pa.Table:
+        pairs, _ = rare_contexts.unpack(counted["parcel"], rare_contexts.PAIR)
+        _, places = np.unique(rare_contexts.top_entries(pairs, tree.state_type).keys(), return_inverse=True)
+        chances = flat(answers.sort_by("shard")["chances"], np.float64).reshape(-1, 2)[places]
+        gains, forks = rare_contexts.retain(pairs, chances, tree.discount, min_divergence, _LOG_UNIT)
+        fitted = {"parcel": [rare_contexts.pack(gains)], "forks": pa.array([forks], pa.list_(pa.int32()))}
+        return pa.table({"branches": counted["branches"]} | fitted)
+
+    counted = store(texts.mapInArrow(deal, _PARCELS).groupBy("branches").applyInArrow(count, _PARCELS), "pairs")
+    answers = (
+        counted.mapInArrow(ask, f"{ROWS}, salt int, branches int")
+        .groupBy("shard", "salt")
+        .cogroup(counts.mapInArrow(partial(_repeat_for_salts, salts), f"{ROWS}, salt int").groupBy("shard", "salt"))
+        .applyInArrow(answer, "branches int, shard int, chances binary")
+    )
+    both = counted.groupBy("branches").cogroup(answers.groupBy("branches"))
+    return both.applyInArrow(retain, f"{_PARCELS}, forks array<int>")
+
+
+def _text_gains(rows: DataFrame, contexts: np.ndarray, wave: Wave, gains: DataFrame) -> DataFrame:
+    """The `gain` that a wave's branches add to a score, for each distinct `id` and `hash` of a text."""
+    salts = max(1, tasks_for(rows) // (_WAVES * wave.shards))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent = pd.Index(contexts)
+        for number, block in _numbered_blocks(batches):
+            dealt = wave.parcels(frequent, block["text"])
+            # One more row, without tokens, names the block's texts.
+            branches = [*dealt["branches"], wave.number * wave.shards + number % wave.shards]
+            in_last_row = np.append(np.zeros(len(branches), int), len(block))
+            yield pa.record_batch(
+                {
+                    "branches": pa.array(branches, pa.int32()),
+                    "parcel": [*dealt["parcel"], rare_contexts.pack(np.zeros(0))],
+                    "salt": np.full(len(branches), number % salts, np.int32),
+                    "block": np.full(len(branches), number),
+                    "doc_ids": words.as_lists(block["doc_id"], in_last_row),
+                    "text_hashes": words.as_lists(block["text_hash"], in_last_row),
+                }
+            )
+
+    def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
+        known, _ = rare_contexts.unpack(shard["parcel"], rare_contexts.GAIN)
+        keys, sums = pd.Index(known["key"].copy()), {"rows": [], "gains": []}
+        for piece in words.block_slices(asked["parcel"], 2**21):
+            seen, bounds = rare_contexts.unpack(asked[piece]["parcel"], rare_contexts.sighting_type(wave.max_depth))
+            terms = rare_contexts.gains_of(seen, contexts, keys, known["gain"])
+            texts = words.run_bounds(words.owners(bounds), seen["row"])
+            requests = np.searchsorted(texts, bounds)
+            sums["rows"].append(words.as_binary(seen["row"][texts[:-1]], requests))
+            sums["gains"].append(words.as_binary(words.row_sums(terms, texts), requests))
+        passed_on = {name: asked[name] for name in ("block", "doc_ids", "text_hashes")}
+        return pa.table(passed_on | {name: pa.chunked_array(parts, pa.binary()) for name, parts in sums.items()})
+
+    def add_up(answers: pa.Table) -> pa.Table:
+        doc_ids, text_hashes = (pc.list_flatten(answers[name]) for name in ("doc_ids", "text_hashes"))
+        total = np.zeros(len(doc_ids), np.int64)
+        np.add.at(total, flat(answers["rows"], np.uint16), flat(answers["gains"], np.int64))
+        return pa.table({"id": doc_ids, "hash": text_hashes, "gain": total})
+
+    return (
+        rows.mapInArrow(ask, f"{_PARCELS}, salt int, {_TEXTS}")
+        .groupBy("branches", "salt")
+        .cogroup(gains.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS salt").groupBy("branches", "salt"))
+        .applyInArrow(answer, f"{_TEXTS}, rows binary, gains binary")
+        .groupBy("block")
+        .applyInArrow(add_up, "id long, hash long, gain long")
+        .distinct()
+    )
+
+
 def _ask(tree: Tree, salts: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each block's tokens by shard, valued by their text's row. One of the rows also names the block's texts."""
     for number, block in _numbered_blocks(batches):
@@ -280,6 +473,7 @@ def _ask(tree: Tree, salts: np.ndarray, batches: Iterator[pa.RecordBatch]) -> It
         in_one_row = words.bounds_of(len(block) * (np.arange(n_rows) == number % n_rows))
         columns["block"] = np.full(n_rows, number)
         columns["doc_ids"] = words.as_lists(block["doc_id"], in_one_row)
+        columns["text_hashes"] = words.as_lists(block["text_hash"], in_one_row)
         columns["lengths"] = words.as_lists(np.diff(tokens.bounds), in_one_row)
         yield pa.record_batch(columns)
 
@@ -297,7 +491,7 @@ def _answering(tree: Tree) -> Callable[[pa.Table, pa.Table], pa.Table]:
         rows = np.searchsorted(request[texts[:-1]], np.arange(len(asked) + 1))
         sums = {"rows": tokens.values[order[texts[:-1]]]}
         sums |= {name: words.row_sums(term[order], texts) for name, term in zip(_SUMS, terms)}
-        passed_on = {name: asked[name] for name in ("block", "doc_ids", "lengths")}
+        passed_on = {name: asked[name] for name in ("block", "doc_ids", "text_hashes", "lengths")}
         return pa.table(passed_on | {name: words.as_binary(values, rows) for name, values in sums.items()})
 
     def answer(asked: pa.Table, shard: pa.Table) -> pa.Table:
@@ -309,12 +503,12 @@ def _answering(tree: Tree) -> Callable[[pa.Table, pa.Table], pa.Table]:
 
 
 def _add_up(answers: pa.Table) -> pa.Table:
-    doc_ids, lengths = (pc.list_flatten(answers[name]) for name in ("doc_ids", "lengths"))
+    doc_ids, hashes, lengths = (pc.list_flatten(answers[name]) for name in ("doc_ids", "text_hashes", "lengths"))
     rows, sums = flat(answers["rows"], np.uint16), np.zeros((len(_SUMS), len(doc_ids)), np.int64)
     for name, total in zip(_SUMS, sums):
         np.add.at(total, rows, flat(answers[name], np.int64))
     unknown, base, model = sums
-    counted = {"doc_id": doc_ids, "n_tokens": lengths, "n_known": lengths.to_numpy() - unknown}
+    counted = {"doc_id": doc_ids, "text_hash": hashes, "n_tokens": lengths, "n_known": lengths.to_numpy() - unknown}
     return pa.table(counted | {"base_score": base * _LOG_UNIT, "score": model * _LOG_UNIT})
 
 

@@ -13,7 +13,7 @@ from tests.llm.corpora import lower_words, odd_rows, table
 
 
 class PlainTree:
-    def __init__(self, texts, max_depth=4, min_share=1e-5, min_divergence=2.0, discount=0.9):
+    def __init__(self, texts, max_depth=4, min_share=0.0, min_divergence=2.0, discount=0.9):
         self.max_depth, self.discount, self.following = max_depth, discount, defaultdict(Counter)
         for text in texts:
             for context, token in self.events(text):
@@ -73,6 +73,22 @@ def test_odd_rows_and_a_hot_word_equal_the_plain_tree(spark):
         assert sum(plain.chance(state, token) for token in [*plain.following[()], "unknown"]) == pytest.approx(1)
 
 
+def test_a_context_seen_twice_among_many_tokens_is_retained(spark):
+    training = [(n, "pass shot " * 1500) for n in range(100)] + [(100, "own goal"), (101, "own goal")]
+    plain, rows = PlainTree([text for _, text in training]), [(1, "own goal"), (2, "shot own pass")]
+    assert ("own",) in plain.states and plain.totals[("own",)] < 1e-5 * plain.totals[()]
+    assert_scores(fit_suffix_tree(table(spark, training)).score(table(spark, rows)).collect(), plain, rows)
+
+
+@pytest.mark.parametrize("broadcast_share", [0.05, 1.0])
+def test_scores_do_not_depend_on_how_much_is_broadcast(spark, broadcast_share):
+    training = [(1000 + n, phrases(n)) for n in range(150)] + odd_rows()[:20] + odd_rows()[-8:]
+    model = fit_suffix_tree(table(spark, training), broadcast_share=broadcast_share)
+    plain, rows = PlainTree([text for _, text in training]), odd_rows() + training[:20]
+    assert model.tree.retained.sum() < len(plain.states)
+    assert_scores(model.score(table(spark, rows, clashing=True)).collect(), plain, rows)
+
+
 def test_the_query_equals_the_plain_tree_and_beats_its_root_on_held_out_texts(spark, data_dir, sample_rows):
     held_out = {doc_id for doc_id, _ in sample_rows if zlib.crc32(str(doc_id).encode()) % 7 == 2}
     found = queries.language_model_scores(spark, data_dir).collect()
