@@ -3,8 +3,10 @@
 Texts are cut into units, each unit is normalised and hashed, and the digests are grouped over the whole corpus.
 Only digests and offsets are shuffled, and then the texts that lose something.
 
-The units are lines. A passage pasted into the middle of a line leaves no two lines equal, so some stretches of
-words count as units too. They are picked by their content alone, and therefore alike in every copy of a passage.
+The units are lines. A passage pasted into the middle of a line leaves no two lines equal, so every window of
+words counts as a unit too. To spare a digest for each, a window has a seed: its half with the smallest hash, which is
+alike in every copy. Neighbouring windows with one seed form a stretch and are compared as one. Only where stretches
+share a seed and yet differ are their windows compared one by one.
 """
 
 import string
@@ -21,20 +23,26 @@ from pyspark.sql import functions as F
 from matchform.functions.sql import named, over
 from matchform.llm import words
 from matchform.llm.joins import attach, likely_partners, texts_of, unpack_row, whole_row
+from matchform.session import session_defaults
 from matchform.workspace import store, store_result
 
 _DOCUMENT = ["doc_id", "text_hash"]
 _SPANS = "array<struct<start: int, end: int, first_doc_id: bigint, first_start: int>>"
+_UNITS = "doc_id long, text_hash long, start int, end int, is_line boolean, seed long, high long, low long"
+_CONTENT = ["is_line", "seed", "high", "low"]
+_PLACE = "struct(doc_id IS NULL AS unnamed, doc_id, text_hash, start)"
 _PUNCTUATION = string.punctuation + "‘’“”«»–—…"
 
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 @dataclass(frozen=True)
 class Units:
     """What is compared.
 
     Lines of fewer than `min_line_words` words are not units, since headings, greetings and short answers repeat
-    innocently. Any repeat of `passage_words` words is found wherever it lies in its lines, and removed but for a few
-    words at its ends; a repeat of half as many may be. With None, only whole lines are compared.
+    innocently. Any repeat of `passage_words` words is removed whole, wherever it lies in its lines.
+    With None, only whole lines are compared.
 
     Units are equal if their words are, after NFKC, in lower case, and without the punctuation around each word.
     """
@@ -47,46 +55,59 @@ class Units:
             raise ValueError("A line needs at least one word, and a passage two")
 
     def digests(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A task's units: the document, the offsets in code points, and the two halves of a 128-bit digest."""
+        """A task's lines and stretches: the document, the offsets in code points, a seed and a 128-bit digest.
+
+        For rows with a column `contested`, of the starts of some stretches, the single windows of those instead.
+        """
         for block in words.text_blocks(batches):
             data, text_bounds = words.text_bytes(block["text"])
             (vocabulary, codes, bounds), starts, ends = words.locate_words(data, text_bounds)
             normalised = pc.utf8_lower(pc.utf8_normalize(vocabulary.view(pa.string()), "NFKC"))
             hashes = words.hash_strings(pc.utf8_trim(normalised, _PUNCTUATION))[codes]
 
+            continuations = np.flatnonzero(data & 0xC0 == 0x80)
+            origins = text_bounds - np.searchsorted(continuations, text_bounds)
             line_bounds = np.union1d(text_bounds, np.flatnonzero(data == ord("\n")) + 1)
             line_words = np.searchsorted(starts, line_bounds)
-            lines = np.flatnonzero(np.diff(line_words) >= self.min_line_words)
-            opening, closing = self._stretches(hashes, bounds)
-            first, last = np.append(line_words[lines], opening), np.append(line_words[lines + 1], closing)
-            span = np.append(line_bounds[lines], starts[opening]), np.append(line_bounds[lines + 1], ends[closing - 1])
+            opening, closing, seeds = self._stretches(hashes, bounds)
+            if "contested" in block.schema.names:
+                listed, top, bottom = block["contested"], np.zeros(0, np.int64), np.zeros(0, np.int64)
+                wanted = np.repeat(origins[:-1], listed.value_lengths().to_numpy()) + listed.flatten().to_numpy()
+                chosen = np.isin(starts[opening] - np.searchsorted(continuations, starts[opening]), wanted)
+                sizes = (closing - opening - self.passage_words + 1) * chosen
+                closing = np.repeat(closing + 1, sizes) - words.items_left(words.bounds_of(sizes))
+                opening, seeds = closing - self.passage_words, np.repeat(seeds, sizes)
+            else:
+                top = np.flatnonzero(np.diff(line_words) >= self.min_line_words)
+                bottom = top + 1
+            first, last = np.append(line_words[top], opening), np.append(line_words[bottom], closing)
+            span = np.append(line_bounds[top], starts[opening]), np.append(line_bounds[bottom], ends[closing - 1])
 
             owner = np.searchsorted(bounds, first, "right") - 1
-            continuations = np.flatnonzero(data & 0xC0 == 0x80)
-            origin, start, end = (at - np.searchsorted(continuations, at) for at in (text_bounds[owner], *span))
+            origin, (start, end) = origins[owner], (at - np.searchsorted(continuations, at) for at in span)
             units = map(memoryview(hashes).__getitem__, map(slice, first.tolist(), last.tolist()))
             digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, units)), np.int64)
             yield pa.record_batch(
                 {name: block[name].take(owner) for name in _DOCUMENT}
                 | {"start": (start - origin).astype(np.int32), "end": (end - origin).astype(np.int32)}
+                | {"is_line": np.arange(len(first)) < len(top), "seed": np.append(digests[: 2 * len(top) : 2], seeds)}
                 | {"high": digests[0::2], "low": digests[1::2]}
             )
 
-    def _stretches(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the stretches open and close: in every possible passage, the half with the smallest hash."""
+    def _stretches(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where the stretches open and close, and their seeds. Every window belongs to exactly one stretch."""
         if self.passage_words is None or not len(hashes):
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+            return (np.zeros(0, np.int64),) * 3
         width = self.passage_words // 2
-        keys, spare = words.hash_windows(hashes, width) | np.uint64(1), self.passage_words - width
-        smallest = keys.copy()
+        keys, spare = words.hash_windows(hashes, width), self.passage_words - width
+        smallest, shifts = keys.copy(), np.zeros(len(keys), np.int32)
         for shift in range(1, spare + 1):
+            np.putmask(shifts[:-shift], keys[shift:] < smallest[:-shift], shift)
             np.minimum(smallest[:-shift], keys[shift:], out=smallest[:-shift])
-        smallest[words.items_left(bounds) < self.passage_words] = 0
-        picked = keys == smallest
-        for shift in range(1, spare + 1):
-            picked[shift:] |= keys[shift:] == smallest[:-shift]
-        opening = np.flatnonzero(picked)
-        return opening, opening + width
+        windows = np.flatnonzero(words.items_left(bounds) >= self.passage_words)
+        runs = words.run_bounds(windows + shifts[windows])
+        opening = windows[runs[:-1]]
+        return opening, windows[runs[1:] - 1] + self.passage_words, smallest[opening].view(np.int64)
 
 
 def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
@@ -101,7 +122,8 @@ def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
     """
     words.limit_arrow_batches(docs.sparkSession)
     rows = texts_of(docs, whole_row()).withColumn("text_hash", F.xxhash64("text"))
-    removals = store_result(docs.sparkSession, lambda: _removals(rows, units), "removals")
+    with session_defaults(docs.sparkSession, _FREE_SHUFFLES):
+        removals = store_result(docs.sparkSession, lambda: _removals(rows, units), "removals")
     marked = attach(rows.drop("text"), removals, _DOCUMENT)
     marked = marked.withColumn("rest", _without_spans(F.expr("if(spans IS NULL, NULL, row.text)"), F.col("spans")))
     spans = f"coalesce(spans, cast(array() AS {_SPANS}))"
@@ -115,14 +137,19 @@ def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
 
 def _removals(rows: DataFrame, units: Units) -> DataFrame:
     """The `spans` of each document that loses any."""
-    schema = "doc_id long, text_hash long, start int, end int, high long, low long"
-    found = store(rows.select(*_DOCUMENT, "text").mapInArrow(units.digests, schema), "units")
-    # Most units are unique. Counting half-digests sets them aside before any wider row is shuffled.
-    shared = store(found.groupBy("high").count().where("count > 1").select("high"), "shared-digests")
-    place = "struct(doc_id IS NULL AS unnamed, doc_id, text_hash, start)"
-    suspects = store(likely_partners(found, shared, ["high"]), "suspects")
-    earliest = store(suspects.groupBy("high", "low").agg(F.expr(f"min({place}) AS first")), "earliest")
-    repeats = suspects.join(earliest, ["high", "low"]).where(f"{place} != first")
+    found = store(rows.select(*_DOCUMENT, "text").mapInArrow(units.digests, _UNITS), "units")
+    # Most units are unique. Counting seeds sets them aside before any wider row is shuffled.
+    shared = store(found.groupBy("seed").count().where("count > 1").select("seed"), "shared-seeds")
+    suspects = store(likely_partners(found, shared, ["seed"]), "suspects")
+    earliest = _earliest(suspects)
+    repeats = _later(suspects, earliest)
+    if units.passage_words is not None:
+        windows = store_result(rows.sparkSession, lambda: _repeated_windows(rows, units, earliest), "later-windows")
+        # The earliest of equal stretches may itself open with a repeated window, which is then kept elsewhere.
+        moved = windows.selectExpr("is_line", "seed", f"{_PLACE} AS first", "first AS kept")
+        earliest = store(earliest.join(moved, ["is_line", "seed", "first"], "left"), "kept")
+        repeats = _later(suspects, earliest).withColumn("first", F.coalesce("kept", "first"))
+        repeats = repeats.select(*windows.columns).union(windows)
 
     in_order = ["start", "end", "first"]
     covered = f"max(end) {over(_DOCUMENT, in_order, 'UNBOUNDED PRECEDING AND 1 PRECEDING')}"
@@ -140,6 +167,24 @@ def _removals(rows: DataFrame, units: Units) -> DataFrame:
     )
 
 
+def _repeated_windows(rows: DataFrame, units: Units, earliest: DataFrame) -> DataFrame:
+    """The later copies among the windows of the `earliest` stretches. All other stretches are removed whole."""
+    stretches = earliest.where("NOT is_line").select("seed", "first.*")
+    seeds = store(stretches.groupBy("seed").count().where("count > 1").select("seed"), "contested-seeds")
+    starts = stretches.join(seeds, "seed").groupBy(*_DOCUMENT).agg(F.collect_list("start").alias("contested"))
+    texts = attach(rows.select(*_DOCUMENT, "text"), store(starts, "contested"), _DOCUMENT)
+    windows = store(texts.where("contested IS NOT NULL").mapInArrow(units.digests, _UNITS), "windows")
+    return _later(windows, _earliest(windows)).drop("high", "low")
+
+
+def _earliest(found: DataFrame) -> DataFrame:
+    return store(found.groupBy(*_CONTENT).agg(F.expr(f"min({_PLACE}) AS first")), "earliest")
+
+
+def _later(found: DataFrame, earliest: DataFrame) -> DataFrame:
+    return found.join(earliest, _CONTENT).where(f"{_PLACE} != first")
+
+
 def _without_spans(text: Column, spans: Column) -> Column:
     """A text without some spans. Spark's own substring would walk a long text from its start for each one."""
 

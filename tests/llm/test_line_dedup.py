@@ -1,5 +1,6 @@
 """Removing repeated lines and passages."""
 
+import random
 from collections import Counter
 
 from matchform.llm import queries
@@ -48,6 +49,27 @@ def test_offsets_normalisation_and_passages_inside_lines(spark):
     assert found[4].text == f"{prose(5, 20)}\nend"
 
 
+def test_passages_equal_brute_force(spark):
+    draw, source = random.Random(0), prose(0, 200).split() + ["olé", "olá"] * 40
+    texts = [f"{prose(1, 9)} {' '.join(source[:150])}"]
+    for n in range(1, 40):
+        start = draw.randrange(0, 230, 23)
+        texts.append(" ".join([*[f"é{n}"] * (n % 3), *source[start : start + draw.randrange(40, 120)], f"end{n}"]))
+    seen, expected = {}, {}
+    for doc_id, text in enumerate(texts):
+        places, spans = [word.span() for word in WORD.finditer(text)], expected.setdefault(doc_id, [])
+        for at, key in enumerate(windows(text, 50)):
+            start, end = places[at][0], places[at + 49][1]
+            if key not in seen:
+                seen[key] = doc_id, start
+            elif spans and start <= spans[-1][1]:
+                spans[-1][1] = end
+            else:
+                spans.append([start, end, *seen[key]])
+    cleaned = remove_repeats(table(spark, list(enumerate(texts)))).collect()
+    assert {row.doc_id: [list(span) for span in row.removed_spans] for row in cleaned} == expected
+
+
 def test_odd_rows_lose_only_their_later_copies(odd_docs):
     copies = {(201, prose(3, 39)), (None, prose(4, 48))}
     expected = Counter((row[0], "", len(row[1])) if row in copies else (*row, 0) for row in odd_rows())
