@@ -40,9 +40,9 @@ _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 class Units:
     """What is compared.
 
-    Lines of fewer than `min_line_words` words are not units, since headings, greetings and short answers repeat
-    innocently. Any repeat of `passage_words` words is removed whole, wherever it lies in its lines.
-    With None, only whole lines are compared.
+    A repeated line, or run of consecutive lines, is removed if it has `min_line_words` words. A shorter line alone
+    is not, since headings, greetings and short answers repeat innocently. Any repeat of `passage_words` words is
+    removed whole, wherever it lies in its lines. With None, only single whole lines are compared.
 
     Units are equal if their words are, after NFKC, in lower case, and without the punctuation around each word.
     """
@@ -78,8 +78,7 @@ class Units:
                 closing = np.repeat(closing + 1, sizes) - words.items_left(words.bounds_of(sizes))
                 opening, seeds = closing - self.passage_words, np.repeat(seeds, sizes)
             else:
-                top = np.flatnonzero(np.diff(line_words) >= self.min_line_words)
-                bottom = top + 1
+                top, bottom = self._line_runs(line_words, bounds)
             first, last = np.append(line_words[top], opening), np.append(line_words[bottom], closing)
             span = np.append(line_bounds[top], starts[opening]), np.append(line_bounds[bottom], ends[closing - 1])
 
@@ -94,6 +93,19 @@ class Units:
                 | {"high": digests[0::2], "low": digests[1::2]}
             )
 
+    def _line_runs(self, line_words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bounds, in lines, of the shortest run with enough words from each line on, and of that up to each line.
+
+        These cover any longer run. A line that is long enough is its own run.
+        """
+        lines = np.flatnonzero(np.diff(line_words) >= (1 if self.passage_words else self.min_line_words))
+        opening, closing, own = line_words[lines], line_words[lines + 1], np.arange(len(lines))
+        first = np.append(own, np.searchsorted(opening, closing - self.min_line_words, "right") - 1)
+        last = np.append(np.searchsorted(closing, opening + self.min_line_words), own)
+        text = np.append(np.searchsorted(bounds, opening, "right"), -1)
+        first, last = np.divmod(np.unique((first * len(text) + last)[text[first] == text[last]]), len(text))
+        return lines[first], lines[last] + 1
+
     def _stretches(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Where the stretches open and close, and their seeds. Every window belongs to exactly one stretch."""
         if self.passage_words is None or not len(hashes):

@@ -70,6 +70,14 @@ def test_passages_equal_brute_force(spark):
     assert {row.doc_id: [list(span) for span in row.removed_spans] for row in cleaned} == expected
 
 
+def test_short_lines_go_as_a_repeated_run_and_stay_alone(spark):
+    lines = [prose(n, size) + "\n" for n, size in enumerate([8, 8, 8, 2, 1])]
+    run, own = "".join([*lines[:2], "\n", *lines[2:]]), prose(9, 25) + "\n"
+    texts = [run, f"Before\n{run}After", lines[0] + own + lines[2], "".join(lines[:2]), "".join(lines[2:])]
+    cleaned = remove_repeats(table(spark, list(enumerate(texts)))).collect()
+    assert {row.doc_id: row.text for row in cleaned} == dict(enumerate(texts)) | {1: "Before\nAfter"}
+
+
 def test_odd_rows_lose_only_their_later_copies(odd_docs):
     copies = {(201, prose(3, 39)), (None, prose(4, 48))}
     expected = Counter((row[0], "", len(row[1])) if row in copies else (*row, 0) for row in odd_rows())
