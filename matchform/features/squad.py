@@ -7,13 +7,16 @@ from matchform.functions.numbers import sum_if, sum_present
 from matchform.functions.sql import aliased, named
 from matchform.operators.running import ranked
 from matchform.operators.skew import hot_key_filter, lookup
-from matchform.session import tasks_for
+from matchform.session import tasks_for_rows
 from matchform.vocabulary import FORM_WINDOW, HOME_SIDE
 from matchform.workspace import store
 
 _SIDE = ("match_id", "is_home")
 _WINDOWS_PER_STRETCH = 8
 
+# About how often a player appears in one window. Those appearances share a row of a task's hash table.
+_APPEARANCES_PER_PLAYER = 5
+
 
 def squad_availability(shots: DataFrame, matches: DataFrame, window: int = FORM_WINDOW, recent: int = 5) -> DataFrame:
     """Split each side's trailing xG between active and absent players, for the stored match table `matches`.
@@ -26,12 +29,14 @@ def squad_availability(shots: DataFrame, matches: DataFrame, window: int = FORM_
     timeline = team_timeline(matches).select(*_SIDE, "team", "date")
     numbered = ranked(timeline, ["team"], ["date", "is_home DESC", "match_id"], "match_no")
     sides = store(numbered.drop("date"), "numbered-sides")
+    attributed = shots.where(f"player_id IS NOT NULL AND match_id IS NOT NULL AND {HAS_SIDE}")
+    attributed = attributed.selectExpr("match_id", f"h_a = '{HOME_SIDE}' AS is_home", "player_id", "xg")
     shooters = (
-        shots.where(f"player_id IS NOT NULL AND {HAS_SIDE}")
-        .groupBy("match_id", *named({"is_home": f"h_a = '{HOME_SIDE}'"}), "player_id")
+        lookup(attributed, sides, _SIDE, tasks=tasks_for_rows(shots.sparkSession, shots.count()))
+        .groupBy(*_SIDE, "team", "match_no", "player_id")
         .agg(*named({"xg": sum_present("xg")}))
     )
-    appearances = store(lookup(shooters, sides, _SIDE).drop(*_SIDE), "appearances")
+    appearances = store(shooters.drop(*_SIDE), "appearances")
 
     groups = {"active": f"idle <= {recent}", "absent": f"idle > {recent}"}
     players = {f"{group}_players": f"count_if({belongs})" for group, belongs in groups.items()}
@@ -56,8 +61,9 @@ def _trailing_players(appearances: DataFrame, window: int) -> DataFrame:
     if is_hot is not None:
         dealt, keys = dealt.selectExpr("*", f"if({is_hot}, player_id, 0) AS salt"), [*keys, "salt"]
     reached = f"sequence(greatest({first}, stretch * {length}), least({last}, (stretch + 1) * {length} - 1))"
+    held_rows = appearances.count() * max(1, window // _APPEARANCES_PER_PLAYER)
     return (
-        dealt.repartition(tasks_for(appearances), *keys)
+        dealt.repartition(tasks_for_rows(appearances.sparkSession, held_rows), *keys)
         .selectExpr("*", f"explode({reached}) AS later_no")
         .groupBy(*keys, "later_no", "player_id")
         .agg(*named({"xg": "sum(xg)", "idle": "later_no - max(match_no)"}))
