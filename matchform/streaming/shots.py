@@ -9,12 +9,15 @@ from matchform.features.incremental import LiveFeatures, LiveTeamForm
 from matchform.features.matches import placeable_matches, roll_up
 from matchform.functions.sql import named
 from matchform.operators.running import latest_per_key
-from matchform.session import DISK_BACKED_STATE, session_defaults, shuffle_partitions
+from matchform.operators.skew import hot_key_filter
+from matchform.session import DISK_BACKED_STATE, session_defaults, shuffle_partitions, tasks_for_rows
 from matchform.sources.commits import AppendTable, KeyedTable
 from matchform.streaming.base import StreamJob, batch_name, days_covered
 from matchform.vocabulary import FORM_WINDOW
+from matchform.workspace import store, temporary_scratch
 
-DELIVERY_KEY = ("shot_id", "received_at", "match_id")
+# The time comes first, so that rows sorted by this key are in the order in which they are stored.
+DELIVERY_KEY = ("received_at", "shot_id", "match_id")
 
 
 class ShotLanding(StreamJob):
@@ -43,13 +46,18 @@ class ShotLanding(StreamJob):
         return shots.writeStream.foreachBatch(self._land)
 
     def _land(self, shots: DataFrame, batch_id: int) -> None:
-        same_days = days_covered(shots, "received_at").format("received_at")
-        for table, belongs in ((self.landed, "match_id IS NOT NULL"), (self.quarantine, "match_id IS NULL")):
-            fresh = latest_per_key(shots.where(belongs), DELIVERY_KEY, ["received_at"])
-            if table.is_started():
-                seen = table.read().where(same_days)
-                fresh = fresh.join(seen, [fresh[name].eqNullSafe(seen[name]) for name in DELIVERY_KEY], "left_anti")
-            table.append(batch_name(batch_id), fresh.sortWithinPartitions("received_at"))
+        with temporary_scratch(shots.sparkSession):
+            # Every pass over a micro-batch reads all its columns, so the work is planned from a copy of its keys.
+            keys = store(shots.select(*DELIVERY_KEY), "delivery-keys")
+            same_days = days_covered(keys, "received_at").format("received_at")
+            is_hot = hot_key_filter(keys, DELIVERY_KEY)
+            if is_hot is not None:
+                thinned = latest_per_key(shots.where(is_hot), DELIVERY_KEY, ["received_at"])
+                shots = shots.where(f"NOT {is_hot}").union(thinned)
+            for table, belongs in ((self.landed, "match_id IS NOT NULL"), (self.quarantine, "match_id IS NULL")):
+                seen = table.read().where(same_days) if table.is_started() else keys.limit(0)
+                tasks = tasks_for_rows(self.spark, keys.where(belongs).union(seen.select(*DELIVERY_KEY)).count())
+                table.append(batch_name(batch_id), _new_deliveries(shots.where(belongs), seen, tasks))
 
 
 class MatchTableStream(StreamJob):
@@ -114,3 +122,11 @@ class FeatureStream(StreamJob):
 
     def _writer(self, shots: DataFrame) -> DataStreamWriter:
         return shots.writeStream.foreachBatch(lambda rows, batch_id: self.tables.add_shots(batch_name(batch_id), rows))
+
+
+def _new_deliveries(shots: DataFrame, seen: DataFrame, tasks: int) -> DataFrame:
+    """One row of each delivery that is not in `seen`, by `received_at`. One shuffle and one sort do all of that."""
+    markers = seen.selectExpr(*DELIVERY_KEY, "true AS _seen")
+    both = shots.selectExpr("*", "false AS _seen").unionByName(markers, allowMissingColumns=True)
+    winners = latest_per_key(both.repartitionByRange(tasks, *DELIVERY_KEY), DELIVERY_KEY, ["_seen"])
+    return winners.where("NOT _seen").drop("_seen").sortWithinPartitions("received_at")

@@ -5,6 +5,7 @@ import pytest
 from matchform.jobs.loads import load_latest_shots
 from matchform.session import session_defaults
 from matchform.sources.commits import AppendTable
+from matchform.streaming.shots import ShotLanding
 from matchform.workspace import store
 
 SHOT = ("id DIV 20 AS match_id", "'h' AS h_a", "'Goal' AS result", "abs(sin(id)) AS xg")
@@ -35,3 +36,26 @@ def test_stored_shots_that_are_not_resent_are_never_shuffled_whole(spark, tmp_pa
     assert len(committed_plans) == 2 and "SortMergeJoin" not in committed_plans[1]
     assert "Exchange hashpartitioning" not in plan_of(latest)
     assert (latest.count(), latest.where("first_received_at < received_at").count()) == (39_990, 10)
+
+
+def test_a_batch_is_landed_in_order_with_one_shuffle(spark, tmp_path, committed_plans):
+    received = "TIMESTAMP_NTZ '2024-06-01 00:00:00' + make_dt_interval(0, 0, int(id % 1000)) AS received_at"
+    feed, job = str(tmp_path / "feed"), ShotLanding(spark, str(tmp_path / "job"))
+    for first in (0, 15_000):
+        shots = spark.range(first, first + 20_000).selectExpr("id AS shot_id", *SHOT, received)
+        shots.write.mode("append").parquet(feed)
+        days = job.catch_up(spark.readStream.schema(shots.schema).parquet(feed))
+    assert [tuple(day)[1:] for day in days.collect()] == [(35_000, 0, 1750)]
+    assert [plan.count(" Exchange ") for plan in committed_plans] == [1] * 4
+    for path in job.landed.read().inputFiles():
+        assert spark.read.parquet(path).toPandas()["received_at"].is_monotonic_increasing
+
+
+def test_a_delivery_repeated_very_often_is_landed_once(spark, splitting, tmp_path):
+    received = "TIMESTAMP_NTZ '2024-06-01 00:00:00' AS received_at"
+    shots = spark.range(3000).selectExpr("least(id, 100) AS shot_id", "nullif(id % 2, 0) AS match_id", received)
+    feed, job = str(tmp_path / "feed"), ShotLanding(spark, str(tmp_path / "job"))
+    for _ in range(2):
+        shots.write.mode("append").parquet(feed)
+        days = job.catch_up(spark.readStream.schema(shots.schema).parquet(feed))
+    assert [tuple(day)[1:] for day in days.collect()] == [(51, 51, 1)]
