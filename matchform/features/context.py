@@ -10,6 +10,7 @@ from matchform.functions.sql import aliased, named, rows_of
 from matchform.operators.running import running_totals
 from matchform.operators.skew import lookup
 from matchform.operators.trailing import Trailing
+from matchform.session import tasks_for_rows
 from matchform.vocabulary import FORM_WINDOW, GOAL
 from matchform.workspace import store
 
@@ -70,7 +71,8 @@ def player_form(shots: DataFrame, matches: DataFrame, window: int = FORM_WINDOW)
     totals = {"shots": "count(result)", "goals": f"count_if(result = '{GOAL}')", "xg": sum_present("xg")}
     attributed = shots.where("player_id IS NOT NULL AND match_id IS NOT NULL")
     kickoffs = store(matches.select("match_id", "date"), "kickoffs")
-    dated = lookup(attributed.select("player_id", "match_id", "result", "xg"), kickoffs, ["match_id"])
+    tasks = tasks_for_rows(shots.sparkSession, shots.count())
+    dated = lookup(attributed.select("player_id", "match_id", "result", "xg"), kickoffs, ["match_id"], tasks=tasks)
     appearances = store(dated.groupBy("player_id", "match_id", "date").agg(*named(totals)), "appearances")
-    history = Trailing(appearances, ["player_id"], ["date", "match_id"], window)
+    history = Trailing(appearances, ["player_id"], ["date", "match_id"], window, tasks=tasks)
     return history.with_columns({f"roll_{name}": history.mean(name, window) for name in totals})

@@ -31,3 +31,12 @@ def widely_dealt(spark, splitting, awkward_dir, monkeypatch):
 
 def test_shooters_and_their_windows_are_shared_by_size(widely_dealt):
     assert widely_dealt(features.squad_availability) == ["match_id", "team"]
+
+
+def test_appearances_and_player_histories_are_shared_by_size(widely_dealt):
+    assert widely_dealt(features.player_form) == ["match_id", "player_id"]
+
+
+def test_shots_are_folded_before_the_sort_when_only_headers_are_read(spark, awkward_dir, capsys):
+    features.match_table(spark, awkward_dir).select("match_id", "date").explain()
+    assert "HashAggregate" in capsys.readouterr().out.rpartition("Sort ")[2]
