@@ -12,6 +12,7 @@ from matchform.features.matches import HAS_SIDE
 from matchform.functions.numbers import sum_present
 from matchform.functions.sql import named
 from matchform.operators.skew import lookup
+from matchform.session import tasks_for_rows
 from matchform.vocabulary import HOME_SIDE
 from matchform.workspace import store
 
@@ -31,7 +32,10 @@ def expected_points(shots: DataFrame) -> DataFrame:
     signed = shots.where("match_id IS NOT NULL").selectExpr("*", f"{sign} AS sign")
     matches = store(_goal_difference_ranges(signed), "goal-difference-ranges")
     chances = signed.where("sign IS NOT NULL").select("match_id", "sign", "xg")
-    waves = _characteristic_function(lookup(chances, matches.select("match_id", "width", "frequencies"), ["match_id"]))
+    # A task keeps a sum per match and frequency, so it is given a bounded share of the matches.
+    tasks = tasks_for_rows(shots.sparkSession, shots.count())
+    ranged = lookup(chances, matches.select("match_id", "width", "frequencies"), ["match_id"], tasks=tasks)
+    waves = _characteristic_function(ranged)
     probabilities = {name: _probability(first, last) for name, (first, last) in _GOAL_DIFFERENCES.items()}
     return (
         matches.join(waves, "match_id", "left")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from matchform.plans import features
+from matchform.plans import features, league
 from matchform.session import ROWS_PER_TASK_SETTING, session_defaults, shuffle_partitions
 from matchform.sources.tables import read_table
 from tests.comparing import assert_same_rows
@@ -40,3 +40,7 @@ def test_appearances_and_player_histories_are_shared_by_size(widely_dealt):
 def test_shots_are_folded_before_the_sort_when_only_headers_are_read(spark, awkward_dir, capsys):
     features.match_table(spark, awkward_dir).select("match_id", "date").explain()
     assert "HashAggregate" in capsys.readouterr().out.rpartition("Sort ")[2]
+
+
+def test_chances_are_shared_by_size(widely_dealt):
+    assert widely_dealt(league.expected_points) == ["match_id"]
