@@ -7,6 +7,8 @@ A fitted shard maps keys to gains: what a retained context adds to the log10 pro
 context has one gain for all tokens, and a further one for each word that has followed it.
 """
 
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -20,6 +22,9 @@ PAIR = np.dtype(
 )
 GAIN = np.dtype([("key", "<u8"), ("gain", "<i8")])
 
+# The fields of a sighting that are not tokens.
+_PLACE = ("levels", "state", "row")
+
 
 def sighting_type(max_depth: int) -> np.dtype:
     """A token in a branch: its word, its text's row, its frequent state, and the `levels` tokens before that."""
@@ -42,6 +47,58 @@ def unpack(parcels: pa.ChunkedArray, record_type: np.dtype) -> tuple[np.ndarray,
     return data.view(record_type), bounds // record_type.itemsize
 
 
+def pack_sightings(seen: np.ndarray, numbers: np.ndarray, bounds: np.ndarray, states: int) -> list[bytes]:
+    """A ragged array of sightings as one parcel per row, without loss.
+
+    Hashes do not compress, so a frequent word travels as the number of its state, out of `states`. `numbers` has
+    that for each sighting's word and older tokens, and 0 for the rare ones, whose hashes follow in full.
+    """
+    fields = np.empty((numbers.shape[1] + len(_PLACE), len(seen)), _field_type(states))
+    fields[: -len(_PLACE)], fields[-len(_PLACE) :] = numbers.T, [seen[name] for name in _PLACE]
+    in_full = _is_in_full(numbers, seen["levels"])
+    hashes, ends = np.column_stack([seen["word"], seen["older"]])[in_full], words.bounds_of(in_full.sum(axis=1))
+    parts = (
+        (stop - start).to_bytes(8) + fields[:, start:stop].tobytes() + hashes[ends[start] : ends[stop]].tobytes()
+        for start, stop in pairwise(bounds.tolist())
+    )
+    return [pack(np.frombuffer(part, np.uint8)) for part in parts]
+
+
+def unpack_sightings(parcels: pa.ChunkedArray, max_depth: int, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sightings of some parcels as a ragged array. `frequent` has the context of each state."""
+    data, ends = unpack(parcels, np.dtype(np.uint8))
+    width, field_type = 1 + max_depth + len(_PLACE), _field_type(len(frequent))
+    parts = [data[start:stop] for start, stop in pairwise(ends)]
+    bounds = words.bounds_of(np.array([int.from_bytes(part[:8].tobytes()) for part in parts], np.int64))
+    fields, hashes = np.empty((width, bounds[-1]), field_type), []
+    for part, start, stop in zip(parts, bounds, bounds[1:]):
+        end = 8 + width * field_type.itemsize * (stop - start)
+        fields[:, start:stop] = part[8:end].view(field_type).reshape(width, stop - start)
+        hashes.append(part[end:])
+
+    seen, numbers = np.empty(bounds[-1], sighting_type(max_depth)), fields[: -len(_PLACE)].T.copy()
+    for name, field in zip(_PLACE, fields[-len(_PLACE) :]):
+        seen[name] = field
+    tokens = frequent.take(numbers)
+    tokens[_is_in_full(numbers, seen["levels"])] = np.frombuffer(b"".join(hashes), np.uint64)
+    seen["word"], seen["older"] = tokens[:, 0], tokens[:, 1:]
+    return seen, bounds
+
+
+def pack_gains(gains: np.ndarray) -> bytes:
+    """A shard's gains as one parcel, without loss: the steps between them in ascending order, byte by byte."""
+    steps = gains.take(np.argsort(gains["gain"]))
+    steps["gain"] = np.diff(steps["gain"], prepend=0)
+    return pack(steps.view(np.uint8).reshape(-1, GAIN.itemsize).T.ravel())
+
+
+def unpack_gains(parcel: pa.ChunkedArray) -> np.ndarray:
+    """The gains in a shard's one parcel, or none if it has no parcel."""
+    gains = unpack(parcel, np.dtype(np.uint8))[0].reshape(GAIN.itemsize, -1).T.ravel().view(GAIN)
+    gains["gain"] = np.cumsum(gains["gain"])
+    return gains
+
+
 def count_pairs(seen: np.ndarray, frequent: np.ndarray, min_count: float, min_divergence: float) -> np.ndarray:
     """The pairs of all contexts that could be retained, by level and context.
 
@@ -119,5 +176,13 @@ def gains_of(seen: np.ndarray, frequent: np.ndarray, keys: pd.Index, gains: np.n
     return sums
 
 
+def _field_type(states: int) -> np.dtype:
+    return np.promote_types(np.min_scalar_type(states), np.uint16)
+
+
+def _is_in_full(numbers: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    return (numbers == 0) & (np.arange(numbers.shape[1]) <= levels[:, None])
+
+
 def _word_keys(contexts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return words.scrambled(contexts) + hashes

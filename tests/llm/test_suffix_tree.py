@@ -5,10 +5,14 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 
-from matchform.llm import queries
-from matchform.llm.suffix_tree import fit_suffix_tree
+from matchform.llm import queries, rare_contexts
+from matchform.llm.suffix_tree import Wave, fit_suffix_tree
+from matchform.llm.token_shards import tokens_of
 from tests.llm.corpora import lower_words, odd_rows, table
 
 
@@ -97,6 +101,25 @@ def test_the_query_equals_the_plain_tree_and_beats_its_root_on_held_out_texts(sp
     assert sum(row.score > row.base_score for row in found if row.held_out) > 0.8 * len(held_out)
 
 
+def test_frequent_words_are_shuffled_in_a_few_bytes_each():
+    dice, vocabulary = random.Random(3), [f"word{n}" for n in range(5000)]
+    texts = pa.array([" ".join(dice.choices(vocabulary, k=300)) for _ in range(100)])
+    frequent = np.append(np.uint64(0), tokens_of(texts).hashes)
+    parcels = Wave(0, 16, 4, np.ones(len(frequent), bool)).parcels(pd.Index(frequent), texts)["parcel"]
+    assert sum(map(len, parcels)) < 160_000
+    seen, _ = rare_contexts.unpack_sightings(pa.chunked_array([parcels]), 4, frequent)
+    assert len(seen) > 9000 and np.isin(seen["word"], frequent[1:]).all()
+
+
+@pytest.mark.parametrize("size", [0, 1, 50_000])
+def test_gains_are_stored_compactly_and_without_loss(size):
+    dice, gains = np.random.default_rng(3), np.empty(size, rare_contexts.GAIN)
+    gains["key"], gains["gain"] = dice.integers(2**64, size=size, dtype=np.uint64), dice.integers(-(2**34), 2**34, size)
+    parcel = rare_contexts.pack_gains(gains)
+    assert len(parcel) < 100 + 11.5 * size
+    assert sorted(rare_contexts.unpack_gains(pa.chunked_array([[parcel]])).tolist()) == sorted(gains.tolist())
+
+
 def test_empty_tables(spark, no_docs):
     model = fit_suffix_tree(no_docs)
     assert [tuple(row) for row in model.score(table(spark, [(1, "a b")])).collect()] == [(1, 3, 0, 0, 0.0, 0.0)]
