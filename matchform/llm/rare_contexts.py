@@ -7,14 +7,14 @@ A fitted shard maps keys to gains: what a retained context adds to the log10 pro
 context has one gain for all tokens, and a further one for each word that has followed it.
 """
 
+import struct
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
 from matchform.llm import words
-from matchform.llm.token_shards import Entries, pair_keys
+from matchform.llm.token_shards import Entries, HashIndex, order_of, ranked
 
 # A word after a context. `state` is where the branch hangs, and `above` is the same word's pair one level up.
 PAIR = np.dtype(
@@ -24,6 +24,9 @@ GAIN = np.dtype([("key", "<u8"), ("gain", "<i8")])
 
 # The fields of a sighting that are not tokens.
 _PLACE = ("levels", "state", "row")
+# A parcel of sightings starts with their number, the bytes of their compressed fields, and those of their hashes.
+_HEADER = "<3Q"
+NO_SIGHTINGS = struct.pack(_HEADER, 0, 0, 0)
 
 
 def sighting_type(max_depth: int) -> np.dtype:
@@ -35,7 +38,7 @@ def sighting_type(max_depth: int) -> np.dtype:
 
 def pack(records: np.ndarray) -> bytes:
     """Some records as one compressed parcel."""
-    return records.nbytes.to_bytes(8) + pa.compress(records.tobytes(), "zstd", asbytes=True)
+    return records.nbytes.to_bytes(8) + pa.compress(records.view(np.uint8), "zstd", asbytes=True)
 
 
 def unpack(parcels: pa.ChunkedArray, record_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
@@ -47,47 +50,60 @@ def unpack(parcels: pa.ChunkedArray, record_type: np.dtype) -> tuple[np.ndarray,
     return data.view(record_type), bounds // record_type.itemsize
 
 
-def pack_sightings(seen: np.ndarray, numbers: np.ndarray, bounds: np.ndarray, states: int) -> list[bytes]:
-    """A ragged array of sightings as one parcel per row, without loss.
+def pack_sightings(
+    tokens: np.ndarray, numbers: np.ndarray, seen: dict[str, np.ndarray], bounds: np.ndarray, states: int
+) -> list[bytes]:
+    """A ragged array of sightings as one parcel per row, without loss. Their tokens are positions in `tokens`.
 
     Hashes do not compress, so a frequent word travels as the number of its state, out of `states`. `numbers` has
-    that for each sighting's word and older tokens, and 0 for the rare ones, whose hashes follow in full.
+    that for each of `tokens`, and -1 for the rare ones, whose hashes follow in full.
     """
-    fields = np.empty((numbers.shape[1] + len(_PLACE), len(seen)), _field_type(states))
-    fields[: -len(_PLACE)], fields[-len(_PLACE) :] = numbers.T, [seen[name] for name in _PLACE]
-    in_full = _is_in_full(numbers, seen["levels"])
-    hashes, ends = np.column_stack([seen["word"], seen["older"]])[in_full], words.bounds_of(in_full.sum(axis=1))
-    parts = (
-        (stop - start).to_bytes(8) + fields[:, start:stop].tobytes() + hashes[ends[start] : ends[stop]].tobytes()
-        for start, stop in pairwise(bounds.tolist())
-    )
-    return [pack(np.frombuffer(part, np.uint8)) for part in parts]
+    places, field_type = [seen["word"], *seen["older"]], _field_type(states)
+    fields, numbers = np.empty((len(places) + len(_PLACE), bounds[-1]), field_type), numbers.astype(field_type)
+    for level, at in enumerate(places):
+        fields[level] = numbers.take(at, mode="wrap") * (level <= seen["levels"])
+    for field, name in zip(fields[len(places) :], _PLACE):
+        field[:] = seen[name]
+    # Rows ascend within a parcel, and the steps between them compress better than they do.
+    fields[-1, 1:] = np.diff(fields[-1])
+    fields[-1, bounds[:-1]] = seen["row"][bounds[:-1]]
+    in_full = np.flatnonzero(np.column_stack(fields[: len(places)] == np.iinfo(field_type).max))
+    hashes = tokens.take(np.stack(places, axis=1, dtype=np.int32).take(in_full), mode="wrap")
+    ends, parcels = np.searchsorted(in_full, bounds * len(places)), []
+    for (start, stop), (first, last) in zip(pairwise(bounds.tolist()), pairwise(ends.tolist())):
+        packed = pa.compress(fields[:, start:stop].ravel(), "zstd")
+        header = struct.pack(_HEADER, stop - start, len(packed), 8 * (last - first))
+        parcels.append(b"".join([header, packed, pa.compress(hashes[first:last], "lz4_raw")]))
+    return parcels
 
 
 def unpack_sightings(parcels: pa.ChunkedArray, max_depth: int, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sightings of some parcels as a ragged array. `frequent` has the context of each state."""
-    data, ends = unpack(parcels, np.dtype(np.uint8))
     width, field_type = 1 + max_depth + len(_PLACE), _field_type(len(frequent))
-    parts = [data[start:stop] for start, stop in pairwise(ends)]
-    bounds = words.bounds_of(np.array([int.from_bytes(part[:8].tobytes()) for part in parts], np.int64))
+    buffers = (parcel.as_buffer() for parcel in parcels)
+    parts = [(*struct.unpack_from(_HEADER, it), it[struct.calcsize(_HEADER) :]) for it in buffers]
+    bounds = words.bounds_of(np.array([part[0] for part in parts], np.int64))
     fields, hashes = np.empty((width, bounds[-1]), field_type), []
-    for part, start, stop in zip(parts, bounds, bounds[1:]):
-        end = 8 + width * field_type.itemsize * (stop - start)
-        fields[:, start:stop] = part[8:end].view(field_type).reshape(width, stop - start)
-        hashes.append(part[end:])
-
-    seen, numbers = np.empty(bounds[-1], sighting_type(max_depth)), fields[: -len(_PLACE)].T.copy()
+    for (count, field_bytes, hash_bytes, data), start in zip(parts, bounds.tolist()):
+        if count:
+            own = fields[:, start : start + count]
+            own[:] = np.frombuffer(pa.decompress(data[:field_bytes], own.nbytes, "zstd"), field_type).reshape(own.shape)
+            np.add.accumulate(own[-1], out=own[-1])
+            hashes.append(pa.decompress(data[field_bytes:], hash_bytes, "lz4_raw"))
+
+    # The place is as wide as one more token, so the records are looked up whole and that part is then overwritten.
+    numbers = np.column_stack([*fields[: -len(_PLACE)], np.zeros(bounds[-1], field_type)]).ravel()
+    tokens = frequent.take(numbers, mode="clip")
+    tokens[np.flatnonzero(numbers == np.iinfo(field_type).max)] = np.frombuffer(b"".join(hashes), np.uint64)
+    seen = tokens.view(sighting_type(max_depth))
     for name, field in zip(_PLACE, fields[-len(_PLACE) :]):
         seen[name] = field
-    tokens = frequent.take(numbers)
-    tokens[_is_in_full(numbers, seen["levels"])] = np.frombuffer(b"".join(hashes), np.uint64)
-    seen["word"], seen["older"] = tokens[:, 0], tokens[:, 1:]
     return seen, bounds
 
 
 def pack_gains(gains: np.ndarray) -> bytes:
     """A shard's gains as one parcel, without loss: the steps between them in ascending order, byte by byte."""
-    steps = gains.take(np.argsort(gains["gain"]))
+    steps = gains.take(order_of(gains["gain"] - gains["gain"].min(initial=0)))
     steps["gain"] = np.diff(steps["gain"], prepend=0)
     return pack(steps.view(np.uint8).reshape(-1, GAIN.itemsize).T.ravel())
 
@@ -104,32 +120,36 @@ def count_pairs(seen: np.ndarray, frequent: np.ndarray, min_count: float, min_di
 
     If no word follows a context twice, its divergence is negative, and so is that of every longer one.
     """
-    word_codes, contexts = pd.factorize(seen["word"])[0], frequent[seen["state"]]
-    at, above, levels = np.arange(len(seen)), np.zeros(len(seen), np.int64), [np.zeros(0, PAIR)]
-    for level in range(seen["levels"].max(initial=0)):
-        longer = seen["levels"][at] > level
-        at, above = at[longer], above[longer]
-        contexts = contexts[longer] * words.HASH_MULTIPLIER + seen["older"][at, level]
-        codes = pd.factorize(contexts)[0]
-        keys, pair, counts = np.unique(pair_keys(codes, word_codes[at]), return_inverse=True, return_counts=True)
-        totals, kinds = np.bincount(codes), np.bincount(keys >> 32)
+    following, states, depths = (seen[name].copy() for name in ("word", "state", "levels"))
+    # The sorts are stable, so the tokens of every context stay in this order of their words.
+    at, above, levels = order_of(following), np.zeros(len(seen), np.int32), [np.zeros(0, PAIR)]
+    contexts = frequent.take(states.take(at))
+    for level in range(depths.max(initial=0)):
+        contexts = contexts * words.HASH_MULTIPLIER + seen["older"][:, level][at]
+        order = order_of(contexts)
+        at, contexts = at.take(order), contexts.take(order)
+        runs = words.run_bounds(contexts, following.take(at))
+        groups = words.run_bounds(contexts.take(runs[:-1]))
+        totals, kinds = np.diff(runs.take(groups)), np.diff(groups)
         possible = (totals >= min_count) & ((kinds < totals) | (min_divergence < 0))
 
-        kept, example = possible[keys >> 32], np.empty(len(keys), np.int64)
-        example[pair] = np.arange(len(pair))
-        example, pairs = example[kept], np.empty(kept.sum(), PAIR)
-        pairs["context"], pairs["above"], pairs["count"] = contexts[example], above[example], counts[kept]
-        pairs["word"], pairs["state"], pairs["level"] = seen["word"][at[example]], seen["state"][at[example]], level
-        places, onward = sum(map(len, levels)) + np.cumsum(kept) - 1, possible[codes]
-        at, contexts, above = at[onward], contexts[onward], places[pair[onward]]
+        kept = np.flatnonzero(np.repeat(possible, kinds))
+        first, counts, pairs = runs.take(kept), np.diff(runs).take(kept), np.empty(len(kept), PAIR)
+        example = at.take(first)
+        pairs["context"], pairs["above"], pairs["count"] = contexts.take(first), above.take(order.take(first)), counts
+        pairs["word"], pairs["state"], pairs["level"] = following.take(example), states.take(example), level
+        bounds = words.bounds_of(counts * (depths.take(example) > level + 1))
+        pair = words.owners(bounds)
+        onward = (first - bounds[:-1]).take(pair) + np.arange(len(pair))
+        at, contexts, above = at.take(onward), contexts.take(onward), sum(map(len, levels)) + pair
         levels.append(pairs)
-    return np.concatenate(levels)
+    return np.concatenate([it.view(np.uint8) for it in levels]).view(PAIR)
 
 
 def top_entries(pairs: np.ndarray, state_type: np.dtype) -> Entries:
     """The word and the frequent state of each pair at the top of a branch."""
     top = pairs[: np.count_nonzero(pairs["level"] == 0)]
-    hashes, codes = np.unique(top["word"], return_inverse=True)
+    hashes, codes = ranked(top["word"].copy())
     return Entries(hashes, codes, top["state"].astype(state_type), np.zeros(len(top), np.int8))
 
 
@@ -142,37 +162,41 @@ def retain(
     """
     bounds = words.run_bounds(pairs["level"], pairs["context"])
     owner, kinds, totals = words.owners(bounds), np.diff(bounds), words.row_sums(pairs["count"], bounds)
-    chances, ratios = np.empty((2, len(pairs), 2))
-    levels = [np.flatnonzero(pairs["level"] == level) for level in range(pairs["level"].max(initial=0) + 1)]
+    chances, ratios = np.empty((2, 2, len(pairs)))
+    levels = [slice(*it) for it in pairwise(words.run_bounds(pairs["level"]).tolist())]
     for level, at in enumerate(levels):
-        inherited = chances[pairs["above"][at]] if level else top_chances
+        counts, own_kinds, own_totals = pairs["count"][at].copy(), kinds.take(owner[at]), totals.take(owner[at])
         for column, left_out in enumerate((1, 0)):
-            others = pairs["count"][at] - left_out
-            freed = discount * (kinds[owner[at]] - (others == 0)) * inherited[:, column]
-            chances[at, column] = (np.maximum(others - discount, 0) + freed) / (totals[owner[at]] - left_out)
-        ratios[at] = chances[at] / inherited
+            inherited = chances[column].take(pairs["above"][at]) if level else top_chances[:, column]
+            others = counts - left_out
+            freed = discount * (own_kinds - (others == 0)) * inherited
+            chances[column, at] = (np.maximum(others - discount, 0) + freed) / (own_totals - left_out)
+            ratios[column, at] = chances[column, at] / inherited
 
-    retained = np.bincount(owner, pairs["count"] * np.log(ratios[:, 0])) >= min_divergence
+    retained = np.bincount(owner, pairs["count"] * np.log(ratios[0])) >= min_divergence
     for at in reversed(levels[1:]):
-        retained[owner[pairs["above"][at[retained[owner[at]]]]]] = True
-    firsts, kept, passed_on = bounds[:-1][retained], retained[owner], discount * kinds / totals
-    gains = np.empty(len(firsts) + kept.sum(), GAIN)
+        retained[owner.take(pairs["above"][at][retained.take(owner[at])])] = True
+    firsts, kept, passed_on = bounds[:-1][retained], np.flatnonzero(retained.take(owner)), discount * kinds / totals
+    gains = np.empty(len(firsts) + len(kept), GAIN)
     gains["key"] = np.append(pairs["context"][firsts], _word_keys(pairs["context"][kept], pairs["word"][kept]))
-    factors = np.append(passed_on[retained], ratios[kept, 1] / passed_on[owner[kept]])
+    factors = np.append(passed_on[retained], ratios[1].take(kept) / passed_on.take(owner.take(kept)))
     gains["gain"] = np.rint(np.log10(factors) / log_unit)
     return gains, np.unique(pairs["state"][firsts])
 
 
-def gains_of(seen: np.ndarray, frequent: np.ndarray, keys: pd.Index, gains: np.ndarray) -> np.ndarray:
+def gains_of(seen: np.ndarray, frequent: np.ndarray, keys: HashIndex, gains: np.ndarray) -> np.ndarray:
     """For each token, the sum of the gains from its frequent state down to its longest retained context."""
-    at, contexts, sums = np.arange(len(seen)), frequent[seen["state"]], np.zeros(len(seen), np.int64)
-    for level in range(seen["levels"].max(initial=0)):
-        contexts = contexts * words.HASH_MULTIPLIER + seen["older"][at, level]
+    at, contexts, sums = np.arange(len(seen)), frequent.take(seen["state"]), np.zeros(len(seen), np.int64)
+    levels, following = seen["levels"].copy(), seen["word"].copy()
+    for level in range(levels.max(initial=0)):
+        contexts = contexts * words.HASH_MULTIPLIER + seen["older"][:, level][at]
         found = keys.get_indexer(contexts)
-        onward = (found >= 0) & (seen["levels"][at] > level)
-        at, contexts = at[onward], contexts[onward]
-        followed = keys.get_indexer(_word_keys(contexts, seen["word"][at]))
-        sums[at] += gains[found[onward]] + np.where(followed >= 0, gains[followed], 0)
+        onward = np.flatnonzero(found >= 0)
+        at, contexts = at.take(onward), contexts.take(onward)
+        followed = keys.get_indexer(_word_keys(contexts, following.take(at)))
+        sums[at] += gains.take(found.take(onward)) + gains.take(followed) * (followed >= 0)
+        onward = np.flatnonzero(levels.take(at) > level + 1)
+        at, contexts = at.take(onward), contexts.take(onward)
     return sums
 
 
@@ -180,9 +204,5 @@ def _field_type(states: int) -> np.dtype:
     return np.promote_types(np.min_scalar_type(states), np.uint16)
 
 
-def _is_in_full(numbers: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    return (numbers == 0) & (np.arange(numbers.shape[1]) <= levels[:, None])
-
-
 def _word_keys(contexts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return words.scrambled(contexts) + hashes

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
@@ -15,6 +16,13 @@ from matchform.llm import words
 
 ROWS = "shard int, words binary, runs binary, states binary, values binary"
 
+# The hash of the token that ends each text.
+END = np.uint64(0x2D06800538D394C2)
+
+# The arrays for so much text stay in a processor's cache.
+_PIECE_BYTES = 2**18
+_FIRST_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
+
 
 class Tokens(NamedTuple):
     """Some texts as a ragged array of `codes` into the sorted 64-bit `hashes` of their distinct tokens."""
@@ -24,12 +32,24 @@ class Tokens(NamedTuple):
     bounds: np.ndarray
 
 
+def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A ragged array with the 64-bit hashes of each text's words, with A-Z in lower case, and then `END`."""
+    # One more word holds the place of the end token.
+    before, after, space = (pa.scalar(it, texts.type) for it in ("", ".".ljust(8), " "))
+    data, ends = words.text_bytes(pc.binary_join_element_wise(before, texts, after, space, null_handling="replace"))
+    hashes, lengths = [np.zeros(0, np.uint64)], np.empty(len(texts), np.int64)
+    for rows in words.block_slices(texts, _PIECE_BYTES):
+        marks = ends[rows.start : rows.stop + 1]
+        found, bounds = _word_hashes(data[marks[0] : marks[-1]], marks - marks[0])
+        found[bounds[1:] - 1], lengths[rows] = END, np.diff(bounds)
+        hashes.append(found)
+    return np.concatenate(hashes), words.bounds_of(lengths)
+
+
 def tokens_of(texts: pa.Array) -> Tokens:
-    """Each text's words, with A-Z in lower case, and then one end token. That is the empty word, so no other."""
-    vocabulary, codes, bounds = words.split_words(pc.ascii_lower(texts))
-    with_end = pa.concat_arrays([vocabulary, pa.array([b""], pa.binary())])
-    hashes, ranks = np.unique(words.hash_strings(with_end), return_inverse=True)
-    return Tokens(hashes, ranks[np.insert(codes, bounds[1:], len(vocabulary))], bounds + np.arange(len(bounds)))
+    """Each text's words, with A-Z in lower case, and then one end token."""
+    hashes, bounds = token_hashes(texts)
+    return Tokens(*ranked(hashes), bounds)
 
 
 @dataclass(frozen=True)
@@ -44,7 +64,8 @@ class Entries:
     @classmethod
     def from_rows(cls, rows: pa.Table, state_type: np.dtype, value_type: type) -> "Entries":
         """The entries of some rows, in the order of the rows."""
-        hashes, codes = np.unique(flat(rows["words"], np.uint64), return_inverse=True)
+        hashes = flat(rows["words"], np.uint64)
+        hashes, codes = ranked(hashes) if len(rows) > 1 else (hashes, np.arange(len(hashes)))
         codes = np.repeat(codes, flat(rows["runs"], np.int32))
         return cls(hashes, codes, flat(rows["states"], state_type), flat(rows["values"], value_type))
 
@@ -54,8 +75,8 @@ class Entries:
 
     def in_order(self) -> "Entries":
         """The entries by word, then state."""
-        order = np.argsort(self.keys())
-        return Entries(self.hashes, self.codes[order], self.states[order], self.values[order])
+        order = pair_order(self.codes, self.states)
+        return Entries(self.hashes, self.codes.take(order), self.states.take(order), self.values.take(order))
 
     def summed(self) -> "Entries":
         """One entry per word and state, in that order, with the sum of their values."""
@@ -79,11 +100,74 @@ class Entries:
         }
 
 
+class HashIndex:
+    """A `pd.Index` for distinct 64-bit hashes that takes about half the time, as their top bits serve as slots.
+
+    Hashes whose slot is taken go to an ordinary index. A negative entry marks such a slot.
+    """
+
+    def __init__(self, hashes: np.ndarray) -> None:
+        bits = len(hashes).bit_length() + 2
+        self._hashes, self._shift, self._slots = hashes, 64 - bits, np.zeros(1 << bits, np.int32)
+        slots, places = (hashes >> self._shift).view(np.int64), np.arange(len(hashes), dtype=np.int32)
+        self._slots[slots] = places
+        displaced = np.flatnonzero(self._slots.take(slots) != places)
+        self._slots[slots[displaced]] -= len(hashes)
+        self._displaced, self._displaced_places = pd.Index(hashes[displaced]), np.append(displaced, -1)
+
+    def __len__(self) -> int:
+        return len(self._hashes)
+
+    def get_indexer(self, wanted: np.ndarray) -> np.ndarray:
+        """The position of each of `wanted`, or -1 if it is absent."""
+        if not len(self):
+            return np.full(len(wanted), -1)
+        places = self._slots.take((wanted >> self._shift).view(np.int64))
+        shared = places < 0
+        places = (places + shared * np.int32(len(self))).astype(np.int64)
+        missed = self._hashes.take(places) != wanted
+        places |= -missed.view(np.int8)
+        at = np.flatnonzero(missed & shared)
+        places[at] = self._displaced_places.take(self._displaced.get_indexer(wanted.take(at)))
+        return places
+
+
 def pair_keys(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
     """One sortable integer for each pair of non-negative 32-bit integers."""
     return (major.astype(np.int64, copy=False) << 32) | minor
 
 
+def pair_order(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
+    """The stable order of some pairs of non-negative 32-bit integers."""
+    return order_of((major.astype(np.int64, copy=False) << int(minor.max(initial=0)).bit_length()) | minor)
+
+
+def order_of(keys: np.ndarray) -> np.ndarray:
+    """The stable order of some non-negative 64-bit integers.
+
+    Sorting values is several times as fast as `argsort`, so each key takes its position along in its low bits.
+    Keys that leave no room are nearly in order by their high bits, and a merge sort quickly does the rest.
+    """
+    bits = len(keys).bit_length()
+    dropped = max(0, int(keys.max(initial=0)).bit_length() + bits - 63)
+    order = (keys >> dropped).view(np.int64)
+    order <<= bits
+    order |= np.arange(len(keys))
+    order.sort()
+    order &= (1 << bits) - 1
+    if dropped and ((keys := keys.take(order))[1:] < keys[:-1]).any():
+        return order.take(np.argsort(keys, stable=True))
+    return order
+
+
+def ranked(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted, distinct `hashes`, and the position of each of `hashes` among them."""
+    codes, distinct = pd.factorize(hashes, size_hint=len(hashes) // 4)
+    order, ranks = order_of(distinct), np.empty(len(distinct), np.int64)
+    ranks[order] = np.arange(len(order))
+    return distinct.take(order), ranks.take(codes)
+
+
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     """The shard of each word. Shards are ranges of the hash, so sorted words are sorted by shard too."""
     return (((hashes >> 32) * np.uint64(shards)) >> 32).astype(np.int32)
@@ -98,3 +182,27 @@ def find(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The position of each of `wanted` in the sorted array `known`, or the length of that if it is absent."""
     places = np.searchsorted(known, wanted)
     return np.where(known.take(places, mode="clip") == wanted, places, len(known)) if len(known) else places
+
+
+def _word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the lower-cased words in a ragged array of bytes, which are read eight at a time.
+
+    Each text must start with a space and end with seven.
+    """
+    inside = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    lengths = ends - starts
+    # This makes a-z equal to A-Z and only the space zero, so zeros can pad a short word without ambiguity.
+    folded = data ^ ((data < ord("A")) | (data > ord("Z"))).view(np.uint8) * np.uint8(0x20)
+    eights = np.ndarray(len(data) - 8, "<u8", folded, offset=1, strides=(1,))
+    hashes = words.scrambled(eights[starts] & _FIRST_BYTES.take(lengths, mode="clip"))
+
+    longer = np.flatnonzero(lengths > 8)
+    ends, lengths = ends[longer], lengths[longer]
+    tails = words.bounds_of((lengths - 1) >> 3)
+    left = words.items_left(tails)
+    parts = words.scrambled(words.scrambled(eights[np.repeat(ends, np.diff(tails)) - 8 * left]) + left.view(np.uint64))
+    sums = words.row_sums(parts.view(np.int64), tails) + lengths
+    hashes[longer] = words.scrambled(hashes[longer] + sums.view(np.uint64))
+    return hashes, np.searchsorted(starts, bounds)

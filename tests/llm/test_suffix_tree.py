@@ -2,6 +2,8 @@
 
 import math
 import random
+import time
+import timeit
 import zlib
 from collections import Counter, defaultdict
 
@@ -10,7 +12,7 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
-from matchform.llm import queries, rare_contexts
+from matchform.llm import queries, rare_contexts, token_shards, words
 from matchform.llm.suffix_tree import Wave, fit_suffix_tree
 from matchform.llm.token_shards import tokens_of
 from tests.llm.corpora import lower_words, odd_rows, table
@@ -111,6 +113,52 @@ def test_frequent_words_are_shuffled_in_a_few_bytes_each():
     assert len(seen) > 9000 and np.isin(seen["word"], frequent[1:]).all()
 
 
+def test_dealing_a_wave_takes_less_processor_time_than_building_a_vocabulary():
+    dice = random.Random(3)
+    texts = pa.array([" ".join(f"w{dice.randrange(10**6)}" for _ in range(300)) for _ in range(1000)])
+    frequent = pd.Index(np.append(np.uint64(0), tokens_of(texts[:30]).hashes))
+    wave = Wave(0, 16, 4, np.ones(len(frequent), bool))
+
+    def seconds(work):
+        return min(timeit.repeat(work, timer=time.thread_time, number=1, repeat=7))
+
+    vocabulary = seconds(lambda: words.hash_strings(words.split_words(texts).vocabulary))
+    assert seconds(lambda: wave.parcels(frequent, texts)) < vocabulary
+
+
+def test_tokens_have_equal_hashes_only_if_they_are_equal_in_lower_case():
+    # Made up for the test: words that differ in one character, control characters among them, at every length.
+    marks = "aAzZ@[`{.\x00\x08\x0e\x1f\x7féÉ \t\r"
+    texts = [None, "", "x" * 400_000, "x" * 400_001, *("\x00" * n for n in range(20))]
+    texts += [f"{'q' * at}{mark}{'Q' * (size - at)}" for size in range(34) for at in range(size + 1) for mark in marks]
+    texts += [first * 8 + second * 8 + third * 8 for first in "ab" for second in "ab" for third in "ab"]
+    found, expected = tokens_of(pa.array(["before", *texts])[1:]), [[*lower_words(text), ""] for text in texts]
+    assert np.diff(found.bounds).tolist() == list(map(len, expected)) and found.hashes.all()
+    tokens = [token for text in expected for token in text]
+    assert len(set(zip(tokens, found.codes.tolist()))) == len(set(tokens)) == len(found.hashes)
+
+
+@pytest.mark.parametrize("offset", [0, 2**64 - 100])
+def test_keys_of_any_width_are_ordered_stably(offset):
+    keys = np.random.default_rng(3).integers(100, size=5000, dtype=np.uint64) + np.uint64(offset)
+    assert token_shards.order_of(keys).tolist() == np.argsort(keys, stable=True).tolist()
+
+
+@pytest.mark.parametrize("size", [0, 1, 5000])
+def test_hashes_are_found_also_where_they_share_a_slot(size):
+    hashes = np.append(np.arange(50, dtype=np.uint64), words.scrambled(np.arange(1, 9000, dtype=np.uint64)))
+    found = token_shards.HashIndex(hashes[:size]).get_indexer(hashes)
+    assert found.tolist() == [*range(size), *[-1] * (len(hashes) - size)]
+
+
+@pytest.mark.parametrize("max_depth", [0, 1, 6])
+def test_other_depths_equal_the_plain_tree(spark, max_depth):
+    training = [(1000 + n, phrases(n)) for n in range(60)] + [(1, None), (2, "goal")]
+    model = fit_suffix_tree(table(spark, training), max_depth=max_depth, broadcast_share=0.05)
+    plain, rows = PlainTree([text for _, text in training], max_depth), training[-9:] + [(3, phrases(99))]
+    assert_scores(model.score(table(spark, rows)).collect(), plain, rows)
+
+
 @pytest.mark.parametrize("size", [0, 1, 50_000])
 def test_gains_are_stored_compactly_and_without_loss(size):
     dice, gains = np.random.default_rng(3), np.empty(size, rare_contexts.GAIN)
