@@ -6,12 +6,14 @@ it has merged from one that is new or has changed, whatever their times.
 
 from collections.abc import Iterator, Sequence
 from datetime import datetime
+from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from matchform.features.incremental import LiveFeatures
 from matchform.functions.numbers import nan_to_null
-from matchform.functions.sql import call, literal, named, parsed
+from matchform.functions.sql import call, is_one_of, literal, named, parsed
 from matchform.sources.commits import KeyedTable
 from matchform.vocabulary import SHOT_COLUMNS, SHOT_VERSION_ORDER
 from matchform.workspace import store, temporary_scratch
@@ -20,6 +22,7 @@ _LOAD_END = "%Y%m%dT%H%M%S%f"
 _EMPTY_LOAD = "empty"
 _DELIVERED_COLUMNS = ("shot_id", "match_id", "h_a", "result", "xg", "received_at")
 _LATEST_SHOT_COLUMNS = (*_DELIVERED_COLUMNS, "first_received_at")
+_FILE_ID = "xxhash64(_metadata.file_path)"
 
 
 def yearly_loads(
@@ -43,6 +46,32 @@ def yearly_loads(
         yield f"{last.strftime(_LOAD_END)}_{int(total) % 2**64:016x}", rows
 
 
+class LogFiles:
+    """Which files of a shot log hold rows of which year of arrival.
+
+    Spark cannot skip Parquet data by a zoneless time, so a load's range filter alone reads the whole log.
+    """
+
+    def __init__(self, shots: DataFrame):
+        self._shots = shots
+
+    def pruned(self, name: str, load: DataFrame) -> DataFrame:
+        """The same rows as `load`, one of the log's yearly loads, from only the files that hold its year."""
+        files = None if name == _EMPTY_LOAD else self._by_year.get(_end_of(name).year)
+        return load.where(is_one_of(_FILE_ID, files)) if files else load
+
+    @cached_property
+    def _by_year(self) -> dict[int, list[int]]:
+        """Found in one pass over `received_at`; empty unless the rows come straight from several files."""
+        if not _is_plain_scan(self._shots) or len(self._shots.inputFiles()) < 2:
+            return {}
+        try:
+            places = self._shots.selectExpr("year(received_at) AS year", f"{_FILE_ID} AS file")
+        except AnalysisException:
+            return {}
+        return dict(places.distinct().groupBy("year").agg(*named({"files": "collect_list(file)"})).collect())
+
+
 def merge_shot_load(table: KeyedTable, name: str, load: DataFrame) -> None:
     """Merge one load into the table of latest shots. Loads may come in any order, and more than once."""
     versions = load.withColumns(parsed({"xg": nan_to_null("xg"), "first_received_at": "received_at"}))
@@ -81,13 +110,22 @@ def load_features(shots: DataFrame, folder: str) -> DataFrame:
     for name in loads.keys() - begun.keys() - {_EMPTY_LOAD}:
         if begun and _end_of(name) <= max(begun.values()):
             raise ValueError(f"The shots received by {_end_of(name)} are not those loaded before; load a new folder")
+    files = LogFiles(shots)
     # A load that was stopped after its shots were merged is finished from what is stored.
     for name, load in (dict.fromkeys(begun, shots.limit(0)) | loads).items():
         if not live.features.has(name):
-            live.add_shots(name, load)
+            live.add_shots(name, files.pruned(name, load))
     dated = live.features.read().join(live.features.first_commits("first_load"), "match_id")
     return dated.withColumns(parsed({"first_load": "int(left(first_load, 4))"}))
 
 
+def _is_plain_scan(rows: DataFrame) -> bool:
+    """Whether `rows` only filters and projects files. After deduplication, say, a row has no definite file."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
+
+
 def _end_of(name: str) -> datetime:
     return datetime.strptime(name.partition("_")[0], _LOAD_END)
