shot_delivery_upsert: open only the files a load can touch

Symptom: Seven yearly loads of a log of 5.0 million shots read 138.7 million rows.
Evidence: The whole log was scanned 20 times (99.5 million rows), and 14.7 million stored rows were read whole to fetch 1,021 resent shots.
Fix: Each load opens only the log files that hold its year, and the id comparison records which commits hold the resent shots, so only those are read whole. Stored ids are still all compared.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1280 -> 1161 s, shuffle 5.66 -> 5.67 GB, spill 0.00 -> 0.00 GB, read 10.74 -> 4.84 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4432 -> 3901 s, shuffle 34.24 -> 34.26 GB, spill 2.77 -> 2.77 GB, read 62.73 -> 27.49 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 1221 -> 1135 s, shuffle 5.64 -> 5.65 GB, spill 0.00 -> 0.00 GB, read 10.94 -> 4.88 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -16,7 +16,7 @@ from matchform.functions.numbers import nan_to_null
 from matchform.functions.sql import call, is_one_of, literal, named, parsed
 from matchform.sources.commits import KeyedTable
 from matchform.vocabulary import SHOT_COLUMNS, SHOT_VERSION_ORDER
-from matchform.workspace import store, temporary_scratch
+from matchform.workspace import temporary_scratch
 
 _LOAD_END = "%Y%m%dT%H%M%S%f"
 _EMPTY_LOAD = "empty"
@@ -79,9 +79,7 @@ def merge_shot_load(table: KeyedTable, name: str, load: DataFrame) -> None:
     winners = {"latest": f"max({call('struct', SHOT_VERSION_ORDER)})", "first_received_at": "min(first_received_at)"}
     with temporary_scratch(table.spark):
         if table.is_started():
-            # Most of a load is new. The ids are compared first, so that only resent shots are fetched whole.
-            resent = table.read(keys_in=load.select("shot_id").distinct()).select("shot_id")
-            versions = versions.unionByName(table.read(keys_in=store(resent, "resent-shots")))
+            versions = versions.unionByName(table.read(keys_in=load.select("shot_id").distinct()))
         merged = versions.groupBy("shot_id").agg(*named(winners))
         table.upsert(name, merged.select("*", "latest.*").select(*_LATEST_SHOT_COLUMNS))
 
@@ -92,9 +90,10 @@ def load_latest_shots(shots: DataFrame, path: str) -> DataFrame:
     `shots` may be the whole log or any part of it, in any order. Every year that is new or has changed is merged.
     """
     table = KeyedTable(shots.sparkSession, path, ["shot_id"], bucketed=True, rarely_revised=True)
+    files = LogFiles(shots)
     for name, load in yearly_loads(shots):
         if not table.has(name):
-            merge_shot_load(table, name, load)
+            merge_shot_load(table, name, files.pruned(name, load))
     return table.read()
 
 

@@ -6,8 +6,8 @@ import pytest
 
 from matchform.features.incremental import LiveFeatures
 from matchform.features.table import match_features
-from matchform.jobs.loads import LogFiles, load_features, yearly_loads
-from matchform.sources.commits import KeyedTable
+from matchform.jobs.loads import LogFiles, load_features, load_latest_shots, merge_shot_load, yearly_loads
+from matchform.sources.commits import AppendTable, KeyedTable
 from matchform.workspace import store
 from tests.comparing import assert_same_rows
 from tests.made_up import shot, write_file
@@ -70,3 +70,39 @@ def test_keys_that_fill_every_bucket_are_not_read_just_to_choose_buckets(spark,
     unreadable = wanted.where("raise_error('the keys were read') IS NULL")
     assert table.read(keys_in=unreadable).columns == ["id"]
     assert table.read(keys_in=wanted).count() == 20_000
+
+
+def test_a_shot_load_reads_whole_rows_only_from_its_files_and_the_commits_it_revises(spark, tmp_path, monkeypatch):
+    # Each year sends the last shot of the year before again.
+    files = [[shot(1, 0, "A", "B", shot_id=99 * n + i, received_at=YEARS[n]) for i in range(100)] for n in range(3)]
+    append, commits = AppendTable.append, []
+
+    def watched(table, name, rows):
+        commits.append((rows_scanned(rows), [path for path in rows.inputFiles() if "/commits/" in path]))
+        append(table, name, rows)
+
+    monkeypatch.setattr(AppendTable, "append", watched)
+    latest = load_latest_shots(log_of(spark, tmp_path / "log", *files), str(tmp_path / "latest"))
+    assert latest.count() == 298
+    assert_same_rows(latest.where("first_received_at < received_at").select("shot_id"), [(99,), (198,)])
+    scanned, opened = commits[-1]
+    assert scanned < 200 and len(opened) == 1 and "-2023" in opened[0]
+
+
+def test_shots_without_an_id_and_repeated_shots_merge_alike_in_both_kinds_of_table(spark, splitting, tmp_path):
+    sent = zip(YEARS, [(None, 1, 1, 2), (None, None, 3), (1, 1, 3)])
+    files = [[shot(None, 0, "A", "B", shot_id=n, xg=None, received_at=time) for n in ids] for time, ids in sent]
+    shots, plain = log_of(spark, tmp_path / "log", *files), KeyedTable(spark, str(tmp_path / "plain"), ["shot_id"])
+    for name, load in yearly_loads(shots):
+        merge_shot_load(plain, name, load)
+    assert_same_rows(load_latest_shots(shots, str(tmp_path / "latest")), plain.read())
+    first_years = plain.read().selectExpr("shot_id", "year(first_received_at)")
+    assert_same_rows(first_years, [(None, 2023), (1, 2022), (2, 2022), (3, 2023)])
+
+
+def test_a_lookup_in_a_rarely_revised_table_sees_through_snapshots_and_deletions(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], snapshot_interval=2, bucketed=True, rarely_revised=True)
+    for step, ids in enumerate([spark.range(0, 6), spark.range(2, 6), spark.range(4, 7)]):
+        table.upsert(f"step{step}", ids.selectExpr("id", f"{step} AS step"), "id = 2 * step")
+    assert_same_rows(table.read(keys_in=spark.range(6)), [(1, 0), (3, 1), (5, 2)])
+    assert_same_rows(table.read(keys_in=spark.range(0)), table.read().limit(0))
