@@ -2,22 +2,29 @@
 
 from pyspark.sql import DataFrame
 
-from matchform.session import session_defaults
-
 
 def rows_scanned(rows: DataFrame) -> int:
     """How many rows the file scans deliver when `rows` is computed."""
     return _total(rows, "FileSourceScanExec", "numOutputRows")
 
 
+def rows_shuffled(rows: DataFrame) -> int:
+    """How many rows go through shuffles when `rows` is computed."""
+    return _total(rows, "ShuffleExchangeExec", "shuffleRecordsWritten")
+
+
 def _total(rows: DataFrame, operator: str, metric: str) -> int:
-    with session_defaults(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
-        query = rows.select("*")
-        query.toArrow()
+    query = rows.select("*")
+    query.toArrow()
     total, nodes = 0, [query._jdf.queryExecution().executedPlan()]
     while nodes:
         node = nodes.pop()
+        kind = node.getClass().getSimpleName()
         nodes += [node.children().apply(n) for n in range(node.children().size())]
-        if node.getClass().getSimpleName() == operator:
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        elif kind == operator:
             total += node.metrics().apply(metric).value()
     return total
